@@ -29,6 +29,11 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def double_array_sql(values: Iterable[float]) -> str:
+    """SQL for a constant array of doubles."""
+    return f"array({', '.join(map(double_sql, values))})"
+
+
 def double_array(values: Iterable[float]) -> Column:
-    """A constant array of doubles."""
-    return F.expr(f"array({', '.join(map(double_sql, values))})")
+    """A constant array of doubles, built in one call to the JVM rather than one per value."""
+    return F.expr(double_array_sql(values))

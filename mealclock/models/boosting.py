@@ -8,8 +8,8 @@ first tree, and scans the data once per level of every tree. Here the work is do
 3. From these sums each tree in turn is pruned and gets its penalised, shrunken leaf values,
    allowing for what the trees before it have already corrected.
 
-With ``trees_per_stage=1`` this is the textbook algorithm. The default of 10 needs a tenth of
-the scans, at the price of shapes that were chosen up to nine trees early.
+With ``trees_per_stage=1`` every shape is fitted to up-to-date residuals. The default of 10 needs
+a tenth of the scans, at the price of shapes that were chosen up to nine trees early.
 """
 
 from __future__ import annotations
@@ -17,26 +17,27 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.functions.aggregates import rmse
-from mealclock.functions.numbers import double_sql
+from mealclock.functions.numbers import double_array_sql, double_sql
 from mealclock.functions.splits import SEED
 from mealclock.models.losses import LOSSES, Loss
+from mealclock.models.matrix import Examples
 from mealclock.models.trees import ROOT, Tree, path_to_root, trees_of
-from mealclock.runtime import materialize, rows_per_task
+from mealclock.runtime import materialize
 
 # The most pairs of leaves whose sums one stage may bring back from the cluster.
 MAX_LEAF_PAIRS = 4_000_000
 
-_MIN_ROWS_PER_PARTITION = 2_000
 _SAMPLE_RESOLUTION = 1_000_000
 
 
@@ -69,101 +70,108 @@ class Booster:
             raise ValueError("Trees this deep need a lower trees_per_stage")
 
     def fit(
-        self,
-        rows: DataFrame,
-        label: str = "duration",
-        validation: Column | None = None,
-        patience: int | None = None,
+        self, examples: Examples, validation: Column | None = None, patience: int | None = None
     ) -> BoostedTrees:
-        """Learn ``label`` from the array ``features`` of rows with a unique ``order_id``.
+        """Boost on the examples.
 
-        Rows where ``validation`` is true are only used to record the RMSE after each tree. With
-        ``patience``, training ends once that many trees in a row have not lowered it, and the
-        model is cut back to its best tree.
+        Those where ``validation``, a condition on ``order_id``, is true are only used to record
+        the RMSE after each tree. With ``patience``, training ends once that many trees in a row
+        have not lowered it, and the model is cut back to its best tree.
         """
         loss = LOSSES[self.loss]
-        examples, base_score = _starting_point(rows, label, validation, loss)
+        validates = F.lit(False) if validation is None else validation
+        rows = examples.rows.where(loss.admissible).withColumn("validates", validates)
+        mean = rows.where("NOT validates").agg(F.avg("label")).first()[0]
+        if mean is None:
+            raise ValueError("There are no examples to fit a model to")
+        rows = rows.withColumn("score", F.lit(loss.link(mean)))
+
         trees: list[Tree] = []
         curve: list[float] = []
         while len(trees) < self.n_trees:
-            examples = materialize(examples)
-            stage = self._grow_stage(examples.where("NOT validates"), loss, len(trees))
+            stage, rows = self._grow_stage(rows, loss, len(trees))
             trees += stage
             if validation is not None:
-                curve += _rmse_by_tree(examples.where("validates"), stage, loss)
+                curve += _rmse_by_step(rows.where("validates"), loss)
             if patience is not None and (last := _stopping_point(curve, patience)):
                 del curve[last:], trees[last:]
                 break
-            examples = examples.withColumn("score", F.expr(_sum_sql("score", stage)))
         n_best = int(np.argmin(curve)) + 1 if patience is not None and curve else len(trees)
-        return BoostedTrees(self, base_score, trees[:n_best], curve, trees[n_best:])
-
-    def _grow_stage(self, examples: DataFrame, loss: Loss, n_grown: int) -> list[Tree]:
-        derivatives = examples.withColumn("prediction", F.expr(loss.prediction_sql("score")))
-        derivatives = derivatives.selectExpr(
-            "order_id", "features", f"{loss.pull} AS pull", f"{loss.curvature} AS curvature"
-        )
-        shapes = self._propose_shapes(derivatives, n_grown)
-        sums = self._leaf_pair_sums(derivatives, shapes, n_grown)
+        return BoostedTrees(self, loss.link(mean), trees[:n_best], curve, trees[n_best:])
+
+    def _grow_stage(
+        self, rows: DataFrame, loss: Loss, n_grown: int
+    ) -> tuple[list[Tree], DataFrame]:
+        """The next trees, and the rows with their ``scores`` after each and ``score`` after all."""
+        n_trees, seed = min(self.trees_per_stage, self.n_trees - n_grown), self.seed + n_grown
+        forest = self._propose_shapes(_derivatives(rows, loss), n_trees, seed)
+        shapes = list(trees_of(forest))
+        leaves = vector_to_array("_leaves").cast("array<int>").alias("leaves")
+        carried = ("order_id", "point", "label", "validates", "score")
+        rows = materialize(forest.transform(rows).select(*carried, leaves))
+        sums = self._leaf_pair_sums(_derivatives(rows, loss), seed)
 
         stage = []
-        # What each tree of the stage adds to the score, by the leaves of its unpruned shape.
-        steps = np.zeros((len(shapes), 2 ** (self.max_depth + 1)))
+        # What each tree adds to the score, by the position of a leaf in its unpruned shape.
+        steps = np.zeros((n_trees, max(len(shape.leaves) for shape in shapes)))
         for index, shape in enumerate(shapes):
             pairs = sums[sums["tree"] == index]
             own = pairs[pairs["other_tree"] == index].set_index("leaf")
             corrected = pairs["curvature"] * steps[pairs["other_tree"], pairs["other_leaf"]]
             remaining = own["pull"] - corrected.groupby(pairs["leaf"]).sum()
             tree = self._fit_leaves(shape, own.assign(pull=remaining))
-            steps[index, list(shape.leaves)] = [tree.value_at(leaf) for leaf in shape.leaves]
+            steps[index, : len(shape.leaves)] = [tree.value_at(leaf) for leaf in shape.leaves]
             stage.append(tree)
-        return stage
 
-    def _propose_shapes(self, derivatives: DataFrame, n_grown: int) -> list[Tree]:
+        added = ", ".join(f"{double_array_sql(row)}[leaves[{n}]]" for n, row in enumerate(steps))
+        _, *scores = accumulate((f" + added[{n}]" for n in range(n_trees)), initial="score")
+        return stage, rows.withColumn("added", F.expr(f"array({added})")).withColumns(
+            {"scores": F.expr(f"array({', '.join(scores)})"), "score": F.expr(scores[-1])}
+        )
+
+    def _propose_shapes(
+        self, derivatives: DataFrame, n_trees: int, seed: int
+    ) -> RandomForestRegressionModel:
         """Weighted least squares on the Newton steps picks the splits that lower the loss most."""
         forest = RandomForestRegressor(
-            numTrees=min(self.trees_per_stage, self.n_trees - n_grown),
+            featuresCol="point",
+            labelCol="newton_step",
+            weightCol="curvature",
+            leafCol="_leaves",
+            numTrees=n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(float(self.feature_sample)),
             subsamplingRate=self.row_sample,
             bootstrap=False,
-            weightCol="curvature",
-            seed=self.seed + n_grown,
+            seed=seed,
         )
-        newton_steps = derivatives.select(
-            array_to_vector("features").alias("features"),
-            F.expr("pull / curvature AS label"),
-            "curvature",
-        )
-        return list(trees_of(forest.fit(newton_steps)))
+        return forest.fit(derivatives.withColumn("newton_step", F.expr("pull / curvature")))
 
-    def _leaf_pair_sums(
-        self, derivatives: DataFrame, shapes: Sequence[Tree], n_grown: int
-    ) -> pd.DataFrame:
+    def _leaf_pair_sums(self, derivatives: DataFrame, seed: int) -> pd.DataFrame:
         """Over each tree's row sample: sums per leaf of it and leaf of itself or an earlier one."""
-        leaves = ", ".join(shape.leaf_sql() for shape in shapes)
-        draw = f"pmod(xxhash64(order_id, {self.seed}, {n_grown} + tree), {_SAMPLE_RESOLUTION})"
-        return (
-            derivatives.selectExpr("order_id", "pull", "curvature", f"array({leaves}) AS leaves")
-            .selectExpr("*", "posexplode(leaves) AS (tree, leaf)")
+        draw = f"pmod(xxhash64(order_id, 'sample:{seed}', tree), {_SAMPLE_RESOLUTION})"
+        keys = ["tree", "leaf", "other_tree", "other_leaf"]
+        sums = (
+            derivatives.selectExpr("*", "posexplode(leaves) AS (tree, leaf)")
             .where(f"{draw} < {round(self.row_sample * _SAMPLE_RESOLUTION)}")
-            .selectExpr("*", "posexplode(slice(leaves, 1, tree + 1)) AS (other_tree, other_leaf)")
-            .groupBy("tree", "leaf", "other_tree", "other_leaf")
+            .selectExpr("*", "posexplode(leaves) AS (other_tree, other_leaf)")
+            .where("other_tree <= tree")
+            .groupBy(keys)
             .agg(
                 F.count("*").alias("n_rows"),
                 F.sum("pull").alias("pull"),
                 F.sum("curvature").alias("curvature"),
             )
-            .toArrow()
-            .to_pandas()
         )
+        return sums.toArrow().to_pandas().sort_values(keys)
 
     def _fit_leaves(self, shape: Tree, leaf_sums: pd.DataFrame) -> Tree:
         """Keep the worthwhile splits of ``shape``, best first, and set the leaves' values."""
+        leaf_at = list(shape.leaves)
         totals = {node: np.zeros(3) for node in (*shape.splits, *shape.leaves)}
-        for leaf, *sums in leaf_sums[["n_rows", "pull", "curvature"]].itertuples():
-            for node in path_to_root(int(leaf)):
+        for position, *sums in leaf_sums[["n_rows", "pull", "curvature"]].itertuples():
+            for node in path_to_root(leaf_at[position]):
                 totals[node] += sums
 
         def step(node: int) -> float:
@@ -182,8 +190,9 @@ class Booster:
             best = max(sorted(leaves & gains.keys()), key=gains.get, default=None)
             if best is None or gains[best] <= self.min_split_gain:
                 break
-            splits[best] = shape.splits[best]._replace(gain=gains[best], cover=float(totals[best][0]))
-            leaves ^= {best, 2 * best, 2 * best + 1}
+            cover = float(totals[best][0])
+            splits[best] = shape.splits[best]._replace(gain=gains[best], cover=cover)
+            leaves = (leaves - {best}) | {2 * best, 2 * best + 1}
         return Tree(splits, {leaf: self.learning_rate * step(leaf) for leaf in sorted(leaves)})
 
 
@@ -203,15 +212,23 @@ class BoostedTrees:
 
     def prediction(self) -> Column:
         """The prediction from the array ``features``: seconds, or a classifier's probability."""
-        score = _sum_sql(double_sql(self.base_score), self.trees)
+        # A fold rather than a chain of additions, which would outgrow one generated JVM method.
+        score = (
+            f"aggregate({_values_sql(self.trees)}, {double_sql(self.base_score)}, "
+            "(total, value) -> total + value)"
+        )
         return F.expr(LOSSES[self.settings.loss].prediction_sql(score))
 
     def rmse_by_tree(self, rows: DataFrame, label: str = "duration") -> list[float]:
         """The RMSE on ``rows`` after each tree that was grown, from one scan."""
-        examples = rows.select(
-            "features", F.col(label).alias("label"), F.lit(self.base_score).alias("score")
+        running = (
+            f"aggregate({_values_sql(self.trees + self.discarded)}, "
+            f"array({double_sql(self.base_score)}), "
+            "(totals, value) -> array_append(totals, element_at(totals, -1) + value), "
+            "totals -> slice(totals, 2, size(totals)))"
         )
-        return _rmse_by_tree(examples, self.trees + self.discarded, LOSSES[self.settings.loss])
+        scored = rows.selectExpr(f"{label} AS label", f"{running} AS scores")
+        return _rmse_by_step(scored, LOSSES[self.settings.loss])
 
     def to_json(self) -> dict[str, Any]:
         """The model as lists and numbers."""
@@ -228,53 +245,26 @@ class BoostedTrees:
         return cls(Booster(**saved["settings"]), saved["base_score"], trees)
 
 
-def _starting_point(
-    rows: DataFrame, label: str, validation: Column | None, loss: Loss
-) -> tuple[DataFrame, float]:
-    """The examples with the best constant ``score``, and that score.
-
-    MLlib's draws depend on where a row stands, so rows are laid out by their ids alone. The
-    same orders then give the same model, however they arrived.
-    """
-    examples = rows.select(
-        "order_id",
-        "features",
-        F.col(label).cast("double").alias("label"),
-        (F.lit(False) if validation is None else validation).alias("validates"),
-    ).where(loss.admissible)
-    n_rows, mean = examples.where("NOT validates").selectExpr("count(*)", "avg(label)").first()
-    if not n_rows:
-        raise ValueError("There are no rows to fit a model to")
-    spark = rows.sparkSession
-    n_partitions = max(
-        math.ceil(n_rows / rows_per_task(spark)),
-        min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_PARTITION),
+def _derivatives(rows: DataFrame, loss: Loss) -> DataFrame:
+    """The rows that are learned from, with the loss's ``pull`` and ``curvature`` at their score."""
+    return (
+        rows.where("NOT validates")
+        .selectExpr("*", f"{loss.prediction_sql('score')} AS estimate")
+        .selectExpr("*", f"{loss.pull} AS pull", f"{loss.curvature} AS curvature")
     )
-    laid_out = examples.repartition(n_partitions, "order_id").sortWithinPartitions("order_id")
-    return laid_out.withColumn("score", F.lit(loss.link(mean))), loss.link(mean)
 
 
 def _values_sql(trees: Sequence[Tree]) -> str:
     return f"array({', '.join(tree.value_sql() for tree in trees)})"
 
 
-def _sum_sql(start: str, trees: Sequence[Tree]) -> str:
-    """A fold rather than a chain of additions, which would outgrow one generated JVM method."""
-    return f"aggregate({_values_sql(trees)}, {start}, (total, value) -> total + value)"
-
-
-def _rmse_by_tree(examples: DataFrame, trees: Sequence[Tree], loss: Loss) -> list[float]:
-    """The RMSE after each of ``trees`` is added to the examples' ``score``; empty without rows."""
-    running = (
-        f"aggregate({_values_sql(trees)}, array(score), "
-        "(scores, value) -> array_append(scores, element_at(scores, -1) + value))"
-    )
+def _rmse_by_step(rows: DataFrame, loss: Loss) -> list[float]:
+    """The RMSE at each position of the rows' array ``scores``; empty if there are no rows."""
     errors = (
-        examples.selectExpr("label", f"posexplode({running}) AS (n_trees, score)")
-        .where("n_trees > 0")
-        .withColumn("prediction", F.expr(loss.prediction_sql("score")))
-        .groupBy("n_trees")
-        .agg(rmse("label", "prediction"))
+        rows.selectExpr("label", "posexplode_outer(scores) AS (step, score)")
+        .withColumn("estimate", F.expr(loss.prediction_sql("score")))
+        .groupBy("step")
+        .agg(rmse("label", "estimate"))
     )
     return [error for _, error in sorted(errors.collect())]
 

@@ -59,8 +59,8 @@ class DeepTree:
             minInstancesPerNode=max(1, share // _REGION_SLACK),
             seed=SEED,
         ).fit(points.withColumn("_point", array_to_vector("features")))
-        branches = _with_region(points, crown).groupBy("region").applyInArrow(_grow_branch, _BRANCHES)
-        return cls(crown, materialize(branches))
+        regions = _with_region(points, crown).groupBy("region")
+        return cls(crown, materialize(regions.applyInArrow(_grow_branch, _BRANCHES)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with ``order_id`` and ``features``."""
@@ -86,8 +86,8 @@ def _with_region(rows: DataFrame, crown: DecisionTreeRegressionModel) -> DataFra
 
 def _grow_branch(points: pa.Table) -> pa.Table:
     """Split the distinct points of one region, breadth first, until each leaf has one label."""
-    x, labels, weights = _coordinates(points), points["label"].to_numpy(), points["weight"].to_numpy()
-    region = points["region"][0].as_py()
+    region, x = points["region"][0].as_py(), _coordinates(points)
+    labels, weights = points["label"].to_numpy(), points["weight"].to_numpy()
     nodes, queue = [], [(np.arange(len(x)), 0)]
     for node, (members, depth) in enumerate(queue):
         y, w = labels[members], weights[members]

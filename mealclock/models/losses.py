@@ -1,4 +1,4 @@
-"""The losses that boosting can minimise, as SQL over the columns ``label`` and ``prediction``."""
+"""The losses that boosting can minimise, as SQL over the columns ``label`` and ``estimate``."""
 
 from __future__ import annotations
 
@@ -30,19 +30,19 @@ class Loss:
 
 
 LOSSES = {
-    "squared": Loss(link=float, inverse_link="{score}", pull="label - prediction", curvature="1D"),
+    "squared": Loss(link=float, inverse_link="{score}", pull="label - estimate", curvature="1D"),
     # Gamma deviance suits positive, skewed labels whose spread grows with their mean.
     "gamma": Loss(
         link=math.log,
         inverse_link="exp({score})",
-        pull="label / prediction - 1",
-        curvature="label / prediction",
+        pull="label / estimate - 1",
+        curvature="label / estimate",
         admissible="label > 0",
     ),
     "logistic": Loss(
         link=lambda share: math.log((share + _TINY) / (1 - share + _TINY)),
         inverse_link="1 / (1 + exp(-({score})))",
-        pull="label - prediction",
-        curvature=f"greatest(prediction * (1 - prediction), {_TINY}D)",
+        pull="label - estimate",
+        curvature=f"greatest(estimate * (1 - estimate), {_TINY}D)",
     ),
 }

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.functions.splits import holdout_split, is_train
 from mealclock.operators.encoding import column_name
 from mealclock.operators.scaling import Scaler
-from mealclock.runtime import materialize
+from mealclock.runtime import materialize, rows_per_task
+
+_MIN_ROWS_PER_PARTITION = 2_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,10 @@ class Matrix:
         """The rows that are held out."""
         return self.rows.where(~is_train())
 
+    def examples(self, label: str = "duration") -> Examples:
+        """The training rows, prepared for any number of fits."""
+        return Examples.of(self.train, label)
+
     def stored(self) -> Matrix:
         """The same matrix, computed once for jobs that scan it many times."""
         return Matrix(materialize(self.rows), self.feature_names)
@@ -71,3 +80,37 @@ class Matrix:
             for index, name in enumerate(self.feature_names)
         )
         return self.rows.selectExpr(*others, *features)
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Stored rows of ``order_id``, ``label`` and ``point``: a vector, sparse where that is smaller.
+
+    MLlib's random draws depend on where a row stands, so the rows are laid out by their ids
+    alone. The same orders then give the same model, in whatever order they arrived.
+    """
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str = "duration") -> Examples:
+        """Prepare rows that have a unique ``order_id``, the array ``features`` and ``label``."""
+        spark, n_rows = rows.sparkSession, rows.count()
+        if n_rows == 0:
+            raise ValueError("There are no examples to fit a model to")
+        n_partitions = max(
+            math.ceil(n_rows / rows_per_task(spark)),
+            min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_PARTITION),
+        )
+        compress = VectorAssembler(inputCols=["_dense"], outputCol="point")
+        points = compress.transform(rows.withColumn("_dense", array_to_vector("features")))
+        laid_out = (
+            points.select("order_id", F.col(label).cast("double").alias("label"), "point")
+            .repartition(n_partitions, "order_id")
+            .sortWithinPartitions("order_id")
+        )
+        return cls(materialize(laid_out))
+
+    def where(self, condition: Column) -> Examples:
+        """The examples that meet a condition on ``order_id``."""
+        return Examples(self.rows.where(condition))

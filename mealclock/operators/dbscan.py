@@ -49,9 +49,8 @@ class PointSet:
         self.axes, self.codes = tuple(axes), tuple(codes)
         place = [*axes, *codes]
         located = rows.withColumns(axes | codes)
-        self.sites = materialize(
-            located.groupBy(place).agg(F.min("order_id").alias("site"), F.count("*").alias("weight"))
-        )
+        name, weight = F.min("order_id").alias("site"), F.count("*").alias("weight")
+        self.sites = materialize(located.groupBy(place).agg(name, weight))
         shared = Lookup(self.sites.where("weight > 1").drop("weight"), place, stored=True)
         self.rows = shared.attach(located, "left").select(
             *rows.columns, F.coalesce("site", "order_id").alias("site")

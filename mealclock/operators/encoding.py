@@ -70,7 +70,8 @@ class Vocabulary:
         families = []
         for column, values in self.values.items():
             # A row without a dummy sets a leading slot, which is then cut off.
-            slots = F.array_insert(F.array_repeat(zero, len(values)), self.position(column) + 1, one)
+            zeros = F.array_repeat(zero, len(values))
+            slots = F.array_insert(zeros, self.position(column) + 1, one)
             families.append(F.slice(slots, 2, len(values)))
         return F.concat(*families)
 

@@ -23,6 +23,8 @@ def latest(columns: Sequence[str]) -> Column:
     return F.max_by(row, F.struct(*VERSION_COLUMNS)).alias("latest")
 
 
-def latest_messages(feed: DataFrame, columns: Sequence[str] = tuple(ORDER_FIELDS.names)) -> DataFrame:
+def latest_messages(
+    feed: DataFrame, columns: Sequence[str] = tuple(ORDER_FIELDS.names)
+) -> DataFrame:
     """One row per order, with the version and ``columns`` of its latest message."""
     return feed.groupBy("order_id").agg(latest(columns)).select("order_id", "latest.*")

@@ -23,7 +23,7 @@ def preview(orders: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def find_rows(table: DataFrame, lookups: Mapping[str, Mapping[str, Any]]) -> DataFrame:
-    """Run several named equality lookups in one scan; a row appears once per ``lookup`` it meets."""
+    """Run named equality lookups in one scan; a row appears once per ``lookup`` it meets."""
     tests = {
         name: reduce(and_, (F.col(column) == value for column, value in wanted.items()))
         for name, wanted in lookups.items()

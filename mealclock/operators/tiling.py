@@ -79,8 +79,8 @@ def send_to_nearby_tiles(
         )
     )
     hull = [*(F.min(low).alias(low) for low in lows), *(F.max(high).alias(high) for high in highs)]
-    gaps = (f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D), 2)" for axis in space.axes)
-    in_reach = f"{' + '.join(gaps)} <= reach"
+    gaps = (f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in space.axes)
+    in_reach = " + ".join(f"pow({gap}, 2)" for gap in gaps) + " <= reach"
 
     columns = visitors.columns
     visitors = visitors.withColumn("region", ancestor(0))

@@ -46,8 +46,8 @@ PATIENCE = 10
 def fit_booster(matrix: Matrix, early_stopping: bool = False) -> BoostedTrees:
     """The fallback model: 100 trees, or as many as help on orders held out of the training set."""
     if early_stopping:
-        return EARLY_STOPPING_BOOSTER.fit(matrix.train, validation=is_validation(), patience=PATIENCE)
-    return FIXED_BOOSTER.fit(matrix.train)
+        return EARLY_STOPPING_BOOSTER.fit(matrix.examples(), is_validation(), PATIENCE)
+    return FIXED_BOOSTER.fit(matrix.examples())
 
 
 def cluster_orders(matrix: Matrix, encoder: OrderEncoder, dbscan: Dbscan = Dbscan()) -> DataFrame:

@@ -43,7 +43,7 @@ class OrderEncoder:
         return self.scaler.scale_columns(complete).withColumn("features", features)
 
     def encode_new_orders(self, new_orders: DataFrame) -> DataFrame:
-        """``order_id`` and ``features`` of each order; they mean something only if it is ``scored``.
+        """Each order's ``order_id``, whether it can be ``scored``, and its ``features``.
 
         An order that lacks a value keeps its row, with placeholders, so that callers can treat
         all rows alike and mask the result. An unknown market or protocol sets no dummy.

@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.functions.numbers import all_present
-from mealclock.functions.orders import duration, has_plausible_duration, non_prep_estimate
+from mealclock.functions.orders import (
+    calendar_columns,
+    duration,
+    has_plausible_duration,
+    non_prep_estimate,
+)
 from mealclock.functions.splits import holdout_split
 from mealclock.functions.supply import ABUNDANCE_COLUMNS, SUPPLY_COLUMNS, RatioFill
 from mealclock.models.matrix import Matrix
@@ -93,8 +98,8 @@ class HistoryStatistics:
         The store table is the only one that grows with the data. It is joined first, so that
         where it takes a shuffle, the orders pass through it while they are still narrow.
         """
-        stored = self.store_profiles.attach(orders.withColumn(WEEKDAY, F.weekday("created_at")), how)
-        loaded = load.with_relative_load(stored, self.hourly_load, self.fill, how)
+        profiled = self.store_profiles.attach(orders.withColumns(calendar_columns()), how)
+        loaded = load.with_relative_load(profiled, self.hourly_load, self.fill, how)
         return self.weekday_load.attach(loaded, how).withColumns(
             {NON_PREP: non_prep_estimate(), **profiles.total_prep_columns()}
         )

@@ -22,10 +22,10 @@ class OrderHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        order_columns = f"{ORDERS.toDDL()}, origin string, updated_at timestamp_ntz, message_id long"
+        provenance = "origin string, updated_at timestamp_ntz, message_id long"
         statistics = ", ".join(f"{name} double" for name in STORE_PROFILE)
         profile_columns = f"store_id long, n_orders long, {statistics}, touched boolean"
-        self.orders = StoredTable(spark, f"{folder}/orders", order_columns)
+        self.orders = StoredTable(spark, f"{folder}/orders", f"{ORDERS.toDDL()}, {provenance}")
         self.profiles = StoredTable(spark, f"{folder}/store_profiles", profile_columns)
 
     def start(self, deliveries: DataFrame, with_profiles: bool = False) -> None:
@@ -36,7 +36,8 @@ class OrderHistory:
 
         def write_profiles() -> None:
             if with_profiles or self.profiles.exists():
-                self.profiles.replace(store_profiles(deliveries).withColumn("touched", F.lit(False)))
+                fresh = store_profiles(deliveries)
+                self.profiles.replace(fresh.withColumn("touched", F.lit(False)))
 
         concurrently(
             deliveries.sparkSession, lambda: self.orders.replace(unversioned), write_profiles
@@ -48,7 +49,8 @@ class OrderHistory:
         The profiles are published first. If the job stops in between, the stored orders still
         show which store an order has left, and the next run arrives at the same profiles.
         """
-        changes = Lookup(latest_messages(feed).withColumn("origin", F.lit("inserted")), ["order_id"])
+        messages = latest_messages(feed).withColumn("origin", F.lit("inserted"))
+        changes = Lookup(messages, ["order_id"])
         edit = self.orders.edit(changes)
         origin = F.when(F.every(F.col("origin") == "inserted"), "inserted").otherwise("updated")
         after = (

@@ -49,7 +49,9 @@ def fold_scores(log: DataFrame) -> DataFrame:
         ("accuracy", "late_probability", accuracy("late", "late_probability")),
     )
     results = (
-        F.struct(F.lit(name).alias("metric"), F.count(used).alias("n_examples"), score.alias("score"))
+        F.struct(
+            F.lit(name).alias("metric"), F.count(used).alias("n_examples"), score.alias("score")
+        )
         for name, used, score in metrics
     )
     all_folds = Window.partitionBy("model_name", "metric")

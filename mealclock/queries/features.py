@@ -98,8 +98,8 @@ def standard_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance that each number of principal components explains, and how many are kept."""
-    scaled, _ = build_features(read_deliveries(spark, data_dir)).matrix().standardized()
-    return PrincipalComponents.fit(scaled).variance_curve(spark)
+    matrix = build_features(read_deliveries(spark, data_dir)).matrix()
+    return PrincipalComponents.fit(matrix).variance_curve(spark)
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:

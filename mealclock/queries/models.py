@@ -39,7 +39,8 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares formula for delivery time at the ten busiest stores."""
     train = top_stores.top_store_matrix(read_deliveries(spark, data_dir)).train
     model = LinearModel.fit(train, top_stores.FEATURES, "duration")
-    return small_table(spark, model.terms.items() if model else [], "term string, coefficient double")
+    terms = model.terms if model else {}
+    return small_table(spark, terms.items(), "term string, coefficient double")
 
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +79,14 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix, _ = build_ensemble_matrix(read_deliveries(spark, data_dir))
     # A tree does not depend on those of later stages, so these need not be grown.
     first_stage = replace(FIXED_BOOSTER, n_trees=FIXED_BOOSTER.trees_per_stage)
-    first_tree = first_stage.fit(matrix.train).trees[0]
+    first_tree = first_stage.fit(matrix.examples()).trees[0]
     return explain.tree_table(first_tree, matrix.train, matrix.feature_names)
 
 
 def gamma_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table's orders, predicted by trees boosted under gamma loss."""
     matrix = _feature_matrix(spark, data_dir)
-    prediction = GAMMA_BOOSTER.fit(matrix.train).prediction()
+    prediction = GAMMA_BOOSTER.fit(matrix.examples()).prediction()
     return matrix.rows.where("duration > 0").withColumn("prediction", prediction).drop("features")
 
 
@@ -132,7 +133,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lateness classifier's accuracy on five held-out folds, tuned anew for each."""
     matrix = model_selection.with_lateness(_feature_matrix(spark, data_dir))
-    folds = model_selection.cross_validate(matrix, model_selection.LATENESS_SEARCH)
+    folds = model_selection.cross_validate(matrix, model_selection.LATENESS_SEARCH, "is_late")
     renamed = folds.withColumnsRenamed({"score": "accuracy", "mean_score": "mean_accuracy"})
     return renamed.drop("label_std")
 

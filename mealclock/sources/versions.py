@@ -39,6 +39,8 @@ class VersionedFolder:
 
     def latest_version(self) -> int:
         """The highest published version, or 0. Found by bisection, without listing the folder."""
+        if not self._files.isDirectory(self._hadoop_path(self.path)):
+            return 0
         beyond = 1
         while not self._is_missing(beyond):
             beyond *= 2

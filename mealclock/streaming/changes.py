@@ -45,7 +45,9 @@ def track_prep_moments(
     """
     spark = feed.sparkSession
     tracker = moments.CorrectedMoments(
-        orders=StoredTable(spark, f"{output_dir}/orders", f"{_VERSIONED}, store_id long, prep double"),
+        orders=StoredTable(
+            spark, f"{output_dir}/orders", f"{_VERSIONED}, store_id long, prep double"
+        ),
         totals=StoredTable(
             spark,
             f"{output_dir}/prep_moments",
@@ -67,7 +69,11 @@ def read_prep_moments(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def track_baseline_errors(
-    orders: DataFrame, feed: DataFrame, history: DataFrame, output_dir: str, every: str | None = None
+    orders: DataFrame,
+    feed: DataFrame,
+    history: DataFrame,
+    output_dir: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the store baseline's errors by market and day; see :func:`read_baseline_errors`.
 

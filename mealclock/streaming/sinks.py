@@ -28,9 +28,13 @@ def start_stream(
     Each batch is computed exactly once before ``write_batch`` sees it. Spark's stateful operators
     need that even for a batch that is then skipped, or read more than once.
     """
+
+    def compute_and_write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(materialize(batch), batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: write_batch(materialize(batch), number))
+        stream.writeStream.foreachBatch(compute_and_write)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(**trigger)

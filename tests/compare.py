@@ -1,16 +1,45 @@
-"""Comparing a Spark result with the same result stated in SQL."""
+"""Running queries, and working out their results by other means."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from mealclock.queries.catalog import Query
 
 TABLES = ("deliveries", "export_lines", "new_orders", "order_feed", "prediction_log")
 
 
+@contextmanager
+def running(
+    spark: SparkSession, data_dir: str, queries: Iterable[Query]
+) -> Iterator[dict[Query, Future[pa.Table]]]:
+    """Run queries a few at a time. On small tables, one alone leaves most cores idle."""
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {
+            query: pool.submit(lambda query=query: query(spark, data_dir).toArrow())
+            for query in queries
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -42,3 +71,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         else:
             pairs = zip(ours.to_pylist(), theirs.to_pylist(), strict=True)
             assert [pair for pair in pairs if pair[0] != pair[1]][:5] == [], field.name
+
+
+def brute_force_dbscan(points: np.ndarray, radius: float, min_points: int) -> list[tuple[int, str]]:
+    """``(cluster, role)`` of each point, from all pairs; a cluster is named by its first core."""
+    near = np.array([((points - point) ** 2).sum(axis=1) <= radius**2 for point in points])
+    core = near.sum(axis=1) >= min_points
+    unnamed = len(points)
+    names = np.where(core, np.arange(len(points)), unnamed)
+    while not np.array_equal(names, lowered := np.where(near & core, names, unnamed).min(axis=1)):
+        names = lowered
+    return [
+        (-1, "noise") if name == unnamed else (name, "core" if is_core else "border")
+        for name, is_core in zip(names.tolist(), core, strict=True)
+    ]
