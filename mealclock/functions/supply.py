@@ -74,11 +74,12 @@ def abundance_columns() -> dict[str, Column]:
     for grain in HOURLY_GRAINS:
         typical_demand = f"{grain}_mean_{OUTSTANDING}"
         for name, couriers in (("onshift", ONSHIFT), ("busy", BUSY)):
-            typical = ratio(f"{grain}_mean_{couriers}", typical_demand)
+            own = f"{name}_to_outstanding"
+            typical = F.try_divide(f"{grain}_mean_{couriers}", typical_demand)
             columns[f"{grain}_{name}_outs_avg"] = typical
-            columns[f"{grain}_{name}_to_outstanding_abd"] = ratio(f"{name}_to_outstanding", typical)
-        columns[f"{grain}_outs_order_abd"] = ratio(OUTSTANDING, typical_demand)
-        columns[f"{grain}_busy_dasher_abd"] = ratio(BUSY, f"{grain}_mean_{BUSY}")
+            columns[f"{grain}_{own}_abd"] = F.try_divide(own, typical)
+        columns[f"{grain}_outs_order_abd"] = F.try_divide(OUTSTANDING, typical_demand)
+        columns[f"{grain}_busy_dasher_abd"] = F.try_divide(BUSY, f"{grain}_mean_{BUSY}")
     return columns
 
 

@@ -17,10 +17,13 @@ from mealclock.runtime import materialize, rows_per_task, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# An edge is two numbers, so a task can hold this many in the room of one order.
+_EDGES_PER_ROW = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with its ``component``: the smallest id in it."""
-    limit = rows_per_task(edges.sparkSession)
+    limit = _EDGES_PER_ROW * rows_per_task(edges.sparkSession)
     edges = materialize(edges.select("a", "b"))
     steps: list[Lookup] = []
     while edges.count() > limit:

@@ -64,7 +64,7 @@ class Dbscan:
     radius: float = 1.7
     min_points: int = 5
     exact: bool = True
-    tile_size: int = 16_384
+    tile_size: int = 4096
 
     def cluster(self, points: PointSet) -> DataFrame:
         """The points' rows with ``cluster_id`` and ``role``: core, border or noise.
@@ -123,15 +123,15 @@ def _contacts_within_tiles(tiling: Tiling, space: Neighbourhood) -> DataFrame:
     def search(tile: pa.Table) -> pa.Table:
         return space.within_tile(tile)
 
-    members = tiling.whole.union(tiling.pieces).union(tiling.overviews).drop("reach")
+    members = tiling.whole.union(tiling.pieces).union(tiling.overviews)
     return members.groupBy("tile").applyInArrow(search, CONTACTS)
 
 
 def _link_cores(contacts: DataFrame) -> Lookup:
     """Each core ``site`` with its ``component``: the smallest core it is linked to."""
-    of_cores = contacts.where("is_core")
-    core_sites = Lookup(of_cores.select(F.col("site").alias("other")).distinct(), ["other"])
-    links = core_sites.attach(of_cores, "left_semi", spread_by="site")
+    # Sites that are no cores are the fewer, and each lists itself among its few neighbours.
+    others = Lookup(contacts.where("NOT is_core AND site = other").select("other"), ["other"])
+    links = others.attach(contacts.where("is_core"), "left_anti", spread_by="site")
     components = connected_components(links.selectExpr("site AS a", "other AS b"))
     return Lookup(components.withColumnRenamed("node", "site"), ["site"])
 

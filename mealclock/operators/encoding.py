@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -46,18 +46,11 @@ class Vocabulary:
     @property
     def dummy_names(self) -> list[str]:
         """``<column>__<value>`` for every dummy, with text exactly as in the data."""
-        return [
-            f"{column}{SEPARATOR}{value}"
-            for column, values in self.values.items()
-            for value in values
-        ]
+        return [name for name, *_ in self._entries()]
 
     def position(self, column: str) -> Column:
         """Where the row's value stands among the column's values, from 1; 0 if it has no dummy."""
-        if not self.values[column]:
-            return F.lit(0)
-        known = ", ".join(map(_literal_sql, self.values[column]))
-        return F.expr(f"int(coalesce(array_position(array({known}), {column}), 0))")
+        return F.expr(f"int(coalesce(array_position({self._known_sql(column)}, {column}), 0))")
 
     def active_dummies(self) -> Column:
         """The names of the dummies that are 1 in the row."""
@@ -66,33 +59,26 @@ class Vocabulary:
 
     def indicators(self, element_type: str) -> Column:
         """All dummies of the row as one array, in the order of :attr:`dummy_names`."""
-        zero, one = F.lit(0).cast(element_type), F.lit(1).cast(element_type)
-        families = []
-        for column, values in self.values.items():
-            # A row without a dummy sets a leading slot, which is then cut off.
-            zeros = F.array_repeat(zero, len(values))
-            slots = F.array_insert(zeros, self.position(column) + 1, one)
-            families.append(F.slice(slots, 2, len(values)))
-        return F.concat(*families)
+        families = (
+            f"transform({self._known_sql(column)}, known -> {element_type}(known <=> {column}))"
+            for column in self.values
+        )
+        return F.concat(*map(F.expr, families))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the source columns by one 0/1 column per dummy, named by :func:`column_name`."""
-        kept = [f"`{name}`" for name in rows.columns if name not in self.values]
-        dummies = [
-            f"_dummies[{index}] AS `{column_name(name)}`"
-            for index, name in enumerate(self.dummy_names)
-        ]
-        return rows.withColumn("_dummies", self.indicators("tinyint")).selectExpr(*kept, *dummies)
+        kept = (f"`{name}`" for name in rows.columns if name not in self.values)
+        dummies = (
+            f"tinyint({column} <=> {_literal_sql(value)}) AS `{column_name(name)}`"
+            for name, column, value, _ in self._entries()
+        )
+        return rows.selectExpr(*kept, *dummies)
 
     def usage(self, rows: DataFrame) -> DataFrame:
         """Every dummy with its source column, rank, and the number of ``rows`` that set it."""
         entries = small_table(
             rows.sparkSession,
-            (
-                (f"{column}{SEPARATOR}{value}", column, str(value), rank)
-                for column, values in self.values.items()
-                for rank, value in enumerate(values)
-            ),
+            ((name, column, str(value), rank) for name, column, value, rank in self._entries()),
             "dummy_name string, source_column string, value string, value_rank int",
         )
         counts = _cells(rows, list(self.values)).groupBy("source_column", "value").count()
@@ -100,6 +86,15 @@ class Vocabulary:
             "dummy_name", "source_column", "value_rank", "coalesce(count, 0) AS n_orders"
         )
 
+    def _entries(self) -> Iterator[tuple[str, str, Value, int]]:
+        """Name, source column, value and rank of each dummy."""
+        for column, values in self.values.items():
+            for rank, value in enumerate(values):
+                yield f"{column}{SEPARATOR}{value}", column, value, rank
+
+    def _known_sql(self, column: str) -> str:
+        return f"array({', '.join(map(_literal_sql, self.values[column]))})"
+
 
 def dummy_name(column: str) -> Column:
     """``<column>__<value>`` for the row's value."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,71 +24,102 @@ MEDIAN_ACCURACY = 1000
 _NARROWING_BINS = 4096
 
 
-def group_moments(rows: DataFrame, keys: Sequence[str], value: str) -> Lookup:
-    """``group_size``, ``group_mean`` and the sample deviation ``group_std`` of each group."""
-    moments = rows.groupBy(*keys).agg(
-        F.count("*").alias("group_size"),
-        mean(value).alias("group_mean"),
-        sample_deviation(value).alias("group_std"),
-    )
-    return Lookup(moments, keys)
-
-
 def with_z_scores(
-    rows: DataFrame, moments: Lookup, value: str, max_z_score: float = MAX_Z_SCORE
+    rows: DataFrame, keys: Sequence[str], value: str, max_z_score: float = MAX_Z_SCORE
 ) -> DataFrame:
-    """Add the group's moments, the row's ``z_score`` and whether a trim has it ``kept``.
+    """Add ``group_mean``, the sample deviation ``group_std``, ``z_score`` and ``kept``.
 
-    A group with one row or only equal values has no z-scores, so a trim removes it whole.
+    A group with one row or only equal values has no z-scores, and none of its rows is kept.
     """
-    z_score = F.try_divide(F.col(value) - F.col("group_mean"), "group_std")
-    kept = F.coalesce(F.abs(z_score) <= max_z_score + _Z_SCORE_SLACK, F.lit(False))
-    return moments.attach(rows).withColumns({"z_score": z_score, "kept": kept})
+    moments = rows.groupBy(*keys).agg(
+        mean(value).alias("group_mean"), sample_deviation(value).alias("group_std")
+    )
+    scored = Lookup(moments, keys).attach(rows).withColumn("z_score", _z_score(value))
+    return scored.withColumn("kept", _is_within(F.col("z_score"), max_z_score))
 
 
 def trim_outliers(
-    rows: DataFrame, moments: Lookup, value: str, max_z_score: float = MAX_Z_SCORE
+    rows: DataFrame, keys: Sequence[str], value: str, max_z_score: float = MAX_Z_SCORE
 ) -> DataFrame:
-    """Keep the rows within ``max_z_score`` deviations of their group's mean, in one pass."""
-    return with_z_scores(rows, moments, value, max_z_score).where("kept").select(*rows.columns)
+    """Keep the rows within ``max_z_score`` deviations of their group's mean, trimming once."""
+    return with_z_scores(rows, keys, value, max_z_score).where("kept").select(*rows.columns)
 
 
-def describe_groups(
-    rows: DataFrame, keys: Sequence[str], value: str, sizes: Lookup | None = None
-) -> DataFrame:
-    """Per group: ``n_orders``, ``min``, ``max``, exact ``median``, ``mean`` and sample ``std``.
+def approximate_median(value: str) -> Column:
+    """One of the group's values near its median, from a sketch of fixed size."""
+    return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)
+
+
+@dataclass(frozen=True)
+class GroupedValues:
+    """Values whose groups were counted first, because an exact median needs to see them all.
 
-    Spark's ``median`` gathers a whole group in one task, so it only gets the groups known to be
-    small; the others go through :func:`distributed_medians`. ``sizes`` saves counting the groups:
-    it is :func:`group_moments` of these rows or more, by some or all of ``keys``.
+    ``small`` holds the groups that fit a task, shuffled once so that trimming and summarising
+    them needs no further exchange. ``large`` holds the others, if any, as a ``count`` per
+    distinct value. These are never brought together: they only meet aggregates and joins.
     """
-    if sizes is None:
-        size_keys, counts = keys, rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    else:
-        size_keys, counts = sizes.keys, sizes.table
-    oversized = counts.where(F.col("group_size") > rows_per_task(rows.sparkSession))
-    large = Lookup(oversized.select(*size_keys, "group_size"), size_keys, stored=sizes is not None)
-    if large.n_rows == 0:
-        return _summarise(rows, keys, value, F.median(value))
-
-    small_values = F.when(F.isnull("group_size"), F.col(value))
-    summary = _summarise(large.attach(rows, "left"), keys, value, F.median(small_values))
-    medians = distributed_medians(large.attach(rows, "left_semi"), keys, value)
-    return (
-        Lookup(medians.withColumnRenamed("median", "large_median"), keys)
-        .attach(summary, "left", spread_by=None)
-        .withColumn("median", F.coalesce("median", "large_median"))
-        .drop("large_median")
-    )
+
+    keys: tuple[str, ...]
+    small: DataFrame
+    large: DataFrame | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], value: str, subkeys: Sequence[str] = ()
+    ) -> GroupedValues:
+        """Group ``value`` by ``keys``, which may not be NULL; ``subkeys`` allow finer summaries."""
+        sizes = rows.groupBy(*keys).count()
+        oversized = Lookup(sizes.where(F.col("count") > rows_per_task(rows.sparkSession)), keys)
+        columns = [*keys, *subkeys, F.col(value).alias("value")]
+        large = None
+        if oversized.n_rows:
+            large = materialize(oversized.attach(rows, "left_semi").groupBy(columns).count())
+            rows = oversized.attach(rows, "left_anti")
+        return cls(tuple(keys), rows.select(columns).repartition(*keys), large)
+
+    def trimmed(self, max_z_score: float = MAX_Z_SCORE) -> GroupedValues:
+        """The values that :func:`trim_outliers` would keep."""
+        kept = _is_within(_z_score("value"), max_z_score)
+        group = Window.partitionBy(*self.keys)
+        varies = F.min("value").over(group) < F.max("value").over(group)
+        moments = {
+            "group_mean": F.avg("value").over(group),
+            "group_std": F.when(varies, F.stddev_samp("value").over(group)),
+        }
+        small, large = self.small.withColumns(moments).where(kept), self.large
+        if large is not None:
+            centres = large.groupBy(*self.keys).agg(
+                F.expr("sum(count * value) / sum(count) AS centre")
+            )
+            summary = _summarise_counts(large, Lookup(centres, self.keys))
+            spreads = summary.selectExpr(*self.keys, "mean AS group_mean", "std AS group_std")
+            large = Lookup(spreads, self.keys).attach(large, spread_by="value").where(kept)
+        return replace(self, small=small, large=large)
+
+    def describe(self, *subkeys: str) -> DataFrame:
+        """Per group: ``n_orders``, ``min``, ``max``, exact ``median``, ``mean``, sample ``std``."""
+        keys = [*self.keys, *subkeys]
+        summary = self.small.groupBy(keys).agg(
+            F.count("*").alias("n_orders"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.median("value").alias("median"),
+            mean("value").alias("mean"),
+            sample_deviation("value").alias("std"),
+        )
+        if self.large is None:
+            return summary
+        medians = distributed_medians(self.large, keys).withColumnRenamed("median", "centre")
+        large = _summarise_counts(self.large, Lookup(medians, keys))
+        return summary.unionByName(large.withColumnRenamed("centre", "median"))
 
 
-def distributed_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of each group, without ever bringing a group together.
+def distributed_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact ``median`` of groups given as ``value`` and ``count``, without gathering any.
 
     Both middle values are searched for. A pass counts the values still in question into
     equal-width bins and keeps the bin that holds the wanted rank, until one value is left.
     """
-    counts = materialize(rows.groupBy(*keys, F.col(value).alias("value")).count())
     candidates = counts.withColumn("side", F.explode(F.lit([0, 1])))
     search_keys = [*keys, "side"]
     extent = (F.sum("count").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
@@ -110,17 +142,31 @@ def distributed_medians(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
     return searches.table.groupBy(*keys).agg(F.avg("low").alias("median"))
 
 
-def approximate_median(value: str) -> Column:
-    """One of the group's values near its median, from a sketch of fixed size."""
-    return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)
+def _summarise_counts(counts: DataFrame, centres: Lookup) -> DataFrame:
+    """Moments of counted values. Measuring from a ``centre`` near the mean keeps them precise."""
+    sums = (
+        centres.attach(counts, spread_by="value")
+        .groupBy(*centres.keys, "centre")
+        .agg(
+            F.sum("count").alias("n_orders"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.expr("sum(count * (value - centre)) / sum(count) AS shift"),
+            F.expr("sum(count * pow(value - centre, 2)) / sum(count) AS mean_square"),
+        )
+    )
+    variance = "if(min = max, 0, greatest(mean_square - shift * shift, 0))"
+    return sums.withColumns(
+        {
+            "mean": F.expr("greatest(min, least(max, centre + shift))"),
+            "std": F.expr(f"sqrt({variance} * try_divide(n_orders, n_orders - 1))"),
+        }
+    ).drop("shift", "mean_square")
 
 
-def _summarise(rows: DataFrame, keys: Sequence[str], value: str, median: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("n_orders"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        median.alias("median"),
-        mean(value).alias("mean"),
-        sample_deviation(value).alias("std"),
-    )
+def _z_score(value: str) -> Column:
+    return F.try_divide(F.col(value) - F.col("group_mean"), "group_std")
+
+
+def _is_within(z_score: Column, limit: float) -> Column:
+    return F.coalesce(F.abs(z_score) <= limit + _Z_SCORE_SLACK, F.lit(False))

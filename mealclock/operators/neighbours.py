@@ -29,7 +29,10 @@ _SLAB_CELLS = 1 << 17
 
 @dataclass(frozen=True)
 class Neighbourhood:
-    """Sites are neighbours up to the squared distance ``reach`` over ``axes`` and ``codes``."""
+    """Sites are neighbours up to the squared distance ``reach`` over ``axes`` and ``codes``.
+
+    A tile's own ``reach`` column may narrow the search to the pairs that no other block covers.
+    """
 
     axes: tuple[str, ...]
     codes: tuple[str, ...]
@@ -79,10 +82,11 @@ class Neighbourhood:
         columns = np.vstack([y, np.ones(y.shape[1]), (y * y).sum(axis=0)])
         codes = [(left[code].to_numpy(), right[code].to_numpy()) for code in self.codes]
         varying = [pair for pair in codes if np.ptp(np.concatenate(pair))]
+        block_reach = right["reach"][0].as_py()
         height = max(1, _SLAB_CELLS // right.num_rows)
         for start in range(0, left.num_rows, height):
             distances = rows[start : start + height] @ columns
-            near = distances <= self.reach
+            near = distances <= block_reach
             if varying:
                 cells = np.flatnonzero(near)
                 row, column = np.divmod(cells, right.num_rows)

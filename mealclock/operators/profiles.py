@@ -11,14 +11,13 @@ from mealclock.functions.aggregates import mean, sample_deviation
 from mealclock.functions.orders import calendar_columns, prep_per_item
 from mealclock.operators.group_stats import (
     STATISTICS,
+    GroupedValues,
     approximate_median,
-    describe_groups,
-    group_moments,
     trim_outliers,
 )
 from mealclock.operators.lookup import Lookup
 from mealclock.operators.stores import fit_categories
-from mealclock.runtime import materialize
+from mealclock.runtime import concurrently, materialize
 from mealclock.schema import CLEAN_CATEGORY, WEEKDAY
 
 STORE_KEYS = ("store_id",)
@@ -49,28 +48,32 @@ def prep_times(orders: DataFrame) -> DataFrame:
 
 def store_profiles(orders: DataFrame) -> DataFrame:
     """Each store's preparation time per item, after trimming its outliers."""
-    times = prep_times(orders)
-    return _trimmed_profiles(times, group_moments(times, STORE_KEYS, "prep"), STORE_PROFILE)
+    times = GroupedValues.of(prep_times(orders), STORE_KEYS, "prep")
+    return _named(times.trimmed().describe(), STORE_PROFILE)
 
 
 def store_weekday_profiles(orders: DataFrame) -> DataFrame:
     """Each store's preparation time per item on each weekday, outliers included."""
-    return _named(describe_groups(prep_times(orders), STORE_WEEKDAY_KEYS, "prep"), WEEKDAY_PROFILE)
+    times = GroupedValues.of(prep_times(orders), STORE_WEEKDAY_KEYS, "prep")
+    return _named(times.describe(), WEEKDAY_PROFILE)
 
 
 def combined_profiles(orders: DataFrame) -> DataFrame:
     """Both store profiles side by side per store and weekday, so orders need only one join."""
-    times = prep_times(orders)
-    moments = group_moments(times, STORE_KEYS, "prep")
-    overall = _trimmed_profiles(times, moments, STORE_PROFILE)
-    daily = _named(describe_groups(times, STORE_WEEKDAY_KEYS, "prep", moments), WEEKDAY_PROFILE)
+    times = GroupedValues.of(prep_times(orders), STORE_KEYS, "prep", [WEEKDAY])
+    overall, daily = concurrently(
+        orders.sparkSession,
+        lambda: _named(times.trimmed().describe(), STORE_PROFILE),
+        lambda: _named(times.describe(WEEKDAY), WEEKDAY_PROFILE),
+    )
     return overall.drop("n_orders").join(daily.drop("n_orders"), "store_id")
 
 
 def category_profiles(orders: DataFrame, categories: Lookup | None = None) -> DataFrame:
     """Preparation time per item for each repaired category, after trimming its outliers."""
-    times = _category_prep_times(orders, categories or fit_categories(orders))
-    return _trimmed_profiles(times, group_moments(times, CATEGORY_KEYS, "prep"), CATEGORY_PROFILE)
+    rows = _category_prep_times(orders, categories or fit_categories(orders))
+    times = GroupedValues.of(rows, CATEGORY_KEYS, "prep")
+    return _named(times.trimmed().describe(), CATEGORY_PROFILE)
 
 
 def category_profiles_by_store(orders: DataFrame, how: str) -> DataFrame:
@@ -86,7 +89,7 @@ def category_profiles_by_store(orders: DataFrame, how: str) -> DataFrame:
 def approximate_category_profiles(orders: DataFrame) -> DataFrame:
     """Trimmed category profiles with exact moments and a sketched median."""
     times = _category_prep_times(orders, fit_categories(orders))
-    kept = trim_outliers(times, group_moments(times, CATEGORY_KEYS, "prep"), "prep")
+    kept = trim_outliers(times, CATEGORY_KEYS, "prep")
     return kept.groupBy(*CATEGORY_KEYS).agg(
         F.count("*").alias("n_orders"),
         mean("prep").alias("prep_mean"),
@@ -118,10 +121,5 @@ def _category_prep_times(orders: DataFrame, categories: Lookup) -> DataFrame:
     return times if categories.is_small else materialize(times)
 
 
-def _trimmed_profiles(times: DataFrame, moments: Lookup, names: Sequence[str]) -> DataFrame:
-    kept = trim_outliers(times, moments, "prep")
-    return _named(describe_groups(kept, moments.keys, "prep", moments), names)
-
-
 def _named(summary: DataFrame, names: Sequence[str]) -> DataFrame:
     return summary.withColumnsRenamed(dict(zip(STATISTICS, names, strict=True)))

@@ -19,6 +19,7 @@ from mealclock.runtime import materialize
 
 # A tile is cut on at most this many axes at once, and so has at most 16 children.
 _MAX_CUTS = 4
+_TILES_WORTH_CUTTING = 4
 # The expected size of an overview, as a share of the tile size.
 _OVERVIEW_SHARE = 0.25
 
@@ -38,9 +39,16 @@ class Tiling:
 
 
 def cut_into_tiles(sites: DataFrame, space: Neighbourhood, tile_size: int) -> Tiling:
-    """Cut blocks, one level per pass, until no tile has more than ``tile_size`` sites."""
+    """Cut blocks, one level per pass, until no tile has more than ``tile_size`` sites.
+
+    If no block exceeds a few tiles, nothing is cut: joining the pieces up would cost more.
+    """
     members = _in_blocks(sites, space)
-    columns = members.columns
+    columns, nothing = members.columns, members.limit(0)
+    block_sizes = members.groupBy("tile").count()
+    if block_sizes.where(F.col("count") > _TILES_WORTH_CUTTING * tile_size).isEmpty():
+        return Tiling(members, nothing, nothing, 0)
+
     pending = members.withColumn("parent_size", F.lit(0))
     levels, overviews = [], []
     while (oversized := Lookup(_cuts(pending, space, tile_size), ["tile"])).n_rows:
@@ -54,7 +62,6 @@ def cut_into_tiles(sites: DataFrame, space: Neighbourhood, tile_size: int) -> Ti
             *columns, F.col("size").alias("parent_size")
         )
     whole, *pieces = [*levels, pending.select(columns)]
-    nothing = whole.limit(0)
     return Tiling(
         whole,
         reduce(DataFrame.union, pieces, nothing),

@@ -207,8 +207,10 @@ def build_features(
 def training_durations(orders: DataFrame) -> DataFrame:
     """``order_id`` and ``duration`` of the orders in the feature table, without building it."""
     enriched = HistoryStatistics.fit(orders).enrich(plausible_orders(orders))
-    kept = enriched.where(all_present(NUMERIC_FEATURES))
-    return materialize(kept.select("order_id", duration().alias("duration")))
+    flagged = enriched.select(
+        "order_id", duration().alias("duration"), all_present(NUMERIC_FEATURES).alias("complete")
+    )
+    return materialize(flagged).where("complete").drop("complete")
 
 
 def order_outcomes(orders: DataFrame) -> DataFrame:

@@ -17,8 +17,6 @@ from mealclock.schema import CATEGORY, NUMERICS
 from mealclock.sources.stored_table import write_table
 from mealclock.sources.tables import read_deliveries, read_new_orders
 
-APPROXIMATE_DBSCAN = Dbscan(exact=False, tile_size=4096)
-
 SWEPT_DISTANCES = (0, 1, 2, 3, 4, 5, 6)
 SWEPT_RADII = (1.3, 1.5, 1.7, 1.9)
 
@@ -65,7 +63,7 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density clusters in linear time, from neighbours within tiles of bounded size only."""
-    return _clustered(spark, data_dir, APPROXIMATE_DBSCAN).select("order_id", "cluster_id")
+    return _clustered(spark, data_dir, Dbscan(exact=False)).select("order_id", "cluster_id")
 
 
 def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:

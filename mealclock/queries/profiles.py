@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealclock.functions.orders import calendar_columns
 from mealclock.operators import profiles
-from mealclock.operators.group_stats import group_moments, with_z_scores
+from mealclock.operators.group_stats import with_z_scores
 from mealclock.operators.lookup import Lookup
 from mealclock.schema import CLEAN_CATEGORY
 from mealclock.sources.tables import read_deliveries
@@ -15,7 +15,7 @@ from mealclock.sources.tables import read_deliveries
 def store_prep_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's preparation time per item against its store's, with outliers not ``kept``."""
     times = profiles.prep_times(read_deliveries(spark, data_dir))
-    scored = with_z_scores(times, group_moments(times, profiles.STORE_KEYS, "prep"), "prep")
+    scored = with_z_scores(times, profiles.STORE_KEYS, "prep")
     return scored.selectExpr(
         "order_id",
         "store_id",

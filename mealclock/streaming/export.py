@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mealclock.plans.ingest import IngestTables
-from mealclock.runtime import concurrently
+from mealclock.runtime import concurrently, materialize
 from mealclock.sources.export import accepted_orders, parse_lines, rejected_lines
 from mealclock.sources.stored_table import StoredTable
 from mealclock.streaming.sinks import fold_into, start_stream
@@ -26,7 +26,8 @@ def ingest_lines(lines: DataFrame, output_dir: str, every: str | None = None) ->
     tables = IngestTables.at(spark, output_dir)
     audit = StoredTable(spark, f"{output_dir}/audit", AUDIT)
 
-    def write_batch(parsed: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = materialize(batch)
         concurrently(
             spark,
             lambda: tables.orders.append(accepted_orders(parsed), batch_id),

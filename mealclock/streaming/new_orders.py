@@ -15,7 +15,7 @@ from mealclock.plans.ensemble import OrderBooster
 from mealclock.schema import LOAD_COLUMNS
 from mealclock.sources.stored_table import StoredTable
 from mealclock.sources.versions import Bundle
-from mealclock.streaming.sinks import each_order_once, start_stream
+from mealclock.streaming.sinks import each_order_once, start_stateful_stream
 
 ABUNDANCES = ", ".join(["order_id long", *(f"{name} double" for name in ABUNDANCE_COLUMNS)])
 ESTIMATES = "order_id long, scored boolean, prediction double"
@@ -35,7 +35,7 @@ def track_hourly_load(
         )
     )
     table = StoredTable(orders.sparkSession, f"{output_dir}/hourly_load", means.schema.toNullable())
-    return start_stream(means, output_dir, table.replace, every, output_mode="complete")
+    return start_stateful_stream(means, output_dir, table.replace, every, output_mode="complete")
 
 
 def rate_market_strain(
@@ -48,7 +48,7 @@ def rate_market_strain(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.append(with_relative_load(batch, hourly), batch_id)
 
-    return start_stream(each_order_once(orders), output_dir, write_batch, every)
+    return start_stateful_stream(each_order_once(orders), output_dir, write_batch, every)
 
 
 def estimate_arrivals(
@@ -61,4 +61,4 @@ def estimate_arrivals(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.append(booster.estimate(batch), batch_id)
 
-    return start_stream(each_order_once(orders), output_dir, write_batch, every)
+    return start_stateful_stream(each_order_once(orders), output_dir, write_batch, every)

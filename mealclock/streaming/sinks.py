@@ -23,18 +23,10 @@ def start_stream(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run a batch ``every`` so often (``"1 minute"``), or catch up and then stop if ``None``.
-
-    Each batch is computed exactly once before ``write_batch`` sees it. Spark's stateful operators
-    need that even for a batch that is then skipped, or read more than once.
-    """
-
-    def compute_and_write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(materialize(batch), batch_id)
-
+    """Run a batch ``every`` so often (``"1 minute"``), or catch up and then stop if ``None``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(compute_and_write)
+        stream.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(**trigger)
@@ -42,6 +34,25 @@ def start_stream(
     )
 
 
+def start_stateful_stream(
+    stream: DataFrame,
+    output_dir: str,
+    write_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """:func:`start_stream` for a stream that deduplicates or aggregates.
+
+    Spark's state advances as a batch is computed. So each is computed exactly once, even if
+    ``write_batch`` then skips it or reads it several times.
+    """
+
+    def compute_and_write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(materialize(batch), batch_id)
+
+    return start_stream(stream, output_dir, compute_and_write, every, output_mode)
+
+
 def fold_into(
     table: StoredTable,
     rows: DataFrame,

@@ -102,7 +102,7 @@ def test_tiles_are_bounded_even_where_no_cut_separates_the_points(spark):
 def test_the_approximation_is_close_and_never_invents_a_cluster(spark):
     coordinates = blobs(4, 2500, 3, 3, 12)
     exact = brute_force(coordinates, no_codes(coordinates), 0.9, 5)
-    rough = labels(spark, coordinates, no_codes(coordinates), Dbscan(0.9, 5, False, 800))
+    rough = labels(spark, coordinates, no_codes(coordinates), Dbscan(0.9, 5, False, 600))
     pairs = [(ours[0], theirs[0]) for ours, theirs in zip(rough, exact, strict=True)]
     assert all(ours == -1 for ours, theirs in pairs if theirs == -1)
     assert np.mean([(ours == -1) == (theirs == -1) for ours, theirs in pairs]) >= 0.95

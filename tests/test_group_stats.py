@@ -9,7 +9,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from mealclock.operators.baseline import cross_validated_errors, in_sample_errors, store_durations
-from mealclock.operators.group_stats import describe_groups, distributed_medians
+from mealclock.operators.group_stats import GroupedValues, distributed_medians
 from mealclock.operators.profiles import store_profiles, store_weekday_profiles
 from mealclock.runtime import small_table
 from tests.made_up import frame, order
@@ -47,18 +47,28 @@ def test_a_single_order_on_a_weekday_has_no_deviation(spark):
     assert store_weekday_profiles(with_prep(spark, [100])).first()[2:] == (1, *[100] * 4, None)
 
 
-def test_equal_values_have_exactly_their_mean_and_no_spread(spark):
-    rows = spark.range(0, 21, numPartitions=7).selectExpr("0 AS key", "0.1D AS value")
-    summary = describe_groups(rows, ["key"], "value").first()
-    assert (summary["mean"], summary["std"]) == (0.1, 0)
+def test_equal_values_have_exactly_their_mean_and_no_spread(cramped):
+    rows = cramped.range(0, 724, numPartitions=7)
+    values = rows.selectExpr("id AS order_id", "id < 21 AS is_small", "0.1D AS value")
+    groups = GroupedValues.of(values, ["is_small"], "value")
+    assert groups.describe().select("median", "mean", "std").collect() == [(0.1, 0.1, 0)] * 2
+    assert groups.trimmed().describe().isEmpty()
+
+
+def test_only_groups_that_fit_a_task_are_brought_together(cramped):
+    values = cramped.range(3000).selectExpr("id AS order_id", "if(id < 1000, 0, id % 50) AS key")
+    groups = GroupedValues.of(values, ["key"], "order_id")
+    assert max(size for _, size in groups.small.groupBy("key").count().collect()) == 40
+    assert groups.large.groupBy("key").sum("count").collect() == [(0, 1040)]
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(-50, 10**6).map(lambda n: n / 7), min_size=1), min_size=1))
 @example([[5.0], [1.0, 2.0], [3.0] * 50 + [4.0] * 50, [1.0, 1.0 + 2e-16, 1.0 + 4e-16, 1e9, -1e9]])
 def test_distributed_medians_are_exact(spark, groups):
-    rows = [(key, value) for key, values in enumerate(groups) for value in values]
-    medians = distributed_medians(small_table(spark, rows, "key int, x double"), ["key"], "x")
+    rows = [(key, value, 1) for key, values in enumerate(groups) for value in values]
+    counts = small_table(spark, rows, "key int, value double, count long")
+    medians = distributed_medians(counts, ["key"])
     assert dict(medians.collect()) == dict(enumerate(map(statistics.median, groups)))
 
 
