@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from mealclock.models.search import TIME_BUDGET_SECONDS, Search
 from mealclock.plans import ensemble, estimates, model_selection
 from mealclock.plans.features import build_features
 from mealclock.plans.history import OrderHistory
-from mealclock.plans.ingest import export_to_features, ingest_export
+from mealclock.plans.ingest import export_files_to_features, ingest_export
 from mealclock.plans.top_stores import fit_top_store_models
 from mealclock.queries.catalog import all_queries
 from mealclock.session import build_session
@@ -64,7 +65,7 @@ def ingest(spark: SparkSession, csv: str, output: str) -> None:
 
 def export_features(spark: SparkSession, csv: str, output: str) -> None:
     """Go from a CSV export to feature files in one restartable run."""
-    export_to_features(read_export_files(spark, csv), output)
+    export_files_to_features(spark, csv, output)
 
 
 def write_features(
@@ -250,6 +251,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the command that ``arguments`` name, in ``spark`` or else in a session of its own."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("mealclock").setLevel(logging.INFO)
     command(spark or build_session(f"mealclock {command.__name__}"), **options)
 
 

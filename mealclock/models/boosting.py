@@ -15,7 +15,7 @@ a tenth of the scans, at the price of shapes that were chosen up to nine trees e
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import accumulate
 from typing import Any
@@ -33,7 +33,7 @@ from mealclock.functions.splits import SEED
 from mealclock.models.losses import LOSSES, Loss
 from mealclock.models.matrix import Examples
 from mealclock.models.trees import ROOT, Tree, path_to_root, trees_of
-from mealclock.runtime import materialize
+from mealclock.runtime import iterations
 
 # The most pairs of leaves whose sums one stage may bring back from the cluster.
 MAX_LEAF_PAIRS = 4_000_000
@@ -80,7 +80,8 @@ class Booster:
         """
         loss = LOSSES[self.loss]
         validates = F.lit(False) if validation is None else validation
-        rows = examples.rows.where(loss.admissible).withColumn("validates", validates)
+        rows = examples.rows.withColumn("validates", validates)
+        rows = rows.where(f"validates OR {loss.admissible}")
         mean = rows.where("NOT validates").agg(F.avg("label")).first()[0]
         if mean is None:
             raise ValueError("There are no examples to fit a model to")
@@ -88,19 +89,20 @@ class Booster:
 
         trees: list[Tree] = []
         curve: list[float] = []
-        while len(trees) < self.n_trees:
-            stage, rows = self._grow_stage(rows, loss, len(trees))
-            trees += stage
-            if validation is not None:
-                curve += _rmse_by_step(rows.where("validates"), loss)
-            if patience is not None and (last := _stopping_point(curve, patience)):
-                del curve[last:], trees[last:]
-                break
+        with iterations() as keep:
+            while len(trees) < self.n_trees:
+                stage, rows = self._grow_stage(rows, loss, len(trees), keep)
+                trees += stage
+                if validation is not None:
+                    curve += _rmse_by_step(rows.where("validates"), loss)
+                if patience is not None and (last := _stopping_point(curve, patience)):
+                    del curve[last:], trees[last:]
+                    break
         n_best = int(np.argmin(curve)) + 1 if patience is not None and curve else len(trees)
         return BoostedTrees(self, loss.link(mean), trees[:n_best], curve, trees[n_best:])
 
     def _grow_stage(
-        self, rows: DataFrame, loss: Loss, n_grown: int
+        self, rows: DataFrame, loss: Loss, n_grown: int, keep: Callable[[DataFrame], DataFrame]
     ) -> tuple[list[Tree], DataFrame]:
         """The next trees, and the rows with their ``scores`` after each and ``score`` after all."""
         n_trees, seed = min(self.trees_per_stage, self.n_trees - n_grown), self.seed + n_grown
@@ -108,7 +110,7 @@ class Booster:
         shapes = list(trees_of(forest))
         leaves = vector_to_array("_leaves").cast("array<int>").alias("leaves")
         carried = ("order_id", "point", "label", "validates", "score")
-        rows = materialize(forest.transform(rows).select(*carried, leaves))
+        rows = keep(forest.transform(rows).select(*carried, leaves))
         sums = self._leaf_pair_sums(_derivatives(rows, loss), seed)
 
         stage = []

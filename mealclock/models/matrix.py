@@ -74,7 +74,8 @@ class Matrix:
 
     def wide(self) -> DataFrame:
         """The rows with one column per feature."""
-        others = [name for name in self.rows.columns if name != "features"]
+        spelt_out = {"features", *self.feature_names}
+        others = [name for name in self.rows.columns if name not in spelt_out]
         features = (
             f"features[{index}] AS `{column_name(name)}`"
             for index, name in enumerate(self.feature_names)

@@ -21,6 +21,10 @@ ship_with_tasks(__name__)
 
 N_SEGMENTS = 5
 
+# K-means ends once no centre moves further than this, in standard deviations of the features.
+_SETTLED_WITHIN = 0.02
+_MAX_ITERATIONS = 300
+
 _NEAREST = "struct<distance: double, cluster_id: bigint, cluster_mean: double>"
 # Distances to centroids are computed in slabs of about this many cells.
 _SLAB_CELLS = 1 << 20
@@ -29,7 +33,14 @@ _SLAB_CELLS = 1 << 20
 def with_segments(rows: DataFrame, n_segments: int = N_SEGMENTS, seed: int = SEED) -> DataFrame:
     """Add ``segment``, from 0: the row's k-means cluster over the array ``features``."""
     points = rows.withColumn("_point", array_to_vector("features"))
-    k_means = KMeans(k=n_segments, seed=seed, featuresCol="_point", predictionCol="segment")
+    k_means = KMeans(
+        featuresCol="_point",
+        predictionCol="segment",
+        k=n_segments,
+        maxIter=_MAX_ITERATIONS,
+        tol=_SETTLED_WITHIN,
+        seed=seed,
+    )
     return k_means.fit(points).transform(points).drop("_point")
 
 

@@ -24,6 +24,17 @@ STORE_KEYS = ("store_id",)
 STORE_WEEKDAY_KEYS = ("store_id", WEEKDAY)
 CATEGORY_KEYS = (CLEAN_CATEGORY,)
 
+# The columns of an order that its store's profiles depend on.
+PREP_INPUTS = (
+    "order_id",
+    "store_id",
+    "created_at",
+    "actual_delivery_time",
+    "total_items",
+    "estimated_order_place_duration",
+    "estimated_store_to_consumer_driving_duration",
+)
+
 STORE_PROFILE = tuple(f"store_est_time_prep_per_item_{name}" for name in STATISTICS)
 WEEKDAY_PROFILE = tuple(f"store_day_of_week_est_time_prep_per_item_{name}" for name in STATISTICS)
 CATEGORY_PROFILE = tuple(f"category_est_time_prep_per_item_{name}" for name in STATISTICS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mealclock.operators.feed import latest, latest_messages
 from mealclock.operators.lookup import Lookup
-from mealclock.operators.profiles import STORE_KEYS, STORE_PROFILE, store_profiles
+from mealclock.operators.profiles import PREP_INPUTS, STORE_KEYS, STORE_PROFILE, store_profiles
 from mealclock.runtime import concurrently, materialize
 from mealclock.schema import ORDER_FIELDS, ORDERS
 from mealclock.sources.stored_table import Edit, StoredTable
@@ -70,5 +70,5 @@ class OrderHistory:
         touched = Lookup(stores.dropna().distinct(), STORE_KEYS)
         their_orders = touched.attach(self.orders.read(), "left_semi")
         unchanged = edit.keys.attach(their_orders, "left_anti", spread_by=None)
-        renewed = store_profiles(unchanged.unionByName(after))
+        renewed = store_profiles(materialize(unchanged.unionByName(after).select(*PREP_INPUTS)))
         self.profiles.edit(touched).commit(renewed.withColumn("touched", F.lit(True)))

@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from mealclock.plans.features import build_features
 from mealclock.runtime import concurrently, materialize, spread
 from mealclock.schema import ORDERS
-from mealclock.sources.export import QUARANTINE, accepted_orders, parse_lines, rejected_lines
+from mealclock.sources.export import (
+    QUARANTINE,
+    accepted_orders,
+    fingerprint_files,
+    parse_lines,
+    read_export_files,
+    rejected_lines,
+)
 from mealclock.sources.feature_files import FeatureFiles, write_feature_files
 from mealclock.sources.stored_table import StoredTable
+from mealclock.sources.versions import VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -46,10 +54,32 @@ def ingest_export(lines: DataFrame, output_dir: str) -> IngestTables:
 def export_to_features(
     lines: DataFrame, output_dir: str, as_of: datetime | None = None
 ) -> FeatureFiles:
-    """Load export lines, and write the feature files of these orders to ``<output_dir>/features``.
+    """Load export lines, and write these orders' feature files to ``<output_dir>/features``."""
+    return _write_features(ingest_export(lines, output_dir), output_dir, as_of)
 
-    Each step publishes its output only once it is whole, so a stopped run is simply run again.
+
+def export_files_to_features(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime | None = None
+) -> FeatureFiles:
+    """:func:`export_to_features` for CSV files, as a run that can be stopped and started again.
+
+    Each step publishes its output only once it is whole. A restart skips the load if the order
+    table already holds exactly these files.
     """
-    orders = ingest_export(lines, output_dir).orders.read()
-    write_feature_files(build_features(orders).wide(), f"{output_dir}/features", as_of)
-    return FeatureFiles.read(lines.sparkSession, f"{output_dir}/features")
+    tables = IngestTables.at(spark, output_dir)
+    receipts = VersionedFolder(spark, f"{output_dir}/loads")
+    files = fingerprint_files(spark, input_dir)
+
+    def receipt() -> dict[str, int | None]:
+        return {"files": files, "orders_version": tables.orders.version()}
+
+    if not receipts.latest_version() or receipts.manifest() != receipt():
+        ingest_export(read_export_files(spark, input_dir), output_dir)
+        receipts.publish(receipt())
+    return _write_features(tables, output_dir, as_of)
+
+
+def _write_features(tables: IngestTables, output_dir: str, as_of: datetime | None) -> FeatureFiles:
+    orders, path = tables.orders.read(), f"{output_dir}/features"
+    write_feature_files(build_features(orders).wide(), path, as_of)
+    return FeatureFiles.read(orders.sparkSession, path)

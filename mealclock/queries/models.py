@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from mealclock.functions.aggregates import DECISION_THRESHOLD
 from mealclock.models import explain
-from mealclock.models.boosting import Booster
 from mealclock.models.deep_tree import DeepTree
 from mealclock.models.linear import LinearModel
 from mealclock.models.matrix import Matrix
+from mealclock.models.search import REGRESSION_FAMILIES
 from mealclock.operators.evaluation import regression_errors
 from mealclock.plans import model_selection, top_stores
 from mealclock.plans.ensemble import FIXED_BOOSTER, OrderBooster, fit_booster
@@ -24,7 +24,7 @@ from mealclock.sources.feature_files import FeatureFiles, write_feature_files
 from mealclock.sources.tables import read_deliveries, read_new_orders
 from mealclock.sources.versions import write_report
 
-GAMMA_BOOSTER = Booster(loss="gamma", n_trees=40, max_depth=4, learning_rate=0.2)
+GAMMA_BOOSTER = replace(REGRESSION_FAMILIES["gamma"], n_trees=45)
 
 _PREDICTIONS = ("order_id", "split", "duration", "prediction")
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -54,6 +57,32 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def iterations(checkpoint_every: int = 10) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that keeps each state of a loop for the next one to build on.
+
+    States are cached on the executors and let go once superseded. What a lost executor held is
+    recomputed from the last checkpoint, which is never more than ``checkpoint_every`` states back.
+    """
+    cached: deque[DataFrame] = deque()
+    numbers = itertools.count(1)
+
+    def keep(state: DataFrame) -> DataFrame:
+        # The newest state is still needed to compute this one.
+        while len(cached) > 1:
+            cached.popleft().unpersist()
+        if next(numbers) % (checkpoint_every + 1) == 0:
+            return materialize(state)
+        cached.append(state.persist())
+        return state
+
+    try:
+        yield keep
+    finally:
+        while cached:
+            cached.pop().unpersist()
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed into the costly expressions that made ``rows``.
 
@@ -81,9 +110,12 @@ def concurrently(
     """
     if len(steps) < 2:
         return [step() for step in steps]
-    with ThreadPoolExecutor(at_most or len(steps)) as pool:
+    pool = ThreadPoolExecutor(at_most or len(steps))
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -61,6 +61,12 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fingerprint_files(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when a file at ``path`` is added, removed or modified."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line a ``status`` (skipped, rejected or accepted) and its typed order fields.
 

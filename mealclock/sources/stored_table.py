@@ -38,9 +38,13 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = VersionedFolder(spark, path)
 
+    def version(self) -> int:
+        """The number of writes that have finished."""
+        return self._folder.latest_version()
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._folder.latest_version() > 0
+        return self.version() > 0
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the stream batch is in the table already."""
@@ -59,6 +63,11 @@ class StoredTable:
         base = self._snapshot()
         self._commit(base, base.paths, rows, batch_id)
 
+    def compact(self) -> None:
+        """Rewrite the table into few files, after a stream has added many small ones."""
+        base = self._snapshot()
+        self._commit(base, (), self._scan(base.paths).hint("rebalance"), None)
+
     def edit(self, keys: Lookup) -> Edit:
         """Begin to upsert or delete the rows with the given keys, which must be unique here."""
         base = self._snapshot()
@@ -74,7 +83,7 @@ class StoredTable:
         return Edit(self, base, keys, matched.select(*self.schema.names), files)
 
     def _snapshot(self) -> _Snapshot:
-        version = self._folder.latest_version()
+        version = self.version()
         if version == 0:
             return _Snapshot()
         manifest = self._folder.manifest(version)

@@ -8,6 +8,7 @@ stopped run leaves the earlier result in force, and a rerun replaces it without
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from mealclock.runtime import concurrently
 
+logger = logging.getLogger(__name__)
+
 
 class NotPublishedError(FileNotFoundError):
     """A folder holds no complete result."""
@@ -69,6 +72,7 @@ class VersionedFolder:
         target = self._manifest_path(version)
         if not (self._is_missing(version) and self._files.rename(draft, target)):
             raise ConcurrentWriteError(f"Version {version} of {self.path} exists already")
+        logger.info("Published version %d of %s", version, self.path)
 
     def new_part(self, purpose: str = "data") -> str:
         """The name of a subfolder that no version uses yet."""

@@ -56,12 +56,22 @@ def test_a_stopped_feature_run_publishes_nothing_and_can_be_restarted(
         FeatureFiles.read(spark, f"{tmp_path}/out/features")
 
     run(command)
+    assert VersionedFolder(spark, f"{tmp_path}/out/orders").latest_version() == 1
     written = FeatureFiles.read(spark, f"{tmp_path}/out/features").with_active_dummies()
     assert_same_rows(written.toArrow(), run_sql(made_up_dir, ingest_sql.EXPORT_TO_FEATURE_FILES))
     quarantine = read_published(spark, f"{tmp_path}/out/quarantine").drop("line_text")
     assert_same_rows(quarantine.toArrow(), run_sql(made_up_dir, ingest_sql.VALIDATE_ORDER_EXPORT))
 
 
+def test_changed_files_are_loaded_again(spark, run, tmp_path):
+    (tmp_path / "csv").mkdir()
+    for n_files in (1, 2):
+        (tmp_path / "csv" / f"{n_files}.csv").write_text(made_up.csv_line(made_up.order(0)))
+        run("export-features --csv {tmp}/csv --output {tmp}/out")
+        assert read_published(spark, f"{tmp_path}/out/orders").count() == n_files
+        assert FeatureFiles.read(spark, f"{tmp_path}/out/features").with_active_dummies().isEmpty()
+
+
 @pytest.mark.usefixtures("csv_files")
 def test_one_command_reads_what_another_has_published(spark, run, tmp_path):
     run("ingest --csv {tmp}/csv --output {tmp}/loaded")
