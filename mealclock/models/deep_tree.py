@@ -85,35 +85,55 @@ def _with_region(rows: DataFrame, crown: DecisionTreeRegressionModel) -> DataFra
 
 
 def _grow_branch(points: pa.Table) -> pa.Table:
-    """Split the distinct points of one region, breadth first, until each leaf has one label."""
-    region, x = points["region"][0].as_py(), _coordinates(points)
-    labels, weights = points["label"].to_numpy(), points["weight"].to_numpy()
-    nodes, queue = [], [(np.arange(len(x)), 0)]
-    for node, (members, depth) in enumerate(queue):
-        y, w = labels[members], weights[members]
-        value = y @ w / w.sum()
-        feature, threshold, left = 0, 0.0, 0
-        if depth < BRANCH_DEPTH and y.min() < y.max():
-            feature, threshold = _best_split(x[members], y - value, w)
-            goes_left = x[members, feature] <= threshold
-            left = len(queue)
-            queue += [(members[goes_left], depth + 1), (members[~goes_left], depth + 1)]
-        nodes.append((region, node, feature, threshold, left, value))
-    names = ["region", "node", "feature", "threshold", "left", "value"]
-    return pa.table(list(zip(*nodes, strict=True)), names=names)
-
-
-def _best_split(x: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> tuple[int, float]:
-    order = x.argsort(axis=0)
-    values = np.take_along_axis(x, order, axis=0)
-    left_weight = weights[order].cumsum(axis=0, dtype=float)[:-1]
-    left_sum = (residuals * weights)[order].cumsum(axis=0)[:-1]
-    gains = left_sum**2 / (left_weight * (weights.sum() - left_weight))
-    gains[values[:-1] == values[1:]] = -1
-    row, feature = divmod(gains.argmax(), x.shape[1])
-    below, above = values[row : row + 2, feature]
-    midpoint = below / 2 + above / 2
-    return feature, midpoint if midpoint < above else below
+    """Split the distinct points of one region, a level at a time, until each leaf has one label."""
+    x, y, weights = _coordinates(points), points["label"].to_numpy(), points["weight"].to_numpy()
+    ranks = x.argsort(axis=0).argsort(axis=0)
+    # Each point's node, counted within the current level.
+    node = np.zeros(len(x), dtype=int)
+    levels, n_nodes = [], 0
+    while len(node):
+        value = np.bincount(node, weights * y) / np.bincount(node, weights)
+        any_label = np.empty(len(value))
+        any_label[node] = y
+        splits = (np.bincount(node, y != any_label[node]) > 0) & (len(levels) < BRANCH_DEPTH)
+        feature, threshold = _best_splits(x, ranks, y - value[node], weights, node)
+        first_child = 2 * (splits.cumsum() - 1)
+        n_nodes += len(value)
+        levels.append((feature, threshold, np.where(splits, n_nodes + first_child, 0), value))
+
+        child = first_child[node] + (x[np.arange(len(x)), feature[node]] > threshold[node])
+        goes_on = splits[node]
+        node, x, ranks, y, weights = (column[goes_on] for column in (child, x, ranks, y, weights))
+    region = np.full(n_nodes, points["region"][0].as_py())
+    columns = [region, np.arange(n_nodes), *map(np.concatenate, zip(*levels, strict=True))]
+    return pa.table(columns, names=["region", "node", "feature", "threshold", "left", "value"])
+
+
+def _best_splits(
+    x: np.ndarray, ranks: np.ndarray, residuals: np.ndarray, weights: np.ndarray, node: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every node, the feature and threshold that remove the most squared error.
+
+    Each column is sorted by node and then by value, so one running sum tries all thresholds.
+    """
+    order = (node[:, None] * (ranks.max() + 1) + ranks).argsort(axis=0)
+    owner, totals = node[order[:, 0]], np.bincount(node, weights)
+    below = np.take_along_axis(x, order, axis=0)
+    above = np.roll(below, -1, axis=0)
+    right = totals.cumsum()[owner, None] - weights[order].cumsum(axis=0)
+    left = totals[owner, None] - right
+    # A node's residuals add up to zero, so this sum starts afresh with every node.
+    left_sum = (residuals * weights)[order].cumsum(axis=0)
+    gains = np.where((below < above) & (right > 0), left_sum**2 / (left * right.clip(min=1)), -1)
+
+    row_gains, nodes = gains.max(axis=1), np.arange(len(totals))
+    best_gains = np.maximum.reduceat(row_gains, owner.searchsorted(nodes))
+    best_rows = np.flatnonzero(row_gains == best_gains[owner])
+    row = best_rows[owner[best_rows].searchsorted(nodes)]
+    feature = gains[row].argmax(axis=1)
+    low, high = below[row, feature], above[row, feature]
+    midpoint = low / 2 + high / 2
+    return feature, np.where(midpoint < high, midpoint, low)
 
 
 def _descend(rows: pa.Table, branch: pa.Table) -> pa.Array:

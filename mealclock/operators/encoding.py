@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealclock.runtime import small_table
+from mealclock.operators.lookup import with_every_key
 
 SEPARATOR = "__"
 
@@ -76,14 +76,11 @@ class Vocabulary:
 
     def usage(self, rows: DataFrame) -> DataFrame:
         """Every dummy with its source column, rank, and the number of ``rows`` that set it."""
-        entries = small_table(
-            rows.sparkSession,
-            ((name, column, str(value), rank) for name, column, value, rank in self._entries()),
-            "dummy_name string, source_column string, value string, value_rank int",
-        )
-        counts = _cells(rows, list(self.values)).groupBy("source_column", "value").count()
-        return entries.join(counts, ["source_column", "value"], "left").selectExpr(
-            "dummy_name", "source_column", "value_rank", "coalesce(count, 0) AS n_orders"
+        names = rows.select(F.explode(self.active_dummies()).alias("dummy_name"))
+        return with_every_key(
+            names.groupBy("dummy_name").agg(F.count("*").alias("n_orders")),
+            ((name, column, rank) for name, column, _, rank in self._entries()),
+            "dummy_name string, source_column string, value_rank int",
         )
 
     def _entries(self) -> Iterator[tuple[str, str, Value, int]]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mealclock.functions.aggregates import mean, population_deviation
-from mealclock.runtime import small_table
+from mealclock.operators.lookup import with_every_key
 
 PREVIEW_ROWS = 5
 HISTOGRAM_BINS = 25
@@ -60,12 +60,9 @@ def column_profile(table: DataFrame) -> DataFrame:
             F.count_if(~F.col("missing")).alias("n_distinct"),
         )
     )
-    columns = small_table(
-        table.sparkSession,
-        ((position, *column) for position, column in enumerate(table.dtypes)),
-        "position int, column_name string, data_type string",
-    )
-    return columns.join(F.broadcast(counts), "position", "left").fillna(0).drop("position")
+    columns = ((position, *column) for position, column in enumerate(table.dtypes))
+    schema = "position int, column_name string, data_type string"
+    return with_every_key(counts, columns, schema).drop("position")
 
 
 def with_overall_z_scores(rows: DataFrame, value: str) -> DataFrame:
@@ -81,13 +78,13 @@ def z_score_histogram(rows: DataFrame, value: str, n_bins: int = HISTOGRAM_BINS)
     spread = _distribution(rows, value)
     low, width = (spread.low, spread.high - spread.low) if spread.deviation else (0.0, 0.0)
     position = F.floor(F.try_divide(n_bins * (F.col(value) - low), F.lit(width))) + 1
-    counts = rows.groupBy(F.least(position, F.lit(n_bins)).alias("id")).count()
-    bins = rows.sparkSession.range(1, (n_bins if width else 0) + 1, numPartitions=1)
-    return bins.join(F.broadcast(counts), "id", "left").select(
-        F.col("id").cast("int").alias("bin"),
-        _z_score(low + (F.col("id") - 1) * width / n_bins, spread).alias("z_low"),
-        _z_score(low + F.col("id") * width / n_bins, spread).alias("z_high"),
-        F.coalesce("count", F.lit(0)).alias("n_orders"),
+    counts = rows.groupBy(F.least(position, F.lit(n_bins)).cast("int").alias("bin")).count()
+    bins = [(number,) for number in range(1, n_bins + 1)] if width else []
+    return with_every_key(counts, bins, "bin int").select(
+        "bin",
+        _z_score(low + (F.col("bin") - 1) * width / n_bins, spread).alias("z_low"),
+        _z_score(low + F.col("bin") * width / n_bins, spread).alias("z_high"),
+        F.col("count").alias("n_orders"),
     )
 
 

@@ -7,14 +7,15 @@ so they all go through :class:`Lookup`.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from mealclock.runtime import broadcast_bytes, materialize, rows_per_task
+from mealclock.runtime import broadcast_bytes, materialize, rows_per_task, small_table
 
 # A key outside the hottest 10,000 holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -71,6 +72,18 @@ class Lookup:
         return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
+def with_every_key(summary: DataFrame, entries: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """One row for each of a fixed list of ``entries``, with its figures from ``summary``.
+
+    Whole-number figures that an entry lacks are 0, others NULL. ``summary`` must be grouped by
+    the entries' keys and have no others, which is what bounds its broadcast.
+    """
+    frame = small_table(summary.sparkSession, entries, schema)
+    keys = [name for name in frame.columns if name in summary.columns]
+    counts = [name for name, kind in summary.dtypes if kind == "bigint"]
+    return frame.join(F.broadcast(summary), keys, "left").fillna(0, counts)
+
+
 def visit_in_shifts(
     visitors: DataFrame,
     hosts: DataFrame,

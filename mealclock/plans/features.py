@@ -26,9 +26,9 @@ from mealclock.models.matrix import Matrix
 from mealclock.operators import load, profiles
 from mealclock.operators.cleaning import plausible_orders
 from mealclock.operators.encoding import Vocabulary
-from mealclock.operators.lookup import Lookup
+from mealclock.operators.lookup import Lookup, with_every_key
 from mealclock.operators.stores import store_categories
-from mealclock.runtime import computed_once, concurrently, materialize, small_table, spread
+from mealclock.runtime import computed_once, concurrently, materialize, spread
 from mealclock.schema import (
     CLEAN_CATEGORY,
     HOUR,
@@ -213,35 +213,32 @@ def training_durations(orders: DataFrame) -> DataFrame:
     return materialize(flagged).where("complete").drop("complete")
 
 
-def order_outcomes(orders: DataFrame) -> DataFrame:
-    """Each order's ``outcome``: the first rule that drops it, or ``kept``."""
-    statistics = HistoryStatistics.fit(orders)
-    profiled = statistics.store_profiles.table.selectExpr("store_id", "true AS profiled").distinct()
-    marked = Lookup(profiled, profiles.STORE_KEYS).attach(spread(orders), "left")
-    rules = _outcome_rules()
-    return statistics.enrich(marked, "left").select(
-        "order_id",
-        F.coalesce(*(F.when(rule, outcome) for outcome, rule in rules.items())).alias("outcome"),
-    )
-
-
 def row_losses(orders: DataFrame) -> DataFrame:
-    """How many orders have each outcome of :func:`order_outcomes`, zero counts included."""
-    outcomes = small_table(orders.sparkSession, zip(_outcome_rules()), "outcome string")
-    counts = order_outcomes(orders).groupBy("outcome").agg(F.count("*").alias("n_orders"))
-    return outcomes.join(F.broadcast(counts), "outcome", "left").fillna(0)
-
-
-def _outcome_rules() -> dict[str, Column]:
-    return {
+    """How many orders have each ``outcome``: the first rule that drops them, or ``kept``."""
+    rules = {
         "no_market": F.isnull("market_id"),
         "no_created_at": F.isnull("created_at"),
-        "no_store_profile": F.isnull("profiled"),
-        "no_weekday_profile": F.isnull(profiles.WEEKDAY_PROFILE[0]),
+        "no_store_profile": F.isnull(profiles.STORE_PROFILE[0]),
         "duration_rule": ~F.coalesce(has_plausible_duration(), F.lit(False)),
         "missing_value": ~all_present(NUMERIC_FEATURES),
         "kept": F.lit(True),
     }
+    statistics = HistoryStatistics.fit(orders)
+    tallies = (
+        statistics.enrich(orders, "left")
+        .withColumn("outcome", F.coalesce(*(F.when(rule, name) for name, rule in rules.items())))
+        .groupBy("outcome", F.expr("if(outcome = 'no_store_profile', store_id, NULL) AS store_id"))
+        .count()
+    )
+    # Both profiles are joined at once. A store that has them on another day lacked only the one.
+    causes = statistics.store_profiles.table.selectExpr("store_id", "'no_weekday_profile' AS cause")
+    counts = (
+        tallies.join(causes.distinct(), "store_id", "left")
+        .groupBy(F.coalesce("cause", "outcome").alias("outcome"))
+        .agg(F.sum("count").alias("n_orders"))
+    )
+    outcomes = [(name,) for name in (*rules, "no_weekday_profile")]
+    return with_every_key(counts, outcomes, "outcome string")
 
 
 def _store_lookup(history: DataFrame, category_profiles: bool) -> Lookup:

@@ -116,5 +116,6 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training order's fold, one of five, and the size of that fold."""
     train = read_deliveries(spark, data_dir).where(holdout_split() == "train")
     dealt = train.select("order_id", fold().alias("fold"))
+    # One row per fold.
     sizes = dealt.groupBy("fold").agg(F.count("*").alias("fold_size"))
     return dealt.join(F.broadcast(sizes), "fold", "left").select("order_id", "fold", "fold_size")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from mealclock.models.deep_tree import DeepTree
 from mealclock.models.linear import LinearModel
@@ -55,6 +56,30 @@ def test_the_deep_tree_predicts_the_mean_of_each_distinct_point(request, session
     assert (test["prediction"] - test["duration"]).abs().max() < 1
 
 
+def test_a_branch_takes_the_best_split_at_every_node(spark):
+    dice = np.random.default_rng(4)
+    x, y = dice.normal(size=(400, 2)).round(1), dice.normal(size=400).round()
+    matrix = matrix_of(spark, x, y)
+    tree = DeepTree.fit(matrix.rows)
+    regions = np.array([tree.crown.predictLeaf(Vectors.dense(point)) for point in x])
+
+    def error(members, feature, threshold):
+        goes_left = x[:, feature] <= threshold
+        sides = (y[members & goes_left], y[members & ~goes_left])
+        return sum(len(side) * side.var() for side in sides if len(side))
+
+    reaching = {(region, 0): regions == region for region in regions}
+    for region, node, feature, threshold, left, value in sorted(tree.branches.collect()):
+        members = reaching.pop((region, node))
+        assert value == pytest.approx(y[members].mean())
+        if left:
+            options = (error(members, axis, cut) for axis in (0, 1) for cut in x[members, axis])
+            assert error(members, feature, threshold) == pytest.approx(min(options))
+            reaching[region, left] = members & (x[:, feature] <= threshold)
+            reaching[region, left + 1] = members & (x[:, feature] > threshold)
+    assert not reaching
+
+
 def test_components_match_the_eigenvectors_of_the_training_rows(spark):
     dice = np.random.default_rng(2)
     x = np.column_stack([dice.normal(size=(300, 6)) @ dice.normal(size=(6, 6)), np.full(300, 0.1)])
