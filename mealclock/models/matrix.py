@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -15,8 +15,11 @@ from mealclock.functions.splits import holdout_split, is_train
 from mealclock.operators.encoding import column_name
 from mealclock.operators.scaling import Scaler
 from mealclock.runtime import materialize, rows_per_task
+from mealclock.schema import MissingColumnsError
 
 _MIN_ROWS_PER_PARTITION = 2_000
+# With this share of a task's rows per core, a fit spends its time on rows and not on planning.
+_BUSY_TASK_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,10 @@ class Matrix:
 
     def select(self, names: Sequence[str]) -> Matrix:
         """Both splits narrowed to the features ``names``, in that order."""
+        if tuple(names) == self.feature_names:
+            return self
+        if missing := set(names) - set(self.feature_names):
+            raise MissingColumnsError(f"The matrix lacks features: {', '.join(sorted(missing))}")
         picks = ", ".join(f"features[{self.feature_names.index(name)}]" for name in names)
         return self.with_features(F.expr(f"array({picks})"), names)
 
@@ -89,9 +96,13 @@ class Examples:
 
     MLlib's random draws depend on where a row stands, so the rows are laid out by their ids
     alone. The same orders then give the same model, in whatever order they arrived.
+
+    ``parallel_fits`` is how many fits it takes to keep the cluster busy. Every fit caches its
+    own copy of the rows, so on large inputs, where one is enough, they run one after another.
     """
 
     rows: DataFrame
+    parallel_fits: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, label: str = "duration") -> Examples:
@@ -99,10 +110,8 @@ class Examples:
         spark, n_rows = rows.sparkSession, rows.count()
         if n_rows == 0:
             raise ValueError("There are no examples to fit a model to")
-        n_partitions = max(
-            math.ceil(n_rows / rows_per_task(spark)),
-            min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_PARTITION),
-        )
+        cores, full_tasks = spark.sparkContext.defaultParallelism, n_rows / rows_per_task(spark)
+        n_partitions = max(math.ceil(full_tasks), min(cores, n_rows // _MIN_ROWS_PER_PARTITION))
         compress = VectorAssembler(inputCols=["_dense"], outputCol="point")
         points = compress.transform(rows.withColumn("_dense", array_to_vector("features")))
         laid_out = (
@@ -110,8 +119,8 @@ class Examples:
             .repartition(n_partitions, "order_id")
             .sortWithinPartitions("order_id")
         )
-        return cls(materialize(laid_out))
+        return cls(materialize(laid_out), max(1, int(cores * _BUSY_TASK_SHARE / full_tasks)))
 
     def where(self, condition: Column) -> Examples:
         """The examples that meet a condition on ``order_id``."""
-        return Examples(self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealclock.functions.splits import holdout_split
-from mealclock.functions.vectors import euclidean_length, sum_of_squares
+from mealclock.functions.vectors import sum_of_squares
 from mealclock.models.pca import PrincipalComponents
 from mealclock.operators import inspection
 from mealclock.plans.features import (
@@ -18,7 +18,7 @@ from mealclock.plans.features import (
     row_losses,
     training_durations,
 )
-from mealclock.plans.model_selection import reduce_features
+from mealclock.plans.model_selection import choose_components
 from mealclock.runtime import scratch_folder
 from mealclock.sources.feature_files import FeatureFiles, write_feature_files
 from mealclock.sources.tables import read_deliveries, read_new_orders
@@ -105,11 +105,7 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's coordinates on the components that explain up to 90 percent of the variance."""
     matrix = build_features(read_deliveries(spark, data_dir)).matrix()
-    reduced = reduce_features(matrix, scratch_folder(spark, "components"))
-    return reduced.rows.select(
-        "order_id",
-        "split",
-        F.lit(len(reduced.feature_names)).alias("n_components"),
-        F.col("features").alias("scores"),
-        euclidean_length("features").alias("score_norm"),
+    components = choose_components(matrix, scratch_folder(spark, "components"))
+    return matrix.rows.withColumn("coordinates", components.coordinates()).select(
+        "order_id", "split", F.lit(components.n_kept).alias("n_components"), "coordinates.*"
     )

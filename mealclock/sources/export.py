@@ -70,9 +70,9 @@ def fingerprint_files(spark: SparkSession, path: str) -> int | None:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line a ``status`` (skipped, rejected or accepted) and its typed order fields.
 
-    Null lines, empty lines and headers are skipped. A rejected line has a ``reason``:
-    ``field_count`` for broken quoting or a wrong number of fields, otherwise ``bad_time`` or
-    ``bad_number``, with the leftmost faulty field as ``bad_column``.
+    Null lines, empty lines and headers are skipped. A rejected line keeps its text and has a
+    ``reason``: ``field_count`` for broken quoting or a wrong number of fields, otherwise
+    ``bad_time`` or ``bad_number``, with the leftmost faulty field as ``bad_column``.
     """
     line = F.col("line_text")
     texts = {field.name: F.get("fields", index) for index, field in enumerate(ORDER_FIELDS)}
@@ -97,6 +97,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("bad_column", F.when(is_record, F.coalesce(*faults)))
         .withColumn("reason", reason)
         .withColumn("status", status)
+        .withColumn("line_text", F.when(F.col("status") == "rejected", line))
         .drop("fields")
     )
 

@@ -102,7 +102,8 @@ def track_baseline_errors(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tracker.apply(baseline.attach(batch, "left"), batch_id)
+        estimated = baseline.attach(_join_halves(batch), "left")
+        tracker.apply(estimated.drop("store_id"), batch_id)
 
     placed = orders.select("order_id", "market_id", "created_at", "store_id")
     delivered = feed.select("order_id", *VERSION_COLUMNS, "actual_delivery_time")
@@ -122,7 +123,9 @@ def _usable_prep(orders: DataFrame) -> DataFrame:
 
 
 def _join_halves(halves: DataFrame) -> DataFrame:
-    placement = ("market_id", "created_at", "baseline")
+    """One row per order: its latest delivery time, and what is known of its placement."""
+    delivery = {"order_id", *VERSION_COLUMNS, "actual_delivery_time"}
+    placement = [name for name in halves.columns if name not in delivery]
     return (
         halves.groupBy("order_id")
         .agg(latest(["actual_delivery_time"]), *(F.max(name).alias(name) for name in placement))
