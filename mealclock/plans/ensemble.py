@@ -143,7 +143,7 @@ class ClusterEnsemble:
     def load(cls, spark: SparkSession, path: str) -> ClusterEnsemble:
         """The ensemble that was last saved in ``path``."""
         bundle = Bundle.load(spark, path)
-        centroids = Lookup(bundle.tables["centroids"], ["cluster_id"], stored=True)
+        centroids = Lookup(bundle.table("centroids"), ["cluster_id"], stored=True)
         return cls(OrderBooster.from_bundle(bundle), centroids, bundle.values["max_distance"])
 
 

@@ -70,7 +70,7 @@ class OrderEncoder:
     def from_bundle(cls, bundle: Bundle) -> OrderEncoder:
         """The encoder that :meth:`to_bundle` stands for."""
         return cls(
-            Lookup(bundle.tables["store_categories"], ["store_id"], stored=True),
+            Lookup(bundle.table("store_categories"), ["store_id"], stored=True),
             Scaler(**bundle.values["scaler"]),
             Vocabulary(bundle.values["vocabulary"]),
         )

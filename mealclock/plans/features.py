@@ -146,7 +146,7 @@ class FeatureState:
     def from_bundle(cls, bundle: Bundle) -> FeatureState:
         """The state that :meth:`to_bundle` stands for."""
         lookups = {
-            name: Lookup(bundle.tables[name], keys, stored=True)
+            name: Lookup(bundle.table(name), keys, stored=True)
             for name, keys in _LOOKUP_KEYS.items()
         }
         statistics = HistoryStatistics(RatioFill(**bundle.values["ratio_fill"]), **lookups)

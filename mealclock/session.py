@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Shuffled rows are narrow but costly here, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.session.timeZone": "UTC",
     # Spark reclaims an intermediate result once nothing uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -23,7 +23,15 @@ class _Snapshot:
     batch_id: int | None = None
 
     def includes(self, batch_id: int | None) -> bool:
-        return None not in (batch_id, self.batch_id) and batch_id <= self.batch_id
+        if batch_id is None or self.batch_id is None:
+            return False
+        # A stream only ever repeats its last batch. Skipping earlier ids would lose new rows.
+        if batch_id < self.batch_id:
+            raise RuntimeError(
+                f"Batch {batch_id} cannot follow batch {self.batch_id}: the stream has lost its "
+                "progress folder, or the table was written by another stream"
+            )
+        return batch_id == self.batch_id
 
 
 class StoredTable:

@@ -36,9 +36,10 @@ class VersionedFolder:
     """A folder, on any file system that Spark can reach, with one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        root = self._hadoop_path(path)
+        self.path = root.toString()
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def latest_version(self) -> int:
         """The highest published version, or 0. Found by bisection, without listing the folder."""
@@ -99,6 +100,12 @@ class Bundle:
     values: Mapping[str, Any]
     tables: Mapping[str, DataFrame]
 
+    def table(self, name: str) -> DataFrame:
+        """One of the tables, or a clear error if this is a bundle of something else."""
+        if name not in self.tables:
+            raise ValueError(f"Expected a saved model with {name}; this one is of another kind")
+        return self.tables[name]
+
     def with_values(self, **values: Any) -> Bundle:
         """This bundle with more values."""
         return Bundle({**self.values, **values}, self.tables)
