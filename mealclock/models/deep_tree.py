@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mealclock.functions.splits import SEED
 from mealclock.operators.lookup import visit_in_shifts
-from mealclock.runtime import materialize, rows_per_task, ship_with_tasks
+from mealclock.runtime import materialize, rows_per_task, ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
@@ -38,7 +38,7 @@ _BRANCHES = "region long, node long, feature long, threshold double, left long,
 class DeepTree:
     """A squared-error tree whose leaves predict the mean label of their training rows."""
 
-    crown: DecisionTreeRegressionModel
+    crown: DecisionTreeRegressionModel | None
     branches: DataFrame
 
     @classmethod
@@ -48,7 +48,10 @@ class DeepTree:
         points = materialize(
             rows.groupBy("features").agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
         )
-        share = min(rows_per_task(spark), points.count() // spark.sparkContext.defaultParallelism)
+        n_points = points.count()
+        if n_points == 0:
+            return cls(None, small_table(spark, [], _BRANCHES))
+        share = min(rows_per_task(spark), n_points // spark.sparkContext.defaultParallelism)
         crown = DecisionTreeRegressor(
             featuresCol="_point",
             weightCol="weight",
@@ -63,7 +66,9 @@ class DeepTree:
         return cls(crown, materialize(regions.applyInArrow(_grow_branch, _BRANCHES)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows with ``order_id`` and ``features``."""
+        """Add ``prediction`` to rows with ``order_id`` and ``features``; NULL for an empty tree."""
+        if self.crown is None:
+            return rows.withColumn("prediction", F.lit(None).cast("double"))
         columns = rows.columns
 
         def predict(visitors: pa.Table, branch: pa.Table) -> pa.Table:

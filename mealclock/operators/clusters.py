@@ -32,6 +32,8 @@ _SLAB_CELLS = 1 << 20
 
 def with_segments(rows: DataFrame, n_segments: int = N_SEGMENTS, seed: int = SEED) -> DataFrame:
     """Add ``segment``, from 0: the row's k-means cluster over the array ``features``."""
+    if rows.isEmpty():
+        return rows.withColumn("segment", F.lit(0))
     points = rows.withColumn("_point", array_to_vector("features"))
     k_means = KMeans(
         featuresCol="_point",

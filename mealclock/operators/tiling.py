@@ -19,6 +19,7 @@ from mealclock.runtime import materialize
 
 # A tile is cut on at most this many axes at once, and so has at most 16 children.
 _MAX_CUTS = 4
+# Cutting begins once some block has more sites than this many tiles.
 _TILES_WORTH_CUTTING = 4
 # The expected size of an overview, as a share of the tile size.
 _OVERVIEW_SHARE = 0.25

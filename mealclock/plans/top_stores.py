@@ -47,19 +47,18 @@ def fit_top_store_models(orders: DataFrame, output_dir: str) -> DataFrame:
     """
     spark = orders.sparkSession
     matrix = top_store_matrix(orders).stored()
-    if matrix.train.isEmpty():
-        raise ValueError("The busiest stores have no complete training orders")
     linear, tree = concurrently(
         spark,
         lambda: LinearModel.fit(matrix.train, FEATURES, "duration"),
         lambda: DeepTree.fit(matrix.train),
     )
+    by_formula = linear.prediction() if linear else F.lit(None).cast("double")
     predictions = materialize(
         tree.transform(matrix.rows).select(
             "order_id",
             "split",
             "duration",
-            linear.prediction().alias("linear_prediction"),
+            by_formula.alias("linear_prediction"),
             F.col("prediction").alias("tree_prediction"),
         )
     )
@@ -72,5 +71,6 @@ def fit_top_store_models(orders: DataFrame, output_dir: str) -> DataFrame:
         mae("duration", "tree_prediction").alias("tree_mae"),
     )
     write_table(predictions.where("split = 'test'").drop("split"), f"{output_dir}/predictions")
-    write_report(spark, output_dir, linear_formula=linear.terms, errors=as_records(errors))
+    formula = linear.terms if linear else None
+    write_report(spark, output_dir, linear_formula=formula, errors=as_records(errors))
     return errors

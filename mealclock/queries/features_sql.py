@@ -100,15 +100,18 @@ ONE_HOT_VOCABULARY = f"""
     FROM parts LEFT JOIN used USING (dummy_name)
 """
 
+# An added row of NULLs keeps the columns of an empty table in the result.
 RELOAD_FEATURE_TABLE = f"""
     WITH features AS MATERIALIZED ({BUILD_FEATURE_TABLE}),
     cells AS (
-        UNPIVOT (SELECT * EXCLUDE (order_id, active_dummies) FROM features)
-        ON COLUMNS(*) INTO NAME column_name VALUE cell
+        FROM (
+            SELECT * EXCLUDE (order_id, active_dummies) FROM features
+            UNION ALL BY NAME SELECT NULL::FLOAT AS subtotal
+        ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     )
     SELECT column_name,
         if(column_name = 'actual_total_delivery_duration', 'label', 'numeric') AS role,
-        count(*) AS n_values, min(cell)::DOUBLE AS min_value, max(cell)::DOUBLE AS max_value,
+        count(cell) AS n_values, min(cell)::DOUBLE AS min_value, max(cell)::DOUBLE AS max_value,
         avg(cell::DOUBLE) AS mean_value
     FROM cells GROUP BY column_name
     UNION ALL

@@ -6,12 +6,14 @@ import pytest
 
 from mealclock.models.boosting import Booster
 from mealclock.models.search import Search
+from mealclock.operators.clusters import with_segments
 from mealclock.operators.encoding import feature_name
 from mealclock.operators.evaluation import regression_errors
 from mealclock.plans import ensemble, model_selection
 from mealclock.plans.ensemble_matrix import build_ensemble_matrix
 from mealclock.plans.estimates import DeliveryModel, write_estimates
 from mealclock.plans.features import build_features
+from mealclock.plans.top_stores import fit_top_store_models
 from mealclock.sources.stored_table import read_published
 from mealclock.sources.tables import read_deliveries, read_new_orders
 from mealclock.sources.versions import read_report
@@ -73,6 +75,15 @@ def test_the_wide_ensemble_matrix_sets_three_dummies_per_order(history):
     assert set(wide[list(matrix.feature_names[10:])].sum(axis=1)) == {3}
 
 
+def test_an_empty_history_gives_empty_results_or_a_clear_error(spark, tmp_path):
+    nothing = frame(spark, [])
+    assert fit_top_store_models(nothing, str(tmp_path)).isEmpty()
+    matrix, _ = build_ensemble_matrix(nothing)
+    assert with_segments(matrix.train).isEmpty()
+    with pytest.raises(ValueError, match="no examples"):
+        ensemble.fit_booster(matrix)
+
+
 def test_without_clusters_every_order_goes_to_the_model(spark):
     matrix, encoder = build_ensemble_matrix(frame(spark, typical_orders(range(12), seed=0)))
     centroids = ensemble.dense_centroids(ensemble.cluster_orders(matrix, encoder))
