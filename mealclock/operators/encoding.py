@@ -58,12 +58,17 @@ class Vocabulary:
         return F.array_compact(F.array(*names))
 
     def indicators(self, element_type: str) -> Column:
-        """All dummies of the row as one array, in the order of :attr:`dummy_names`."""
-        families = (
-            f"transform({self._known_sql(column)}, known -> {element_type}(known <=> {column}))"
-            for column in self.values
-        )
-        return F.concat(*map(F.expr, families))
+        """All dummies of the row as one array, in the order of :attr:`dummy_names`.
+
+        A column's dummies are a window onto a constant strip of zeros with a single one, moved
+        by the value's position. That is many times cheaper than comparing once per dummy.
+        """
+        families = []
+        for column, values in self.values.items():
+            zeros = f"array_repeat({element_type}(0), {len(values)})"
+            strip = F.expr(f"concat({zeros}, array({element_type}(1)), {zeros})")
+            families.append(F.slice(strip, len(values) + 2 - self.position(column), len(values)))
+        return F.concat(*families)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the source columns by one 0/1 column per dummy, named by :func:`column_name`."""

@@ -201,7 +201,7 @@ def build_features(
     statistics = HistoryStatistics.fit(orders.where(teaches), category_profiles)
     rows = materialize(statistics.labelled_rows(orders))
     state = FeatureState(statistics, Vocabulary.fit(rows.where(teaches), DUMMY_SOURCES))
-    return FeatureTable(rows.dropna(subset=statistics.numeric_features), state)
+    return FeatureTable(rows.where(all_present(statistics.numeric_features)), state)
 
 
 def training_durations(orders: DataFrame) -> DataFrame:

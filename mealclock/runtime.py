@@ -54,7 +54,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    # Without columns of its own, the result cannot always be joined to the rows it came from.
+    return table.toDF(*table.columns).checkpoint()
 
 
 @contextmanager

@@ -37,14 +37,14 @@ def spark() -> Iterator[SparkSession]:
 def cramped(spark: SparkSession) -> SparkSession:
     """A session in which small tables take the paths meant for huge ones.
 
-    Nothing is small enough to broadcast and a few hundred rows make a key hot. Its clock also
-    changes during the made-up history, which must not matter.
+    Nothing is small enough to broadcast, a few hundred rows make a key hot, and adaptive
+    execution is not there to help. Its clock also changes during the made-up history.
     """
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set(ROWS_PER_TASK, "250")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
