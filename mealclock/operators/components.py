@@ -21,16 +21,21 @@ ship_with_tasks(__name__)
 _EDGES_PER_ROW = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``(a, b)`` with its ``component``: the smallest id in it."""
-    limit = _EDGES_PER_ROW * rows_per_task(edges.sparkSession)
+def connected_components(edges: DataFrame, *, python_workers: bool = True) -> DataFrame:
+    """Each ``node`` of the edges ``(a, b)`` with its ``component``: the smallest id in it.
+
+    Without ``python_workers``, no task finishes the graph; it is contracted until no edge is left.
+    """
+    limit = _EDGES_PER_ROW * rows_per_task(edges.sparkSession) if python_workers else 0
     edges = materialize(edges.select("a", "b"))
     steps: list[Lookup] = []
     while edges.count() > limit:
         steps.append(Lookup(_leaders(edges, len(steps)), ["node"]))
         edges = _contract(edges, steps[-1])
 
-    labels = edges.groupBy().applyInArrow(_components_in_memory, "node long, component long")
+    labels = edges.toDF("node", "component")
+    if python_workers:
+        labels = edges.groupBy().applyInArrow(_components_in_memory, "node long, component long")
     for leaders in reversed(steps):
         by_leader = Lookup(labels.withColumnRenamed("node", "leader"), ["leader"])
         labels = by_leader.attach(leaders.table, "left", spread_by="node").select(

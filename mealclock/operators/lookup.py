@@ -13,7 +13,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from mealclock.runtime import broadcast_bytes, materialize, rows_per_task, small_table
 
@@ -142,6 +142,6 @@ def _size_sql(data_type: DataType, value: str) -> str:
         element = _size_sql(data_type.elementType, "item")
         total = f"aggregate({value}, 0, (total, item) -> total + {element})"
         return f"{2 * _WORD_BYTES} + coalesce({total}, 0)"
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"{2 * _WORD_BYTES} + coalesce(octet_length({value}), 0)"
     return str(_WORD_BYTES)

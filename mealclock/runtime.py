@@ -58,6 +58,16 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.toDF(*table.columns).checkpoint()
 
 
+def store_columns(table: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as compressed Parquet, of which a scan reads only its columns.
+
+    Meant for wide tables and texts. The files stay in the shared folder when the job ends.
+    """
+    path = scratch_folder(table.sparkSession, purpose)
+    table.write.parquet(path, compression="zstd")
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 @contextmanager
 def iterations(checkpoint_every: int = 10) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that keeps each state of a loop for the next one to build on.
