@@ -69,8 +69,8 @@ class NGramModel:
     """
 
     order: int = 3
-    prior: float = 300.0
-    reserve: float = 0.4
+    prior: float = 10.0
+    reserve: float = 0.5
     block_bytes: int = 8 * 1024 * 1024
 
     def __post_init__(self) -> None:
