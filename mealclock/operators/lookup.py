@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from mealclock.runtime import broadcast_bytes, materialize, rows_per_task, small_table
+from mealclock.runtime import broadcast_bytes, materialize, rows_per_task, small_table, unused_name
 
 # A key outside the hottest 10,000 holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -59,17 +59,18 @@ class Lookup:
         if spread_by is None:
             return rows.join(self.table, self.keys, how)
 
-        hot_keys = F.broadcast(_hot_keys(rows, self.keys))
-        n_salts = F.coalesce("_n_salts", F.lit(1))
+        key_hash, n_salts, salt = (unused_name(rows, n) for n in ("_key_hash", "_n_salts", "_salt"))
+        hot_keys = F.broadcast(_hot_keys(rows, self.keys).toDF(key_hash, n_salts))
+        n_tasks = F.coalesce(n_salts, F.lit(1))
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key_hash", F.xxhash64(*self.keys))
-            marked = marked.join(hot_keys, "_key_hash", "left")
-            return marked.withColumn("_salt", salt).drop("_key_hash", "_n_salts")
+        def salted(side: DataFrame, task: Column) -> DataFrame:
+            marked = side.withColumn(key_hash, F.xxhash64(*self.keys))
+            marked = marked.join(hot_keys, key_hash, "left")
+            return marked.withColumn(salt, task).drop(key_hash, n_salts)
 
-        dealt = salted(rows, F.pmod(F.hash(spread_by), n_salts))
-        copied = salted(self.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        dealt = salted(rows, F.pmod(F.hash(spread_by), n_tasks))
+        copied = salted(self.table, F.explode(F.sequence(F.lit(0), n_tasks - 1)))
+        return dealt.join(copied, [*self.keys, salt], how).drop(salt)
 
 
 def with_every_key(summary: DataFrame, entries: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -143,6 +143,18 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, lengthened until it clashes with no column of ``table``."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def as_records(summary: DataFrame) -> list[dict[str, Any]]:
     """The rows of a summary of fixed size, ready for a JSON report."""
     return [row.asDict(recursive=True) for row in summary.collect()]
+
+
+# A class travels with all its methods, also those that use these helpers outside of tasks.
+ship_with_tasks(__name__)
