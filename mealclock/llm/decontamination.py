@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.llm.automata import UNKNOWN_WORD, SuffixAutomaton
-from mealclock.llm.documents import ID_ONLY, annotate, named, row_key, unused_name
+from mealclock.llm.documents import ID_ONLY, annotate, named, row_key
 from mealclock.llm.texts import WHITESPACE_AND_PUNCTUATION, Texts, Words, distinct, owners_of
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import store_columns
+from mealclock.runtime import store_columns, unused_name
 
 _SPANS = "array<struct<start: int, end: int>>"
 _FINDINGS = f"struct<n_words: long, spans: {_SPANS}, item_ids: array<string>, cut_text: string>"

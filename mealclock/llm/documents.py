@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from mealclock.llm.texts import Texts, bounds_of
 from mealclock.operators.lookup import Lookup
+from mealclock.runtime import unused_name
 
 # Tasks work on this much text at a time, which bounds their memory and suits the CPU's caches.
 SLICE_BYTES = 2 * 1024 * 1024
@@ -65,16 +66,19 @@ def annotate(
     """
     added = arrow_schema(fields)
     kept = [name for name in keep if name.lower() not in added.names]
+    # Columns travel under plain names, as mapInArrow trips over dots in them.
+    alias = {name: f"_{n}" for n, name in enumerate(dict.fromkeys([*kept, source, *inputs]))}
+    carried = [alias[name] for name in kept]
 
     def annotated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, source=source, **limits):
-            values = describe(Texts.of(rows[source]), *(rows[name] for name in inputs))
-            columns = [*(rows[name] for name in kept), *pa.record_batch(values, added).columns]
-            yield pa.record_batch(columns, names=[*kept, *added.names])
+        for rows in slices(batches, source=alias[source], **limits):
+            values = describe(Texts.of(rows[alias[source]]), *(rows[alias[n]] for n in inputs))
+            columns = [*rows.select(carried).columns, *pa.record_batch(values, added).columns]
+            yield pa.record_batch(columns, names=[*carried, *added.names])
 
-    read = docs.select(*map(named, dict.fromkeys([*kept, source, *inputs])))
-    schema = StructType([*(read.schema[name] for name in kept), *StructType.fromDDL(fields)])
-    return read.mapInArrow(annotated, schema)
+    read = docs.select(*(named(name).alias(plain) for name, plain in alias.items()))
+    schema = StructType([*(read.schema[name] for name in carried), *StructType.fromDDL(fields)])
+    return read.mapInArrow(annotated, schema).toDF(*kept, *added.names)
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -87,14 +91,6 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def unused_name(docs: DataFrame, name: str) -> str:
-    """``name``, lengthened until it clashes with no column of ``docs``."""
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def row_key() -> Column:
     """Sixteen bytes that stand for a row's ``doc_id`` and ``text``, NULLs included."""
     parts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("doc_id", "text"))

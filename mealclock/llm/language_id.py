@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealclock.llm.documents import ID_ONLY, annotate, slices, unused_name
+from mealclock.llm.documents import ID_ONLY, annotate, slices
 from mealclock.llm.texts import Texts, bounds_of, chain, owners_of
+from mealclock.runtime import unused_name
 
 UNDETERMINED = "und"
 # Bounds the prototypes that are sent to every task. More labels than this are an error.

@@ -21,7 +21,7 @@ from mealclock.llm.line_dedup import LineDeduplicator
 from mealclock.llm.minhash import MinHash
 from mealclock.llm.near_dedup import find_near_copies
 from mealclock.llm.token_files import TextEncoder, read_token_files, write_token_files
-from mealclock.llm.toxicity import Ftrl
+from mealclock.llm.toxicity import train as train_toxicity
 from mealclock.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter
 from mealclock.operators.lookup import Lookup
 from mealclock.runtime import scratch_folder
@@ -50,7 +50,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learned from the labels that are not ``held_out``."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").select("doc_id", "toxic").where(~_in_fold(0, of=5))
-    model = Ftrl().fit(Lookup(labels.distinct(), ["doc_id"]).attach(docs, spread_by=None))
+    model = train_toxicity(Lookup(labels.distinct(), ["doc_id"]).attach(docs, spread_by=None))
     scored = model.score(docs.withColumn("held_out", _in_fold(0, of=5)), ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -107,8 +107,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """The chance that each text is toxic."""
-        text, position = self.features.among(texts, self.hashes)
-        return _sigmoid(self.intercept + np.bincount(text, self.weights[position], len(texts)))
+        margins = [self.weights[active].sum() for active in self.features.among(texts, self.hashes)]
+        return _sigmoid(self.intercept + np.array(margins))
 
 
 @dataclass(frozen=True)
