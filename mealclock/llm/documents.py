@@ -123,5 +123,5 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         row = F.struct(*map(named, keyed.columns))
         copies = repeated.attach(keyed, "left_semi", spread_by=None)
         chosen = copies.groupBy(key).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
-        staying = staying.union(chosen.select("row.*"))
+        staying = staying.unionByName(chosen.select("row.*"))
     return staying.select(*map(named, docs.columns))
