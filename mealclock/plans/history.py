@@ -71,4 +71,4 @@ class OrderHistory:
         their_orders = touched.attach(self.orders.read(), "left_semi")
         unchanged = edit.keys.attach(their_orders, "left_anti", spread_by=None)
         renewed = store_profiles(materialize(unchanged.unionByName(after).select(*PREP_INPUTS)))
-        self.profiles.edit(touched).commit(renewed.withColumn("touched", F.lit(True)))
+        self.profiles.edit(touched).commit(renewed.withColumn("touched", F.lit(True)), deletes=True)

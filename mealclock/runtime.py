@@ -10,10 +10,11 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import RDD, StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +23,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.mealclock.broadcastBytes"
 ROWS_PER_TASK = "spark.mealclock.rowsPerTask"
 
+_SHORT_LIVED: ContextVar[list[DataFrame] | None] = ContextVar("short_lived", default=None)
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a table may be sent to every executor."""
@@ -52,10 +55,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once into the shared folder, where it outlives any executor."""
-    shared_folder(table.sparkSession)
+    """Compute ``table`` once into the shared folder, where it outlives any executor.
+
+    Within :func:`short_lived_results` it is cached instead.
+    """
     # Without columns of its own, the result cannot always be joined to the rows it came from.
-    return table.toDF(*table.columns).checkpoint()
+    table = table.toDF(*table.columns)
+    if (cached := _SHORT_LIVED.get()) is not None:
+        cached.append(table.persist())
+        table.count()
+        return table
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Let go, at the end of the block, of all that is materialised in it.
+
+    Meant for the batches of a stream, which would otherwise pile up checkpoints. What a lost
+    executor held is recomputed from the batch's files.
+    """
+    cached: list[DataFrame] = []
+    token = _SHORT_LIVED.set(cached)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        while cached:
+            cached.pop().unpersist()
 
 
 def store_columns(table: DataFrame, purpose: str) -> DataFrame:
@@ -69,22 +97,23 @@ def store_columns(table: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def iterations(checkpoint_every: int = 10) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def iterations(spark: SparkSession, checkpoint_every: int = 10) -> Iterator[Callable[[RDD], RDD]]:
     """Yield a function that keeps each state of a loop for the next one to build on.
 
     States are cached on the executors and let go once superseded. What a lost executor held is
     recomputed from the last checkpoint, which is never more than ``checkpoint_every`` states back.
     """
-    cached: deque[DataFrame] = deque()
+    shared_folder(spark)
+    cached: deque[RDD] = deque()
     numbers = itertools.count(1)
 
-    def keep(state: DataFrame) -> DataFrame:
+    def keep(state: RDD) -> RDD:
         # The newest state is still needed to compute this one.
         while len(cached) > 1:
             cached.popleft().unpersist()
+        cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
         if next(numbers) % (checkpoint_every + 1) == 0:
-            return materialize(state)
-        cached.append(state.persist())
+            state.checkpoint()
         return state
 
     try:
@@ -123,7 +152,8 @@ def concurrently(
         return [step() for step in steps]
     pool = ThreadPoolExecutor(at_most or len(steps))
     try:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
     finally:
         pool.shutdown(cancel_futures=True)

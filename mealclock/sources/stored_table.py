@@ -1,26 +1,42 @@
-"""Parquet tables that can be replaced, appended to and upserted without ever being half done."""
+"""Parquet tables that can be replaced, appended to and upserted without ever being half done.
+
+An upsert writes only the changed rows, as a *patch* that readers lay over what was there before.
+Now and then the newest patches are merged, with as much older data as they outweigh. So a row is
+rewritten a logarithmic number of times, and a reader never meets more than a few patches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from mealclock.operators.lookup import Lookup
 from mealclock.runtime import materialize, small_table
 from mealclock.sources.versions import VersionedFolder
 
+MAX_PATCHES = 16
+
+# In a patch, false for a row that only says that its key is deleted.
+_IS_LIVE = "_is_live"
+
 
 @dataclass(frozen=True)
 class _Snapshot:
-    """A version of a table: its Parquet folders and files, and the last stream batch in it."""
+    """A version of a table: its Parquet folders, and the last stream batch in it.
+
+    The ``patches`` replace rows of ``paths``, and of earlier patches, that have the same ``keys``.
+    """
 
     version: int = 0
-    paths: tuple[str, ...] = ()
+    paths: Sequence[str] = ()
     batch_id: int | None = None
+    patches: Sequence[str] = ()
+    keys: Sequence[str] = ()
 
     def includes(self, batch_id: int | None) -> bool:
         if batch_id is None or self.batch_id is None:
@@ -60,69 +76,98 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last finished write. Later writes do not disturb the result."""
-        return self._scan(tuple(self._folder.manifest()["paths"]))
+        return self._rows(_snapshot_of(self._folder.manifest()))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._snapshot(), (), rows, batch_id)
+        base = self._snapshot()
+        if not base.includes(batch_id):
+            self._publish(replace(base, paths=[self._write(rows)], patches=()), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
         base = self._snapshot()
-        self._commit(base, base.paths, rows, batch_id)
+        if not base.includes(batch_id):
+            base = self._compacted(base) if base.patches else base
+            self._publish(replace(base, paths=[*base.paths, self._write(rows)]), batch_id)
 
     def compact(self) -> None:
         """Rewrite the table into few files, after a stream has added many small ones."""
-        base = self._snapshot()
-        self._commit(base, (), self._scan(base.paths).hint("rebalance"), None)
+        self._publish(self._compacted(self._snapshot()), None)
 
     def edit(self, keys: Lookup) -> Edit:
         """Begin to upsert or delete the rows with the given keys, which must be unique here."""
         base = self._snapshot()
+        if base.patches and list(base.keys) != keys.keys:
+            raise ValueError(f"{self._folder.path} is keyed by {', '.join(base.keys)}")
+        base = replace(base, keys=keys.keys)
         if not base.paths:
-            return Edit(self, base, keys, self._scan(()), ())
+            return Edit(self, base, keys, self._scan(()))
         # Bounds on the key let Parquet skip the row groups that cannot match.
         key = keys.keys[0]
         low, high = keys.table.agg(F.min(key), F.max(key)).first()
-        stored = self._scan(base.paths).where(F.col(key).between(low, high))
-        located = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-        matched = materialize(keys.attach(located, "left_semi", spread_by=None))
-        files = tuple(file for (file,) in matched.select("_file").distinct().collect())
-        return Edit(self, base, keys, matched.select(*self.schema.names), files)
+        stored = self._layers(base.paths, base.patches).where(F.col(key).between(low, high))
+        matched = keys.attach(stored, "left_semi", spread_by=None)
+        current = _topmost(matched, base.keys) if base.patches else matched
+        before = materialize(current.where(_IS_LIVE).select(self.schema.names))
+        return Edit(self, base, keys, before)
 
     def _snapshot(self) -> _Snapshot:
         version = self.version()
-        if version == 0:
-            return _Snapshot()
-        manifest = self._folder.manifest(version)
-        return _Snapshot(version, tuple(manifest["paths"]), manifest["batch_id"])
-
-    def _scan(self, paths: tuple[str, ...]) -> DataFrame:
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder.locate, paths))
-
-    def _without(self, paths: tuple[str, ...], files: tuple[str, ...]) -> Iterator[str]:
-        """``paths`` less ``files``. A folder that loses a file is replaced by its other files."""
-        dropped = set(files)
-        opened = {file.partition("/")[0] for file in files}
-        for path in paths:
-            if path in opened:
-                names = (file.rpartition("/")[2] for file in self._scan((path,)).inputFiles())
-                yield from sorted({f"{path}/{name}" for name in names} - dropped)
-            elif path not in dropped:
-                yield path
-
-    def _commit(
-        self, base: _Snapshot, kept: tuple[str, ...], rows: DataFrame, batch_id: int | None
-    ) -> None:
-        if base.includes(batch_id):
-            return
-        part = self._folder.new_part()
-        rows.select(*self.schema.names).to(self.schema).write.parquet(self._folder.locate(part))
-        last_batch = base.batch_id if batch_id is None else batch_id
-        manifest = {"schema": self.schema.toDDL(), "paths": [*kept, part], "batch_id": last_batch}
-        self._folder.publish(manifest, base.version)
+        return _snapshot_of(self._folder.manifest(version), version) if version else _Snapshot()
+
+    def _schema(self, is_patch: bool) -> StructType:
+        return StructType([*self.schema, *[StructField(_IS_LIVE, BooleanType())] * is_patch])
+
+    def _scan(self, parts: Sequence[str], is_patch: bool = False) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], self._schema(is_patch))
+        reader = self.spark.read.schema(self._schema(is_patch))
+        return reader.parquet(*map(self._folder.locate, parts))
+
+    def _layers(self, paths: Sequence[str], patches: Sequence[str]) -> DataFrame:
+        """All rows of these parts, with a ``_layer`` that is higher for later ones."""
+        bottom = self._scan(paths).withColumn(_IS_LIVE, F.lit(True))
+        layers = [bottom, *(self._scan([patch], is_patch=True) for patch in patches)]
+        numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
+        return reduce(DataFrame.union, numbered)
+
+    def _rows(self, snapshot: _Snapshot) -> DataFrame:
+        rows = self._scan(snapshot.paths)
+        if not snapshot.patches:
+            return rows
+        changes = _topmost(self._layers((), snapshot.patches), snapshot.keys)
+        unchanged = rows.join(changes, list(snapshot.keys), "left_anti").select(self.schema.names)
+        return unchanged.union(changes.where(_IS_LIVE).select(self.schema.names))
+
+    def _compacted(self, snapshot: _Snapshot) -> _Snapshot:
+        whole = self._write(self._rows(snapshot).hint("rebalance"))
+        return replace(snapshot, paths=[whole], patches=())
+
+    def _patched(self, base: _Snapshot, patch: DataFrame) -> _Snapshot:
+        """``base`` with one more patch. If that is one too many, the newest ones are merged."""
+        patches = [*base.patches, self._write(patch, is_patch=True)]
+        if len(patches) > MAX_PATCHES:
+            sizes = [self._scan([part]).count() for part in patches]
+            if self._scan(base.paths).count() <= sum(sizes):
+                return self._compacted(replace(base, patches=patches))
+            outweighed = (n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :]))
+            first = next(outweighed, len(patches) - 2)
+            merged = _topmost(self._layers((), patches[first:]), base.keys)
+            patches[first:] = [self._write(merged, is_patch=True)]
+        return replace(base, patches=patches)
+
+    def _write(self, rows: DataFrame, is_patch: bool = False) -> str:
+        schema = self._schema(is_patch)
+        part = self._folder.new_part("patch" if is_patch else "data")
+        rows.select(schema.names).to(schema).write.parquet(self._folder.locate(part))
+        return part
+
+    def _publish(self, changed: _Snapshot, batch_id: int | None) -> None:
+        """Make ``changed`` the version after the one that it was derived from."""
+        manifest = asdict(changed if batch_id is None else replace(changed, batch_id=batch_id))
+        based_on = manifest.pop("version")
+        self._folder.publish({"schema": self.schema.toDDL(), **manifest}, based_on)
 
 
 def write_table(rows: DataFrame, path: str) -> StoredTable:
@@ -145,12 +190,28 @@ class Edit:
     base: _Snapshot
     keys: Lookup
     before: DataFrame
-    files: tuple[str, ...]
-
-    def commit(self, after: DataFrame, batch_id: int | None = None) -> None:
-        """Put ``after`` in the place of ``before``, rewriting only the files that held it."""
-        if self.files:
-            others = self.keys.attach(self.table._scan(self.files), "left_anti", spread_by=None)
-            after = others.unionByName(after.select(*others.columns))
-        kept = tuple(self.table._without(self.base.paths, self.files))
-        self.table._commit(self.base, kept, after, batch_id)
+
+    def commit(
+        self, after: DataFrame, batch_id: int | None = None, *, deletes: bool = False
+    ) -> None:
+        """Put ``after`` in the place of ``before``. With ``deletes``, it may lack some keys."""
+        if self.base.includes(batch_id):
+            return
+        if not self.base.paths:
+            self.table._publish(replace(self.base, paths=[self.table._write(after)]), batch_id)
+            return
+        patch = after.withColumn(_IS_LIVE, F.lit(True))
+        if deletes:
+            gone = self.before.withColumn(_IS_LIVE, F.lit(False))
+            patch = patch.select(gone.columns).union(gone)
+        self.table._publish(self.table._patched(self.base, patch), batch_id)
+
+
+def _snapshot_of(manifest: dict, version: int = 0) -> _Snapshot:
+    return _Snapshot(version, **{name: part for name, part in manifest.items() if name != "schema"})
+
+
+def _topmost(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest layer that has one. There, a live row beats a deletion."""
+    latest = F.max_by(F.struct(*layers.columns), F.struct("_layer", _IS_LIVE))
+    return layers.groupBy(*keys).agg(latest.alias("latest")).select("latest.*")

@@ -11,32 +11,45 @@ from mealclock.runtime import scratch_folder
 from mealclock.schema import require_columns
 from mealclock.sources.tables import conform
 
+BATCH_BYTES = 8 * 1024**3
 REPLAY_BATCHES = 3
 
 
 def follow_folder(
-    spark: SparkSession, path: str, declared: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, declared: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files that are in ``path`` or arrive there later."""
-    reader = spark.readStream.schema(declared)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files that are in ``path`` or arrive there later.
+
+    A batch has whole files of at most ``batch_bytes`` together, or else a single larger one.
+    """
+    reader = spark.readStream.schema(declared).option("maxBytesPerTrigger", batch_bytes)
     return conform(reader.parquet(path), declared)
 
 
 def replay_table(
-    spark: SparkSession, path: str, declared: StructType, n_batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    path: str,
+    declared: StructType,
+    n_batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Stream all of a stored table in about ``n_batches`` batches, to backfill a streaming job.
+    """Stream all of a stored table, to backfill a streaming job.
 
-    A batch consists of whole files. A table with enough of them is read where it lies; one
-    with too few is first copied, in its stored order, into smaller files.
+    There are about ``n_batches`` batches, or as many more as ``batch_bytes`` asks for. A table with
+    enough files is read where it lies; one with too few is first copied, in its stored order, into
+    smaller files.
     """
     table = spark.read.parquet(path)
     require_columns(table, declared.names, path)
-    n_files = len(table.inputFiles())
+    n_files, n_bytes = _files_and_bytes(spark, path)
     if n_files < max(n_batches, 2):
         path = scratch_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
-        n_files = len(spark.read.schema(declared).parquet(path).inputFiles())
-    return follow_folder(spark, path, declared, math.ceil(n_files / n_batches))
+        n_files, n_bytes = _files_and_bytes(spark, path)
+    # Half a file of leeway, so that slightly uneven files do not make an extra batch.
+    share = math.ceil(n_bytes / n_batches + n_bytes / n_files / 2)
+    return follow_folder(spark, path, declared, min(share, batch_bytes))
+
+
+def _files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    return spark.read.format("binaryFile").load(path).selectExpr("count(*)", "sum(length)").first()

@@ -88,7 +88,7 @@ class CorrectedMoments:
         changes = Lookup(self.settle(batch), ["order_id"])
         edit = self.orders.edit(changes)
         after = changes.table
-        if edit.files:
+        if self.orders.exists():
             after = materialize(self.settle(edit.before.unionByName(after)))
         terms = self._terms(after, "+").union(self._terms(edit.before, "-"))
         fold_into(self.totals, terms, self.keys, self._add_up, batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import materialize
+from mealclock.runtime import materialize, short_lived_results
 from mealclock.sources.stored_table import StoredTable
 
 
@@ -24,9 +24,14 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run a batch ``every`` so often (``"1 minute"``), or catch up and then stop if ``None``."""
+
+    def write_and_release(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_results():
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_and_release)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(**trigger)

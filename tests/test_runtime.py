@@ -7,7 +7,6 @@ from types import SimpleNamespace
 import pytest
 
 from mealclock.runtime import CHECKPOINT_DIR, concurrently, iterations, shared_folder, spread
-from tests.compare import physical_plan
 
 
 def stand_in_session(master, settings):
@@ -51,16 +50,16 @@ def test_a_failed_step_fails_the_caller(spark):
 
 
 def test_a_loop_survives_losing_its_cache_and_leaves_none_behind(spark):
-    states = [spark.range(10)]
-    with iterations(checkpoint_every=3) as keep:
+    states = [spark.sparkContext.range(10)]
+    with iterations(spark, checkpoint_every=3) as keep:
         for step in range(1, 7):
-            states.append(keep(states[-1].selectExpr("id + 1 AS id")))
-            assert states[-1].groupBy().min().first()[0] == step
-            assert sum(state.storageLevel.useMemory for state in states) <= 2
+            states.append(keep(states[-1].map(lambda number: number + 1)))
+            assert states[-1].min() == step
+            assert sum(state.is_cached for state in states) <= 2
             if step == 2:
-                spark.catalog.clearCache()
-    assert not any(state.storageLevel.useMemory for state in states)
-    assert "Range" not in physical_plan(states[-1])
+                states[-1].unpersist(blocking=True)
+    assert not any(state.is_cached for state in states)
+    assert b"ParallelCollectionRDD" not in states[-1].toDebugString()
 
 
 def test_only_a_scan_with_few_partitions_is_spread(spark):
