@@ -1,51 +1,52 @@
-"""Regularised second-order gradient boosting (Chen and Guestrin, KDD 2016) on top of MLlib.
+"""Regularised second-order gradient boosting (Chen and Guestrin, KDD 2016) from histograms.
 
 MLlib's own booster has no gamma loss, leaf penalty, leaf limit or patience, does not shrink its
-first tree, and scans the data once per level of every tree. Here the work is done in *stages*:
+first tree, and scans the data once per level of every tree. Here features are binned once, and
+the work is done in *stages* of a few trees:
 
-1. MLlib grows the shapes of the next few trees together, as a forest on the current residuals.
-2. One aggregation sums the derivatives of the loss per leaf, and per pair of leaves.
+1. One pass per level sums the derivatives of the loss per bin, for all the stage's trees at once.
+   Each node takes its best split.
+2. One more pass sums them per leaf, and per pair of leaves.
 3. From these sums each tree in turn is pruned and gets its penalised, shrunken leaf values,
    allowing for what the trees before it have already corrected.
 
-With ``trees_per_stage=1`` every shape is fitted to up-to-date residuals. The default of 10 needs
-a tenth of the scans, at the price of shapes that were chosen up to nine trees early.
+With ``trees_per_stage=1`` every shape is fitted to up-to-date residuals. The default of 5 needs
+a fifth of the passes, at the price of shapes that were chosen up to four trees early. A model
+follows from the rows and the settings alone, whatever the size of the cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate
+from functools import partial
 from typing import Any
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.functions.aggregates import rmse
-from mealclock.functions.numbers import double_array_sql, double_sql
+from mealclock.functions.numbers import double_sql
 from mealclock.functions.splits import SEED
-from mealclock.models.losses import LOSSES, Loss
+from mealclock.models.bins import Bins
+from mealclock.models.histograms import NO_CUT, Block, Stage, numbered_blocks, total
+from mealclock.models.losses import LOSSES
 from mealclock.models.matrix import Examples
-from mealclock.models.trees import ROOT, Tree, path_to_root, trees_of
+from mealclock.models.trees import ROOT, Split, Tree
 from mealclock.runtime import iterations
 
 # The most pairs of leaves whose sums one stage may bring back from the cluster.
-MAX_LEAF_PAIRS = 4_000_000
-
-_SAMPLE_RESOLUTION = 1_000_000
+MAX_LEAF_PAIRS = 2_000_000
 
 
 @dataclass(frozen=True)
 class Booster:
     """The settings of a boosted model.
 
-    ``row_sample`` is drawn per tree and ``feature_sample`` per split. ``l2_penalty`` draws the
+    ``row_sample`` and ``feature_sample`` are drawn anew for each tree. ``l2_penalty`` draws the
     values of small leaves towards zero. A split stays only if it lowers the penalised loss by
     more than ``min_split_gain``; where ``max_leaves`` binds, the best splits stay.
     """
@@ -60,13 +61,13 @@ class Booster:
     l2_penalty: float = 10.0
     min_split_gain: float = 0.0
     min_leaf_rows: int = 20
-    trees_per_stage: int = 10
+    trees_per_stage: int = 5
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"Unknown loss {self.loss!r}; choose from {', '.join(LOSSES)}")
-        if math.comb(self.trees_per_stage + 1, 2) * 4**self.max_depth > MAX_LEAF_PAIRS:
+        if self.trees_per_stage**2 * 4**self.max_depth > MAX_LEAF_PAIRS:
             raise ValueError("Trees this deep need a lower trees_per_stage")
 
     def fit(
@@ -80,122 +81,96 @@ class Booster:
         """
         loss = LOSSES[self.loss]
         validates = F.lit(False) if validation is None else validation
-        rows = examples.rows.withColumn("validates", validates)
-        rows = rows.where(f"validates OR {loss.admissible}")
-        mean = rows.where("NOT validates").agg(F.avg("label")).first()[0]
-        if mean is None:
-            raise ValueError("There are no examples to fit a model to")
-        rows = rows.withColumn("score", F.lit(loss.link(mean)))
-
+        rows = examples.binned.withColumn("validates", validates)
         trees: list[Tree] = []
         curve: list[float] = []
-        with iterations() as keep:
+        with iterations(rows.sparkSession) as keep:
+            blocks = keep(numbered_blocks(rows.where(f"validates OR {loss.admissible}")))
+            n_validating, n_learning, label_sum = np.zeros(3) + total(blocks, Block.census)
+            if n_learning == 0:
+                raise ValueError("There are no examples to fit a model to")
+            base_score = loss.link(label_sum / n_learning)
+            update = partial(Block.shifted, added=base_score)
             while len(trees) < self.n_trees:
-                stage, rows = self._grow_stage(rows, loss, len(trees), keep)
-                trees += stage
-                if validation is not None:
-                    curve += _rmse_by_step(rows.where("validates"), loss)
+                blocks = keep(blocks.mapValues(update))
+                stage = self._grow_shapes(blocks, examples.bins, len(trees))
+                grown, steps = self._fit_stage(stage, total(blocks, stage.leaf_sums), examples.bins)
+                trees += grown
+                update = partial(stage.advanced, steps)
+                if n_validating:
+                    errors = total(blocks, partial(stage.squared_errors, steps))
+                    curve += np.sqrt(errors / n_validating).tolist()
                 if patience is not None and (last := _stopping_point(curve, patience)):
                     del curve[last:], trees[last:]
                     break
         n_best = int(np.argmin(curve)) + 1 if patience is not None and curve else len(trees)
-        return BoostedTrees(self, loss.link(mean), trees[:n_best], curve, trees[n_best:])
-
-    def _grow_stage(
-        self, rows: DataFrame, loss: Loss, n_grown: int, keep: Callable[[DataFrame], DataFrame]
-    ) -> tuple[list[Tree], DataFrame]:
-        """The next trees, and the rows with their ``scores`` after each and ``score`` after all."""
-        n_trees, seed = min(self.trees_per_stage, self.n_trees - n_grown), self.seed + n_grown
-        forest = self._propose_shapes(_derivatives(rows, loss), n_trees, seed)
-        shapes = list(trees_of(forest))
-        leaves = vector_to_array("_leaves").cast("array<int>").alias("leaves")
-        carried = ("order_id", "point", "label", "validates", "score")
-        rows = keep(forest.transform(rows).select(*carried, leaves))
-        sums = self._leaf_pair_sums(_derivatives(rows, loss), seed)
-
-        stage = []
-        # What each tree adds to the score, by the position of a leaf in its unpruned shape.
-        steps = np.zeros((n_trees, max(len(shape.leaves) for shape in shapes)))
-        for index, shape in enumerate(shapes):
-            pairs = sums[sums["tree"] == index]
-            own = pairs[pairs["other_tree"] == index].set_index("leaf")
-            corrected = pairs["curvature"] * steps[pairs["other_tree"], pairs["other_leaf"]]
-            remaining = own["pull"] - corrected.groupby(pairs["leaf"]).sum()
-            tree = self._fit_leaves(shape, own.assign(pull=remaining))
-            steps[index, : len(shape.leaves)] = [tree.value_at(leaf) for leaf in shape.leaves]
-            stage.append(tree)
-
-        added = ", ".join(f"{double_array_sql(row)}[leaves[{n}]]" for n, row in enumerate(steps))
-        _, *scores = accumulate((f" + added[{n}]" for n in range(n_trees)), initial="score")
-        return stage, rows.withColumn("added", F.expr(f"array({added})")).withColumns(
-            {"scores": F.expr(f"array({', '.join(scores)})"), "score": F.expr(scores[-1])}
-        )
-
-    def _propose_shapes(
-        self, derivatives: DataFrame, n_trees: int, seed: int
-    ) -> RandomForestRegressionModel:
-        """Weighted least squares on the Newton steps picks the splits that lower the loss most."""
-        forest = RandomForestRegressor(
-            featuresCol="point",
-            labelCol="newton_step",
-            weightCol="curvature",
-            leafCol="_leaves",
-            numTrees=n_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=str(float(self.feature_sample)),
-            subsamplingRate=self.row_sample,
-            bootstrap=False,
-            seed=seed,
-        )
-        return forest.fit(derivatives.withColumn("newton_step", F.expr("pull / curvature")))
-
-    def _leaf_pair_sums(self, derivatives: DataFrame, seed: int) -> pd.DataFrame:
-        """Over each tree's row sample: sums per leaf of it and leaf of itself or an earlier one."""
-        draw = f"pmod(xxhash64(order_id, 'sample:{seed}', tree), {_SAMPLE_RESOLUTION})"
-        keys = ["tree", "leaf", "other_tree", "other_leaf"]
-        sums = (
-            derivatives.selectExpr("*", "posexplode(leaves) AS (tree, leaf)")
-            .where(f"{draw} < {round(self.row_sample * _SAMPLE_RESOLUTION)}")
-            .selectExpr("*", "posexplode(leaves) AS (other_tree, other_leaf)")
-            .where("other_tree <= tree")
-            .groupBy(keys)
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.sum("pull").alias("pull"),
-                F.sum("curvature").alias("curvature"),
-            )
-        )
-        return sums.toArrow().to_pandas().sort_values(keys)
-
-    def _fit_leaves(self, shape: Tree, leaf_sums: pd.DataFrame) -> Tree:
+        return BoostedTrees(self, base_score, trees[:n_best], curve, trees[n_best:])
+
+    def _grow_shapes(self, blocks: RDD, bins: Bins, n_grown: int) -> Stage:
+        """Draw the next trees' features, and split all their nodes level by level."""
+        n_cuts = np.array([len(thresholds) for thresholds in bins.thresholds])
+        usable, dice = np.flatnonzero(n_cuts), np.random.default_rng([self.seed, n_grown, 1])
+        offered = np.zeros((min(self.trees_per_stage, self.n_trees - n_grown), len(n_cuts)), bool)
+        for row in offered:
+            row[dice.permutation(usable)[: math.ceil(self.feature_sample * len(usable))]] = True
+        stage = Stage(LOSSES[self.loss], (self.seed, n_grown, 2), self.row_sample, n_cuts, offered)
+        tree, feature, cut = stage.candidates()
+        of_tree = tree == np.arange(stage.n_trees)[:, None, None]
+        for _ in range(self.max_depth):
+            sums = total(blocks, stage.split_sums)
+            whole, right = sums[..., tree], sums[..., stage.n_trees :]
+            is_wide = np.minimum(whole[0] - right[0], right[0]) >= max(1, self.min_leaf_rows)
+            gains = self._gain(whole - right, right) * is_wide * of_tree
+            if not np.any(gains > 0):
+                break
+            best, splits = gains.argmax(axis=2), gains.max(axis=2) > 0
+            stage = stage.deepened(feature[best], np.where(splits, cut[best], NO_CUT))
+        return stage
+
+    def _fit_stage(
+        self, stage: Stage, leaf_sums: np.ndarray, bins: Bins
+    ) -> tuple[list[Tree], np.ndarray]:
+        """The stage's trees, and what each adds to the score by place in its lowest level."""
+        trees, steps = [], np.zeros((stage.n_trees, stage.n_leaves))
+        for index, sums in enumerate(leaf_sums):
+            shape = {
+                2**level + place: Split(int(feature), bins.thresholds[feature][cut])
+                for level, (features, cuts) in enumerate(zip(stage.features, stage.cuts))
+                for place, (feature, cut) in enumerate(zip(features[index], cuts[index]))
+                if cut != NO_CUT
+            }
+            n_rows, pull, curvature = sums[:, :3].T
+            corrected = np.sum(sums[:, 3:] * steps.ravel(), axis=1)
+            trees.append(self._fit_leaves(shape, np.array([n_rows, pull - corrected, curvature])))
+            steps[index] = [trees[-1].value_at(stage.n_leaves + n) for n in range(stage.n_leaves)]
+        return trees, steps
+
+    def _fit_leaves(self, shape: dict[int, Split], lowest_level: np.ndarray) -> Tree:
         """Keep the worthwhile splits of ``shape``, best first, and set the leaves' values."""
-        leaf_at = list(shape.leaves)
-        totals = {node: np.zeros(3) for node in (*shape.splits, *shape.leaves)}
-        for position, *sums in leaf_sums[["n_rows", "pull", "curvature"]].itertuples():
-            for node in path_to_root(leaf_at[position]):
-                totals[node] += sums
-
-        def step(node: int) -> float:
-            n_rows, pull, curvature = totals[node]
-            return float(pull / (curvature + self.l2_penalty)) if n_rows else 0.0
-
-        def loss_removed(node: int) -> float:
-            return float(totals[node][1] * step(node) / 2)
-
-        gains = {
-            node: loss_removed(2 * node) + loss_removed(2 * node + 1) - loss_removed(node)
-            for node in shape.splits
-        }
+        sums = np.hstack([np.zeros_like(lowest_level), lowest_level])
+        for node in range(lowest_level.shape[1] - 1, 0, -1):
+            sums[:, node] = sums[:, 2 * node] + sums[:, 2 * node + 1]
+        gains = self._gain(sums[:, ::2], sums[:, 1::2]).tolist()
+
         splits, leaves = {}, {ROOT}
         while len(leaves) != self.max_leaves:
-            best = max(sorted(leaves & gains.keys()), key=gains.get, default=None)
+            best = max(sorted(leaves & shape.keys()), key=gains.__getitem__, default=None)
             if best is None or gains[best] <= self.min_split_gain:
                 break
-            cover = float(totals[best][0])
-            splits[best] = shape.splits[best]._replace(gain=gains[best], cover=cover)
+            splits[best] = shape[best]._replace(gain=gains[best], cover=float(sums[0, best]))
             leaves = (leaves - {best}) | {2 * best, 2 * best + 1}
-        return Tree(splits, {leaf: self.learning_rate * step(leaf) for leaf in sorted(leaves)})
+        values = (self.learning_rate * self._step(sums)).tolist()
+        return Tree(splits, {leaf: values[leaf] for leaf in sorted(leaves)})
+
+    def _step(self, sums: np.ndarray) -> np.ndarray:
+        """The penalised Newton step for sums of rows, pull and curvature; 0 without rows."""
+        n_rows, pull, curvature = sums
+        return pull / np.where(n_rows > 0, curvature + self.l2_penalty, np.inf)
+
+    def _gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The loss that two leaves remove beyond what they would as one."""
+        removed = [sums[1] * self._step(sums) / 2 for sums in (left, right, left + right)]
+        return removed[0] + removed[1] - removed[2]
 
 
 @dataclass(frozen=True)
@@ -229,8 +204,13 @@ class BoostedTrees:
             "(totals, value) -> array_append(totals, element_at(totals, -1) + value), "
             "totals -> slice(totals, 2, size(totals)))"
         )
-        scored = rows.selectExpr(f"{label} AS label", f"{running} AS scores")
-        return _rmse_by_step(scored, LOSSES[self.settings.loss])
+        errors = (
+            rows.selectExpr(label, f"posexplode_outer({running}) AS (step, score)")
+            .withColumn("estimate", F.expr(LOSSES[self.settings.loss].prediction_sql("score")))
+            .groupBy("step")
+            .agg(rmse(label, "estimate"))
+        )
+        return [error for _, error in sorted(errors.collect())]
 
     def to_json(self) -> dict[str, Any]:
         """The model as lists and numbers."""
@@ -247,30 +227,10 @@ class BoostedTrees:
         return cls(Booster(**saved["settings"]), saved["base_score"], trees)
 
 
-def _derivatives(rows: DataFrame, loss: Loss) -> DataFrame:
-    """The rows that are learned from, with the loss's ``pull`` and ``curvature`` at their score."""
-    return (
-        rows.where("NOT validates")
-        .selectExpr("*", f"{loss.prediction_sql('score')} AS estimate")
-        .selectExpr("*", f"{loss.pull} AS pull", f"{loss.curvature} AS curvature")
-    )
-
-
 def _values_sql(trees: Sequence[Tree]) -> str:
     return f"array({', '.join(tree.value_sql() for tree in trees)})"
 
 
-def _rmse_by_step(rows: DataFrame, loss: Loss) -> list[float]:
-    """The RMSE at each position of the rows' array ``scores``; empty if there are no rows."""
-    errors = (
-        rows.selectExpr("label", "posexplode_outer(scores) AS (step, score)")
-        .withColumn("estimate", F.expr(loss.prediction_sql("score")))
-        .groupBy("step")
-        .agg(rmse("label", "estimate"))
-    )
-    return [error for _, error in sorted(errors.collect())]
-
-
 def _stopping_point(curve: Sequence[float], patience: int) -> int | None:
     """The first number of trees at which the last ``patience`` have brought no new best."""
     best = 0

@@ -1,4 +1,4 @@
-"""The losses that boosting can minimise, as SQL over the columns ``label`` and ``estimate``."""
+"""The losses that boosting can minimise."""
 
 from __future__ import annotations
 
@@ -6,43 +6,55 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+
+from mealclock.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # Keeps a classifier's scores finite where one class is absent or perfectly separated.
 _TINY = 1e-6
 
 
 @dataclass(frozen=True)
 class Loss:
-    """Trees add up to a score; ``link`` and ``inverse_link`` convert between it and a prediction.
+    """Trees add up to a score. ``link`` turns a prediction into one, and ``predict`` turns it back.
 
-    ``pull`` is minus the first derivative of the loss by the score, ``curvature`` the second
-    derivative. Rows whose label is not ``admissible`` are left out of a fit.
+    ``derivatives`` of labels and predictions are the *pull*, minus the first derivative of the loss
+    by the score, and the *curvature*, its second derivative. Rows whose ``label`` is not
+    ``admissible`` are left out of a fit.
     """
 
     link: Callable[[float], float]
-    inverse_link: str
-    pull: str
-    curvature: str
+    predict: Callable[[np.ndarray], np.ndarray]
+    predict_sql: str
+    derivatives: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     admissible: str = "label IS NOT NULL"
 
     def prediction_sql(self, score: str) -> str:
         """SQL for the prediction that the SQL ``score`` stands for."""
-        return self.inverse_link.format(score=score)
+        return self.predict_sql.format(score=score)
 
 
 LOSSES = {
-    "squared": Loss(link=float, inverse_link="{score}", pull="label - estimate", curvature="1D"),
+    "squared": Loss(
+        link=float,
+        predict=np.asarray,
+        predict_sql="{score}",
+        derivatives=lambda label, mean: (label - mean, np.ones(len(label))),
+    ),
     # Gamma deviance suits positive, skewed labels whose spread grows with their mean.
     "gamma": Loss(
         link=math.log,
-        inverse_link="exp({score})",
-        pull="label / estimate - 1",
-        curvature="label / estimate",
+        predict=np.exp,
+        predict_sql="exp({score})",
+        derivatives=lambda label, mean: (label / mean - 1, label / mean),
         admissible="label > 0",
     ),
     "logistic": Loss(
         link=lambda share: math.log((share + _TINY) / (1 - share + _TINY)),
-        inverse_link="1 / (1 + exp(-({score})))",
-        pull="label - estimate",
-        curvature=f"greatest(estimate * (1 - estimate), {_TINY}D)",
+        predict=lambda score: 0.5 + 0.5 * np.tanh(score / 2),
+        predict_sql="1 / (1 + exp(-({score})))",
+        derivatives=lambda label, chance: (label - chance, (chance * (1 - chance)).clip(_TINY)),
     ),
 }

@@ -6,19 +6,21 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealclock.functions.splits import holdout_split, is_train
+from mealclock.functions.splits import TEST_SHARE, holdout_split, is_train
+from mealclock.models.bins import Bins
 from mealclock.operators.encoding import column_name
 from mealclock.operators.scaling import Scaler
-from mealclock.runtime import materialize, rows_per_task
+from mealclock.runtime import materialize
 from mealclock.schema import MissingColumnsError
 
-_MIN_ROWS_PER_PARTITION = 2_000
-# With this share of a task's rows per core, a fit spends its time on rows and not on planning.
+# Rows are cut into partitions of at least so many, until there are that many partitions; and
+# into more only to keep each within the given number of rows and of feature values.
+_MIN_PARTITION_ROWS, _USUAL_PARTITIONS = 8_000, 8
+_MAX_PARTITION_ROWS, _MAX_PARTITION_VALUES = 200_000, 32_000_000
+# With this share of a full partition per core, a fit spends its time on rows and not on waiting.
 _BUSY_TASK_SHARE = 0.5
 
 
@@ -53,6 +55,10 @@ class Matrix:
         """The rows that are held out."""
         return self.rows.where(~is_train())
 
+    def holding_out(self, test_share: float = TEST_SHARE) -> Matrix:
+        """The same orders, with about this share of them as test rows."""
+        return replace(self, rows=self.rows.withColumn("split", holdout_split(test_share)))
+
     def examples(self, label: str = "duration") -> Examples:
         """The training rows, prepared for any number of fits."""
         return Examples.of(self.train, label)
@@ -92,35 +98,49 @@ class Matrix:
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored rows of ``order_id``, ``label`` and ``point``: a vector, sparse where that is smaller.
-
-    MLlib's random draws depend on where a row stands, so the rows are laid out by their ids
-    alone. The same orders then give the same model, in whatever order they arrived.
+    """``rows`` of ``order_id``, ``label`` and ``features``, and a stored copy with their ``bins``.
 
     ``parallel_fits`` is how many fits it takes to keep the cluster busy. Every fit caches its
-    own copy of the rows, so on large inputs, where one is enough, they run one after another.
+    own copy of the bins, so on large inputs, where one is enough, they run one after another.
     """
 
     rows: DataFrame
+    binned: DataFrame
+    bins: Bins
     parallel_fits: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, label: str = "duration") -> Examples:
         """Prepare rows that have a unique ``order_id``, the array ``features`` and ``label``."""
-        spark, n_rows = rows.sparkSession, rows.count()
+        rows = rows.select("order_id", F.col(label).cast("double").alias("label"), "features")
+        n_rows, n_features = shape_of(rows)
         if n_rows == 0:
             raise ValueError("There are no examples to fit a model to")
-        cores, full_tasks = spark.sparkContext.defaultParallelism, n_rows / rows_per_task(spark)
-        n_partitions = max(math.ceil(full_tasks), min(cores, n_rows // _MIN_ROWS_PER_PARTITION))
-        compress = VectorAssembler(inputCols=["_dense"], outputCol="point")
-        points = compress.transform(rows.withColumn("_dense", array_to_vector("features")))
-        laid_out = (
-            points.select("order_id", F.col(label).cast("double").alias("label"), "point")
-            .repartition(n_partitions, "order_id")
-            .sortWithinPartitions("order_id")
-        )
-        return cls(materialize(laid_out), max(1, int(cores * _BUSY_TASK_SHARE / full_tasks)))
+        bins = Bins.fit(rows, n_rows, n_features)
+        binned = rows.withColumn("bins", bins.of_features()).drop("features")
+        capacity = rows.sparkSession.sparkContext.defaultParallelism * _MAX_PARTITION_ROWS
+        parallel_fits = max(1, int(capacity * _BUSY_TASK_SHARE / n_rows))
+        return cls(rows, laid_out(binned, n_rows, n_features), bins, parallel_fits)
 
     def where(self, condition: Column) -> Examples:
         """The examples that meet a condition on ``order_id``."""
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), binned=self.binned.where(condition))
+
+
+def shape_of(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the length of their array ``features``."""
+    n_rows = rows.count()
+    return n_rows, n_rows and rows.select(F.size("features")).first()[0]
+
+
+def laid_out(rows: DataFrame, n_rows: int, n_features: int) -> DataFrame:
+    """The rows stored in partitions, and in an order, that follow from their ids and number alone.
+
+    Random draws and rounding depend on where a row stands. Laid out like this, the same orders
+    give the same model, however they arrived and however many cores there are.
+    """
+    per_partition = min(_MAX_PARTITION_ROWS, _MAX_PARTITION_VALUES // n_features)
+    n_partitions = max(
+        math.ceil(n_rows / per_partition), min(_USUAL_PARTITIONS, n_rows // _MIN_PARTITION_ROWS)
+    )
+    return materialize(rows.repartition(n_partitions, "order_id").sortWithinPartitions("order_id"))
