@@ -1,8 +1,9 @@
 """An unpruned regression tree, which has about as many nodes as there are training rows.
 
 Such a model outgrows any one machine, so it is grown and kept in two parts (Panda, Herbach,
-Basu and Bayardo, VLDB 2009). MLlib grows the *crown*, down to regions that fit a task. Tasks
-then finish one *branch* per region, and the branches stay a table.
+Basu and Bayardo, VLDB 2009). Aggregations grow the *crown*, a level at a time, until every region
+fits a task. Tasks then finish one *branch* per region. Both parts stay tables, and follow from
+the rows alone, whatever the size of the cluster.
 """
 
 from __future__ import annotations
@@ -11,24 +12,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealclock.functions.splits import SEED
-from mealclock.operators.lookup import visit_in_shifts
-from mealclock.runtime import materialize, rows_per_task, ship_with_tasks, small_table
+from mealclock.operators.lookup import Lookup, visit_in_shifts
+from mealclock.runtime import materialize, rows_per_task, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The deepest crown that MLlib allows, and the further levels of a branch.
-CROWN_DEPTH = 30
-BRANCH_DEPTH = 64
+# A node with more distinct points than this chooses among binned thresholds, and not among all.
+REGION_POINTS = 50_000
 
 _CROWN_BINS = 256
-# A region holds up to a few times the least number of points that the crown leaves in it.
-_REGION_SLACK = 4
+# If it can, a split of the crown leaves this share of points on either side, so few levels do.
+_MIN_SHARE = 0.1
 
 # An inner node's children are ``left`` and ``left + 1``; a leaf's ``left`` is 0.
 _BRANCHES = "region long, node long, feature long, threshold double, left long, value double"
@@ -36,38 +33,42 @@ _BRANCHES = "region long, node long, feature long, threshold double, left long,
 
 @dataclass(frozen=True)
 class DeepTree:
-    """A squared-error tree whose leaves predict the mean label of their training rows."""
+    """A squared-error tree whose leaves predict the mean label of their training rows.
 
-    crown: DecisionTreeRegressionModel | None
+    Each level of the ``crown`` has the feature and the threshold of the regions that it splits.
+    """
+
+    crown: list[Lookup]
     branches: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, label: str = "duration") -> DeepTree:
+    def fit(
+        cls, rows: DataFrame, label: str = "duration", region_points: int = REGION_POINTS
+    ) -> DeepTree:
         """Learn ``label`` from the array ``features``. Equal rows become one weighted point."""
-        spark = rows.sparkSession
         points = materialize(
-            rows.groupBy("features").agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
+            rows.groupBy("features")
+            .agg(F.count("*").alias("weight"), F.avg(label).alias("label"))
+            .withColumn("region", F.lit(0).cast("long"))
         )
-        n_points = points.count()
-        if n_points == 0:
-            return cls(None, small_table(spark, [], _BRANCHES))
-        share = min(rows_per_task(spark), n_points // spark.sparkContext.defaultParallelism)
-        crown = DecisionTreeRegressor(
-            featuresCol="_point",
-            weightCol="weight",
-            predictionCol="_crown_mean",
-            leafCol="region",
-            maxDepth=CROWN_DEPTH,
-            maxBins=_CROWN_BINS,
-            minInstancesPerNode=max(1, share // _REGION_SLACK),
-            seed=SEED,
-        ).fit(points.withColumn("_point", array_to_vector("features")))
-        regions = _with_region(points, crown).groupBy("region")
-        return cls(crown, materialize(regions.applyInArrow(_grow_branch, _BRANCHES)))
+        crown = []
+        while (oversized := _oversized(points, region_points)).n_rows:
+            splits = _crown_splits(oversized.attach(points, "left_semi", spread_by="features"))
+            crown.append(Lookup(splits, ["region"]))
+            points = materialize(_descend_crown(points, crown[-1], spread_by="features"))
+        branches = points.groupBy("region").applyInArrow(_grow_branch, _BRANCHES)
+        return cls(crown, materialize(branches))
+
+    def with_region(self, rows: DataFrame) -> DataFrame:
+        """Add the ``region`` of rows with ``order_id`` and ``features``."""
+        rows = rows.withColumn("region", F.lit(0).cast("long"))
+        for level in self.crown:
+            rows = _descend_crown(rows, level, spread_by="order_id")
+        return rows
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with ``order_id`` and ``features``; NULL for an empty tree."""
-        if self.crown is None:
+        if self.branches.isEmpty():
             return rows.withColumn("prediction", F.lit(None).cast("double"))
         columns = rows.columns
 
@@ -75,7 +76,7 @@ class DeepTree:
             return visitors.select(columns).append_column("prediction", _descend(visitors, branch))
 
         return visit_in_shifts(
-            _with_region(rows, self.crown),
+            self.with_region(rows),
             self.branches,
             ["region"],
             predict,
@@ -84,15 +85,64 @@ class DeepTree:
         )
 
 
-def _with_region(rows: DataFrame, crown: DecisionTreeRegressionModel) -> DataFrame:
-    placed = crown.transform(rows.withColumn("_point", array_to_vector("features")))
-    return placed.select(*rows.columns, F.col("region").cast("long"))
+def _oversized(points: DataFrame, region_points: int) -> Lookup:
+    sizes = points.groupBy("region").count()
+    return Lookup(sizes.where(F.col("count") > region_points), ["region"])
+
+
+def _crown_splits(points: DataFrame) -> DataFrame:
+    """Each region's best split between equal-width bins, or its most even one if none gains.
+
+    Points are distinct, so there always is a split. Labels are summed as decimals, in which the
+    order of summing leaves no trace.
+    """
+    keys = ["region", "feature"]
+    values = points.selectExpr(
+        "region",
+        "weight",
+        "weight * CAST(label AS decimal(24, 6)) AS total",
+        "hash(features) AS point",
+        "posexplode(features) AS (feature, value)",
+    )
+    ranges = values.groupBy(keys).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    sums = {"n": F.count("*"), "weight": F.sum("weight"), "total": F.sum("total")}
+    whole = Window.partitionBy(keys)
+    ascending = whole.orderBy("top")
+    options = (
+        Lookup(ranges.where("low < high"), keys)
+        .attach(values, spread_by="point")
+        .groupBy(*keys, F.width_bucket("value", "low", "high", _CROWN_BINS))
+        .agg(F.max("value").alias("top"), *(total.alias(name) for name, total in sums.items()))
+        .select(
+            *keys,
+            "top",
+            *(F.sum(name).over(whole).cast("double").alias(name) for name in sums),
+            *(F.sum(name).over(ascending).cast("double").alias(f"left_{name}") for name in sums),
+        )
+        .where("left_n < n")
+    )
+    share = F.expr("least(left_n, n - left_n) / n")
+    gain = F.expr("pow(left_total - left_weight * total / weight, 2)")
+    gain /= F.expr("left_weight * (weight - left_weight)")
+    preference = F.struct(F.when(share >= _MIN_SHARE, F.round(gain, 9)), share, "feature", "top")
+    best = F.max_by(F.struct("feature", F.col("top").alias("threshold")), preference)
+    return options.groupBy("region").agg(best.alias("_split"))
+
+
+def _descend_crown(rows: DataFrame, level: Lookup, spread_by: str) -> DataFrame:
+    goes_right = F.expr("features[_split.feature] > _split.threshold")
+    child = F.when(F.isnotnull("_split"), F.xxhash64("region", goes_right))
+    marked = level.attach(rows, "left", spread_by=spread_by)
+    return marked.withColumn("region", F.coalesce(child, "region")).select(rows.columns)
 
 
 def _grow_branch(points: pa.Table) -> pa.Table:
     """Split the distinct points of one region, a level at a time, until each leaf has one label."""
     x, y, weights = _coordinates(points), points["label"].to_numpy(), points["weight"].to_numpy()
-    ranks = x.argsort(axis=0).argsort(axis=0)
+    # Ties and rounding would otherwise depend on the order in which the points arrived.
+    order = np.lexsort(x.T)
+    x, y, weights = x[order], y[order], weights[order]
+    ranks = x.argsort(axis=0, stable=True).argsort(axis=0)
     # Each point's node, counted within the current level.
     node = np.zeros(len(x), dtype=int)
     levels, n_nodes = [], 0
@@ -100,7 +150,7 @@ def _grow_branch(points: pa.Table) -> pa.Table:
         value = np.bincount(node, weights * y) / np.bincount(node, weights)
         any_label = np.empty(len(value))
         any_label[node] = y
-        splits = (np.bincount(node, y != any_label[node]) > 0) & (len(levels) < BRANCH_DEPTH)
+        splits = np.bincount(node, y != any_label[node]) > 0
         feature, threshold = _best_splits(x, ranks, y - value[node], weights, node)
         first_child = 2 * (splits.cumsum() - 1)
         n_nodes += len(value)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 
 from mealclock.models.deep_tree import DeepTree
 from mealclock.models.linear import LinearModel
@@ -44,7 +43,7 @@ def test_the_deep_tree_predicts_the_mean_of_each_distinct_point(request, session
     x = dice.integers(12, size=(1800, 3)).astype(float)
     x[::3] = 5
     matrix = matrix_of(request.getfixturevalue(session_name), x, 100 * x[:, 0] + dice.random(1800))
-    tree = DeepTree.fit(matrix.train)
+    tree = DeepTree.fit(matrix.train, region_points=250)
     assert tree.branches.select("region").distinct().count() > 1
 
     rows = tree.transform(matrix.rows).toArrow().to_pandas()
@@ -60,8 +59,8 @@ def test_a_branch_takes_the_best_split_at_every_node(spark):
     dice = np.random.default_rng(4)
     x, y = dice.normal(size=(400, 2)).round(1), dice.normal(size=400).round()
     matrix = matrix_of(spark, x, y)
-    tree = DeepTree.fit(matrix.rows)
-    regions = np.array([tree.crown.predictLeaf(Vectors.dense(point)) for point in x])
+    tree = DeepTree.fit(matrix.rows, region_points=250)
+    regions = np.ravel(tree.with_region(matrix.rows).orderBy("order_id").select("region").collect())
 
     def error(members, feature, threshold):
         goes_left = x[:, feature] <= threshold
@@ -80,6 +79,14 @@ def test_a_branch_takes_the_best_split_at_every_node(spark):
     assert not reaching
 
 
+def test_no_region_is_oversized_even_if_no_split_gains_anything(spark):
+    x = np.random.default_rng(5).normal(size=(600, 2))
+    matrix = matrix_of(spark, x, np.full(600, 0.1))
+    tree = DeepTree.fit(matrix.rows, region_points=100)
+    sizes = [size for _, size in tree.with_region(matrix.rows).groupBy("region").count().collect()]
+    assert max(sizes) <= 100 and sum(sizes) == 600 and len(tree.crown) == 3
+
+
 def test_components_match_the_eigenvectors_of_the_training_rows(spark):
     dice = np.random.default_rng(2)
     x = np.column_stack([dice.normal(size=(300, 6)) @ dice.normal(size=(6, 6)), np.full(300, 0.1)])
