@@ -65,10 +65,19 @@ class GroupedValues:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], value: str, subkeys: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: str,
+        subkeys: Sequence[str] = (),
+        counts: DataFrame | None = None,
     ) -> GroupedValues:
-        """Group ``value`` by ``keys``, which may not be NULL; ``subkeys`` allow finer summaries."""
-        sizes = rows.groupBy(*keys).count()
+        """Group ``value`` by ``keys``, which may not be NULL; ``subkeys`` allow finer summaries.
+
+        ``counts`` saves counting: a table of keys whose ``count`` adds up to at least their rows.
+        """
+        counts = rows.withColumn("count", F.lit(1)) if counts is None else counts
+        sizes = counts.groupBy(*keys).agg(F.sum("count").alias("count")).dropna()
         oversized = Lookup(sizes.where(F.col("count") > rows_per_task(rows.sparkSession)), keys)
         columns = [*keys, *subkeys, F.col(value).alias("value")]
         large = None

@@ -14,6 +14,7 @@ from mealclock.functions.supply import (
     supply_columns,
 )
 from mealclock.operators.lookup import Lookup
+from mealclock.runtime import concurrently, materialize
 from mealclock.schema import HOUR, LOAD_COLUMNS, ONSHIFT, WEEKDAY
 
 HOURLY_KEYS = ("market_id", HOUR)
@@ -38,12 +39,22 @@ def hourly_load(orders: DataFrame) -> DataFrame:
 
     Orders without a market count towards their hour, but have no row of their own.
     """
-    return _load_means(orders, HOUR, *HOURLY_GRAINS)
+    return _hourly_means(_load_sums(orders, HOUR))
 
 
 def weekday_load(orders: DataFrame) -> DataFrame:
     """Mean load per market and weekday, beside that of the weekday over all markets."""
-    return _load_means(orders.where("market_id IS NOT NULL"), WEEKDAY, *WEEKDAY_GRAINS)
+    return _weekday_means(_load_sums(orders, WEEKDAY))
+
+
+def hourly_and_weekday_load(orders: DataFrame) -> list[Lookup]:
+    """The means of :func:`hourly_load` and of :func:`weekday_load` from one scan, ready to join."""
+    sums = materialize(_load_sums(orders, HOUR, WEEKDAY))
+    return concurrently(
+        orders.sparkSession,
+        lambda: Lookup(_hourly_means(sums).drop("n_orders"), HOURLY_KEYS),
+        lambda: Lookup(_weekday_means(sums).drop("n_orders"), WEEKDAY_KEYS),
+    )
 
 
 def with_relative_load(
@@ -58,18 +69,32 @@ def with_relative_load(
     )
 
 
-def _load_means(orders: DataFrame, period: str, local: str, overall: str) -> DataFrame:
-    """Both grains from one scan: the markets' sums and counts add up to the period's."""
-    cells = (
+def _load_sums(orders: DataFrame, *periods: str) -> DataFrame:
+    """Per market and period: the orders, and the sum and count of each load column."""
+    return (
         orders.where("created_at IS NOT NULL")
         .withColumns(calendar_columns())
-        .groupBy("market_id", period)
+        .groupBy("market_id", *periods)
         .agg(
             F.count("*").alias("n_orders"),
             *(F.sum(load).alias(f"sum_{load}") for load in LOAD_COLUMNS),
             *(F.count(load).alias(f"n_{load}") for load in LOAD_COLUMNS),
         )
     )
+
+
+def _hourly_means(sums: DataFrame) -> DataFrame:
+    return _load_means(sums, HOUR, *HOURLY_GRAINS)
+
+
+def _weekday_means(sums: DataFrame) -> DataFrame:
+    return _load_means(sums.where("market_id IS NOT NULL"), WEEKDAY, *WEEKDAY_GRAINS)
+
+
+def _load_means(sums: DataFrame, period: str, local: str, overall: str) -> DataFrame:
+    """Both grains at once: the markets' sums and counts add up to the period's."""
+    figures = sums.drop("market_id", HOUR, WEEKDAY).columns
+    cells = sums.groupBy("market_id", period).agg(*(F.sum(name).alias(name) for name in figures))
     all_markets = Window.partitionBy(period)
     local_means = [
         F.try_divide(f"sum_{load}", f"n_{load}").alias(f"{local}_mean_{load}")

@@ -46,13 +46,19 @@ class Lookup:
         return self.n_bytes <= broadcast_bytes(self.table.sparkSession)
 
     def attach(
-        self, rows: DataFrame, how: str = "inner", *, spread_by: str | None = "order_id"
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        *,
+        spread_by: str | None = "order_id",
+        counts: DataFrame | None = None,
     ) -> DataFrame:
         """Join the table onto ``rows``; ``how`` is inner, left, left_semi or left_anti.
 
         A small table is broadcast. A large one is joined by shuffle, with the rows of each hot
         key (NULL included) dealt over several tasks by their ``spread_by`` column. Pass
-        ``spread_by=None`` where a key cannot repeat often in ``rows``.
+        ``spread_by=None`` where a key cannot repeat often in ``rows``. Hot keys are found in a
+        sample of ``rows``, unless the table ``counts`` has keys with a ``count`` of their rows.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
@@ -60,7 +66,7 @@ class Lookup:
             return rows.join(self.table, self.keys, how)
 
         key_hash, n_salts, salt = (unused_name(rows, n) for n in ("_key_hash", "_n_salts", "_salt"))
-        hot_keys = F.broadcast(_hot_keys(rows, self.keys).toDF(key_hash, n_salts))
+        hot_keys = F.broadcast(_hot_keys(rows, self.keys, counts).toDF(key_hash, n_salts))
         n_tasks = F.coalesce(n_salts, F.lit(1))
 
         def salted(side: DataFrame, task: Column) -> DataFrame:
@@ -114,18 +120,18 @@ def visit_in_shifts(
     return arriving.cogroup(receiving).applyInArrow(meet, schema)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None) -> DataFrame:
     """Hashes of the keys with more rows than one task should get, and the tasks each needs.
 
     The sample only decides how work is shared out; the join's result does not depend on it.
     """
     limit = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
-    n_salts = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(MAX_SALTS)).cast("int")
+    if counts is None:
+        fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
+        counts = rows.select(*keys, F.lit(1 / fraction).alias("count")).sample(fraction, seed=0)
+    n_salts = F.least(F.ceil(F.sum("count") / limit), F.lit(MAX_SALTS)).cast("int")
     return materialize(
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
+        counts.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(n_salts.alias("_n_salts"))
         .where("_n_salts > 1")
         .orderBy(F.desc("_n_salts"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from mealclock.operators.group_stats import (
     trim_outliers,
 )
 from mealclock.operators.lookup import Lookup
-from mealclock.operators.stores import fit_categories
-from mealclock.runtime import concurrently, materialize
-from mealclock.schema import CLEAN_CATEGORY, WEEKDAY
+from mealclock.operators.stores import counted_store_categories, fit_categories
+from mealclock.runtime import concurrently, materialize, store_columns
+from mealclock.schema import CATEGORY, CLEAN_CATEGORY, WEEKDAY
 
 STORE_KEYS = ("store_id",)
 STORE_WEEKDAY_KEYS = ("store_id", WEEKDAY)
@@ -47,14 +48,14 @@ TOTAL_PREP_ESTIMATES = {
     "store_day_mean_total_prep_time": "store_day_of_week_est_time_prep_per_item_mean",
 }
 
+_TIMES = ("order_id", *STORE_WEEKDAY_KEYS, "prep")
+_HAS_USABLE_PREP = "store_id IS NOT NULL AND prep > 0"
+
 
 def prep_times(orders: DataFrame) -> DataFrame:
     """``order_id``, store, weekday and ``prep`` of the orders with a store and positive prep."""
-    return (
-        orders.withColumns({"prep": prep_per_item(), **calendar_columns()})
-        .where("store_id IS NOT NULL AND prep > 0")
-        .select("order_id", *STORE_WEEKDAY_KEYS, "prep")
-    )
+    derived = orders.withColumns({"prep": prep_per_item(), **calendar_columns()})
+    return derived.where(_HAS_USABLE_PREP).select(*_TIMES)
 
 
 def store_profiles(orders: DataFrame) -> DataFrame:
@@ -71,35 +72,49 @@ def store_weekday_profiles(orders: DataFrame) -> DataFrame:
 
 def combined_profiles(orders: DataFrame) -> DataFrame:
     """Both store profiles side by side per store and weekday, so orders need only one join."""
-    times = GroupedValues.of(prep_times(orders), STORE_KEYS, "prep", [WEEKDAY])
-    overall, daily = concurrently(
-        orders.sparkSession,
-        lambda: _named(times.trimmed().describe(), STORE_PROFILE),
-        lambda: _named(times.describe(WEEKDAY), WEEKDAY_PROFILE),
-    )
-    return overall.drop("n_orders").join(daily.drop("n_orders"), "store_id")
+    return _combined_profiles(prep_times(orders))
 
 
-def category_profiles(orders: DataFrame, categories: Lookup | None = None) -> DataFrame:
+def category_profiles(orders: DataFrame) -> DataFrame:
     """Preparation time per item for each repaired category, after trimming its outliers."""
-    rows = _category_prep_times(orders, categories or fit_categories(orders))
-    times = GroupedValues.of(rows, CATEGORY_KEYS, "prep")
-    return _named(times.trimmed().describe(), CATEGORY_PROFILE)
+    return _category_profiles(prep_times(orders), fit_categories(orders))
 
 
-def category_profiles_by_store(orders: DataFrame, how: str) -> DataFrame:
-    """Each store's category with that category's profile, so orders need only one join.
+def category_profiles_by_store(orders: DataFrame) -> DataFrame:
+    """Each store's category with that category's profile, if any, so orders need only one join."""
+    return _with_category_profile(prep_times(orders), fit_categories(orders), "inner")
 
-    A store whose category has no profile is dropped if ``how`` is inner, and kept if it is left.
+
+@dataclass(frozen=True)
+class StoreFacts:
+    """What the feature table needs to know about stores, from one scan of their orders.
+
+    ``times`` are the stored :func:`prep_times`. ``counts`` has the number of orders, usable or
+    not, by store, weekday and category; every later step finds its hot keys there.
     """
-    categories = fit_categories(orders)
-    by_category = Lookup(category_profiles(orders, categories).drop("n_orders"), CATEGORY_KEYS)
-    return by_category.attach(categories.table, how, spread_by="store_id")
+
+    times: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, orders: DataFrame) -> StoreFacts:
+        """Store the few columns that matter, and count them."""
+        derived = orders.withColumns({"prep": prep_per_item(), **calendar_columns()})
+        facts = store_columns(derived.select(*_TIMES, CATEGORY), "store-facts")
+        counts = materialize(facts.groupBy(*STORE_WEEKDAY_KEYS, CATEGORY).count())
+        return cls(facts.where(_HAS_USABLE_PREP).select(*_TIMES), counts)
+
+    def profiles(self, with_category_profile: bool = False) -> DataFrame:
+        """:func:`combined_profiles` with each store's category and, if wanted, its profile."""
+        stores = counted_store_categories(self.counts)
+        if with_category_profile:
+            stores = _with_category_profile(self.times, Lookup(stores, STORE_KEYS), "left")
+        return _combined_profiles(self.times, self.counts).join(stores, "store_id", "left")
 
 
 def approximate_category_profiles(orders: DataFrame) -> DataFrame:
     """Trimmed category profiles with exact moments and a sketched median."""
-    times = _category_prep_times(orders, fit_categories(orders))
+    times = _category_prep_times(prep_times(orders), fit_categories(orders))
     kept = trim_outliers(times, CATEGORY_KEYS, "prep")
     return kept.groupBy(*CATEGORY_KEYS).agg(
         F.count("*").alias("n_orders"),
@@ -126,8 +141,28 @@ def total_prep_columns() -> dict[str, Column]:
     }
 
 
-def _category_prep_times(orders: DataFrame, categories: Lookup) -> DataFrame:
-    times = categories.attach(prep_times(orders)).select("order_id", CLEAN_CATEGORY, "prep")
+def _combined_profiles(times: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    grouped = GroupedValues.of(times, STORE_KEYS, "prep", [WEEKDAY], counts)
+    overall, daily = concurrently(
+        times.sparkSession,
+        lambda: _named(grouped.trimmed().describe(), STORE_PROFILE),
+        lambda: _named(grouped.describe(WEEKDAY), WEEKDAY_PROFILE),
+    )
+    return overall.drop("n_orders").join(daily.drop("n_orders"), "store_id")
+
+
+def _category_profiles(times: DataFrame, categories: Lookup) -> DataFrame:
+    grouped = GroupedValues.of(_category_prep_times(times, categories), CATEGORY_KEYS, "prep")
+    return _named(grouped.trimmed().describe(), CATEGORY_PROFILE)
+
+
+def _with_category_profile(times: DataFrame, categories: Lookup, how: str) -> DataFrame:
+    by_category = Lookup(_category_profiles(times, categories).drop("n_orders"), CATEGORY_KEYS)
+    return by_category.attach(categories.table, how, spread_by="store_id")
+
+
+def _category_prep_times(times: DataFrame, categories: Lookup) -> DataFrame:
+    times = categories.attach(times).select("order_id", CLEAN_CATEGORY, "prep")
     # The times are read several times, and a shuffle join is too dear to repeat.
     return times if categories.is_small else materialize(times)
 

@@ -19,7 +19,13 @@ _DISTINCT_SKETCH_BITS = 14
 
 def store_categories(orders: DataFrame) -> DataFrame:
     """Each store's most frequent category; stores that never name one have no row."""
-    counts = _category_counts(orders.where(F.isnotnull(CATEGORY)))
+    return counted_store_categories(orders.withColumn("count", F.lit(1)))
+
+
+def counted_store_categories(tallies: DataFrame) -> DataFrame:
+    """:func:`store_categories` from rows that each stand for a ``count`` of orders."""
+    named = tallies.dropna(subset=["store_id", CATEGORY])
+    counts = named.groupBy("store_id", CATEGORY).agg(F.sum("count").alias("count"))
     return counts.groupBy("store_id").agg(_modal_category().alias(CLEAN_CATEGORY))
 
 

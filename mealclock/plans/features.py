@@ -20,15 +20,14 @@ from mealclock.functions.orders import (
     has_plausible_duration,
     non_prep_estimate,
 )
-from mealclock.functions.splits import holdout_split
+from mealclock.functions.splits import TEST_SHARE, holdout_split
 from mealclock.functions.supply import ABUNDANCE_COLUMNS, SUPPLY_COLUMNS, RatioFill
 from mealclock.models.matrix import Matrix
 from mealclock.operators import load, profiles
 from mealclock.operators.cleaning import plausible_orders
 from mealclock.operators.encoding import Vocabulary
 from mealclock.operators.lookup import Lookup, with_every_key
-from mealclock.operators.stores import store_categories
-from mealclock.runtime import computed_once, concurrently, materialize, spread
+from mealclock.runtime import computed_once, concurrently, materialize, spread, store_columns
 from mealclock.schema import (
     CLEAN_CATEGORY,
     HOUR,
@@ -65,26 +64,34 @@ _LOOKUP_KEYS = {
 
 @dataclass(frozen=True)
 class HistoryStatistics:
-    """What a history says about typical load and about each store on each weekday."""
+    """What a history says about typical load and about each store on each weekday.
+
+    ``store_counts`` tells which stores are hot in that history. It is not saved.
+    """
 
     fill: RatioFill
     hourly_load: Lookup
     weekday_load: Lookup
     store_profiles: Lookup
+    store_counts: DataFrame | None = None
 
     @classmethod
     def fit(cls, history: DataFrame, category_profiles: bool = False) -> HistoryStatistics:
         """Learn the statistics; ``category_profiles`` adds five features per food category."""
         require_columns(history, ORDERS.names, "The order history")
-        return cls(
-            *concurrently(
-                history.sparkSession,
-                lambda: load.ratio_fill(history),
-                lambda: Lookup(load.hourly_load(history).drop("n_orders"), load.HOURLY_KEYS),
-                lambda: Lookup(load.weekday_load(history).drop("n_orders"), load.WEEKDAY_KEYS),
-                lambda: _store_lookup(history, category_profiles),
-            )
+
+        def learn_stores() -> tuple[Lookup, DataFrame]:
+            facts = profiles.StoreFacts.of(history)
+            table = facts.profiles(category_profiles)
+            return Lookup(table, profiles.STORE_WEEKDAY_KEYS), facts.counts
+
+        fill, loads, stores = concurrently(
+            history.sparkSession,
+            lambda: load.ratio_fill(history),
+            lambda: load.hourly_and_weekday_load(history),
+            learn_stores,
         )
+        return cls(fill, *loads, *stores)
 
     @property
     def numeric_features(self) -> tuple[str, ...]:
@@ -92,13 +99,14 @@ class HistoryStatistics:
         has_categories = profiles.CATEGORY_PROFILE[0] in self.store_profiles.table.columns
         return NUMERIC_FEATURES + (profiles.CATEGORY_PROFILE if has_categories else ())
 
-    def enrich(self, orders: DataFrame, how: str = "inner") -> DataFrame:
+    def enrich(self, orders: DataFrame, how: str = "inner", are_new: bool = False) -> DataFrame:
         """Add every feature. Orders that the statistics do not cover only survive a left join.
 
         The store table is the only one that grows with the data. It is joined first, so that
         where it takes a shuffle, the orders pass through it while they are still narrow.
         """
-        profiled = self.store_profiles.attach(orders.withColumns(calendar_columns()), how)
+        dated, counts = orders.withColumns(calendar_columns()), self.store_counts
+        profiled = self.store_profiles.attach(dated, how, counts=None if are_new else counts)
         loaded = load.with_relative_load(profiled, self.hourly_load, self.fill, how)
         return self.weekday_load.attach(loaded, how).withColumns(
             {NON_PREP: non_prep_estimate(), **profiles.total_prep_columns()}
@@ -131,7 +139,8 @@ class FeatureState:
         require_columns(new_orders, NEW_ORDERS.names, "The table of new orders")
         numerics = self.statistics.numeric_features
         distinct = new_orders.dropDuplicates(["order_id"])
-        enriched = self.statistics.enrich(distinct, "left" if keep_incomplete else "inner")
+        how = "left" if keep_incomplete else "inner"
+        enriched = self.statistics.enrich(distinct, how, are_new=True)
         rows = computed_once(_narrowed(enriched, numerics))
         return FeatureTable(rows if keep_incomplete else rows.dropna(subset=numerics), self)
 
@@ -159,6 +168,7 @@ class FeatureTable:
 
     rows: DataFrame
     state: FeatureState
+    test_share: float = TEST_SHARE
 
     @property
     def feature_names(self) -> tuple[str, ...]:
@@ -185,23 +195,28 @@ class FeatureTable:
 
     def matrix(self) -> Matrix:
         """The label apart from the features, split into training and test orders."""
-        return Matrix.of(self.rows, LABEL, self.features(), self.feature_names)
+        matrix = Matrix.of(self.rows, LABEL, self.features(), self.feature_names)
+        return matrix.holding_out(self.test_share)
 
 
 def build_features(
-    orders: DataFrame, *, leak_free: bool = False, category_profiles: bool = False
+    orders: DataFrame,
+    *,
+    leak_free: bool = False,
+    category_profiles: bool = False,
+    test_share: float = TEST_SHARE,
 ) -> FeatureTable:
-    """The feature table of a history.
+    """The feature table of a history, from four scans of it.
 
     Store profiles are made from durations, so profiles over all orders tell a model something
     about the test orders' labels. With ``leak_free`` everything is learned from the training
     orders alone and then applied to both splits.
     """
-    teaches = holdout_split() == "train" if leak_free else F.lit(True)
+    teaches = holdout_split(test_share) == "train" if leak_free else F.lit(True)
     statistics = HistoryStatistics.fit(orders.where(teaches), category_profiles)
-    rows = materialize(statistics.labelled_rows(orders))
+    rows = store_columns(statistics.labelled_rows(orders), "features")
     state = FeatureState(statistics, Vocabulary.fit(rows.where(teaches), DUMMY_SOURCES))
-    return FeatureTable(rows.where(all_present(statistics.numeric_features)), state)
+    return FeatureTable(rows.where(all_present(statistics.numeric_features)), state, test_share)
 
 
 def training_durations(orders: DataFrame) -> DataFrame:
@@ -241,15 +256,6 @@ def row_losses(orders: DataFrame) -> DataFrame:
     return with_every_key(counts, outcomes, "outcome string")
 
 
-def _store_lookup(history: DataFrame, category_profiles: bool) -> Lookup:
-    if category_profiles:
-        stores = profiles.category_profiles_by_store(history, "left")
-    else:
-        stores = store_categories(history)
-    table = profiles.combined_profiles(history).join(stores, "store_id", "left")
-    return Lookup(table, profiles.STORE_WEEKDAY_KEYS)
-
-
 def _narrowed(enriched: DataFrame, numerics: tuple[str, ...]) -> DataFrame:
     floats = (f"CAST({name} AS float) AS {name}" for name in numerics)
     return enriched.selectExpr("order_id", *floats, *DUMMY_SOURCES)

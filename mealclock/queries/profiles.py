@@ -70,7 +70,7 @@ def total_prep_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the preparation profile of its store's category."""
     orders = read_deliveries(spark, data_dir)
-    by_store = Lookup(profiles.category_profiles_by_store(orders, "inner"), profiles.STORE_KEYS)
+    by_store = Lookup(profiles.category_profiles_by_store(orders), profiles.STORE_KEYS)
     return by_store.attach(orders).select("order_id", CLEAN_CATEGORY, *profiles.CATEGORY_PROFILE)
 
 

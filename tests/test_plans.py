@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from mealclock.operators.lookup import Lookup
+from mealclock.plans.features import build_features
 from mealclock.queries import evaluation, features, ingest, load, orders, profiles
+from mealclock.sources.tables import read_deliveries
 from tests.compare import physical_plan
 
 
@@ -49,3 +52,18 @@ def test_features_are_computed_once_before_incomplete_orders_are_dropped(spark,
     plan = physical_plan(features.new_order_features(spark, made_up_dir))
     (completeness,) = re.findall(r"atleastnnonnulls\(.*", plan)
     assert "CASE" not in completeness and "cast" not in completeness
+
+
+def test_the_feature_job_scans_the_history_four_times(cramped, made_up_dir, monkeypatch):
+    # As on a large history: tables by store are shuffled, and those by market are broadcast.
+    monkeypatch.setattr(Lookup, "is_small", property(lambda lookup: "store_id" not in lookup.keys))
+    history, n_read = read_deliveries(cramped, made_up_dir), cramped.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    table = build_features(history.mapInArrow(counting, history.schema))
+    assert table.rows.count() > 0 and n_read.value == 4 * history.count()
+    assert "Scan parquet" in physical_plan(table.rows)
