@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.functions.splits import SEED
+from mealclock.models.matrix import laid_out, shape_of
+from mealclock.operators.centre_index import TIE_TOLERANCE, CentreIndex
 from mealclock.operators.dbscan import NOISE
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import broadcast_bytes, materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
+from mealclock.runtime import broadcast_bytes, materialize
 
 N_SEGMENTS = 5
 
@@ -26,13 +26,12 @@ _SETTLED_WITHIN = 0.02
 _MAX_ITERATIONS = 300
 
 _NEAREST = "struct<distance: double, cluster_id: bigint, cluster_mean: double>"
-# Distances to centroids are computed in slabs of about this many cells.
-_SLAB_CELLS = 1 << 20
 
 
 def with_segments(rows: DataFrame, n_segments: int = N_SEGMENTS, seed: int = SEED) -> DataFrame:
     """Add ``segment``, from 0: the row's k-means cluster over the array ``features``."""
-    if rows.isEmpty():
+    n_rows, n_features = shape_of(rows)
+    if n_rows == 0:
         return rows.withColumn("segment", F.lit(0))
     points = rows.withColumn("_point", array_to_vector("features"))
     k_means = KMeans(
@@ -43,7 +42,8 @@ def with_segments(rows: DataFrame, n_segments: int = N_SEGMENTS, seed: int = SEE
         tol=_SETTLED_WITHIN,
         seed=seed,
     )
-    return k_means.fit(points).transform(points).drop("_point")
+    model = k_means.fit(laid_out(points.select("order_id", "_point"), n_rows, n_features))
+    return model.transform(points).drop("_point")
 
 
 def segment_sizes(segmented: DataFrame) -> DataFrame:
@@ -87,43 +87,39 @@ def with_cluster_means(clustered: DataFrame) -> DataFrame:
 def with_nearest_cluster(rows: DataFrame, centroids: Lookup) -> DataFrame:
     """Add ``cluster_id``, ``distance`` and ``cluster_mean`` of the centroid nearest ``features``.
 
-    Ties go to the lowest id; all three are NULL if there are no centroids. The rows are never
+    Ties go to the lowest id; all three are NULL without centroids or features. The rows are never
     shuffled or multiplied. Centroids too many for one broadcast are visited page by page.
     """
     n_pages = math.ceil(centroids.n_bytes / max(broadcast_bytes(rows.sparkSession), 1))
     n_pages = min(n_pages, centroids.n_rows)
+    closer = F.expr(
+        f"if(abs(_nearest.distance - _rival.distance) <= {TIE_TOLERANCE} * _rival.distance, "
+        "if(_nearest.cluster_id < _rival.cluster_id, _nearest, _rival), least(_nearest, _rival))"
+    )
     rows = rows.withColumn("_nearest", F.lit(None).cast(_NEAREST))
     for page in range(n_pages):
         on_page = centroids.table.where(F.pmod(F.hash("cluster_id"), F.lit(n_pages)) == page)
         so_far = materialize(rows) if page else rows
-        rows = so_far.withColumn("_nearest", F.least("_nearest", _nearest_among(on_page)))
-    return rows.select("*", "_nearest.*").drop("_nearest")
+        rows = so_far.withColumn("_rival", _nearest_among(on_page)).withColumn("_nearest", closer)
+    return rows.select("*", "_nearest.*").drop("_nearest", "_rival")
 
 
 def _nearest_among(page: DataFrame) -> Column:
     table = page.select("cluster_id", "mean_duration", "centroid").toArrow().sort_by("cluster_id")
     if table.num_rows == 0:
         return F.lit(None).cast(_NEAREST)
-    shared = page.sparkSession.sparkContext.broadcast(table.combine_chunks().to_batches()[0])
+    ids, means, centres = table.combine_chunks().to_batches()[0].columns
+    index = CentreIndex.of(centres.flatten().to_numpy().reshape(table.num_rows, -1))
+    shared = page.sparkSession.sparkContext.broadcast((ids, means, vars(index)))
 
     @F.arrow_udf(_NEAREST)
     def nearest(features: pa.Array) -> pa.Array:
-        return _nearest_centroids(features, shared.value)
+        ids, means, arrays = shared.value
+        index, present = CentreIndex(**arrays), np.asarray(features.is_valid())
+        points = features.flatten().to_numpy().reshape(-1, index.centres.shape[1])
+        best, distances = index.nearest(points)
+        fields = {"distance": distances, "cluster_id": ids.take(best)}
+        found = pa.record_batch(fields | {"cluster_mean": means.take(best)}).to_struct_array()
+        return found.take(pa.array(present.cumsum() - 1, mask=~present))
 
     return nearest("features")
-
-
-def _nearest_centroids(features: pa.Array, page: pa.RecordBatch) -> pa.Array:
-    centres = page["centroid"].flatten().to_numpy().reshape(page.num_rows, -1)
-    points = features.flatten().to_numpy().reshape(-1, centres.shape[1])
-    lengths = (centres * centres).sum(axis=1)
-    slabs = np.array_split(points, 1 + len(points) * len(centres) // _SLAB_CELLS)
-    best = np.concatenate([(lengths - 2 * slab @ centres.T).argmin(axis=1) for slab in slabs])
-    return pa.StructArray.from_arrays(
-        [
-            np.linalg.norm(points - centres[best], axis=1),
-            page["cluster_id"].take(best),
-            page["mean_duration"].take(best),
-        ],
-        ["distance", "cluster_id", "cluster_mean"],
-    )

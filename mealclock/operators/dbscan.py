@@ -4,11 +4,13 @@ The number of close pairs grows with the square of the data, but few of them dec
 
 1. Equal points collapse into one weighted *site*, and sites are cut into bounded tiles.
 2. Each tile is searched on its own. That proves most sites to be cores and links most of those.
-3. Only what is still open visits other tiles: sites not yet known to be cores, and cores that
-   could join a larger group than their own. The denser the data, the smaller this share.
+3. Only what is still open visits the few nearest tiles: sites not yet known to be cores, and cores
+   that could join a larger group than their own. The denser the data, the smaller this share.
+4. Groups that were linked are now one and stop comparing. The little that is open even then
+   visits every tile within its reach.
 
-Leaving out the third step gives an approximation in linear time. It may miss cores and links
-at the edges of tiles, but never invents one.
+Leaving out the last step gives an approximation in linear time. It may miss cores and links
+between distant tiles, but never invents one.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from mealclock.operators.tiling import Tiling, ancestor, cut_into_tiles, send_to
 from mealclock.runtime import materialize
 
 NOISE = -1
+# In its first visits, a site goes to at most this many tiles for each tier.
+NEAREST_TILES = 6
 
 # Points exactly one radius apart are neighbours, whichever way their distance is rounded.
 _RADIUS_SLACK = 1e-11
@@ -64,7 +68,7 @@ class Dbscan:
     radius: float = 1.7
     min_points: int = 5
     exact: bool = True
-    tile_size: int = 4096
+    tile_size: int = 16_384
 
     def cluster(self, points: PointSet) -> DataFrame:
         """The points' rows with ``cluster_id`` and ``role``: core, border or noise.
@@ -77,10 +81,11 @@ class Dbscan:
         tiling = cut_into_tiles(points.sites, space, self.tile_size)
         contacts = self._tally(_contacts_within_tiles(tiling, space))
         cores = _link_cores(contacts)
-        if self.exact and tiling.depth:
+        visit_limits = (NEAREST_TILES, None) if self.exact else (NEAREST_TILES,)
+        for at_most in visit_limits if tiling.depth else ():
             settled = cores.table.select("site", "component", F.lit(self.min_points))
             unsettled = contacts.where("NOT is_core").drop("is_core")
-            visits = self._contacts_across_tiles(tiling, space, cores)
+            visits = self._contacts_across_tiles(tiling, space, cores, at_most)
             contacts = self._tally(unsettled.union(settled).union(visits))
             cores = _link_cores(contacts)
         labelled = _labels(contacts, cores).attach(points.rows, "left").drop("site")
@@ -97,13 +102,13 @@ class Dbscan:
         )
 
     def _contacts_across_tiles(
-        self, tiling: Tiling, space: Neighbourhood, cores: Lookup
+        self, tiling: Tiling, space: Neighbourhood, cores: Lookup, at_most: int | None
     ) -> DataFrame:
         """Let each site visit the tiers above its own; the last tier also visits itself."""
         hosts = _in_tiers(cores.attach(tiling.pieces, "left", spread_by=None))
         wanted = F.expr(f"explode(sequence(0, if(tier = {_LAST_TIER}, tier, tier - 1)))")
         departing = hosts.where("tier > 0").withColumn("tier", wanted)
-        visitors = materialize(send_to_nearby_tiles(departing, hosts, space, tiling.depth))
+        visitors = materialize(send_to_nearby_tiles(departing, hosts, space, tiling.depth, at_most))
 
         def meet(guests: pa.Table, residents: pa.Table) -> pa.Table:
             return space.across_tiles(guests, residents)
@@ -119,6 +124,10 @@ class Dbscan:
         )
 
 
+# Small tiles, because the search within a tile takes time in proportion to its size per site.
+APPROXIMATE_DBSCAN = Dbscan(exact=False, tile_size=2048)
+
+
 def _contacts_within_tiles(tiling: Tiling, space: Neighbourhood) -> DataFrame:
     def search(tile: pa.Table) -> pa.Table:
         return space.within_tile(tile)

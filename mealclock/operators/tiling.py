@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealclock.operators.lookup import Lookup
@@ -19,8 +19,6 @@ from mealclock.runtime import materialize
 
 # A tile is cut on at most this many axes at once, and so has at most 16 children.
 _MAX_CUTS = 4
-# Cutting begins once some block has more sites than this many tiles.
-_TILES_WORTH_CUTTING = 4
 # The expected size of an overview, as a share of the tile size.
 _OVERVIEW_SHARE = 0.25
 
@@ -40,16 +38,9 @@ class Tiling:
 
 
 def cut_into_tiles(sites: DataFrame, space: Neighbourhood, tile_size: int) -> Tiling:
-    """Cut blocks, one level per pass, until no tile has more than ``tile_size`` sites.
-
-    If no block exceeds a few tiles, nothing is cut: joining the pieces up would cost more.
-    """
+    """Cut blocks, one level per pass, until no tile has more than ``tile_size`` sites."""
     members = _in_blocks(sites, space)
     columns, nothing = members.columns, members.limit(0)
-    block_sizes = members.groupBy("tile").count()
-    if block_sizes.where(F.col("count") > _TILES_WORTH_CUTTING * tile_size).isEmpty():
-        return Tiling(members, nothing, nothing, 0)
-
     pending = members.withColumn("parent_size", F.lit(0))
     levels, overviews = [], []
     while (oversized := Lookup(_cuts(pending, space, tile_size), ["tile"])).n_rows:
@@ -72,12 +63,13 @@ def cut_into_tiles(sites: DataFrame, space: Neighbourhood, tile_size: int) -> Ti
 
 
 def send_to_nearby_tiles(
-    visitors: DataFrame, hosts: DataFrame, space: Neighbourhood, depth: int
+    visitors: DataFrame, hosts: DataFrame, space: Neighbourhood, depth: int, at_most: int | None
 ) -> DataFrame:
     """Copy each visitor to the other tiles where hosts of its ``tier`` may be within reach.
 
     Visitors descend the tree of tiles, entering only children whose bounding box is near
-    enough. Each level is an equi-join with at most 16 matches per row.
+    enough. Each level is an equi-join with at most 16 matches per row. With ``at_most``, a
+    visitor goes on to only that many children of each level: those with the nearest boxes.
     """
     lows, highs = ([f"{side}_{axis}" for axis in space.axes] for side in ("low", "high"))
     boxes = materialize(
@@ -88,7 +80,8 @@ def send_to_nearby_tiles(
     )
     hull = [*(F.min(low).alias(low) for low in lows), *(F.max(high).alias(high) for high in highs)]
     gaps = (f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in space.axes)
-    in_reach = " + ".join(f"pow({gap}, 2)" for gap in gaps) + " <= reach"
+    squared_gap = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
+    nearest_first = Window.partitionBy("site", "tile", "tier").orderBy(squared_gap, "child")
 
     columns = visitors.columns
     visitors = visitors.withColumn("region", ancestor(0))
@@ -97,8 +90,12 @@ def send_to_nearby_tiles(
             ancestor(level).alias("region"), ancestor(level + 1).alias("child"), "tier"
         ).agg(*hull)
         entered = Lookup(children, ["region", "tier"]).attach(visitors, spread_by="site")
-        visitors = entered.where(in_reach).select(*columns, F.col("child").alias("region"))
-    return visitors.where("region != tile").drop("tile").withColumnRenamed("region", "tile")
+        entered = entered.where(squared_gap <= F.col("reach")).where("child != tile")
+        if at_most is not None:
+            ranked = entered.withColumn("rank", F.row_number().over(nearest_first))
+            entered = ranked.where(F.col("rank") <= at_most)
+        visitors = entered.select(*columns, F.col("child").alias("region"))
+    return visitors.drop("tile").withColumnRenamed("region", "tile")
 
 
 def ancestor(level: int) -> Column:

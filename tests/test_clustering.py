@@ -10,13 +10,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mealclock.operators import centre_index
 from mealclock.operators.clusters import cluster_summary, with_nearest_cluster
 from mealclock.operators.components import connected_components
 from mealclock.operators.dbscan import Dbscan, PointSet
 from mealclock.operators.lookup import Lookup
 from mealclock.operators.neighbours import Neighbourhood
 from mealclock.operators.tiling import cut_into_tiles
+from mealclock.plans.ensemble_matrix import build_ensemble_matrix
 from mealclock.runtime import small_table
+from mealclock.sources.tables import read_deliveries
 from tests.compare import brute_force_dbscan
 
 CENTROIDS = "cluster_id long, mean_duration double, centroid array<double>"
@@ -111,6 +114,31 @@ def test_the_approximation_is_close_and_never_invents_a_cluster(spark):
     assert kept >= 0.9 * sum(comb(n, 2) for n in sizes.values())
 
 
+@pytest.mark.parametrize("tile_size", [128, 32])
+def test_the_approximation_keeps_its_bounds_on_the_sample_orders(spark, sample_dir, tile_size):
+    matrix, encoder = build_ensemble_matrix(read_deliveries(spark, sample_dir))
+    points = encoder.points(matrix.train)
+    exact, rough = (
+        np.ravel(dbscan.cluster(points).orderBy("order_id").select("cluster_id").collect())
+        for dbscan in (Dbscan(), Dbscan(exact=False, tile_size=tile_size))
+    )
+
+    def n_pairs(*labellings):
+        return sum(comb(n, 2) for names, n in Counter(zip(*labellings)).items() if -1 not in names)
+
+    assert np.mean((exact == -1) == (rough == -1)) >= 0.95
+    assert n_pairs(exact, rough) >= 0.9 * max(n_pairs(exact), n_pairs(rough))
+
+
+def test_two_large_interleaved_clusters_stay_apart(spark):
+    turns = np.sqrt(np.linspace(1, 400, 1200))
+    arm = turns[:, None] * np.column_stack([np.cos(turns), np.sin(turns)])
+    spirals = np.vstack([arm, -arm]) + np.random.default_rng(5).normal(0, 0.1, (2400, 2))
+    expected = brute_force(spirals, no_codes(spirals), 1.2, 5)
+    assert len({name for name, _ in expected}) == 2
+    assert labels(spark, spirals, no_codes(spirals), Dbscan(1.2, 5, tile_size=60)) == expected
+
+
 def test_no_points(spark):
     nothing = np.empty((0, 2))
     clustered = Dbscan().cluster(point_set(spark, nothing, no_codes(nothing)))
@@ -131,6 +159,35 @@ def test_the_nearest_centroid_wins_and_ties_go_to_the_lower_id(request, session_
     assert found.collect() == [(9, 5, 90), (3, 5, 30), (5, 2, 50)]
 
 
+@pytest.mark.parametrize("session_name", ["spark", "cramped"])
+def test_rounding_does_not_decide_a_tie(request, session_name):
+    session, dice = request.getfixturevalue(session_name), np.random.default_rng(6)
+    # The centroids' numerics are equal. Each order has one's market and the other's protocol.
+    numerics = dice.normal(size=10).tolist()
+    centroids = [(7, 70.0, [*numerics, 1, 0, 1, 0]), (4, 40.0, [*numerics, 0, 1, 0, 1])]
+    dummies = [[1, 0, 0, 1], [0, 1, 1, 0]] * 1000
+    points = zip(np.hstack([dice.normal(size=(2000, 10)), dummies]).tolist())
+    located = with_nearest_cluster(
+        small_table(session, [*points, (None,)], "features array<double>"),
+        Lookup(small_table(session, centroids, CENTROIDS), ["cluster_id"]),
+    )
+    assert dict(located.groupBy("cluster_id").count().collect()) == {4: 2000, None: 1}
+
+
+def test_far_centres_are_skipped_and_the_nearest_is_still_found(monkeypatch):
+    centres, points = np.split(blobs(7, 5000, 6, 40, 30), [2000])
+    compare, n_compared = centre_index._squared_distances, []
+
+    def counting(left, right):
+        n_compared.append(len(left) * len(right))
+        return compare(left, right)
+
+    monkeypatch.setattr(centre_index, "_squared_distances", counting)
+    found, _ = centre_index.CentreIndex.of(centres).nearest(points)
+    assert found.tolist() == [np.linalg.norm(centres - point, axis=1).argmin() for point in points]
+    assert sum(n_compared) < 0.25 * len(centres) * len(points)
+
+
 def test_without_centroids_nothing_is_near(spark):
     points = small_table(spark, [([1.0],)], "features array<double>")
     nowhere = Lookup(small_table(spark, [], CENTROIDS), ["cluster_id"])
