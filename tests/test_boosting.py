@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -10,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealclock.functions.splits import is_validation
-from mealclock.models import explain
+from mealclock.models import explain, histograms
+from mealclock.models import matrix as matrices
 from mealclock.models.boosting import BoostedTrees, Booster
 from mealclock.models.matrix import Examples
-from mealclock.models.search import Search, leaderboard_table
+from mealclock.models.search import SEARCH_BOOSTER, Search, leaderboard_table
+from mealclock.plans.ensemble import FIXED_BOOSTER
 from tests.made_up import matrix_of
 
 DICE = np.random.default_rng(0)
@@ -80,6 +83,29 @@ def test_each_leaf_is_a_penalised_newton_step_after_the_trees_before(
     np.testing.assert_allclose(predictions(labelled, model), respond(score))
 
 
+@pytest.mark.parametrize("loss", ["squared", "gamma", "logistic"])
+@pytest.mark.parametrize("booster", [FIXED_BOOSTER, SEARCH_BOOSTER], ids=["fixed", "search"])
+def test_growing_trees_in_stages_costs_little_accuracy(spark, booster, loss):
+    dice = np.random.default_rng(5)
+    x = dice.normal(size=(4000, 12))
+    y = np.exp(7 + 0.2 * x[:, 0] + 0.15 * np.abs(x[:, 1]) + 0.1 * (x[:, 2] > x[:, 3]))
+    y *= dice.gamma(25, 1 / 25, len(y))
+    labelled = Examples.of(matrix_of(spark, x, 1.0 * (y > 1500) if loss == "logistic" else y).rows)
+    staged = replace(booster, loss=loss, n_trees=20, max_depth=2)
+    fits = (staged, replace(staged, trees_per_stage=1))
+    in_stages, one_by_one = (each.fit(labelled, is_validation()).validation_rmse for each in fits)
+    assert in_stages[-1] < 0.95 * in_stages[0] and in_stages[-1] < 1.06 * one_by_one[-1]
+
+
+def test_sums_over_many_blocks_give_the_model_of_one(matrix, examples, monkeypatch):
+    monkeypatch.setattr(matrices, "_MAX_PARTITION_ROWS", 170)
+    monkeypatch.setattr(histograms, "_FAN_IN", 3)
+    booster, in_blocks = replace(QUICK, row_sample=1.0), Examples.of(matrix.rows)
+    assert in_blocks.binned.rdd.getNumPartitions() == 5
+    models = (booster.fit(in_blocks), booster.fit(examples))
+    np.testing.assert_allclose(*(predictions(matrix, model) for model in models))
+
+
 def test_gamma_predictions_are_positive_unbiased_and_good_on_held_out_rows(matrix):
     model = Booster("gamma", 30, 3, learning_rate=0.25).fit(matrix.examples())
     guess = predictions(matrix, model)
@@ -162,14 +188,61 @@ def test_impossible_settings_are_refused(settings):
 
 
 def test_every_family_is_tried_even_without_a_budget(examples):
-    result = Search(FAMILIES, time_budget=0, max_trials=50).fit(examples)
+    result = Search(FAMILIES, time_budget=0).fit(examples)
     assert [trial.learner for trial in result.leaderboard] == ["fair", "timid"]
     assert result.model == result.leaderboard[0].settings.fit(examples)
 
 
+@pytest.mark.parametrize("parallel_trials", [1, 6])
+def test_a_search_tunes_every_family_and_ends_when_trials_stop_gaining(examples, parallel_trials):
+    search = Search(FAMILIES, min_gain=0.1, parallel_trials=parallel_trials)
+    trials = sorted(search.run_trials(examples), key=lambda trial: trial.number)
+    assert [trial.number for trial in trials] == list(range(len(trials)))
+    assert min(Counter(trial.learner for trial in trials).values()) >= 2
+    best, last_gain = np.inf, None
+    for trial in trials:
+        if trial.validation_score < 0.9 * best:
+            best, last_gain = trial.validation_score, trial.number
+    assert len(trials) == max(last_gain + 1, len(FAMILIES)) + search.patience
+
+
+@pytest.mark.parametrize("metric", ["rmse", "mae", "accuracy", "roc_auc"])
+def test_trials_are_ranked_by_the_chosen_metric(spark, metric):
+    labelled = matrix_of(spark, X, (Y > 500).astype(float))
+    examples = Examples.of(labelled.rows)
+    families = {name: replace(settings, loss="logistic") for name, settings in FAMILIES.items()}
+    best, worst = Search(families, time_budget=0, metric=metric).run_trials(examples)
+    held_out = np.ravel(labelled.rows.orderBy("order_id").select(is_validation()).collect())
+    late = (Y > 500)[held_out]
+    chance = predictions(labelled, best.settings.fit(examples, is_validation()))[held_out]
+    expected = {
+        "rmse": np.sqrt(np.mean((chance - late) ** 2)),
+        "mae": np.mean(np.abs(chance - late)),
+        "accuracy": np.mean((chance > 0.5) == late),
+        "roc_auc": (np.sign(chance[late][:, None] - chance[~late]).mean() + 1) / 2,
+    }
+    assert (best.learner, worst.learner) == ("fair", "timid")
+    assert best.validation_score == pytest.approx(expected[metric])
+
+
+def test_impossible_searches_are_refused():
+    for make in (lambda: Search(metric="r2"), lambda: Search(metric="roc_auc")):
+        with pytest.raises(ValueError):
+            make()
+    with pytest.raises(ValueError, match="gamma"):
+        Search().among(["logistic"])
+
+
+def test_trials_made_on_other_features_are_refused(matrix, examples, tmp_path):
+    search = Search(FAMILIES, time_budget=0)
+    search.run_trials(examples, str(tmp_path))
+    with pytest.raises(ValueError, match="other data"):
+        search.run_trials(Examples.of(matrix.select(["x1", "x0", "x2", "x3"]).rows), str(tmp_path))
+
+
 def test_a_resumed_search_ends_like_an_unbroken_one(spark, examples, tmp_path):
-    search = Search(FAMILIES, max_trials=4)
-    first = replace(search, max_trials=2).run_trials(examples, str(tmp_path))
+    search = Search(FAMILIES, patience=2, min_gain=0.3)
+    first = replace(search, time_budget=0).run_trials(examples, str(tmp_path))
     resumed = search.run_trials(examples, str(tmp_path))
     assert [trial for trial in resumed if trial.sitting == 1] == first
 
@@ -180,9 +253,9 @@ def test_a_resumed_search_ends_like_an_unbroken_one(spark, examples, tmp_path):
 
 
 def test_recorded_time_counts_against_the_budget(examples, tmp_path):
-    first = Search(FAMILIES, max_trials=2).run_trials(examples, str(tmp_path))
+    first = Search(FAMILIES, time_budget=0).run_trials(examples, str(tmp_path))
     spent = max(trial.spent_seconds for trial in first)
-    exhausted = Search(FAMILIES, time_budget=spent, max_trials=50)
+    exhausted = Search(FAMILIES, time_budget=spent)
     assert exhausted.run_trials(examples, str(tmp_path)) == first
     with pytest.raises(ValueError, match="other data"):
         exhausted.run_trials(examples.where(F.col("order_id") > 5), str(tmp_path))
