@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mealclock import schema
-from mealclock.models.search import TIME_BUDGET_SECONDS, Search
-from mealclock.plans import ensemble, estimates, model_selection
-from mealclock.plans.features import build_features
+from mealclock.functions.splits import TEST_SHARE
+from mealclock.models.search import METRICS, TIME_BUDGET_SECONDS, Search
+from mealclock.plans import ensemble, ensemble_tuning, estimates, model_selection
+from mealclock.plans.comparison import compare_models
+from mealclock.plans.ensemble import EnsembleSettings
+from mealclock.plans.experiments import Experiment, run_experiments
+from mealclock.plans.features import FeatureState, build_features
 from mealclock.plans.history import OrderHistory
 from mealclock.plans.ingest import export_files_to_features, ingest_export
 from mealclock.plans.top_stores import fit_top_store_models
@@ -26,16 +30,14 @@ from mealclock.session import build_session
 from mealclock.sources.export import read_export_files
 from mealclock.sources.feature_files import FeatureFiles, write_feature_files
 from mealclock.sources.stored_table import read_published, write_table
-from mealclock.sources.streams import follow_folder
+from mealclock.sources.streams import BATCH_BYTES, follow_folder
 from mealclock.sources.tables import conform, read_table
-from mealclock.sources.versions import VersionedFolder
+from mealclock.sources.versions import Bundle, VersionedFolder
 from mealclock.streaming import changes, export
 from mealclock.streaming import new_orders as arrivals
 
-# From the command line, the time budget is what ends a search.
-MAX_TRIALS = 1000
-
 OPTION_HELP = {
+    "batch_bytes": "most bytes of input files in one batch",
     "category_profiles": "add five features from each food category's preparation profile",
     "csv": "CSV export files, or a folder of them",
     "data": "folder of input tables",
@@ -43,16 +45,25 @@ OPTION_HELP = {
     "every": "run a batch this often, such as '1 minute'; by default, catch up and stop",
     "features": "folder of feature files",
     "feed": "Parquet messages of order changes",
+    "folds": "folds in which to search the winning learner again; 0 for none",
     "history": "folder of the stored order history",
     "leak_free": "learn all statistics from the training orders alone",
+    "learners": "families to search, separated by commas; by default all of the task",
     "lines": "folder in which Parquet files of export lines arrive",
-    "max_trials": "most settings to try",
+    "max_distance": "distance from a centroid below which an order gets its cluster's mean",
+    "metric": f"what ranks the trials: {', '.join(METRICS)}",
+    "min_points": "orders within the radius that make an order a core",
     "model": "folder of the saved model",
-    "name": "name of the query",
+    "name": "name of the query, or of the model",
     "new_orders": "Parquet orders that await an estimate",
     "orders": "the order history: Parquet, or a table that another command has published",
     "output": "folder for the results",
+    "patience": "trials in a row without a gain that end the search",
     "profiles": "also keep store profiles",
+    "radius": "distance within which orders are neighbours",
+    "segments": "number of k-means segments in the report",
+    "task": "regression predicts an order's duration, classification whether it will be late",
+    "test_share": "share of the orders that is held out",
     "time_budget": "seconds after which no further trial starts",
     "trial_log": "folder in which trials are recorded, so that a stopped search can resume",
 }
@@ -75,9 +86,10 @@ def write_features(
     leak_free: bool = False,
     category_profiles: bool = False,
 ) -> None:
-    """Turn the order history into feature files."""
+    """Turn the order history into feature files, and save what new orders need to get the same."""
     history = _read(spark, orders)
     table = build_features(history, leak_free=leak_free, category_profiles=category_profiles)
+    table.state.to_bundle().save(spark, f"{output}/state")
     write_feature_files(table.wide(), output)
 
 
@@ -92,12 +104,36 @@ def select_model(
     orders: str,
     output: str,
     time_budget: float = TIME_BUDGET_SECONDS,
-    max_trials: int = MAX_TRIALS,
+    patience: int = Search.patience,
+    metric: str = Search.metric,
+    learners: str | None = None,
+    test_share: float = TEST_SHARE,
 ) -> None:
     """Search boosted models on three feature sets and compare them with the store baseline."""
-    matrix = FeatureFiles.read(spark, features).matrix()
-    search = Search(time_budget=time_budget, max_trials=max_trials)
-    model_selection.compare_feature_sets(matrix, _read(spark, orders), output, search).show()
+    history, search = _read(spark, orders), _search(time_budget, patience, metric, learners)
+    matrix = FeatureFiles.read(spark, features).matrix().holding_out(test_share)
+    if VersionedFolder(spark, f"{features}/state").latest_version():
+        state = FeatureState.from_bundle(Bundle.load(spark, f"{features}/state"))
+    else:
+        state = FeatureState.fit(history)
+    model_selection.compare_feature_sets(matrix, history, output, search, state).show()
+
+
+def experiment(
+    spark: SparkSession,
+    orders: str,
+    output: str,
+    name: str,
+    task: str = Experiment.task,
+    metric: str = Experiment.metric,
+    learners: str | None = None,
+    time_budget: float = TIME_BUDGET_SECONDS,
+    test_share: float = TEST_SHARE,
+    folds: int = 0,
+) -> None:
+    """Run one configured search, cross-validate it if asked, and save its winner under a name."""
+    run = Experiment(name, task, metric, _names(learners), time_budget, test_share, folds)
+    run_experiments(_read(spark, orders), [run], output).show()
 
 
 def train(
@@ -105,24 +141,64 @@ def train(
     orders: str,
     model: str,
     time_budget: float = TIME_BUDGET_SECONDS,
-    max_trials: int = MAX_TRIALS,
+    patience: int = Search.patience,
+    metric: str = Search.metric,
+    learners: str | None = None,
+    test_share: float = TEST_SHARE,
     trial_log: str | None = None,
 ) -> None:
     """Search for the best model of delivery time and save it with its feature state."""
-    search = Search(time_budget=time_budget, max_trials=max_trials)
-    estimates.DeliveryModel.fit(_read(spark, orders), search, trial_log).save(spark, model)
+    history, search = _read(spark, orders), _search(time_budget, patience, metric, learners)
+    estimates.DeliveryModel.fit(history, search, trial_log, test_share).save(spark, model)
 
 
 def estimate(spark: SparkSession, model: str, new_orders: str, output: str) -> None:
-    """Write delivery estimates for new orders with a model saved by 'train'."""
+    """Write delivery estimates for new orders with the saved winner of any search."""
     estimates.write_estimates(_read(spark, new_orders, schema.NEW_ORDERS), model, output)
 
 
 def train_ensemble(
-    spark: SparkSession, orders: str, output: str, early_stopping: bool = False
+    spark: SparkSession,
+    orders: str,
+    output: str,
+    radius: float = EnsembleSettings.radius,
+    min_points: int = EnsembleSettings.min_points,
+    max_distance: float = EnsembleSettings.max_distance,
+    segments: int = EnsembleSettings.n_segments,
+    test_share: float = TEST_SHARE,
+    early_stopping: bool = False,
 ) -> None:
     """Fit the cluster ensemble, and write its model, test predictions and report."""
-    ensemble.train_ensemble(_read(spark, orders), output, early_stopping)
+    values = (radius, min_points, max_distance, segments, test_share, early_stopping)
+    ensemble.train_ensemble(_read(spark, orders), output, EnsembleSettings(*values))
+
+
+def tune_ensemble(
+    spark: SparkSession,
+    orders: str,
+    output: str,
+    segments: int = EnsembleSettings.n_segments,
+    test_share: float = TEST_SHARE,
+    early_stopping: bool = False,
+) -> None:
+    """Like 'train-ensemble', with radius, points and distance chosen on validation orders."""
+    fixed = EnsembleSettings(
+        n_segments=segments, test_share=test_share, early_stopping=early_stopping
+    )
+    tried = ensemble_tuning.tune_ensemble(_read(spark, orders), output, fixed)
+    write_table(tried, f"{output}/tuning").read().where("is_best").show()
+
+
+def compare(
+    spark: SparkSession,
+    orders: str,
+    output: str,
+    time_budget: float = TIME_BUDGET_SECONDS,
+    test_share: float = TEST_SHARE,
+) -> None:
+    """Judge both ensembles against their boosters, a searched model and the store baseline."""
+    settings, search = EnsembleSettings(test_share=test_share), Search(time_budget=time_budget)
+    write_table(compare_models(_read(spark, orders), settings, search), output).read().show()
 
 
 def route(spark: SparkSession, model: str, new_orders: str, output: str) -> None:
@@ -141,45 +217,77 @@ def merge_feed(spark: SparkSession, feed: str, history: str) -> None:
     OrderHistory(spark, history).merge(_read(spark, feed, schema.ORDER_FEED))
 
 
-def stream_ingest(spark: SparkSession, lines: str, output: str, every: str | None = None) -> None:
+def stream_ingest(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Load export lines as they arrive, with a quarantine and an audit per file."""
-    stream = follow_folder(spark, lines, schema.EXPORT_LINES)
+    stream = follow_folder(spark, lines, schema.EXPORT_LINES, batch_bytes)
     export.ingest_lines(stream, output, every).awaitTermination()
 
 
-def stream_orders(spark: SparkSession, feed: str, output: str, every: str | None = None) -> None:
+def stream_orders(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Keep each order's current state from the changes that arrive."""
-    stream = follow_folder(spark, feed, schema.ORDER_FEED)
+    stream = follow_folder(spark, feed, schema.ORDER_FEED, batch_bytes)
     changes.track_latest_orders(stream, output, every).awaitTermination()
 
 
-def stream_prep(spark: SparkSession, feed: str, output: str, every: str | None = None) -> None:
+def stream_prep(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Keep each store's mean and spread of preparation time from the changes that arrive."""
-    stream = follow_folder(spark, feed, schema.ORDER_FEED)
+    stream = follow_folder(spark, feed, schema.ORDER_FEED, batch_bytes)
     changes.track_prep_moments(stream, output, every).awaitTermination()
 
 
 def stream_load(
-    spark: SparkSession, new_orders: str, output: str, every: str | None = None
+    spark: SparkSession,
+    new_orders: str,
+    output: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep the typical load by market and hour from the orders that arrive."""
-    stream = follow_folder(spark, new_orders, schema.NEW_ORDERS)
+    stream = follow_folder(spark, new_orders, schema.NEW_ORDERS, batch_bytes)
     arrivals.track_hourly_load(stream, output, every).awaitTermination()
 
 
 def stream_strain(
-    spark: SparkSession, new_orders: str, orders: str, output: str, every: str | None = None
+    spark: SparkSession,
+    new_orders: str,
+    orders: str,
+    output: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Rate each arriving order's load against the history of its hour."""
-    stream = follow_folder(spark, new_orders, schema.NEW_ORDERS)
+    stream = follow_folder(spark, new_orders, schema.NEW_ORDERS, batch_bytes)
     arrivals.rate_market_strain(stream, _read(spark, orders), output, every).awaitTermination()
 
 
 def stream_estimates(
-    spark: SparkSession, model: str, new_orders: str, output: str, every: str | None = None
+    spark: SparkSession,
+    model: str,
+    new_orders: str,
+    output: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Estimate each arriving order with the booster of a model saved by 'train-ensemble'."""
-    stream = follow_folder(spark, new_orders, schema.NEW_ORDERS)
+    stream = follow_folder(spark, new_orders, schema.NEW_ORDERS, batch_bytes)
     arrivals.estimate_arrivals(stream, model, output, every).awaitTermination()
 
 
@@ -190,10 +298,11 @@ def stream_errors(
     orders: str,
     output: str,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Track the store baseline's error as arriving orders meet their deliveries."""
-    placed = follow_folder(spark, new_orders, schema.NEW_ORDERS)
-    changed = follow_folder(spark, feed, schema.ORDER_FEED)
+    placed = follow_folder(spark, new_orders, schema.NEW_ORDERS, batch_bytes)
+    changed = follow_folder(spark, feed, schema.ORDER_FEED, batch_bytes)
     history = _read(spark, orders)
     changes.track_baseline_errors(placed, changed, history, output, every).awaitTermination()
 
@@ -216,9 +325,12 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     write_features,
     top_stores,
     select_model,
+    experiment,
     train,
     estimate,
     train_ensemble,
+    tune_ensemble,
+    compare,
     route,
     start_history,
     merge_feed,
@@ -267,6 +379,15 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=type(default), default=default, help=f"{text} ({default})")
 
 
+def _names(listed: str | None) -> list[str]:
+    return listed.split(",") if listed else []
+
+
+def _search(time_budget: float, patience: int, metric: str, learners: str | None) -> Search:
+    search = Search(time_budget=time_budget, patience=patience, metric=metric)
+    return search.among(_names(learners)) if learners else search
+
+
 def _read(spark: SparkSession, path: str, declared: StructType = schema.ORDERS) -> DataFrame:
     if VersionedFolder(spark, path).latest_version():
         return conform(read_published(spark, path), declared, path)

@@ -7,14 +7,14 @@ switches between the two; it never blends them.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealclock.functions.aggregates import mae, mse, rmse
-from mealclock.functions.splits import is_validation
+from mealclock.functions.splits import TEST_SHARE, is_validation
 from mealclock.models.boosting import BoostedTrees, Booster
 from mealclock.models.explain import split_statistics, tree_table
 from mealclock.models.matrix import Matrix
@@ -43,6 +43,26 @@ EARLY_STOPPING_BOOSTER = Booster(n_trees=100, max_depth=5, max_leaves=31, learni
 PATIENCE = 10
 
 
+@dataclass(frozen=True)
+class EnsembleSettings:
+    """What can be tuned: the clustering, the switching distance, the booster and the holdout.
+
+    ``n_segments`` is the number of k-means segments in the report.
+    """
+
+    radius: float = Dbscan.radius
+    min_points: int = Dbscan.min_points
+    max_distance: float = MAX_DISTANCE
+    n_segments: int = clusters.N_SEGMENTS
+    test_share: float = TEST_SHARE
+    early_stopping: bool = False
+
+    @property
+    def dbscan(self) -> Dbscan:
+        """The clustering."""
+        return Dbscan(self.radius, self.min_points)
+
+
 def fit_booster(matrix: Matrix, early_stopping: bool = False) -> BoostedTrees:
     """The fallback model: 100 trees, or as many as help on orders held out of the training set."""
     if early_stopping:
@@ -90,26 +110,28 @@ class OrderBooster:
 
 @dataclass(frozen=True)
 class ClusterEnsemble:
-    """Cluster means for orders nearer than ``max_distance`` to a centroid, else the booster."""
+    """Cluster means for orders within the switching distance of a centroid, else the booster."""
 
     booster: OrderBooster
     centroids: Lookup
-    max_distance: float = MAX_DISTANCE
+    settings: EnsembleSettings = EnsembleSettings()
 
     @classmethod
-    def fit(cls, history: DataFrame, early_stopping: bool = False) -> ClusterEnsemble:
+    def fit(
+        cls, history: DataFrame, settings: EnsembleSettings = EnsembleSettings()
+    ) -> ClusterEnsemble:
         """Fit to the history's training orders, without the reports of :func:`train_ensemble`."""
-        matrix, encoder = build_ensemble_matrix(history)
+        matrix, encoder = build_ensemble_matrix(history, settings.test_share)
         model, centroids = concurrently(
             history.sparkSession,
-            lambda: fit_booster(matrix, early_stopping),
-            lambda: dense_centroids(cluster_orders(matrix, encoder)),
+            lambda: fit_booster(matrix, settings.early_stopping),
+            lambda: dense_centroids(cluster_orders(matrix, encoder, settings.dbscan)),
         )
-        return cls(OrderBooster(encoder, model), centroids)
+        return cls(OrderBooster(encoder, model), centroids, settings)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add the nearest cluster, ``route``, ``model_prediction`` and the final ``prediction``."""
-        by_cluster = F.col("distance") < self.max_distance
+        by_cluster = F.col("distance") < self.settings.max_distance
         return (
             clusters.with_nearest_cluster(encoded, self.centroids)
             .withColumns(
@@ -127,6 +149,7 @@ class ClusterEnsemble:
     def route(self, new_orders: DataFrame) -> DataFrame:
         """One row per new order. Those that lack a value have the route ``unscored`` and NULLs."""
         encoded = self.booster.encoder.encode_new_orders(new_orders.dropDuplicates(["order_id"]))
+        encoded = encoded.withColumn("features", F.when(F.col("scored"), F.col("features")))
         results = ("cluster_id", "distance", "cluster_mean", "prediction")
         return self.predict(encoded).selectExpr(
             "order_id",
@@ -135,8 +158,8 @@ class ClusterEnsemble:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish store categories, scaling, dummy lists, centroids and model together."""
-        bundle = self.booster.to_bundle().with_values(max_distance=self.max_distance)
+        """Publish store categories, scaling, dummy lists, centroids, model and settings."""
+        bundle = self.booster.to_bundle().with_values(settings=asdict(self.settings))
         bundle.with_tables(centroids=self.centroids.table).save(spark, path)
 
     @classmethod
@@ -144,11 +167,12 @@ class ClusterEnsemble:
         """The ensemble that was last saved in ``path``."""
         bundle = Bundle.load(spark, path)
         centroids = Lookup(bundle.table("centroids"), ["cluster_id"], stored=True)
-        return cls(OrderBooster.from_bundle(bundle), centroids, bundle.values["max_distance"])
+        settings = EnsembleSettings(**bundle.values["settings"])
+        return cls(OrderBooster.from_bundle(bundle), centroids, settings)
 
 
 def train_ensemble(
-    orders: DataFrame, output_dir: str, early_stopping: bool = False
+    orders: DataFrame, output_dir: str, settings: EnsembleSettings = EnsembleSettings()
 ) -> tuple[ClusterEnsemble, DataFrame]:
     """Fit the ensemble to raw orders; return it and its predictions for the test orders.
 
@@ -156,19 +180,20 @@ def train_ensemble(
     and the booster.
     """
     spark = orders.sparkSession
-    matrix, encoder = build_ensemble_matrix(orders)
+    matrix, encoder = build_ensemble_matrix(orders, settings.test_share)
 
     def find_clusters() -> tuple[Lookup, dict]:
-        clustered = cluster_orders(matrix, encoder)
+        clustered = cluster_orders(matrix, encoder, settings.dbscan)
         return dense_centroids(clustered), as_records(clusters.cluster_summary(clustered))[0]
 
     def count_segments() -> list[dict]:
-        return as_records(clusters.segment_sizes(clusters.with_segments(matrix.train)))
+        segmented = clusters.with_segments(matrix.train, settings.n_segments)
+        return as_records(clusters.segment_sizes(segmented))
 
     model, (centroids, summary), segments = concurrently(
-        spark, lambda: fit_booster(matrix, early_stopping), find_clusters, count_segments
+        spark, lambda: fit_booster(matrix, settings.early_stopping), find_clusters, count_segments
     )
-    ensemble = ClusterEnsemble(OrderBooster(encoder, model), centroids)
+    ensemble = ClusterEnsemble(OrderBooster(encoder, model), centroids, settings)
     test = matrix.test.select("order_id", "duration", "features")
     predictions = materialize(ensemble.predict(test).drop("features"))
 
@@ -181,6 +206,7 @@ def train_ensemble(
         write_report(
             spark,
             output_dir,
+            settings=asdict(settings),
             segments=segments,
             clusters=summary,
             n_trees=len(model.trees),
@@ -198,21 +224,20 @@ def train_ensemble(
     return ensemble, predictions
 
 
-def baseline_options(orders: DataFrame) -> DataFrame:
+def baseline_options(matrix: Matrix, encoder: OrderEncoder, dbscan: Dbscan = Dbscan()) -> DataFrame:
     """Each test order with its nearest cluster and the fallback that needs no boosted model.
 
     The ``fallback`` is the store baseline from the training orders, or else their overall mean.
     """
-    matrix, encoder = build_ensemble_matrix(orders)
     durations = matrix.train.select("order_id", "store_id", "duration")
     centroids, baseline, overall = concurrently(
-        orders.sparkSession,
-        lambda: dense_centroids(cluster_orders(matrix, encoder)),
+        durations.sparkSession,
+        lambda: dense_centroids(cluster_orders(matrix, encoder, dbscan)),
         lambda: fit_baseline(durations),
         lambda: durations.agg(F.avg("duration")).first()[0],
     )
     test = matrix.test.select("order_id", "store_id", "duration", "features")
-    located = clusters.with_nearest_cluster(test, centroids).drop("features")
+    located = clusters.with_nearest_cluster(test, centroids)
     return baseline.attach(located, "left").withColumns(
         {
             "fallback_route": F.when(F.isnull("baseline"), "overall").otherwise("store"),
@@ -257,6 +282,10 @@ def radius_sweep(orders: DataFrame, radii: Sequence[float]) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def near_cluster_mean(max_distance: float) -> Column:
+    """The mean duration of the row's nearest cluster if that is near enough, else NULL."""
+    return F.when(F.col("distance") < max_distance, F.col("cluster_mean"))
+
+
 def _chosen(max_distance: float) -> Column:
-    by_cluster = F.when(F.col("distance") < max_distance, F.col("cluster_mean"))
-    return by_cluster.otherwise(F.col("fallback"))
+    return F.coalesce(near_cluster_mean(max_distance), "fallback")

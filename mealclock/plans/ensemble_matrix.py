@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.functions.numbers import all_present
-from mealclock.functions.splits import holdout_split, is_train
+from mealclock.functions.splits import TEST_SHARE, holdout_split, is_train
 from mealclock.models.matrix import Matrix
 from mealclock.operators.cleaning import complete_orders, repair_categories
 from mealclock.operators.dbscan import PointSet
@@ -76,7 +76,9 @@ class OrderEncoder:
         )
 
 
-def build_ensemble_matrix(orders: DataFrame) -> tuple[Matrix, OrderEncoder]:
+def build_ensemble_matrix(
+    orders: DataFrame, test_share: float = TEST_SHARE
+) -> tuple[Matrix, OrderEncoder]:
     """The complete orders as a matrix, and the encoder that made it.
 
     Scaling is learned from the training orders, dummy lists from both splits. Beside the
@@ -88,7 +90,7 @@ def build_ensemble_matrix(orders: DataFrame) -> tuple[Matrix, OrderEncoder]:
         complete_orders(spread(orders), categories).select(
             "order_id",
             "store_id",
-            holdout_split().alias("split"),
+            holdout_split(test_share).alias("split"),
             "duration",
             *NUMERICS,
             *DUMMY_SOURCES,

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from mealclock.functions.vectors import euclidean_distance, euclidean_length
 from mealclock.operators import clusters
-from mealclock.operators.dbscan import Dbscan
+from mealclock.operators.dbscan import APPROXIMATE_DBSCAN, Dbscan
 from mealclock.operators.encoding import dummy_name
 from mealclock.operators.lookup import Lookup
 from mealclock.plans import ensemble
+from mealclock.plans.comparison import compare_models
 from mealclock.plans.ensemble_matrix import build_ensemble_matrix
+from mealclock.plans.ensemble_tuning import DISTANCES, RADII, tune_ensemble
 from mealclock.runtime import materialize, scratch_folder
 from mealclock.schema import CATEGORY, NUMERICS
 from mealclock.sources.stored_table import write_table
 from mealclock.sources.tables import read_deliveries, read_new_orders
 
-SWEPT_DISTANCES = (0, 1, 2, 3, 4, 5, 6)
-SWEPT_RADII = (1.3, 1.5, 1.7, 1.9)
-
 _ENSEMBLE_COLUMNS = (
     "order_id",
     "duration",
@@ -62,8 +61,8 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density clusters in linear time, from neighbours within tiles of bounded size only."""
-    return _clustered(spark, data_dir, Dbscan(exact=False)).select("order_id", "cluster_id")
+    """Density clusters in linear time, from each order's own tile and the nearest few."""
+    return _clustered(spark, data_dir, APPROXIMATE_DBSCAN).select("order_id", "cluster_id")
 
 
 def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def attach_cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters, roles and the error of cluster means at each of four radii."""
-    return ensemble.radius_sweep(read_deliveries(spark, data_dir), SWEPT_RADII).selectExpr(
+    return ensemble.radius_sweep(read_deliveries(spark, data_dir), RADII).selectExpr(
         "int(round(radius * 10)) AS radius_tenths",
         *("n_clusters", "n_core", "n_border", "n_noise", "rmse"),
     )
@@ -118,14 +117,14 @@ def dbscan_with_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_with_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test order predicted by a nearby cluster, else by its store, else by the mean."""
-    routed = ensemble.choose_route(ensemble.baseline_options(read_deliveries(spark, data_dir)))
+    routed = ensemble.choose_route(_baseline_options(spark, data_dir))
     return routed.select("order_id", "duration", "cluster_id", "distance", "route", "prediction")
 
 
 def ensemble_distance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many test orders go to clusters, and at what error, for each switching distance."""
-    options = ensemble.baseline_options(read_deliveries(spark, data_dir))
-    return ensemble.distance_sweep(options, SWEPT_DISTANCES)
+    options = _baseline_options(spark, data_dir)
+    return ensemble.distance_sweep(options, DISTANCES)
 
 
 def cluster_ensemble_fixed_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +137,8 @@ def cluster_ensemble_fixed_rounds(spark: SparkSession, data_dir: str) -> DataFra
 def cluster_ensemble_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test order predicted by a nearby cluster's mean, or else by early-stopped trees."""
     orders, folder = read_deliveries(spark, data_dir), scratch_folder(spark, "ensemble")
-    fitted, predictions = ensemble.train_ensemble(orders, folder, early_stopping=True)
+    settings = ensemble.EnsembleSettings(early_stopping=True)
+    fitted, predictions = ensemble.train_ensemble(orders, folder, settings)
     n_trees = F.lit(len(fitted.booster.model.trees))
     return predictions.select(*_ENSEMBLE_COLUMNS, n_trees.alias("best_round"))
 
@@ -150,5 +150,22 @@ def route_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.ClusterEnsemble.load(spark, folder).route(read_new_orders(spark, data_dir))
 
 
+def tune_cluster_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation errors by radius, points and switching distance. The best ensemble is saved."""
+    tried = tune_ensemble(read_deliveries(spark, data_dir), scratch_folder(spark, "ensemble"))
+    return tried.withColumns(
+        {"radius": F.expr("int(round(radius * 10))"), "max_distance": F.expr("int(max_distance)")}
+    ).withColumnRenamed("radius", "radius_tenths")
+
+
+def compare_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ensembles against their boosters, a searched model and the store baseline."""
+    return compare_models(read_deliveries(spark, data_dir))
+
+
+def _baseline_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ensemble.baseline_options(*build_ensemble_matrix(read_deliveries(spark, data_dir)))
+
+
 def _clustered(spark: SparkSession, data_dir: str, dbscan: Dbscan = Dbscan()) -> DataFrame:
     return ensemble.cluster_orders(*build_ensemble_matrix(read_deliveries(spark, data_dir)), dbscan)

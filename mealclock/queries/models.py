@@ -15,16 +15,25 @@ from mealclock.models.matrix import Matrix
 from mealclock.models.search import REGRESSION_FAMILIES
 from mealclock.operators.evaluation import regression_errors
 from mealclock.plans import model_selection, top_stores
-from mealclock.plans.ensemble import FIXED_BOOSTER, OrderBooster, fit_booster
+from mealclock.plans.ensemble import OrderBooster, fit_booster
 from mealclock.plans.ensemble_matrix import build_ensemble_matrix
-from mealclock.plans.estimates import DeliveryModel, write_estimates
+from mealclock.plans.estimates import DeliveryModel, estimates_side_by_side, write_estimates
+from mealclock.plans.experiments import Experiment, run_experiments
 from mealclock.plans.features import build_features
-from mealclock.runtime import as_records, scratch_folder, small_table
+from mealclock.runtime import as_records, concurrently, scratch_folder, small_table
 from mealclock.sources.feature_files import FeatureFiles, write_feature_files
+from mealclock.sources.stored_table import write_table
 from mealclock.sources.tables import read_deliveries, read_new_orders
 from mealclock.sources.versions import write_report
 
-GAMMA_BOOSTER = replace(REGRESSION_FAMILIES["gamma"], n_trees=45)
+GAMMA_BOOSTER = replace(REGRESSION_FAMILIES["gamma"], n_trees=50)
+
+EXPERIMENTS = (
+    Experiment(
+        "duration", metric="mae", learners=("gamma", "squared_limited"), test_share=0.33, n_folds=3
+    ),
+    Experiment("lateness", task="classification", metric="roc_auc"),
+)
 
 _PREDICTIONS = ("order_id", "split", "duration", "prediction")
 
@@ -77,10 +86,7 @@ def split_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of the 100 trees as a table, with the training orders that reach each node."""
     matrix, _ = build_ensemble_matrix(read_deliveries(spark, data_dir))
-    # A tree does not depend on those of later stages, so these need not be grown.
-    first_stage = replace(FIXED_BOOSTER, n_trees=FIXED_BOOSTER.trees_per_stage)
-    first_tree = first_stage.fit(matrix.examples()).trees[0]
-    return explain.tree_table(first_tree, matrix.train, matrix.feature_names)
+    return explain.tree_table(fit_booster(matrix).trees[0], matrix.train, matrix.feature_names)
 
 
 def gamma_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +125,11 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best models on components, all features and the top 97, against the store baseline."""
     orders, folder = read_deliveries(spark, data_dir), scratch_folder(spark, "model-selection")
-    write_feature_files(build_features(orders).wide(), f"{folder}/features")
+    table = build_features(orders)
+    write_feature_files(table.wide(), f"{folder}/features")
     matrix = FeatureFiles.read(spark, f"{folder}/features").matrix()
-    return model_selection.compare_feature_sets(matrix, orders, f"{folder}/models")
+    models = f"{folder}/models"
+    return model_selection.compare_feature_sets(matrix, orders, models, state=table.state)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,5 +161,27 @@ def score_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_estimates(new_orders, f"{folder}/model", f"{folder}/estimates").read()
 
 
+def score_with_all_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the three regression winners and the classifier; reload them to estimate new orders."""
+    table = build_features(read_deliveries(spark, data_dir))
+    matrix, folder = table.matrix(), scratch_folder(spark, "winners")
+    concurrently(
+        spark,
+        lambda: model_selection.train_feature_sets(matrix, folder, state=table.state),
+        lambda: model_selection.train_classifier(matrix, f"{folder}/late", state=table.state),
+    )
+    winners = {f"{name}_prediction": f"{folder}/{name}/model" for name in ("pca", "all", "top")}
+    winners["late_probability"] = f"{folder}/late/model"
+    estimates = estimates_side_by_side(read_new_orders(spark, data_dir), winners)
+    is_late = (F.col("late_probability") > DECISION_THRESHOLD).alias("predicted_late")
+    return write_table(estimates.select("*", is_late), f"{folder}/estimates").read()
+
+
+def run_model_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two configured searches, for duration and for lateness, scored per split and fold."""
+    orders = read_deliveries(spark, data_dir)
+    return run_experiments(orders, EXPERIMENTS, scratch_folder(spark, "experiments"))
+
+
 def _feature_matrix(spark: SparkSession, data_dir: str) -> Matrix:
     return build_features(read_deliveries(spark, data_dir)).matrix()

@@ -84,7 +84,10 @@ def test_one_command_reads_what_another_has_published(spark, run, tmp_path):
 
 
 def test_a_reloaded_ensemble_repeats_its_test_predictions(spark, run, tmp_path):
-    run("train-ensemble --orders {data}/deliveries.parquet --output {tmp}/fit --early-stopping")
+    run(
+        "train-ensemble --orders {data}/deliveries.parquet --output {tmp}/fit --early-stopping "
+        "--radius 9 --min-points 1 --max-distance 2.5 --segments 3 --test-share 0.5"
+    )
     run("route --model {tmp}/fit/model --new-orders {data}/deliveries.parquet --output {tmp}/new")
     fitted = read_published(spark, f"{tmp_path}/fit/predictions")
     routed = read_published(spark, f"{tmp_path}/new").join(fitted, "order_id", "left_semi")
@@ -96,6 +99,30 @@ def test_a_reloaded_ensemble_repeats_its_test_predictions(spark, run, tmp_path):
     assert len(report["first_tree"]) == 2 * len(model.trees[0].splits) + 1
     assert sum(row["segment_size"] for row in report["segments"]) == report["clusters"]["n_orders"]
 
+    assert (len(report["segments"]), report["clusters"]["n_noise"]) == (3, 0)
+    assert fitted.count() == pytest.approx(report["clusters"]["n_orders"], rel=0.2)
+    routes = fitted.selectExpr("distance < 2.5", "route").distinct().collect()
+    assert sorted(routes) == [(False, "model"), (True, "cluster")]
+
+
+def test_an_experiment_follows_its_options_and_its_winner_takes_raw_orders(spark, run, tmp_path):
+    run(
+        "experiment --orders {data}/deliveries.parquet --output {tmp} --name late --time-budget 0 "
+        "--task classification --metric accuracy --learners logistic --test-share 0.5 --folds 2"
+    )
+    parts = {row.part: row for row in read_published(spark, f"{tmp_path}/results").collect()}
+    folds = [parts.pop(f"fold_{number}") for number in range(2)]
+    assert parts.keys() == {"train", "test"}
+    assert parts["test"].n_orders == pytest.approx(sum(fold.n_orders for fold in folds), rel=0.2)
+    report = read_report(spark, f"{tmp_path}/late")
+    assert (report["metric"], len(report["leaderboard"])) == ("accuracy", 2)
+    mean = read_report(spark, f"{tmp_path}/late/cross_validation")["mean"]
+    assert mean["accuracy"] == pytest.approx(sum(fold.accuracy for fold in folds) / 2)
+
+    run("estimate --model {tmp}/late/model --new-orders {data}/new_orders.parquet --output {tmp}")
+    estimates = read_published(spark, str(tmp_path)).where("scored")
+    assert estimates.where("prediction BETWEEN 0 AND 1").count() == estimates.count() > 0
+
 
 def test_a_query_can_be_published(spark, run, made_up_dir, tmp_path):
     run("query --name store_category_sets --data {data} --output {tmp}")

@@ -21,7 +21,7 @@ from tests.compare import assert_same_rows
 from tests.made_up import frame, typical_orders
 
 BRIEF_BOOSTER = Booster(n_trees=5, learning_rate=0.4)
-BRIEF_SEARCH = Search({"brief": BRIEF_BOOSTER}, max_trials=2)
+BRIEF_SEARCH = Search({"brief": BRIEF_BOOSTER}, time_budget=0)
 
 
 @pytest.fixture(scope="module")
@@ -30,17 +30,26 @@ def history(spark, made_up_dir):
 
 
 @pytest.fixture(scope="module")
-def matrix(history):
-    return build_features(history).matrix()
+def table(history):
+    return build_features(history)
 
 
-def test_each_saved_winner_repeats_its_errors(spark, history, matrix, tmp_path):
-    compared = model_selection.compare_feature_sets(matrix, history, str(tmp_path), BRIEF_SEARCH)
+@pytest.fixture(scope="module")
+def matrix(table):
+    return table.matrix()
+
+
+def test_each_saved_winner_repeats_its_errors(spark, history, table, matrix, tmp_path):
+    compared = model_selection.compare_feature_sets(
+        matrix, history, str(tmp_path), BRIEF_SEARCH, table.state
+    )
     for row in compared.where("split = 'test'").collect():
         folder = f"{tmp_path}/{row.feature_set}"
-        predictions = model_selection.SavedModel.load(spark, f"{folder}/model").predict(matrix)
-        errors = regression_errors(predictions.where("split = 'test'"), []).first()
-        assert errors.rmse == pytest.approx(row.rmse)
+        winner = DeliveryModel.load(spark, f"{folder}/model")
+        from_features = model_selection.predict(winner.inputs(matrix).test, winner.model)
+        from_raw_orders = matrix.test.join(winner.estimate(history), "order_id")
+        for predictions in (from_features, from_raw_orders):
+            assert regression_errors(predictions, []).first().rmse == pytest.approx(row.rmse)
         report = read_report(spark, folder)
         assert (report["learner"], len(report["leaderboard"])) == ("brief", 2)
         assert len(report["feature_importances"]) == row.n_features

@@ -263,6 +263,8 @@ def test_feature_ranking(result, feature_table):
     ranked = result.sort_values(["importance", "feature"], ascending=[False, True])
     assert sorted(result["feature"]) == sorted(inputs(feature_table).columns)
     assert ranked["importance_rank"].tolist() == list(range(1, len(result) + 1))
+    assert result["in_top_ten"].equals(result["importance_rank"] <= 10)
+    assert result["selected"].equals(result["importance_rank"] <= 97)
     assert result["importance"].sum() == pytest.approx(1)
     constant = inputs(train(feature_table)).nunique() == 1
     assert result.set_index("feature")["importance"][constant].tolist() == [0] * constant.sum()
@@ -310,11 +312,74 @@ def test_estimates_hold_up_against_later_deliveries(result, matrix, sql):
     assert mae_against_mean(later["duration"], later["prediction"], train(matrix)) < 0.7
 
 
-@result_of(models.score_new_orders)
+@result_of(models.score_new_orders, models.score_with_all_winners)
 def test_exactly_the_orders_with_features_are_scored(result, sql):
     assert result.index[result["scored"]].equals(sql(features_sql.NEW_ORDER_FEATURES).index)
 
 
+@result_of(models.score_with_all_winners)
+def test_all_winners_hold_up_against_later_deliveries(result, matrix, sql):
+    assert result.drop(columns="scored").notna().eq(result["scored"], axis=0).all(axis=None)
+    later = result.join(sql(streams_sql.STREAM_LATEST_ORDERS)["duration"]).dropna()
+    for name in ("pca_prediction", "all_prediction", "top_prediction"):
+        assert mae_against_mean(later["duration"], later[name], train(matrix)) < 0.9
+    assert (later["predicted_late"] == (later["late_probability"] > 0.5)).all()
+    chances, is_late = later["late_probability"].to_numpy(), later["duration"] > 3600
+    assert (chances[is_late][:, None] > chances[~is_late]).mean() > 0.8
+
+
+@result_of(models.run_model_experiments)
+def test_each_experiment_has_its_own_holdout_folds_and_measures(result, feature_table):
+    duration, lateness = (rows.set_index("part") for _, rows in result.groupby("run_name"))
+    sizes, folds = duration["n_orders"], ["fold_0", "fold_1", "fold_2"]
+    assert sizes[folds].sum() == sizes["train"] == len(feature_table) - sizes["test"]
+    assert sizes["test"] / len(feature_table) == pytest.approx(0.33, abs=0.04)
+    assert duration["learner"].unique().tolist() in (["gamma"], ["squared_limited"])
+    assert duration.eval("mae <= rmse < label_std").all() and duration["roc_auc"].isna().all()
+    by_split = feature_table.groupby("split")["duration"]
+    assert lateness["n_orders"].to_dict() == by_split.size().to_dict()
+    assert lateness["label_std"].to_dict() == pytest.approx(by_split.std(ddof=0).to_dict())
+    assert (lateness["roc_auc"] > 0.85).all() and lateness[["learner", "rmse"]].isna().all(axis=None)
+
+
+@result_of(clustering.compare_all_models)
+def test_all_models_are_judged_on_the_same_orders(result, sql):
+    routed = sql(clustering_sql.ENSEMBLE_WITH_BASELINE)
+    routed = routed[routed.index.isin(sql(features_sql.LEAK_FREE_FEATURE_TABLE).index)]
+    near, far = routed[routed["route"] == "cluster"], routed[routed["route"] != "cluster"]
+    sizes = {"all": len(routed), "near": len(near), "far": len(far)}
+    assert len(result) == 18 and result["n_orders"].equals(result["order_group"].map(sizes))
+    errors = result.pivot(index="model_name", columns="order_group", values="rmse")
+    squared = errors**2 * pd.Series(sizes)
+    np.testing.assert_allclose(squared["near"] + squared["far"], squared["all"])
+    assert errors["far"]["store_mean"] == pytest.approx(rmse(far["duration"], far["prediction"]))
+    for rounds, booster in (("fixed_rounds", "trees"), ("early_stopping", "early_stopping")):
+        expected = rmse(near["duration"], near["prediction"]), errors["far"][f"boosted_{booster}"]
+        found = errors.loc[f"cluster_ensemble_{rounds}", ["near", "far"]]
+        assert found.tolist() == pytest.approx(expected)
+    assert errors["all"]["search"] < 0.7 * routed["duration"].std(ddof=0)
+
+
+@result_of(clustering.tune_cluster_ensemble)
+def test_the_ensemble_is_tuned_on_the_first_fold(result, matrix, sql):
+    is_first = sql(orders_sql.KFOLD_ASSIGN)["fold"].loc[train(matrix).index] == 0
+    fitting, validation = train(matrix)[~is_first], train(matrix)[is_first]
+    for (tenths, min_points), rows in result.groupby(["radius_tenths", "min_points"]):
+        labels = brute_force_dbscan(inputs(fitting).to_numpy(), tenths / 10, min_points)
+        means = fitting.groupby([name for name, _ in labels]).mean(numeric_only=True).drop(-1)
+        gaps = inputs(validation).to_numpy()[:, None] - inputs(means).to_numpy()
+        distances = np.linalg.norm(gaps, axis=2)
+        errors = validation["duration"] - means["duration"].to_numpy()[distances.argmin(axis=1)]
+        for row in rows.itertuples():
+            near = errors[distances.min(axis=1) < row.max_distance]
+            expected = (len(means), len(near), rmse(near, 0))
+            assert row[4:7] == pytest.approx(expected, nan_ok=True)
+    assert result[result["n_by_cluster"] == 0]["validation_rmse"].nunique() == 1
+    ranked = result.sort_values(["validation_rmse", "max_distance", "radius_tenths", "min_points"])
+    assert ranked["is_best"].tolist() == ranked["test_rmse"].notna().tolist() == [True] + [False] * 55
+    assert ranked["test_rmse"].iloc[0] < held_out(matrix)["duration"].std(ddof=0)
+
+
 @result_of(clustering.kmeans_segments, clustering.dbscan_with_segments)
 def test_orders_lie_nearest_their_own_segment(result, matrix):
     points = inputs(train(matrix))
@@ -325,6 +390,11 @@ def test_orders_lie_nearest_their_own_segment(result, matrix):
     assert squared.min(axis=1).mean() <= 0.75 * points.var(ddof=0).sum()
 
 
+@result_of(clustering.kmeans_segments)
+def test_each_order_carries_the_size_of_its_segment(result):
+    assert result["segment_size"].equals(result.groupby("segment")["segment"].transform("size"))
+
+
 @result_of(clustering.dbscan_with_segments)
 def test_clusters_follow_from_the_segments(result, matrix):
     points = inputs(train(matrix)).join(result["segment"]).to_numpy()
