@@ -73,6 +73,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert [pair for pair in pairs if pair[0] != pair[1]][:5] == [], field.name
 
 
+def rmse(actual: np.ndarray, predicted: np.ndarray | float) -> float:
+    """The root of the mean squared error."""
+    return np.sqrt(((actual - predicted) ** 2).mean())
+
+
 def brute_force_dbscan(points: np.ndarray, radius: float, min_points: int) -> list[tuple[int, str]]:
     """``(cluster, role)`` of each point, from all pairs; a cluster is named by its first core."""
     near = np.array([((points - point) ** 2).sum(axis=1) <= radius**2 for point in points])

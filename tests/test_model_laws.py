@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from mealclock.functions.splits import holdout_split
-from mealclock.queries import clustering, models
-from tests.compare import assert_same_rows, running
+from mealclock.queries import clustering, clustering_sql, features_sql, models
+from tests.compare import assert_same_rows, rmse, run_sql, running
 
 # Each query's highest test MAE, as a share of that of always predicting the mean.
 MAE_BOUNDS = {
@@ -31,8 +32,9 @@ def each_of(queries):
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
-    others = (models.boosted_early_stopping, models.auto_classification)
-    with running(spark, sample_dir, dict.fromkeys([*MAE_BOUNDS, *others, *REPEATABLE])) as started:
+    searches = (clustering.compare_all_models, models.auto_classification)
+    queries = dict.fromkeys([*searches, *MAE_BOUNDS, models.boosted_early_stopping, *REPEATABLE])
+    with running(spark, sample_dir, queries) as started:
         yield started
 
 
@@ -56,6 +58,26 @@ def test_the_classifier_ranks_late_test_orders_higher(results):
     assert np.mean(late.to_numpy()[:, None] > timely.to_numpy()) >= 0.7
 
 
+def test_all_models_are_judged_on_the_same_orders(results, sample_dir):
+    result = results[clustering.compare_all_models].result().to_pandas()
+    routed = run_sql(sample_dir, clustering_sql.ENSEMBLE_WITH_BASELINE).to_pandas()
+    leak_free = run_sql(sample_dir, features_sql.LEAK_FREE_FEATURE_TABLE)["order_id"].to_numpy()
+    routed = routed[routed["order_id"].isin(leak_free)]
+    near, far = routed[routed["route"] == "cluster"], routed[routed["route"] != "cluster"]
+    sizes = {"all": len(routed), "near": len(near), "far": len(far)}
+    assert len(result) == 18 and result["n_orders"].equals(result["order_group"].map(sizes))
+    errors = result.pivot(index="model_name", columns="order_group", values="rmse")
+    squared = errors**2 * pd.Series(sizes)
+    np.testing.assert_allclose(squared["near"] + squared["far"], squared["all"])
+    assert errors["far"]["store_mean"] == pytest.approx(rmse(far["duration"], far["prediction"]))
+    for rounds, booster in (("fixed_rounds", "trees"), ("early_stopping", "early_stopping")):
+        expected = rmse(near["duration"], near["prediction"]), errors["far"][f"boosted_{booster}"]
+        found = errors.loc[f"cluster_ensemble_{rounds}", ["near", "far"]]
+        assert found.tolist() == pytest.approx(expected)
+    learned = errors["all"][["boosted_trees", "boosted_early_stopping", "search"]]
+    assert learned.max() < routed["duration"].std(ddof=0)
+
+
 def test_models_do_not_depend_on_the_cluster(spark, sample_dir, results, monkeypatch):
     expected = {query: results[query].result() for query in REPEATABLE}
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)

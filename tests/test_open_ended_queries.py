@@ -22,7 +22,7 @@ from mealclock.queries import (
     streams_sql,
 )
 from mealclock.queries.shared_sql import HISTORY, NEW_ORDERS, NUMERICS
-from tests.compare import brute_force_dbscan, run_sql, running
+from tests.compare import brute_force_dbscan, rmse, run_sql, running
 
 DUMMIES = ["market_dummy", "category_dummy", "protocol_dummy"]
 TOP_STORE_FEATURES = [
@@ -106,10 +106,6 @@ def inputs(rows):
     return rows.drop(columns=["split", "duration", "n_features"], errors="ignore")
 
 
-def rmse(actual, predicted):
-    return np.sqrt(((actual - predicted) ** 2).mean())
-
-
 def mae_against_mean(actual, predicted, training_rows):
     mean = training_rows["duration"].mean()
     return (actual - predicted).abs().mean() / (actual - mean).abs().mean()
@@ -342,24 +338,6 @@ def test_each_experiment_has_its_own_holdout_folds_and_measures(result, feature_
     assert (lateness["roc_auc"] > 0.85).all() and lateness[["learner", "rmse"]].isna().all(axis=None)
 
 
-@result_of(clustering.compare_all_models)
-def test_all_models_are_judged_on_the_same_orders(result, sql):
-    routed = sql(clustering_sql.ENSEMBLE_WITH_BASELINE)
-    routed = routed[routed.index.isin(sql(features_sql.LEAK_FREE_FEATURE_TABLE).index)]
-    near, far = routed[routed["route"] == "cluster"], routed[routed["route"] != "cluster"]
-    sizes = {"all": len(routed), "near": len(near), "far": len(far)}
-    assert len(result) == 18 and result["n_orders"].equals(result["order_group"].map(sizes))
-    errors = result.pivot(index="model_name", columns="order_group", values="rmse")
-    squared = errors**2 * pd.Series(sizes)
-    np.testing.assert_allclose(squared["near"] + squared["far"], squared["all"])
-    assert errors["far"]["store_mean"] == pytest.approx(rmse(far["duration"], far["prediction"]))
-    for rounds, booster in (("fixed_rounds", "trees"), ("early_stopping", "early_stopping")):
-        expected = rmse(near["duration"], near["prediction"]), errors["far"][f"boosted_{booster}"]
-        found = errors.loc[f"cluster_ensemble_{rounds}", ["near", "far"]]
-        assert found.tolist() == pytest.approx(expected)
-    assert errors["all"]["search"] < 0.7 * routed["duration"].std(ddof=0)
-
-
 @result_of(clustering.tune_cluster_ensemble)
 def test_the_ensemble_is_tuned_on_the_first_fold(result, matrix, sql):
     is_first = sql(orders_sql.KFOLD_ASSIGN)["fold"].loc[train(matrix).index] == 0
