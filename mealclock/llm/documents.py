@@ -97,9 +97,14 @@ def row_key() -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws(":", *parts), 256), 1, 32))
 
 
-def first_row(*tie_breaks: str) -> Column:
-    """The aggregate ``doc_id`` and ``row_key`` of the row with the smallest id; NULL comes last."""
-    return F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key", *tie_breaks))
+def row_rank(*tie_breaks: str) -> Column:
+    """A struct of ``doc_id`` and ``row_key`` that sorts by id, with NULL last."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key", *tie_breaks)
+
+
+def first_row() -> Column:
+    """Aggregate to the lowest :func:`row_rank`."""
+    return F.min(row_rank())
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Similar lines are found by a segment join (Li, Deng, Wang and Feng, VLDB 2011). A line is indexed
 by one segment more than the edits allowed, so one of them survives in any line that is similar,
 and near its old place. Every line probes the index with its substrings from these places, and
-the lines that meet are compared by banded bit-parallel edit distance.
+the lines that meet, unless a sketch rules them out, are compared by banded edit distance.
 
 The search shuffles hashes of lines and segments, and the text of only those lines that share a
 segment. Lines are told apart by 64 bits, so among a trillion, one in twenty million is mistaken.
@@ -16,14 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealclock.llm.documents import first_row, row_key
+from mealclock.llm.documents import row_key, row_rank
 from mealclock.llm.edit_distance import bounded_edit_distance
 from mealclock.operators.components import connected_components
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import materialize, store_columns
+from mealclock.runtime import materialize, spread, store_columns
 
 # From one class of line lengths to the next, segments grow by so many characters.
 _SEGMENT_GROWTH = 4
+# The 64-bit words of a line's sketch.
+_SKETCH_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,8 @@ class LineDeduplicator:
 
     max_edits: int = 3
     min_length: int = 32
-    crowd_lines: int = 32
-    tile_lines: int = 256
+    crowd_lines: int = 512
+    tile_lines: int = 1024
 
     def __post_init__(self) -> None:
         if self.min_length < self._class_width:
@@ -58,7 +60,8 @@ class LineDeduplicator:
         """
         keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
         occurrences = self._occurrences(keyed)
-        classes = Lookup(_classes(occurrences, self._links(keyed, occurrences)), ["line_id"])
+        lines = _distinct_lines(occurrences)
+        classes = Lookup(_classes(lines, self._links(keyed, lines)), ["line_id"])
         is_surplus = F.expr("row_key != first.row_key OR line_no != first.line_no")
         removal = F.expr(
             "struct(line_no, first.doc_id AS kept_doc_id, first.line_no AS kept_line_no)"
@@ -74,9 +77,9 @@ class LineDeduplicator:
         )
         staying = "array_except(sequence(0, size(lines) - 1), removed.line_no)"
         rebuilt = f"array_join(transform({staying}, n -> lines[n]), '\\n')"
+        # Most documents have a change, so this table is never small beside them.
         return (
-            Lookup(changes, ["row_key"])
-            .attach(keyed, "left", spread_by=None)
+            keyed.join(changes, "row_key", "left")
             .withColumns({"lines": _split("text"), "removed": F.coalesce("removed", F.array())})
             .selectExpr(
                 "doc_id",
@@ -91,7 +94,7 @@ class LineDeduplicator:
     def similar_lines(self, docs: DataFrame) -> DataFrame:
         """All links between different lines, as their ``xxhash64`` values ``a`` and ``b``."""
         keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
-        return self._links(keyed, self._occurrences(keyed))
+        return self._links(keyed, _distinct_lines(self._occurrences(keyed)))
 
     @property
     def _class_width(self) -> int:
@@ -124,53 +127,40 @@ class LineDeduplicator:
                 keys[abs(shift), shift, segment] = F.xxhash64(F.lit(segment), substring)
         return F.array(*(keys[place] for place in sorted(keys)))
 
-    def _links(self, keyed: DataFrame, occurrences: DataFrame) -> DataFrame:
-        postings = occurrences.select("line_id", F.posexplode("probes").alias("probe", "key"))
-        postings = postings.withColumn("indexed", F.col("probe") <= self.max_edits).drop("probe")
-        shared = (
-            postings.groupBy("key")
-            .agg(F.expr("min(line_id) < max(line_id) AND bool_or(indexed)").alias("is_shared"))
-            .where("is_shared")
-            .select("key")
-        )
-        candidates = Lookup(shared, ["key"]).attach(postings, "left_semi", spread_by="line_id")
-        candidates = materialize(
-            candidates.groupBy("key", "line_id").agg(F.bool_or("indexed").alias("indexed"))
-        )
-        tiled = self._tile(self._with_text(candidates, keyed))
-
-        def side(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
-            return rows.selectExpr(
-                "key",
-                f"pmod(line_id, n_tiles) AS {own}",
-                f"explode(sequence(0, n_tiles - 1)) AS {other}",
-                f"struct(length(line) AS length, line_id) AS {name}",
-                f"line AS {name}_line",
-            )
-
-        index = side(tiled.where("indexed"), "tile_row", "tile_column", "a")
-        probes = side(tiled, "tile_column", "tile_row", "b")
+    def _links(self, keyed: DataFrame, lines: DataFrame) -> DataFrame:
+        candidates = self._shared_postings(lines)
+        wanted = Lookup(candidates.select("line_id").distinct(), ["line_id"])
+        found = wanted.attach(_lines(keyed), "left_semi", spread_by="row_key")
+        texts = Lookup(found.select("line_id", "line").dropDuplicates(["line_id"]), ["line_id"])
+        pairs = self._close_pairs(self._tile(self._refined(candidates, texts.table)))
+        for end, other in ("ab", "ba"):
+            with_text = texts.attach(pairs.withColumn("line_id", F.col(end)), spread_by=other)
+            pairs = with_text.drop("line_id").withColumnRenamed("line", f"{end}_line")
         distance = bounded_edit_distance(F.col("a_line"), F.col("b_line"), self.max_edits)
-        is_close = F.when(F.expr(f"a < b AND b.length - a.length <= {self.max_edits}"), distance)
-        met = index.join(probes, ["key", "tile_row", "tile_column"]).where(is_close.isNotNull())
-        return materialize(met.selectExpr("a.line_id AS a", "b.line_id AS b").distinct())
+        return materialize(pairs.where(distance.isNotNull()).select("a", "b"))
 
-    def _with_text(self, candidates: DataFrame, keyed: DataFrame) -> DataFrame:
-        """The postings with their ``line``, and with finer keys in place of crowded ones.
+    def _shared_postings(self, lines: DataFrame) -> DataFrame:
+        """Each ``line_id`` under each ``key`` that several lines probe and one has ``indexed``."""
+        postings = lines.select("line_id", F.posexplode("probes").alias("probe", "key"))
+        postings = postings.withColumn("indexed", F.col("probe") <= self.max_edits).drop("probe")
+        is_shared = F.expr("count(*) > 1 AND bool_or(indexed) AS is_shared")
+        shared = Lookup(postings.groupBy("key").agg(is_shared).where("is_shared"), ["key"])
+        return materialize(shared.attach(postings, "left_semi", spread_by="line_id"))
+
+    def _refined(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
+        """The postings with their line's sketch, and with finer keys in place of crowded ones.
 
         Characters are dealt into ``2 * max_edits + 1`` alphabets. An edit touches two at most, so
         similar lines read the same in one alphabet, whatever else they have in common.
         """
         crowds = candidates.groupBy("key").count().where(F.col("count") > self.crowd_lines)
         posting = F.expr("struct(key, indexed, count IS NOT NULL AS crowded)")
-        by_line = materialize(
+        by_line = (
             Lookup(crowds, ["key"])
             .attach(candidates, "left", spread_by="line_id")
             .groupBy("line_id")
             .agg(F.collect_list(posting).alias("postings"))
         )
-        wanted = Lookup(by_line.select("line_id"), ["line_id"], stored=True)
-        lines = wanted.attach(_lines(keyed), "left_semi", spread_by="row_key")
         n = 2 * self.max_edits + 1
         readings = F.expr(
             "transform(array(transform(split(line, ''), letter -> ascii(letter))), codes -> "
@@ -178,20 +168,41 @@ class LineDeduplicator:
             f"xxhash64(alphabet, filter(codes, code -> code % {n} = alphabet))))[0]"
         )
         return materialize(
-            lines.select("line_id", "line")
-            .dropDuplicates(["line_id"])
-            .join(by_line, "line_id")
+            texts.join(by_line, "line_id")
+            .join(_sketches(texts), "line_id")
             .withColumn("readings", F.when(F.array_contains("postings.crowded", True), readings))
-            .selectExpr("line_id", "line", "readings", "inline(postings)")
+            .selectExpr("line_id", "length", "sketch", "readings", "inline(postings)")
             .selectExpr("*", "explode(if(crowded, readings, array(0L))) AS reading")
-            .selectExpr("xxhash64(key, reading) AS key", "indexed", "line_id", "line")
+            .selectExpr("xxhash64(key, reading) AS key", "indexed", "line_id", "length", "sketch")
+        )
+
+    def _close_pairs(self, tiled: DataFrame) -> DataFrame:
+        """The distinct lines ``a`` and ``b`` that share a key and are near in length and sketch."""
+
+        def side(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
+            return rows.selectExpr(
+                "key",
+                f"pmod(line_id, n_tiles) AS {own}",
+                f"explode(sequence(0, n_tiles - 1)) AS {other}",
+                f"struct(length, line_id, sketch) AS {name}",
+            )
+
+        flips = (f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(_SKETCH_WORDS))
+        index = side(tiled.where("indexed"), "tile_row", "tile_column", "a")
+        probes = side(tiled, "tile_column", "tile_row", "b")
+        pairs = (
+            index.join(probes, ["key", "tile_row", "tile_column"])
+            .where(f"a < b AND b.length - a.length <= {self.max_edits}")
+            .where(f"{' + '.join(flips)} <= {4 * self.max_edits}")
+            .selectExpr("a.line_id AS a", "b.line_id AS b")
         )
+        return spread(materialize(pairs.distinct()), "b")
 
     def _tile(self, postings: DataFrame) -> DataFrame:
         """Add ``n_tiles``: into how many parts each side of a key's join is cut."""
         sizes = postings.groupBy("key").agg(F.ceil(F.count("*") / self.tile_lines).alias("n_tiles"))
-        tiled = Lookup(sizes.where("n_tiles > 1"), ["key"])
-        return tiled.attach(postings, "left", spread_by="line_id").fillna(1, ["n_tiles"])
+        cut = Lookup(sizes.where("n_tiles > 1"), ["key"])
+        return materialize(cut.attach(postings, "left", spread_by="line_id").fillna(1, ["n_tiles"]))
 
 
 def _split(text: str) -> Column:
@@ -205,19 +216,46 @@ def _lines(keyed: DataFrame) -> DataFrame:
     return lines.where(has_content).withColumn("line_id", F.xxhash64("line"))
 
 
-def _classes(occurrences: DataFrame, links: DataFrame) -> DataFrame:
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """Per ``line_id``: its ``probes``, its ``first`` place, and whether it ``is_repeated``."""
+    counts = occurrences.groupBy("line_id").count()
+    repeated = Lookup(counts.where("count > 1").drop("count"), ["line_id"])
+    once = repeated.attach(occurrences, "left_anti", spread_by="row_key")
+    often = repeated.attach(occurrences, "left_semi", spread_by="row_key").groupBy("line_id")
+    place = row_rank("line_no")
+    firsts = materialize(often.agg(F.first("probes").alias("probes"), F.min(place).alias("first")))
+    single = once.select("line_id", "probes", place, F.lit(False))
+    return firsts.withColumn("is_repeated", F.lit(True)).union(single)
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """Each line's ``length``, and a ``sketch`` in which every pair of characters flips one bit.
+
+    An edit removes two pairs at most and adds two at most, so it changes at most four bits.
+    """
+    bits = (
+        f"bit_xor(if(shiftrightunsigned(bit, 6) % {_SKETCH_WORDS} = {word}, shiftleft(1L, bit), 0))"
+        for word in range(_SKETCH_WORDS)
+    )
+    return (
+        texts.selectExpr("line_id", "length(line) AS length", "encode(line, 'UTF-32') AS wide")
+        .selectExpr("*", "explode(sequence(1, length(wide) - 7, 4)) AS place")
+        .selectExpr("line_id", "length", "hash(substring(wide, place, 8)) AS bit")
+        .groupBy("line_id", "length")
+        .agg(F.expr(f"array({', '.join(bits)}) AS sketch"))
+    )
+
+
+def _classes(lines: DataFrame, links: DataFrame) -> DataFrame:
     """For each repeated or linked ``line_id``: its ``n_links``, and its class's ``first`` place."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
     linked = connected_components(links, python_workers=False).join(
         ends.groupBy("node").agg(F.count("*").alias("n_links")), "node"
     )
-    lines = occurrences.groupBy("line_id").agg(
-        first_row("line_no").alias("first"), F.count("*").alias("n")
-    )
     lines = materialize(
         Lookup(linked.withColumnRenamed("node", "line_id"), ["line_id"])
         .attach(lines, "left", spread_by=None)
-        .where("n > 1 OR n_links > 0")
+        .where("is_repeated OR n_links > 0")
         .selectExpr("line_id", "first", "n_links", "coalesce(component, line_id) AS component")
     )
     leaders = Lookup(lines.groupBy("component").agg(F.min("first").alias("first")), ["component"])

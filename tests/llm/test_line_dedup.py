@@ -18,8 +18,8 @@ from tests.llm.corpus import ODD_TEXTS, classes, documents, ordered, prose, reco
 def corrupted(dice: random.Random, text: str, n_edits: int) -> str:
     """The text with made-up typing errors."""
     for _ in range(n_edits):
-        place = dice.randint(0, len(text))
-        text = text[:place] + dice.choice(["", "a", "b", "é", "🙂"]) + text[place + dice.randint(0, 1) :]
+        place, typed = dice.randint(0, len(text)), dice.choice(["", "a", "b", "é", "🙂"])
+        text = text[:place] + typed + text[place + dice.randint(0, 1) :]
     return text
 
 
@@ -80,7 +80,7 @@ def test_only_the_first_line_of_each_class_stays(request, session, monkeypatch):
     monkeypatch.setattr(type(spark.range(0).groupBy()), "applyInArrow", None)
     stock = ["", " ", "Menu", "Menus", *(prose(n, 12) for n in range(6))]
     texts = [
-        "\n".join(corrupted(dice, line, dice.choice([0, 0, 2, 5])) for line in dice.choices(stock, k=5))
+        "\n".join(corrupted(dice, dice.choice(stock), dice.choice([0, 0, 2, 5])) for _ in range(5))
         for _ in range(30)
     ]
     long = prose(0, 600)
