@@ -139,24 +139,24 @@ class BytePairEncoding:
         following = np.tile(np.roll(positions, -1), (n_rows, 1))
         preceding = np.tile(np.roll(positions, 1), (n_rows, 1))
 
-        nodes = tree.ravel()
+        nodes, levels = tree.ravel(), np.arange(width.bit_length())[:, None]
+
+        def update(rows: np.ndarray, position: np.ndarray, rank: np.ndarray | int) -> None:
+            """Set one leaf per row. Each node above is the least of it and the siblings passed."""
+            root, path = rows * 2 * width, (width + position) >> levels
+            passed = nodes[root + (path[:-1] ^ 1)]
+            values = np.concatenate([[rank * width + position], passed])
+            nodes[root + path] = np.minimum.accumulate(values)
+
         while (rows := rows[tree[rows, 1] < _NONE * width]).size:
             token, at = divmod(tree[rows, 1], width)
             before, absorbed = preceding[rows, at], following[rows, at]
             after = following[rows, absorbed]
             grid[rows, at], grid[rows, absorbed] = token, _NONE
             following[rows, at], preceding[rows, after] = after, at
-
-            changed = np.stack([before, at, absorbed])
-            ranks = np.full(changed.shape, _NONE)
-            ranks[0] = self._rank(grid[rows, before], token)
-            ranks[1] = self._rank(token, grid[rows, after])
-            root, node = rows * 2 * width, width + changed
-            nodes[root + node] = ranks * width + changed
-            for _ in range(1, width.bit_length()):
-                node >>= 1
-                left = root + 2 * node
-                nodes[root + node] = np.minimum(nodes[left], nodes[left + 1])
+            update(rows, absorbed, _NONE)
+            update(rows, before, self._rank(grid[rows, before], token))
+            update(rows, at, self._rank(token, grid[rows, after]))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left << 32 | right

@@ -10,7 +10,7 @@ import corpus_pipeline
 from mealclock.llm import queries, queries_sql
 from mealclock.runtime import small_table, store_columns
 from tests.compare import assert_same_rows
-from tests.llm.corpus import prose, records, with_clashes
+from tests.llm.corpus import prose, records, sample, with_clashes
 
 STATEMENTS = {
     queries.exact_dedup: queries_sql.EXACT_COPY_GROUPS,
@@ -56,7 +56,8 @@ def test_each_stage_removes_what_it_is_there_for(cramped, data_dir):
     for (name, stage), ids in zip(filters, staying, strict=True):
         docs = store_columns(stage(cramped, docs, data_dir), name)
         assert docs.dtypes == given.dtypes
-        assert records(docs, "doc_id", "row_key", "_salt") == [(n, "mine", "mine") for n in [*ids, None]]
+        found = records(docs, "doc_id", "row_key", "_salt")
+        assert found == [(n, "mine", "mine") for n in [*ids, None]]
     cut = f"{prose(7, 60_000)} "
     assert records(docs.where("doc_id = 7"), "text", "n_chars") == [(cut, len(cut))]
     encoded = records(encode(cramped, docs, data_dir), "doc_id", "round_trip")
@@ -79,4 +80,4 @@ def test_the_sample_loses_its_copies_and_contaminated_documents(spark, sample_di
     copies = queries.exact_dedup(spark, sample_dir).where("NOT kept")
     contaminated = queries.decontamination(spark, sample_dir).where("contaminated")
     assert kept.isdisjoint(row.doc_id for row in [*copies.collect(), *contaminated.collect()])
-    assert len(kept) == encoded.count() > 0.85 * queries.read(spark, sample_dir, "documents").count()
+    assert len(kept) == encoded.count() > 0.85 * len(sample(sample_dir, "documents"))

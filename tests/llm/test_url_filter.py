@@ -87,7 +87,8 @@ def test_ranks_are_personalised_pagerank_in_both_directions(request, session):
     def rank(matrix: np.ndarray, verdict: str) -> np.ndarray:
         step = settings.damping * matrix / matrix.sum(axis=1, keepdims=True).clip(min=1)
         start = np.array([(host, verdict) in seeds for host in range(n_hosts)])
-        return (1 - settings.damping) * sum(start @ np.linalg.matrix_power(step, n) for n in range(4))
+        walks = sum(np.linalg.matrix_power(step, n) for n in range(settings.steps + 1))
+        return (1 - settings.damping) * start @ walks
 
     found = np.zeros((2, n_hosts))
     for host, *ranks in settings.propagate(
@@ -95,7 +96,8 @@ def test_ranks_are_personalised_pagerank_in_both_directions(request, session):
         small_table(spark, seeds, "host long, verdict string"),
     ).collect():
         found[:, host] = ranks
-    np.testing.assert_allclose(found, [rank(adjacency, ALLOW), rank(adjacency.T, BLOCK)], atol=1e-11)
+    expected = [rank(adjacency, ALLOW), rank(adjacency.T, BLOCK)]
+    np.testing.assert_allclose(found, expected, atol=1e-11)
 
 
 def test_every_sample_page_is_judged(spark, sample_dir):
