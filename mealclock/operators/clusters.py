@@ -110,6 +110,7 @@ def _nearest_among(page: DataFrame) -> Column:
         return F.lit(None).cast(_NEAREST)
     ids, means, centres = table.combine_chunks().to_batches()[0].columns
     index = CentreIndex.of(centres.flatten().to_numpy().reshape(table.num_rows, -1))
+    # Plain arrays, because a broadcast cannot bring a class's code along as a task does.
     shared = page.sparkSession.sparkContext.broadcast((ids, means, vars(index)))
 
     @F.arrow_udf(_NEAREST)
