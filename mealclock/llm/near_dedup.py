@@ -17,15 +17,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealclock.llm.documents import annotate, first_row, keep_rows, row_key
 from mealclock.llm.minhash import MinHash
 from mealclock.llm.texts import Texts, bounds_of
 from mealclock.operators.components import connected_components
-from mealclock.operators.lookup import Lookup
-from mealclock.runtime import materialize, store_columns
+from mealclock.operators.lookup import MAX_HOT_KEYS, SAMPLED_ROWS_PER_TASK, Lookup
+from mealclock.runtime import materialize, rows_per_task, store_columns
 
 TILE_SETS = 256
 # A set with more shingles than this takes up the room of several in a tile.
@@ -101,22 +101,18 @@ def _sketch(keyed: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_sets: int) -> Lookup:
     """The ``component`` of each ``set_id`` that has a link."""
-    tiles = materialize(_tiles(_prefixes(sets, minhash), tile_sets))
-    chosen = Lookup(tiles.select("set_id"), ["set_id"], stored=True).attach(sets, spread_by=None)
-    wanted = Lookup(chosen.select("row_key", "set_id"), ["row_key"])
-    members = store_columns(
-        wanted.attach(texts, spread_by=None)
-        .select("set_id", "text")
-        .dropDuplicates(["set_id"])
-        .join(chosen.select("set_id", "signature"), "set_id")
-        .join(tiles.select("set_id", "tile", "prefix"), "set_id"),
-        "near-copy-candidates",
-    )
+    prefixes = _prefixes(sets, minhash)
+    ids = Lookup(prefixes.select("set_id"), ["set_id"], stored=True)
+    candidates = materialize(ids.attach(sets, spread_by=None).join(prefixes, "set_id"))
+    tiles = _tiles(candidates, tile_sets)
+    wanted = Lookup(candidates.select("row_key", "set_id"), ["row_key"], stored=True)
+    their_texts = wanted.attach(texts, spread_by=None).drop("row_key").dropDuplicates(["set_id"])
+    members = store_columns(their_texts.join(tiles, "set_id"), "near-copy-candidates")
 
     def components_of(links: DataFrame) -> Lookup:
         return Lookup(connected_components(links).withColumnRenamed("node", "set_id"), ["set_id"])
 
-    nearby = tiles.selectExpr("least(tile, first_tile) AS a", "greatest(tile, first_tile) AS b")
+    nearby = members.selectExpr("least(tile, first_tile) AS a", "greatest(tile, first_tile) AS b")
     nearby = materialize(nearby.distinct())
     links = _meet(members.withColumn("component", F.col("set_id")), nearby, minhash)
     known = components_of(links)
@@ -125,7 +121,7 @@ def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_sets:
         attached = known.attach(rows, "left", spread_by=None)
         return attached.withColumn("component", F.coalesce("component", "set_id"))
 
-    colliding = _colliding_tiles(with_component(tiles), minhash.prefix_matches)
+    colliding = _colliding_tiles(with_component(members), minhash.prefix_matches)
     distant = materialize(colliding.join(nearby, ["a", "b"], "left_anti"))
     if distant.isEmpty():
         return known
@@ -138,13 +134,12 @@ def _prefixes(sets: DataFrame, minhash: MinHash) -> DataFrame:
     Lists of one set would lead every prefix but can bring no collision, so they are left out. A
     set's neighbourhood is named after the set that heads most of its lists.
     """
-    postings = sets.select("set_id", "n_shingles", F.explode("signature").alias("key"))
-    lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.min("set_id").alias("head"))
     n_skipped = minhash.min_matches - minhash.prefix_matches
     return materialize(
-        Lookup(lists.where("length > 1"), ["key"])
-        .attach(postings, spread_by="set_id")
-        .groupBy("set_id", "n_shingles")
+        _shared_postings(sets)
+        # A set's postings lie in as many partitions, so there is nothing to combine beforehand.
+        .repartition("set_id")
+        .groupBy("set_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "key"))).alias("lists"),
             F.mode("head", deterministic=True).alias("neighbourhood"),
@@ -155,13 +150,47 @@ def _prefixes(sets: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """Each ``set_id`` under each ``key`` that it shares, with the list's ``length`` and ``head``.
+
+    Lists too long for a task are never brought together. Their length and head come from a
+    sample, which does as well: prefixes only need all sets to put lists in the same order.
+    """
+    summary = {"length": F.count("*"), "head": F.min("set_id")}
+
+    def postings(rows: DataFrame) -> DataFrame:
+        return rows.select("set_id", F.explode("signature").alias("key"))
+
+    every = max(1, rows_per_task(sets.sparkSession) // SAMPLED_ROWS_PER_TASK)
+    long_lists = materialize(
+        postings(sets.where(F.xxhash64("set_id") % every == 0))
+        .groupBy("key")
+        .agg(*(figure.alias(name) for name, figure in summary.items()))
+        .where(F.col("length") >= SAMPLED_ROWS_PER_TASK)
+        .withColumn("length", F.col("length") * every)
+        .orderBy(F.desc("length"))
+        .limit(MAX_HOT_KEYS)
+    )
+    whole_list = Window.partitionBy("key")
+    short = (
+        postings(sets)
+        .join(F.broadcast(long_lists), "key", "left_anti")
+        .withColumns({name: figure.over(whole_list) for name, figure in summary.items()})
+        .where("length > 1")
+    )
+    if long_lists.isEmpty():
+        return short
+    return short.unionByName(postings(sets).join(F.broadcast(long_lists), "key"))
+
+
 def _tiles(candidates: DataFrame, tile_sets: int) -> DataFrame:
-    """Each set's ``prefix`` and ``tile``, and the ``first_tile`` of its neighbourhood."""
+    """The candidates with their ``tile``, and the ``first_tile`` of their neighbourhood."""
     room = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
     sizes = candidates.groupBy("neighbourhood").agg(F.ceil(room / tile_sets).alias("n_tiles"))
     sized = Lookup(sizes, ["neighbourhood"]).attach(candidates, spread_by="set_id")
     return sized.selectExpr(
         "set_id",
+        "signature",
         "prefix",
         "xxhash64(neighbourhood, pmod(xxhash64(set_id), n_tiles)) AS tile",
         "xxhash64(neighbourhood, 0L) AS first_tile",

@@ -112,7 +112,9 @@ def test_near_groups_are_the_components_of_all_links(request, session, tile_sets
     assert records(found.drop("row_key")) == ordered(expected)
 
 
-def test_a_large_group_takes_one_meeting_per_tile(spark, monkeypatch):
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_a_large_group_takes_one_meeting_per_tile(request, session, monkeypatch):
+    spark = request.getfixturevalue(session)
     calls, dice = spy_on(monkeypatch, near_dedup, "_meet"), random.Random(0)
     rows = [(n, reworded(dice, prose(1, 200), 1)) for n in range(600)]
     found = find_near_copies(documents(spark, rows), TRIGRAMS, tile_sets=20)
