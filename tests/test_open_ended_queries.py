@@ -335,7 +335,8 @@ def test_each_experiment_has_its_own_holdout_folds_and_measures(result, feature_
     by_split = feature_table.groupby("split")["duration"]
     assert lateness["n_orders"].to_dict() == by_split.size().to_dict()
     assert lateness["label_std"].to_dict() == pytest.approx(by_split.std(ddof=0).to_dict())
-    assert (lateness["roc_auc"] > 0.85).all() and lateness[["learner", "rmse"]].isna().all(axis=None)
+    assert (lateness["roc_auc"] > 0.85).all()
+    assert lateness[["learner", "rmse"]].isna().all(axis=None)
 
 
 @result_of(clustering.tune_cluster_ensemble)
@@ -354,7 +355,8 @@ def test_the_ensemble_is_tuned_on_the_first_fold(result, matrix, sql):
             assert row[4:7] == pytest.approx(expected, nan_ok=True)
     assert result[result["n_by_cluster"] == 0]["validation_rmse"].nunique() == 1
     ranked = result.sort_values(["validation_rmse", "max_distance", "radius_tenths", "min_points"])
-    assert ranked["is_best"].tolist() == ranked["test_rmse"].notna().tolist() == [True] + [False] * 55
+    assert ranked["is_best"].tolist() == [True] + [False] * 55
+    assert ranked["is_best"].equals(ranked["test_rmse"].notna())
     assert ranked["test_rmse"].iloc[0] < held_out(matrix)["duration"].std(ddof=0)
 
 
