@@ -25,49 +25,65 @@ def bounded_edit_distance(a: Column, b: Column, max_edits: int) -> Column:
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
 
-    def between(head: Column, tail: Column) -> Column:
-        cores = [F.substring(text, head + 1, F.length(text) - head - tail) for text in (a, b)]
-        letters = F.array(*(F.array_remove(F.split(core, ""), "") for core in cores))
-        return _let(letters, lambda both: _band_distance(both[0], both[1], max_edits))
-
-    # Equal beginnings and ends do not change the distance, and are far cheaper to skip.
-    shorter = F.least(F.length(a), F.length(b))
-    distance = _let(
-        _common_length(F.left, a, b, shorter),
-        lambda head: _let(
-            _common_length(F.right, a, b, shorter - head), lambda tail: between(head, tail)
-        ),
-    )
-    return F.when(F.abs(F.length(a) - F.length(b)) <= max_edits, distance)
+    def distance(both: Column) -> Column:
+        texts = _Wide(both[0]), _Wide(both[1])
+        shorter = F.least(*(text.length for text in texts))
+
+        def after(head: Column) -> Column:
+            tail = _common_length(_Wide.last, *texts, shorter - head)
+            return _let(texts[1].length - tail, lambda end: _band(*texts, head, end, max_edits))
+
+        # Equal beginnings and ends do not change the distance, and are far cheaper to skip.
+        found = _let(_common_length(_Wide.first, *texts, shorter), after)
+        return F.when(F.abs(texts[0].length - texts[1].length) <= max_edits, found)
+
+    return _let(F.array(F.encode(a, "UTF-32"), F.encode(b, "UTF-32")), distance)
+
+
+class _Wide:
+    """A text with four bytes to each character, in which any one is reached in constant time."""
+
+    def __init__(self, data: Column) -> None:
+        self._data = data
+        self.length = F.shiftright(F.length(data), 2)
+
+    def at(self, index: Column) -> Column:
+        return F.substring(self._data, 4 * index + 1, 4)
+
+    def first(self, n: Column) -> Column:
+        return F.substring(self._data, 1, 4 * n)
+
+    def last(self, n: Column) -> Column:
+        return F.substring(self._data, -4 * n, 4 * n)
 
 
-def _common_length(end: Callable[..., Column], a: Column, b: Column, limit: Column) -> Column:
+def _common_length(end: Callable[..., Column], a: _Wide, b: _Wide, limit: Column) -> Column:
     """How many characters, up to ``limit``, are equal at one ``end``; by binary search."""
 
     def widen(length: Column, exponent: Column) -> Column:
-        wider = length + F.pow(2, exponent).cast("int")
+        wider = length + F.call_function("shiftleft", F.lit(1), exponent)
         return F.when((wider <= limit) & (end(a, wider) == end(b, wider)), wider).otherwise(length)
 
     return F.aggregate(F.sequence(F.log2(limit + 1).cast("int"), F.lit(0)), F.lit(0), widen)
 
 
-def _band_distance(rows: Column, columns: Column, k: int) -> Column:
-    """The distance between two arrays of characters whose lengths differ by at most ``k``.
+def _band(rows: _Wide, columns: _Wide, start: Column, end: Column, k: int) -> Column:
+    """The distance between texts that differ only from ``start`` up to ``end`` of ``columns``.
 
     Bit ``t`` stands for the row ``t - k`` below the main diagonal. ``rises`` and ``falls`` mark the
     cells that are one more, or less, than the cell above. ``cost`` follows the diagonal that ends
-    in the table's last cell.
+    in the table's last cell. What the band reads above or below the table cannot change that cell.
     """
     band, above = 2 ** (2 * k + 1) - 1, 2**k - 1
-    excess, n_columns = F.size(rows) - F.size(columns), F.size(columns)
+    excess = rows.length - columns.length
 
     def state(rises: Column, falls: Column, cost: Column) -> Column:
         signs = (rises.cast("long").alias("rises"), falls.cast("long").alias("falls"))
         return F.struct(*signs, cost.alias("cost"))
 
     def matches(column: Column) -> Column:
-        near = (F.get(rows, column + (t - k)) for t in range(2 * k + 1))
-        bits = (letter.eqNullSafe(columns[column]).cast("long") for letter in near)
+        near = (rows.at(column + (t - k)) for t in range(2 * k + 1))
+        bits = ((letter == columns.at(column)).cast("long") for letter in near)
         return _or(*(F.shiftleft(bit, t) for t, bit in enumerate(bits)))
 
     def advance(last: Column, equal: Column) -> Column:
@@ -83,12 +99,12 @@ def _band_distance(rows: Column, columns: Column, k: int) -> Column:
         return _let(_or(carried, equal, last.falls).bitwiseAND(band), given)
 
     def stride(last: Column, first: Column) -> Column:
-        reached = F.sequence(first, F.least(first + _COLUMNS_PER_STRIDE, n_columns) - 1)
+        reached = F.sequence(first, F.least(first + _COLUMNS_PER_STRIDE, end) - 1)
         advanced = F.aggregate(F.transform(reached, matches), last, advance)
-        return F.when((last.cost > k) | (first >= n_columns), last).otherwise(advanced)
+        return F.when((last.cost > k) | (first >= end), last).otherwise(advanced)
 
     return F.aggregate(
-        F.sequence(F.lit(0), n_columns, F.lit(_COLUMNS_PER_STRIDE)),
+        F.sequence(start, end, F.lit(_COLUMNS_PER_STRIDE)),
         state(F.lit(band - above), F.lit(above), F.abs(excess)),
         stride,
         lambda final: F.when(final.cost <= k, final.cost),

@@ -20,7 +20,7 @@ from mealclock.llm.documents import row_key, row_rank
 from mealclock.llm.edit_distance import bounded_edit_distance
 from mealclock.operators.components import connected_components
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import materialize, spread, store_columns
+from mealclock.runtime import materialize, store_columns
 
 # From one class of line lengths to the next, segments grow by so many characters.
 _SEGMENT_GROWTH = 4
@@ -131,13 +131,8 @@ class LineDeduplicator:
         candidates = self._shared_postings(lines)
         wanted = Lookup(candidates.select("line_id").distinct(), ["line_id"])
         found = wanted.attach(_lines(keyed), "left_semi", spread_by="row_key")
-        texts = Lookup(found.select("line_id", "line").dropDuplicates(["line_id"]), ["line_id"])
-        pairs = self._close_pairs(self._tile(self._refined(candidates, texts.table)))
-        for end, other in ("ab", "ba"):
-            with_text = texts.attach(pairs.withColumn("line_id", F.col(end)), spread_by=other)
-            pairs = with_text.drop("line_id").withColumnRenamed("line", f"{end}_line")
-        distance = bounded_edit_distance(F.col("a_line"), F.col("b_line"), self.max_edits)
-        return materialize(pairs.where(distance.isNotNull()).select("a", "b"))
+        texts = materialize(found.select("line_id", "line").dropDuplicates(["line_id"]))
+        return materialize(self._verified(self._refined(candidates, texts)))
 
     def _shared_postings(self, lines: DataFrame) -> DataFrame:
         """Each ``line_id`` under each ``key`` that several lines probe and one has ``indexed``."""
@@ -148,7 +143,7 @@ class LineDeduplicator:
         return materialize(shared.attach(postings, "left_semi", spread_by="line_id"))
 
     def _refined(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-        """The postings with their line's sketch, and with finer keys in place of crowded ones.
+        """Each line with its sketch and its keys, among which finer ones replace crowded ones.
 
         Characters are dealt into ``2 * max_edits + 1`` alphabets. An edit touches two at most, so
         similar lines read the same in one alphabet, whatever else they have in common.
@@ -167,42 +162,52 @@ class LineDeduplicator:
             f"transform(sequence(0, {n - 1}), alphabet -> "
             f"xxhash64(alphabet, filter(codes, code -> code % {n} = alphabet))))[0]"
         )
+        finer = "transform(if(p.crowded, readings, array(0L)), r -> xxhash64(p.key, r))"
+
+        def keys(postings: str) -> str:
+            return f"array_distinct(flatten(transform({postings}, p -> {finer})))"
+
         return materialize(
             texts.join(by_line, "line_id")
             .join(_sketches(texts), "line_id")
             .withColumn("readings", F.when(F.array_contains("postings.crowded", True), readings))
-            .selectExpr("line_id", "length", "sketch", "readings", "inline(postings)")
-            .selectExpr("*", "explode(if(crowded, readings, array(0L))) AS reading")
-            .selectExpr("xxhash64(key, reading) AS key", "indexed", "line_id", "length", "sketch")
+            .selectExpr(
+                *("line_id", "line", "length", "sketch"),
+                f"{keys('postings')} AS probe_keys",
+                f"{keys('filter(postings, p -> p.indexed)')} AS index_keys",
+            )
         )
 
-    def _close_pairs(self, tiled: DataFrame) -> DataFrame:
-        """The distinct lines ``a`` and ``b`` that share a key and are near in length and sketch."""
+    def _verified(self, lines: DataFrame) -> DataFrame:
+        """The links ``(a, b)`` between lines that share a key. No other pair leaves the join.
 
-        def side(rows: DataFrame, own: str, other: str, name: str) -> DataFrame:
-            return rows.selectExpr(
-                "key",
-                f"pmod(line_id, n_tiles) AS {own}",
-                f"explode(sequence(0, n_tiles - 1)) AS {other}",
-                f"struct(length, line_id, sketch) AS {name}",
+        The cheap tests come first, and a pair that shares several keys is compared at the lowest.
+        """
+        sizes = lines.select(F.explode("probe_keys").alias("key")).groupBy("key").count()
+        sizes = sizes.select("key", F.ceil(F.col("count") / self.tile_lines).alias("n_tiles"))
+        cut = Lookup(sizes.where("n_tiles > 1"), ["key"])
+
+        def side(keys: str, own: str, other: str) -> DataFrame:
+            postings = lines.selectExpr("*", f"explode({keys}) AS key")
+            return cut.attach(postings, "left", spread_by="line_id").selectExpr(
+                *("key", "line_id", "line", "length", "sketch", f"{keys} AS keys"),
+                f"pmod(line_id, coalesce(n_tiles, 1)) AS {own}",
+                f"explode(sequence(0, coalesce(n_tiles, 1) - 1)) AS {other}",
             )
 
+        k, excess = self.max_edits, "(b.length - a.length)"
         flips = (f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(_SKETCH_WORDS))
-        index = side(tiled.where("indexed"), "tile_row", "tile_column", "a")
-        probes = side(tiled, "tile_column", "tile_row", "b")
-        pairs = (
-            index.join(probes, ["key", "tile_row", "tile_column"])
-            .where(f"a < b AND b.length - a.length <= {self.max_edits}")
-            .where(f"{' + '.join(flips)} <= {4 * self.max_edits}")
-            .selectExpr("a.line_id AS a", "b.line_id AS b")
+        is_due = F.expr(
+            f"(a.length, a.line_id) < (b.length, b.line_id) AND {excess} <= {k} "
+            f"AND {' + '.join(flips)} <= {4 * k} - {excess} "
+            "AND a.key = array_min(array_intersect(a.keys, b.keys))"
         )
-        return spread(materialize(pairs.distinct()), "b")
-
-    def _tile(self, postings: DataFrame) -> DataFrame:
-        """Add ``n_tiles``: into how many parts each side of a key's join is cut."""
-        sizes = postings.groupBy("key").agg(F.ceil(F.count("*") / self.tile_lines).alias("n_tiles"))
-        cut = Lookup(sizes.where("n_tiles > 1"), ["key"])
-        return materialize(cut.attach(postings, "left", spread_by="line_id").fillna(1, ["n_tiles"]))
+        distance = F.when(is_due, bounded_edit_distance(F.col("a.line"), F.col("b.line"), k))
+        meet = F.expr("a.key = b.key AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column")
+        index = side("index_keys", "tile_row", "tile_column").alias("a")
+        probes = side("probe_keys", "tile_column", "tile_row").alias("b")
+        linked = index.join(probes.hint("merge"), meet & distance.isNotNull())
+        return linked.selectExpr("a.line_id AS a", "b.line_id AS b")
 
 
 def _split(text: str) -> Column:
@@ -231,7 +236,7 @@ def _distinct_lines(occurrences: DataFrame) -> DataFrame:
 def _sketches(texts: DataFrame) -> DataFrame:
     """Each line's ``length``, and a ``sketch`` in which every pair of characters flips one bit.
 
-    An edit removes two pairs at most and adds two at most, so it changes at most four bits.
+    Replacing a character changes four bits at most, and adding or dropping one three.
     """
     bits = (
         f"bit_xor(if(shiftrightunsigned(bit, 6) % {_SKETCH_WORDS} = {word}, shiftleft(1L, bit), 0))"
