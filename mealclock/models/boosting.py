@@ -67,6 +67,8 @@ class Booster:
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"Unknown loss {self.loss!r}; choose from {', '.join(LOSSES)}")
+        if not (0 < self.row_sample <= 1 and 0 < self.feature_sample <= 1):
+            raise ValueError("row_sample and feature_sample must be above 0 and at most 1")
         if self.trees_per_stage**2 * 4**self.max_depth > MAX_LEAF_PAIRS:
             raise ValueError("Trees this deep need a lower trees_per_stage")
 
@@ -115,15 +117,16 @@ class Booster:
             row[dice.permutation(usable)[: math.ceil(self.feature_sample * len(usable))]] = True
         stage = Stage(LOSSES[self.loss], (self.seed, n_grown, 2), self.row_sample, n_cuts, offered)
         tree, feature, cut = stage.candidates()
-        of_tree = tree == np.arange(stage.n_trees)[:, None, None]
+        by_tree = [np.flatnonzero(tree == number) for number in range(stage.n_trees)]
         for _ in range(self.max_depth):
             sums = total(blocks, stage.split_sums)
             whole, right = sums[..., tree], sums[..., stage.n_trees :]
             is_wide = np.minimum(whole[0] - right[0], right[0]) >= max(1, self.min_leaf_rows)
-            gains = self._gain(whole - right, right) * is_wide * of_tree
+            gains = self._gain(whole - right, right) * is_wide
             if not np.any(gains > 0):
                 break
-            best, splits = gains.argmax(axis=2), gains.max(axis=2) > 0
+            best = np.array([own[gains[:, own].argmax(axis=1)] for own in by_tree])
+            splits = gains[np.arange(stage.n_leaves), best] > 0
             stage = stage.deepened(feature[best], np.where(splits, cut[best], NO_CUT))
         return stage
 

@@ -118,23 +118,24 @@ class Stage:
     def split_sums(self, block: Block) -> np.ndarray:
         """Rows, pull and curvature by leaf: for each tree, then for each candidate's right side."""
         leaves = np.where(self._sampled(block), self._leaves(block), self.n_leaves)
-        derivatives = self.loss.derivatives(block.labels, self.loss.predict(block.scores))
-
-        def tally(trees: np.ndarray, rows: np.ndarray, bins: np.ndarray, width: int) -> np.ndarray:
-            shape = (self.n_leaves + 1, len(trees), width)
-            places = leaves[trees].take(rows, axis=1) * len(trees) + np.arange(len(trees))[:, None]
-            cells = (places * width + bins).ravel()
-            weights = (None, *(np.tile(values[rows], len(trees)) for values in derivatives))
-            sums = np.array([np.bincount(cells, each, np.prod(shape)) for each in weights])
-            from_above = sums.reshape(3, *shape)[:, :-1, :, ::-1].cumsum(axis=3)[..., ::-1]
-            return from_above.reshape(3, self.n_leaves, -1)
-
-        columns = [tally(np.arange(self.n_trees), np.arange(len(block.labels)), np.uint8(0), 1)]
+        pull, curvature = self.loss.derivatives(block.labels, self.loss.predict(block.scores))
+        # One more place takes the rows that a tree does not learn from.
+        n_places = self.n_leaves + 1
+
+        def tally(cells: np.ndarray, weights: tuple, n_bins: int) -> np.ndarray:
+            sums = np.array([np.bincount(cells, each, n_bins * n_places) for each in weights])
+            return sums.reshape(3, n_bins, n_places)
+
+        columns = [tally(own, (None, pull, curvature), 1) for own in leaves]
         for feature in np.flatnonzero(self.offered.any(axis=0)):
+            bins, n_bins = block.bins[feature], self.n_cuts[feature] + 1
             # Rows in the lowest bin go right of no cut. For a dummy, that is nearly all of them.
-            trees, rows = np.flatnonzero(self.offered[:, feature]), block.bins[feature].nonzero()[0]
-            columns.append(tally(trees, rows, block.bins[feature, rows] - 1, self.n_cuts[feature]))
-        return np.concatenate(columns, axis=2)
+            rows = np.flatnonzero(bins > 0) if n_bins == 2 else slice(None)
+            cells, weights = bins[rows] * np.intp(n_places), (None, pull[rows], curvature[rows])
+            for tree in np.flatnonzero(self.offered[:, feature]):
+                by_bin = tally(cells + leaves[tree, rows], weights, n_bins)
+                columns.append(by_bin[:, :0:-1].cumsum(axis=1)[:, ::-1])
+        return np.concatenate(columns, axis=1).swapaxes(1, 2)[:, :-1]
 
     def leaf_sums(self, block: Block) -> np.ndarray:
         """By tree and leaf: rows, pull, curvature, and the curvature shared with earlier leaves."""

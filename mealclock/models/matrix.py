@@ -18,7 +18,7 @@ from mealclock.schema import MissingColumnsError
 
 # Rows are cut into partitions of at least so many, until there are that many partitions; and
 # into more only to keep each within the given number of rows and of feature values.
-_MIN_PARTITION_ROWS, _USUAL_PARTITIONS = 8_000, 8
+_MIN_PARTITION_ROWS, _USUAL_PARTITIONS = 25_000, 8
 _MAX_PARTITION_ROWS, _MAX_PARTITION_VALUES = 200_000, 32_000_000
 # With this share of a full partition per core, a fit spends its time on rows and not on waiting.
 _BUSY_TASK_SHARE = 0.5

@@ -14,6 +14,7 @@ from mealclock.functions.splits import is_validation
 from mealclock.models import explain, histograms
 from mealclock.models import matrix as matrices
 from mealclock.models.boosting import BoostedTrees, Booster
+from mealclock.models.losses import LOSSES
 from mealclock.models.matrix import Examples
 from mealclock.models.search import SEARCH_BOOSTER, Search, leaderboard_table
 from mealclock.plans.ensemble import FIXED_BOOSTER
@@ -97,6 +98,22 @@ def test_growing_trees_in_stages_costs_little_accuracy(spark, booster, loss):
     assert in_stages[-1] < 0.95 * in_stages[0] and in_stages[-1] < 1.06 * one_by_one[-1]
 
 
+def test_split_sums_are_those_of_the_rows_right_of_each_cut():
+    dice, n_cuts = np.random.default_rng(3), np.array([1, 5, 1, 31])
+    bins = dice.integers(n_cuts[:, None] + 1, size=(4, len(Y))).astype(np.uint8)
+    bins[2] = 0
+    block = histograms.Block(bins, Y, dice.random(len(Y)) < 0.2, np.zeros(len(Y)))
+    offered = np.array([[True, True, True, False], [True, False, False, True]])
+    roots, root_cuts = np.array([[1], [3]]), np.array([[2], [9]])
+    stage = histograms.Stage(LOSSES["gamma"], (0,), 1.0, n_cuts, offered).deepened(roots, root_cuts)
+    sums = stage.split_sums(block)[..., stage.n_trees :]
+    for number, (tree, feature, cut) in enumerate(zip(*stage.candidates(), strict=True)):
+        for leaf in (0, 1):
+            in_leaf = (bins[roots[tree, 0]] > root_cuts[tree, 0]) == leaf
+            right = Y[in_leaf & (bins[feature] > cut) & ~block.validates]
+            assert sums[:, leaf, number] == pytest.approx([len(right), sum(right - 1), sum(right)])
+
+
 def test_sums_over_many_blocks_give_the_model_of_one(matrix, examples, monkeypatch):
     monkeypatch.setattr(matrices, "_MAX_PARTITION_ROWS", 170)
     monkeypatch.setattr(histograms, "_FAN_IN", 3)
@@ -181,7 +198,7 @@ def test_explanations_describe_the_trees(spark, matrix, examples):
         assert nodes[leaf][2:] == (True, None, None, len(reached), pytest.approx(reached.mean()))
 
 
-@pytest.mark.parametrize("settings", [{"loss": "hinge"}, {"max_depth": 12}])
+@pytest.mark.parametrize("settings", [{"loss": "hinge"}, {"max_depth": 12}, {"feature_sample": 0}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Booster(**settings)
