@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Over loopback TCP, every Python task waits about 40 ms, and a boosted model runs hundreds in a
+# row. Clusters are left as they are, as their work folders can be too long for a socket's path.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(
@@ -33,4 +37,6 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. ``settings`` add to the recommended ones and win over them."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    if merged.get("spark.master", "").startswith("local[") and sys.platform == "linux":
+        merged = LOCAL_SETTINGS | merged
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
