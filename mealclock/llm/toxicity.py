@@ -2,10 +2,12 @@
 
 The online algorithm runs on shards of bounded size, in two passes over all labelled texts:
 
-1. On shards of whole texts, where the L1 penalty picks a few hundred features out of millions.
+1. On shards of whole texts, where the L1 penalty picks about a thousand features out of millions.
 2. On far larger shards that hold only the features which any shard picked. Their weights are
    averaged (Mann and others, NIPS 2009).
 
+A feature's value is high where it is far commoner under one label than under the other (Wang and
+Manning, ACL 2012), so a rare insult is learned before the frequent words that stand beside it.
 The model is small enough to travel with the tasks, so scoring is one scan without a shuffle.
 """
 
@@ -29,6 +31,9 @@ _INTERCEPT = 2**32
 _FILTER_BITS = 22
 _WEIGHTS = "feature long, weight double"
 
+# The positions of a text's features, and its label.
+Example = tuple[np.ndarray, int]
+
 
 @dataclass(frozen=True)
 class HashedFeatures:
@@ -118,6 +123,7 @@ class Ftrl:
     A coordinate whose squared gradients add up to ``n`` learns at the rate
     ``alpha / (beta + sqrt(n))``. Its L1 penalty is ``l1 + l1_growth * sqrt(n)``: the second term
     keeps pace with the random walk of a frequent feature that says nothing (Xiao, JMLR 2010).
+    A feature's value is judged as if ``smoothing`` more texts, with the usual labels, had it.
 
     A shard holds about ``shard_bytes`` of text in the first pass, where features of fewer than
     ``min_texts`` of them are passed over, and ``shard_rows`` examples in the second. The model has
@@ -127,26 +133,37 @@ class Ftrl:
     features: HashedFeatures = HashedFeatures()
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 2.0
-    l1_growth: float = 1.0
+    l1: float = 0.5
+    l1_growth: float = 0.5
     l2: float = 0.0
+    smoothing: float = 30.0
     epochs: int = 6
     min_texts: int = 3
     shard_bytes: int = 12 * 1024 * 1024
     shard_rows: int = 30_000
     max_weights: int = 200_000
 
-    def learn(self, examples: Sequence[tuple[np.ndarray, int]], n_features: int) -> np.ndarray:
-        """The weights after running through (feature positions, label); the intercept is last."""
+    def feature_values(self, examples: Sequence[Example], n_features: int) -> np.ndarray:
+        """The squared log ratio of each feature's share of the toxic and of the other texts."""
+        counts, n_texts = np.zeros((2, n_features)), np.zeros((2, 1))
+        for active, label in examples:
+            counts[label, active] += 1
+            n_texts[label] += 1
+        harmless, toxic = counts / n_texts.clip(min=1) + self.smoothing / len(examples)
+        return np.log(toxic / harmless) ** 2
+
+    def learn(self, examples: Sequence[Example], values: np.ndarray) -> np.ndarray:
+        """What each feature adds to a margin, its value times its weight; the intercept is last."""
+        n_features, values = len(values), np.append(values, 1.0)
         z, n = np.zeros(n_features + 1), np.zeros(n_features + 1)
         examples = [(np.append(active, np.int32(n_features)), label) for active, label in examples]
         for active, label in examples * self.epochs:
-            root = np.sqrt(n[active])
+            root, present = np.sqrt(n[active]), values[active]
             weights = self._weights(z[active], root)
-            gradient = _sigmoid(weights.sum()) - label
+            gradient = (_sigmoid((weights * present).sum()) - label) * present
             n[active] += gradient**2
             z[active] += gradient - weights * (np.sqrt(n[active]) - root) / self.alpha
-        return self._weights(z, np.sqrt(n))
+        return values * self._weights(z, np.sqrt(n))
 
     def _weights(self, z: np.ndarray, root: np.ndarray) -> np.ndarray:
         """The closed-form minimiser. The last coordinate is the intercept, without L1 penalty."""
@@ -156,15 +173,14 @@ class Ftrl:
 
 
 def train(examples: DataFrame, label: str = "toxic", learner: Ftrl = Ftrl()) -> ToxicityModel:
-    """Learn from ``text`` and a ``label`` of 0 or 1, on all rows where that is not NULL.
+    """Learn from ``text`` and a ``label``, toxic if above 0, on all rows where it is not NULL.
 
     Copies of a text with the same label count once. Shards and their order follow from the texts
     alone, so the model does not depend on the cluster. Without examples, all texts score one half.
     """
+    is_toxic = (F.col(label).cast("double") > 0).cast("int")
     labelled = store_columns(
-        examples.select(
-            F.coalesce("text", F.lit("")).alias("text"), F.col(label).cast("int").alias("label")
-        )
+        examples.select(F.coalesce("text", F.lit("")).alias("text"), is_toxic.alias("label"))
         .where("label IS NOT NULL")
         .distinct()
         .withColumn("place", F.xxhash64("text", "label")),
@@ -231,7 +247,8 @@ def _shards(rows: DataFrame, n_shards: int) -> GroupedData:
 def _learn_shard(
     learner: Ftrl, actives: Sequence[np.ndarray], labels: pa.ChunkedArray, features: np.ndarray
 ) -> pa.Table:
-    weights = learner.learn(list(zip(actives, labels.to_pylist(), strict=True)), len(features))
+    examples = list(zip(actives, labels.to_pylist(), strict=True))
+    weights = learner.learn(examples, learner.feature_values(examples, len(features)))
     table = pa.table({"feature": np.append(features, _INTERCEPT), "weight": weights})
     return table.filter(weights != 0)
 

@@ -35,11 +35,12 @@ def model(spark):
     return train(examples(spark, [*EXAMPLES, (None, 0), ("zork", None)]), learner=SHARDED)
 
 
-def test_learning_follows_the_per_coordinate_update():
+@pytest.mark.parametrize("values", [[1.0] * 8, [0.0, 0.2, 0.5, 1.0, 1.5, 2.0, 3.0, 5.0]])
+def test_learning_follows_the_per_coordinate_update(values):
     learner = Ftrl(alpha=0.5, l1=0.7, l1_growth=0.0, l2=0.3, epochs=2)
     dice = random.Random(0)
     rows = [(sorted(dice.sample(range(8), 3)), dice.random() < 0.4) for _ in range(60)]
-    z, n = [0.0] * 9, [0.0] * 9
+    z, n, x = [0.0] * 9, [0.0] * 9, [*values, 1.0]
 
     def weight(i: int) -> float:
         l1 = learner.l1 if i < 8 else 0
@@ -48,12 +49,20 @@ def test_learning_follows_the_per_coordinate_update():
 
     for active, label in rows * 2:
         weights = {i: weight(i) for i in [*active, 8]}
-        gradient = 1 / (1 + math.exp(-sum(weights.values()))) - label
+        error = 1 / (1 + math.exp(-sum(w * x[i] for i, w in weights.items()))) - label
         for i, w in weights.items():
+            gradient = error * x[i]
             z[i] += gradient - w * (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha
             n[i] += gradient**2
-    learned = learner.learn([(np.int32(active), label) for active, label in rows], 8)
-    np.testing.assert_allclose(learned, [weight(i) for i in range(9)], atol=1e-12)
+    learned = learner.learn([(np.int32(active), label) for active, label in rows], np.array(values))
+    np.testing.assert_allclose(learned, [x[i] * weight(i) for i in range(9)], atol=1e-12)
+
+
+def test_a_feature_is_valued_by_how_well_it_tells_the_labels_apart():
+    rows = [([0, 1, 2], 1)] * 3 + [([0, 1], 1)] * 7 + [([0], 0)] * 90
+    everywhere, often_toxic, seldom_toxic, unseen = Ftrl(smoothing=10).feature_values(rows, 4)
+    assert everywhere == unseen == 0
+    assert (often_toxic, seldom_toxic) == pytest.approx((math.log(11) ** 2, math.log(4) ** 2))
 
 
 def test_features_stay_within_one_text_and_count_once():
@@ -95,6 +104,7 @@ def test_empty_and_one_sided_tables(spark, model):
     assert model.score(docs.limit(0)).count() == 0
     assert train(examples(spark, [])).score(docs).first().score == 0.5
     assert train(examples(spark, [("fine", 0)])).score(docs).first().score < 0.5
+    assert train(examples(spark, [("zork", 2)])).score(docs).first().score > 0.5
 
 
 def test_held_out_documents_are_judged_without_their_labels(spark, sample_dir, tmp_path):
