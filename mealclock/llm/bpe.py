@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -29,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Stands for no token, at a position that was merged away, and for the rank of no pair.
 _NONE = 2**31 - 1
+# With no more unfinished pieces than this, a step on arrays costs more than one on each piece.
+_FEW_PIECES = 12
 
 
 @dataclass(frozen=True)
@@ -148,7 +151,7 @@ class BytePairEncoding:
             values = np.concatenate([[rank * width + position], passed])
             nodes[root + path] = np.minimum.accumulate(values)
 
-        while (rows := rows[tree[rows, 1] < _NONE * width]).size:
+        while (rows := rows[tree[rows, 1] < _NONE * width]).size > _FEW_PIECES:
             token, at = divmod(tree[rows, 1], width)
             before, absorbed = preceding[rows, at], following[rows, at]
             after = following[rows, absorbed]
@@ -157,6 +160,34 @@ class BytePairEncoding:
             update(rows, absorbed, _NONE)
             update(rows, before, self._rank(grid[rows, before], token))
             update(rows, at, self._rank(token, grid[rows, after]))
+        for row in rows:
+            self._finish(*(memoryview(table[row]) for table in (grid, tree, following, preceding)))
+
+    def _finish(
+        self, ids: memoryview, tree: memoryview, following: memoryview, preceding: memoryview
+    ) -> None:
+        """Make the remaining merges of one row of :meth:`_merge`, such as a very long piece."""
+        width, rank_of = len(ids), self._ranks_by_pair.get
+
+        def update(position: int, rank: int) -> None:
+            node, least = width + position, rank * width + position
+            while node and tree[node] != least:
+                tree[node] = least
+                node, least = node >> 1, min(least, tree[node ^ 1])
+
+        while tree[1] < _NONE * width:
+            token, at = divmod(tree[1], width)
+            before, absorbed = preceding[at], following[at]
+            after = following[absorbed]
+            ids[at], ids[absorbed] = token, _NONE
+            following[at], preceding[after] = after, at
+            update(absorbed, _NONE)
+            update(before, rank_of(ids[before] << 32 | token, _NONE))
+            update(at, rank_of(token << 32 | ids[after], _NONE))
+
+    @cached_property
+    def _ranks_by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.merged.tolist(), strict=True))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left << 32 | right
