@@ -239,9 +239,9 @@ def _fit_weights(
 
 
 def _shards(rows: DataFrame, n_shards: int) -> GroupedData:
-    """The rows by shard. A fixed number of partitions keeps Spark from merging small ones."""
-    dealt = rows.withColumn("shard", F.pmod("place", F.lit(n_shards)))
-    return dealt.repartition(2 * n_shards, "shard").groupBy("shard")
+    """The rows by shard, one to a task. Partitioning by hash would give some tasks several."""
+    dealt = rows.withColumn("shard", F.pmod("place", F.lit(n_shards)).cast("int"))
+    return dealt.repartitionById(n_shards, "shard").groupBy("shard")
 
 
 def _learn_shard(
