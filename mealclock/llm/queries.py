@@ -23,6 +23,7 @@ from mealclock.llm.near_dedup import find_near_copies
 from mealclock.llm.token_files import TextEncoder, read_token_files, write_token_files
 from mealclock.llm.toxicity import train as train_toxicity
 from mealclock.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter
+from mealclock.llm.warc import WarcWriter, read_records
 from mealclock.operators.lookup import Lookup
 from mealclock.runtime import scratch_folder
 from mealclock.sources.tables import table_path
@@ -117,8 +118,15 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
     )
 
 
+def warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files, and read back each record's kind, size and digest."""
+    folder = scratch_folder(spark, "warc")
+    WarcWriter().write(read(spark, data_dir, "pages"), folder)
+    return read_records(spark, folder, payloads=False).drop("url", "file", "offset")
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The Parquet table ``documents``, ``labels``, ``benchmark`` or ``pages`` of a folder."""
+    """One of a folder's Parquet tables, such as ``documents`` or ``pages``."""
     return spark.read.parquet(table_path(data_dir, table))
 
 

@@ -95,3 +95,21 @@ SELECT
     coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
 FROM worded LEFT JOIN hits USING (doc_id)
 """
+
+ARCHIVE_RECORDS = """
+WITH payloads AS (
+    SELECT
+        page_id,
+        strlen(coalesce(html, '')) AS payload_bytes,
+        sha256(coalesce(html, '')) AS payload_digest,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+)
+SELECT
+    page_id,
+    payload_bytes,
+    payload_digest,
+    if(payload_bytes >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM payloads
+"""

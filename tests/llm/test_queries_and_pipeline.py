@@ -16,6 +16,7 @@ STATEMENTS = {
     queries.exact_dedup: queries_sql.EXACT_COPY_GROUPS,
     queries.near_dedup: queries_sql.NEAR_COPY_GROUPS,
     queries.decontamination: queries_sql.BENCHMARK_OVERLAP,
+    queries.warc_archive: queries_sql.ARCHIVE_RECORDS,
 }
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(100, 15)
@@ -31,7 +32,7 @@ def data_dir(spark, tmp_path) -> str:
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_a_query_equals_its_sql(spark, sample_dir, query):
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "pages"):
             connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         expected = pa.table(connection.sql(STATEMENTS[query]).arrow())
     assert_same_rows(query(spark, sample_dir).toArrow(), expected)
