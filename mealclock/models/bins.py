@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,15 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealclock.models.quantiles import Summary
 from mealclock.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MAX_BINS = 32
-
-# Quantiles come from about this many rows, or fewer if they would exceed that many values.
-_SAMPLE_ROWS = 10_000
-_SAMPLE_VALUES = 4_000_000
+# A threshold misses its quantile by less than this share of the rows: half a bin.
+RANK_ERROR = 0.5 / MAX_BINS
 
 
 @dataclass(frozen=True)
@@ -28,12 +27,9 @@ class Bins:
     thresholds: tuple[tuple[float, ...], ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, n_rows: int, n_features: int) -> Bins:
-        """Cut the array ``features`` at its quantiles among rows picked by a hash of their id."""
-        every = math.ceil(n_rows / min(_SAMPLE_ROWS, _SAMPLE_VALUES // n_features))
-        sample = rows.where(F.xxhash64("order_id") % every == 0).select("features").toArrow()
-        values = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, n_features)
-        return cls(tuple(_thresholds(column) for column in values.T.astype(np.float64)))
+    def at_quantiles(cls, summaries: Iterable[Summary]) -> Bins:
+        """Cut each feature into bins of like weight. Every one that varies gets a threshold."""
+        return cls(tuple(map(_thresholds, summaries)))
 
     def of_features(self) -> Column:
         """The bins of the array ``features``, one byte each."""
@@ -49,15 +45,29 @@ class Bins:
         return binned("features")
 
 
-def _thresholds(sample: np.ndarray) -> tuple[float, ...]:
-    """Midpoints between values, narrowed to 32 bits.
+def _thresholds(summary: Summary) -> tuple[float, ...]:
+    """Midpoints between neighbouring values, narrowed to 32 bits where that leaves them between.
 
     A midpoint could otherwise fall exactly on a third value, whose side would then hang on the
     last bit of its scaling.
     """
-    values, counts = np.unique(sample, return_counts=True)
-    below = np.arange(len(values) - 1)
-    if len(values) > MAX_BINS:
-        ranks = np.arange(1, MAX_BINS) * len(sample) / MAX_BINS
-        below = counts.cumsum().searchsorted(ranks).clip(max=len(values) - 2)
-    return tuple(np.unique(np.float32(values[below] / 2 + values[below + 1] / 2)).tolist())
+    gaps = np.arange(len(summary.counts) - 1)
+    if len(gaps) >= MAX_BINS:
+        weights = np.minimum(summary.counts, _two_bins_worth(summary.counts))
+        ranks = np.arange(1, MAX_BINS) * weights.sum() / MAX_BINS
+        nearest = (weights.cumsum() - weights / 2).searchsorted(ranks) - 1
+        gaps = np.unique(nearest.clip(0, gaps[-1]))
+    below, above = summary.highs[gaps], summary.lows[gaps + 1]
+    with np.errstate(over="ignore", invalid="ignore"):
+        midpoints = np.float32(below / 2 + above / 2)
+    return tuple(np.where((below <= midpoints) & (midpoints < above), midpoints, below).tolist())
+
+
+def _two_bins_worth(counts: np.ndarray) -> float:
+    """The weight of two bins, once no value weighs more than that.
+
+    A frequent value so gets a threshold on either side, and leaves the rest to the other values.
+    """
+    heaviest = np.sort(counts)[: -MAX_BINS // 2 : -1]
+    others = counts.sum() - np.append(0, heaviest.cumsum())
+    return np.min(others / (MAX_BINS / 2 - np.arange(len(others))))

@@ -12,31 +12,33 @@ the work is done in *stages* of a few trees:
 
 With ``trees_per_stage=1`` every shape is fitted to up-to-date residuals. The default of 5 needs
 a fifth of the passes, at the price of shapes that were chosen up to four trees early. A model
-follows from the rows and the settings alone, whatever the size of the cluster.
+follows from the rows and the settings alone, whatever the size of the cluster, and whichever other
+fits share its passes (see :mod:`mealclock.models.passes`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+import random
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark import RDD
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealclock.functions.aggregates import rmse
-from mealclock.functions.numbers import double_sql
 from mealclock.functions.splits import SEED
 from mealclock.models.bins import Bins
-from mealclock.models.histograms import NO_CUT, Block, Stage, numbered_blocks, total
-from mealclock.models.losses import LOSSES
-from mealclock.models.matrix import Examples
-from mealclock.models.trees import ROOT, Split, Tree
-from mealclock.runtime import iterations
+from mealclock.models.histograms import NO_CUT, VALIDATION_SUMS, Objective, Stage
+from mealclock.models.losses import LOSSES, Loss
+from mealclock.models.matrix import Examples, NoExamplesError
+from mealclock.models.passes import Steps, shared_blocks
+from mealclock.models.trees import ROOT, Forest, Split, Tree
 
 # The most pairs of leaves whose sums one stage may bring back from the cluster.
 MAX_LEAF_PAIRS = 2_000_000
@@ -46,12 +48,13 @@ MAX_LEAF_PAIRS = 2_000_000
 class Booster:
     """The settings of a boosted model.
 
-    ``row_sample`` and ``feature_sample`` are drawn anew for each tree. ``l2_penalty`` draws the
-    values of small leaves towards zero. A split stays only if it lowers the penalised loss by
-    more than ``min_split_gain``; where ``max_leaves`` binds, the best splits stay.
+    ``loss`` is the name of a built-in one, or a caller's own. ``row_sample`` and ``feature_sample``
+    are drawn anew for each tree. ``l2_penalty`` draws the values of small leaves towards zero. A
+    split stays only if it lowers the penalised loss by more than ``min_split_gain``; where
+    ``max_leaves`` binds, the best splits stay.
     """
 
-    loss: str = "squared"
+    loss: str | Loss = "squared"
     n_trees: int = 100
     max_depth: int = 4
     max_leaves: int | None = None
@@ -65,13 +68,42 @@ class Booster:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.loss not in LOSSES:
+        if isinstance(self.loss, str) and self.loss not in LOSSES:
             raise ValueError(f"Unknown loss {self.loss!r}; choose from {', '.join(LOSSES)}")
         if not (0 < self.row_sample <= 1 and 0 < self.feature_sample <= 1):
             raise ValueError("row_sample and feature_sample must be above 0 and at most 1")
         if self.trees_per_stage**2 * 4**self.max_depth > MAX_LEAF_PAIRS:
             raise ValueError("Trees this deep need a lower trees_per_stage")
 
+    @property
+    def loss_function(self) -> Loss:
+        """The loss, also where it is given by name."""
+        return LOSSES[self.loss] if isinstance(self.loss, str) else self.loss
+
+    @property
+    def classifies(self) -> bool:
+        """Whether predictions are probabilities."""
+        return self.loss_function.link == "logit"
+
+    def describe(self) -> dict[str, Any]:
+        """The settings as JSON."""
+        if isinstance(self.loss, str):
+            return dict(vars(self))
+        return vars(self) | {"loss": {"name": self.loss.name, "link": self.loss.link}}
+
+    def variation(self, turn: int, dice: random.Random) -> Booster:
+        """These settings on a search's first turn, and random ones near them on any later."""
+        if turn == 0:
+            return self
+        deepest = int(math.log(MAX_LEAF_PAIRS / self.trees_per_stage**2, 4))
+        return replace(
+            self,
+            max_depth=min(max(1, self.max_depth + dice.choice((-1, 0, 1))), deepest),
+            learning_rate=round(self.learning_rate * 2 ** dice.uniform(-1, 1), 3),
+            feature_sample=round(min(1.0, self.feature_sample * 2 ** dice.uniform(-1, 0.5)), 2),
+            l2_penalty=round(self.l2_penalty * 10 ** dice.uniform(-1, 1), 1),
+        )
+
     def fit(
         self, examples: Examples, validation: Column | None = None, patience: int | None = None
     ) -> BoostedTrees:
@@ -81,72 +113,133 @@ class Booster:
         the RMSE after each tree. With ``patience``, training ends once that many trees in a row
         have not lowered it, and the model is cut back to its best tree.
         """
-        loss = LOSSES[self.loss]
-        validates = F.lit(False) if validation is None else validation
-        rows = examples.binned.withColumn("validates", validates)
-        trees: list[Tree] = []
-        curve: list[float] = []
-        with iterations(rows.sparkSession) as keep:
-            blocks = keep(numbered_blocks(rows.where(f"validates OR {loss.admissible}")))
-            n_validating, n_learning, label_sum = np.zeros(3) + total(blocks, Block.census)
-            if n_learning == 0:
-                raise ValueError("There are no examples to fit a model to")
-            base_score = loss.link(label_sum / n_learning)
-            update = partial(Block.shifted, added=base_score)
-            while len(trees) < self.n_trees:
-                blocks = keep(blocks.mapValues(update))
-                stage = self._grow_shapes(blocks, examples.bins, len(trees))
-                grown, steps = self._fit_stage(stage, total(blocks, stage.leaf_sums), examples.bins)
-                trees += grown
-                update = partial(stage.advanced, steps)
-                if n_validating:
-                    errors = total(blocks, partial(stage.squared_errors, steps))
-                    curve += np.sqrt(errors / n_validating).tolist()
-                if patience is not None and (last := _stopping_point(curve, patience)):
-                    del curve[last:], trees[last:]
-                    break
-        n_best = int(np.argmin(curve)) + 1 if patience is not None and curve else len(trees)
-        return BoostedTrees(self, base_score, trees[:n_best], curve, trees[n_best:])
-
-    def _grow_shapes(self, blocks: RDD, bins: Bins, n_grown: int) -> Stage:
-        """Draw the next trees' features, and split all their nodes level by level."""
-        n_cuts = np.array([len(thresholds) for thresholds in bins.thresholds])
-        usable, dice = np.flatnonzero(n_cuts), np.random.default_rng([self.seed, n_grown, 1])
-        offered = np.zeros((min(self.trees_per_stage, self.n_trees - n_grown), len(n_cuts)), bool)
+        fit = BoosterFit(self, examples.bins, validated=validation is not None, patience=patience)
+        held_out = F.lit(False) if validation is None else validation
+        with shared_blocks(examples.binned, held_out, [F.lit(True)]) as blocks:
+            return next(blocks.run([fit])).model()
+
+
+class BoosterFit:
+    """A booster in training on one ``subset`` of some shared blocks."""
+
+    def __init__(
+        self,
+        settings: Booster,
+        bins: Bins,
+        subset: int = 0,
+        validated: bool = False,
+        patience: int | None = None,
+    ) -> None:
+        if settings.loss_function.derivatives is None:
+            raise ValueError(f"The loss {settings.loss_function.name} lacks its derivatives")
+        self.key, self.is_finished = uuid.uuid4().hex, False
+        self._settings, self._bins, self._patience = settings, bins, patience
+        self._objective = Objective(self.key, settings.loss_function, subset, validated)
+        self._n_cuts = np.array([len(thresholds) for thresholds in bins.thresholds])
+        self._trees: list[Tree] = []
+        self._scores: list[dict[str, float]] = []
+
+    @property
+    def n_sums(self) -> int:
+        """About the most sums that it wants from a block: for splits, or for pairs of leaves."""
+        n_leaves = self._settings.trees_per_stage * 2**self._settings.max_depth
+        n_candidates = self._settings.feature_sample * self._n_cuts.sum()
+        return int(n_leaves * max(3 * n_candidates / 4, n_leaves / 2))
+
+    def prepare(self) -> Steps:
+        """Start all rows at the mean label."""
+        self._n_validating, n_learning, label_sum = yield self._objective.census
+        if n_learning == 0:
+            raise NoExamplesError
+        self._base_score = self._objective.loss.score(label_sum / n_learning)
+        self.update = partial(self._objective.started, self._base_score)
+
+    def next_stage(self) -> list[Steps]:
+        """Judge the last trees in the same pass in which the next ones start to grow."""
+        is_complete = len(self._trees) == self._settings.n_trees
+        return [self._judge()] if is_complete else [self._judge(), self._grow()]
+
+    def model(self) -> BoostedTrees:
+        """The result of the finished fit."""
+        curve, n_best = self._curve(), len(self._trees)
+        if self._patience is not None and curve:
+            n_best = int(np.argmin(curve)) + 1
+        kept, discarded = self._trees[:n_best], self._trees[n_best:]
+        scores = self._scores[n_best - 1] | {"rmse": curve[n_best - 1]} if curve else {}
+        return BoostedTrees(self._settings, self._base_score, kept, curve, discarded, scores)
+
+    def _curve(self) -> list[float]:
+        return [math.sqrt(scores["mse"]) for scores in self._scores]
+
+    def _judge(self) -> Steps:
+        errors = yield self._objective.errors
+        if self._n_validating:
+            means = (errors / self._n_validating).tolist()
+            self._scores += [dict(zip(VALIDATION_SUMS, own, strict=True)) for own in means]
+        last = self._patience is not None and _stopping_point(self._curve(), self._patience)
+        self.is_finished = bool(last) or len(self._trees) == self._settings.n_trees
+        if last:
+            del self._scores[last:], self._trees[last:]
+
+    def _grow(self) -> Steps:
+        """Split all nodes of the next trees level by level, and then give their leaves values."""
+        stage = self._drawn_stage()
+        sums = yield stage.split_sums
+        if self.is_finished:
+            return
+        while deeper := self._deepened(stage, sums):
+            stage = deeper
+            if len(stage.cuts) == self._settings.max_depth:
+                break
+            sums = stage.with_siblings(sums, (yield stage.split_sums))
+        steps = self._fit_stage(stage, (yield stage.leaf_sums))
+        self.update = partial(stage.advanced, steps)
+        self.is_finished = len(self._trees) == self._settings.n_trees and not self._n_validating
+
+    def _drawn_stage(self) -> Stage:
+        """The roots of the next trees, with the rows and features that each may use."""
+        settings, n_grown = self._settings, len(self._trees)
+        n_trees = min(settings.trees_per_stage, settings.n_trees - n_grown)
+        dice = np.random.default_rng([settings.seed, n_grown, 1])
+        usable, offered = np.flatnonzero(self._n_cuts), np.zeros((n_trees, len(self._n_cuts)), bool)
         for row in offered:
-            row[dice.permutation(usable)[: math.ceil(self.feature_sample * len(usable))]] = True
-        stage = Stage(LOSSES[self.loss], (self.seed, n_grown, 2), self.row_sample, n_cuts, offered)
+            row[dice.permutation(usable)[: math.ceil(settings.feature_sample * len(usable))]] = True
+        draws = dice.integers(2**32, size=n_trees, dtype=np.uint32) | 1
+        return Stage(self._objective, settings.row_sample, draws, self._n_cuts, offered)
+
+    def _deepened(self, stage: Stage, sums: np.ndarray) -> Stage | None:
+        """The stage with each lowest node's best split, unless none of them gains anything."""
         tree, feature, cut = stage.candidates()
-        by_tree = [np.flatnonzero(tree == number) for number in range(stage.n_trees)]
-        for _ in range(self.max_depth):
-            sums = total(blocks, stage.split_sums)
-            whole, right = sums[..., tree], sums[..., stage.n_trees :]
-            is_wide = np.minimum(whole[0] - right[0], right[0]) >= max(1, self.min_leaf_rows)
-            gains = self._gain(whole - right, right) * is_wide
-            if not np.any(gains > 0):
-                break
-            best = np.array([own[gains[:, own].argmax(axis=1)] for own in by_tree])
-            splits = gains[np.arange(stage.n_leaves), best] > 0
-            stage = stage.deepened(feature[best], np.where(splits, cut[best], NO_CUT))
-        return stage
-
-    def _fit_stage(
-        self, stage: Stage, leaf_sums: np.ndarray, bins: Bins
-    ) -> tuple[list[Tree], np.ndarray]:
-        """The stage's trees, and what each adds to the score by place in its lowest level."""
-        trees, steps = [], np.zeros((stage.n_trees, stage.n_leaves))
-        for index, sums in enumerate(leaf_sums):
+        whole, right = sums[..., tree], sums[..., stage.n_trees :]
+        left = whole - right
+        is_wide = np.minimum(left[0], right[0]) >= max(1, self._settings.min_leaf_rows)
+        gains = self._gain(left, right) * is_wide
+        if not (self._settings.max_depth and np.any(gains > 0)):
+            return None
+        by_tree = (np.flatnonzero(tree == number) for number in range(stage.n_trees))
+        best = np.array([own[gains[:, own].argmax(axis=1)] for own in by_tree])
+        chosen = np.arange(stage.n_leaves), best
+        splits = gains[chosen] > 0
+        is_right_smaller = ~splits | (right[0][chosen] < left[0][chosen])
+        return stage.deepened(feature[best], np.where(splits, cut[best], NO_CUT), is_right_smaller)
+
+    def _fit_stage(self, stage: Stage, leaf_sums: np.ndarray) -> np.ndarray:
+        """Add the stage's trees. Returns what each adds to the score by place in its last level."""
+        steps, thresholds = np.zeros((stage.n_trees, stage.n_leaves)), self._bins.thresholds
+        for index in range(stage.n_trees):
             shape = {
-                2**level + place: Split(int(feature), bins.thresholds[feature][cut])
+                2**level + place: Split(int(feature), thresholds[feature][cut])
                 for level, (features, cuts) in enumerate(zip(stage.features, stage.cuts))
                 for place, (feature, cut) in enumerate(zip(features[index], cuts[index]))
                 if cut != NO_CUT
             }
-            n_rows, pull, curvature = sums[:, :3].T
-            corrected = np.sum(sums[:, 3:] * steps.ravel(), axis=1)
-            trees.append(self._fit_leaves(shape, np.array([n_rows, pull - corrected, curvature])))
-            steps[index] = [trees[-1].value_at(stage.n_leaves + n) for n in range(stage.n_leaves)]
-        return trees, steps
+            own, shared, leaf_sums = np.split(leaf_sums, [3, 3 + index * stage.n_leaves])
+            n_rows, pull, curvature = own
+            corrected = np.sum(shared * steps[:index].reshape(-1, 1), axis=0)
+            tree = self._fit_leaves(shape, np.array([n_rows, pull - corrected, curvature]))
+            steps[index] = [tree.value_at(stage.n_leaves + n) for n in range(stage.n_leaves)]
+            self._trees.append(tree)
+        return steps
 
     def _fit_leaves(self, shape: dict[int, Split], lowest_level: np.ndarray) -> Tree:
         """Keep the worthwhile splits of ``shape``, best first, and set the leaves' values."""
@@ -156,19 +249,19 @@ class Booster:
         gains = self._gain(sums[:, ::2], sums[:, 1::2]).tolist()
 
         splits, leaves = {}, {ROOT}
-        while len(leaves) != self.max_leaves:
+        while len(leaves) != self._settings.max_leaves:
             best = max(sorted(leaves & shape.keys()), key=gains.__getitem__, default=None)
-            if best is None or gains[best] <= self.min_split_gain:
+            if best is None or gains[best] <= self._settings.min_split_gain:
                 break
             splits[best] = shape[best]._replace(gain=gains[best], cover=float(sums[0, best]))
             leaves = (leaves - {best}) | {2 * best, 2 * best + 1}
-        values = (self.learning_rate * self._step(sums)).tolist()
+        values = (self._settings.learning_rate * self._step(sums)).tolist()
         return Tree(splits, {leaf: values[leaf] for leaf in sorted(leaves)})
 
     def _step(self, sums: np.ndarray) -> np.ndarray:
         """The penalised Newton step for sums of rows, pull and curvature; 0 without rows."""
         n_rows, pull, curvature = sums
-        return pull / np.where(n_rows > 0, curvature + self.l2_penalty, np.inf)
+        return pull / np.where(n_rows > 0, curvature + self._settings.l2_penalty, np.inf)
 
     def _gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The loss that two leaves remove beyond what they would as one."""
@@ -178,10 +271,10 @@ class Booster:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model. It scores inside the JVM as one expression, in batches and streams alike.
+    """A fitted model. It scores Arrow batches of rows, in tables and streams alike.
 
-    Two records of training are not saved with it: the ``validation_rmse`` after each tree that
-    was grown, and the ``discarded`` trees that early stopping cut off.
+    Three records of training are not saved with it: the ``validation_rmse`` after each tree that
+    was grown, the ``discarded`` trees that early stopping cut off, and its ``validation_scores``.
     """
 
     settings: Booster
@@ -189,49 +282,70 @@ class BoostedTrees:
     trees: list[Tree]
     validation_rmse: list[float] = field(default_factory=list)
     discarded: list[Tree] = field(default_factory=list)
+    validation_scores: dict[str, float] = field(default_factory=dict)
+
+    def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
+        """The rows with :meth:`prediction` as one more column."""
+        return rows.withColumn(column, self.prediction())
 
-    def prediction(self) -> Column:
+    def importances(self) -> dict[int, float]:
+        """By feature, the loss that the splits on it removed."""
+        gains = Counter()
+        for tree in self.trees:
+            for split in tree.splits.values():
+                gains[split.feature] += split.gain
+        return gains
+
+    def prediction(self, features: Column | str = "features") -> Column:
         """The prediction from the array ``features``: seconds, or a classifier's probability."""
-        # A fold rather than a chain of additions, which would outgrow one generated JVM method.
-        score = (
-            f"aggregate({_values_sql(self.trees)}, {double_sql(self.base_score)}, "
-            "(total, value) -> total + value)"
-        )
-        return F.expr(LOSSES[self.settings.loss].prediction_sql(score))
+        forest, loss = Forest.of(self.trees), self.settings.loss_function
+        base_score = self.base_score
+
+        @F.arrow_udf("double")
+        def boosted(rows: pa.Array) -> pa.Array:
+            present = np.asarray(rows.is_valid())
+            scores = np.full(len(rows), base_score)
+            scores[present] = sum(forest.values(rows.drop_null()), scores[present])
+            return pa.array(loss.predict(scores), mask=~present)
+
+        return boosted(features)
 
     def rmse_by_tree(self, rows: DataFrame, label: str = "duration") -> list[float]:
         """The RMSE on ``rows`` after each tree that was grown, from one scan."""
-        running = (
-            f"aggregate({_values_sql(self.trees + self.discarded)}, "
-            f"array({double_sql(self.base_score)}), "
-            "(totals, value) -> array_append(totals, element_at(totals, -1) + value), "
-            "totals -> slice(totals, 2, size(totals)))"
-        )
+        forest, loss = Forest.of(self.trees + self.discarded), self.settings.loss_function
+        base_score = self.base_score
+
+        def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for features, labels in (batch.columns for batch in batches):
+                scores = base_score + np.cumsum(list(forest.values(features)), axis=0)
+                squares = np.sum((loss.predict(scores) - labels.to_numpy()) ** 2, axis=1)
+                yield pa.record_batch({"n": [len(labels)], "squares": [squares]})
+
         errors = (
-            rows.selectExpr(label, f"posexplode_outer({running}) AS (step, score)")
-            .withColumn("estimate", F.expr(LOSSES[self.settings.loss].prediction_sql("score")))
+            rows.select("features", label)
+            .dropna()
+            .mapInArrow(measure, "n long, squares array<double>")
+            .selectExpr("n", "posexplode(squares) AS (step, squares)")
             .groupBy("step")
-            .agg(rmse(label, "estimate"))
+            .agg(F.sqrt(F.sum("squares") / F.sum("n")))
         )
         return [error for _, error in sorted(errors.collect())]
 
-    def to_json(self) -> dict[str, Any]:
-        """The model as lists and numbers."""
+    def to_json(self, folder: str | None = None) -> dict[str, Any]:
+        """The model as lists and numbers. It has nothing to put into a ``folder``."""
         return {
-            "settings": asdict(self.settings),
+            "settings": self.settings.describe(),
             "base_score": self.base_score,
             "trees": [tree.to_json() for tree in self.trees],
         }
 
     @classmethod
-    def from_json(cls, saved: dict[str, Any]) -> BoostedTrees:
+    def from_json(cls, saved: dict[str, Any], folder: str | None = None) -> BoostedTrees:
         """The model that :meth:`to_json` stands for."""
-        trees = [Tree.from_json(tree) for tree in saved["trees"]]
-        return cls(Booster(**saved["settings"]), saved["base_score"], trees)
-
-
-def _values_sql(trees: Sequence[Tree]) -> str:
-    return f"array({', '.join(tree.value_sql() for tree in trees)})"
+        trees, settings = [Tree.from_json(tree) for tree in saved["trees"]], saved["settings"]
+        if not isinstance(settings["loss"], str):
+            settings = settings | {"loss": Loss(**settings["loss"])}
+        return cls(Booster(**settings), saved["base_score"], trees)
 
 
 def _stopping_point(curve: Sequence[float], patience: int) -> int | None:

@@ -1,21 +1,15 @@
-"""The sums over rows from which boosted trees are grown, a block of binned rows at a time.
-
-A fit comes back to the same rows a hundred times and more, for a small matrix of sums each time.
-So its blocks are cached as arrays in an RDD, where a pass needs neither planning nor decoding.
-"""
+"""The sums over a block of binned rows from which boosted trees are grown."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import DataFrame, Row
 
+from mealclock.functions.aggregates import DECISION_THRESHOLD
+from mealclock.models.bins import MAX_BINS
 from mealclock.models.losses import Loss
+from mealclock.models.passes import Block, Progress
 from mealclock.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,76 +17,67 @@ ship_with_tasks(__name__)
 # The cut of a node that does not split. No bin lies above it, so all its rows go left.
 NO_CUT = 255
 
-# No task, and not the session either, adds up the sums of more than this many others.
-_FAN_IN = 32
+# What is summed over the validation rows after each tree, named for its mean.
+VALIDATION_SUMS = ("mse", "mae", "accuracy")
 
 
 @dataclass(frozen=True)
-class Block:
-    """Some examples: ``bins[feature, row]``, and each row's label, role and score so far."""
-
-    bins: np.ndarray
-    labels: np.ndarray
-    validates: np.ndarray
-    scores: np.ndarray
-
-    def census(self) -> np.ndarray:
-        """The number of validation rows, that of the others, and the sum of the others' labels."""
-        learning = self.labels[~self.validates]
-        return np.array([self.validates.sum(), len(learning), learning.sum()])
-
-    def shifted(self, added: np.ndarray | float) -> Block:
-        """The block with more added to its scores."""
-        return replace(self, scores=self.scores + added)
+class Objective:
+    """The loss of the fit ``key`` on a subset of the rows, less any that it is ``validated`` on."""
 
+    key: str
+    loss: Loss
+    subset: int = 0
+    validated: bool = False
 
-def numbered_blocks(rows: DataFrame) -> RDD[tuple[int, Block]]:
-    """Each partition of rows with ``bins``, ``label`` and ``validates`` as one block."""
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = {name: np.asarray(batch[name]).tobytes() for name in ("label", "validates")}
-            yield pa.RecordBatch.from_pylist([columns | {"bins": b"".join(batch["bins"].tolist())}])
-
-    def join(number: int, parts: Iterable[Row]) -> Iterator[tuple[int, Block]]:
-        if columns := [b"".join(column) for column in zip(*parts)]:
-            labels, validates, bins = map(np.frombuffer, columns, (float, bool, np.uint8))
-            bins = bins.reshape(len(labels), -1).T.copy()
-            yield number, Block(bins, labels, validates, np.zeros(len(labels)))
+    def learning(self, block: Block) -> np.ndarray:
+        """Whether each row is learned from."""
+        is_usable = block.subsets[self.subset] & (block.labels > self.loss.labels_above)
+        return is_usable & ~block.validates if self.validated else is_usable
 
-    packed = rows.mapInArrow(pack, "label binary, validates binary, bins binary")
-    return packed.rdd.mapPartitionsWithIndex(join)
+    def validating(self, block: Block) -> np.ndarray:
+        """Whether each row is held out to judge the fit."""
+        is_labelled = block.subsets[self.subset] & ~np.isnan(block.labels)
+        return is_labelled & block.validates & self.validated
 
+    def census(self, block: Block) -> np.ndarray:
+        """The number of validating rows, that of learning ones, and the sum of their labels."""
+        labels = block.labels[self.learning(block)]
+        return np.array([self.validating(block).sum(), len(labels), labels.sum()])
 
-def total(blocks: RDD[tuple[int, Block]], measure: Callable[[Block], np.ndarray]) -> np.ndarray:
-    """The sum over all blocks. It is taken in their order, so it always rounds the same way."""
+    def started(self, score: float, block: Block) -> Progress:
+        """The progress before the first tree."""
+        return Progress(np.full(len(block.labels), score), np.zeros((0, len(VALIDATION_SUMS))))
 
-    def in_order(sums: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
-        return sum(part for _, part in sorted(sums, key=itemgetter(0)))
+    def errors(self, block: Block) -> np.ndarray:
+        """The ``VALIDATION_SUMS`` after each tree of the last stage."""
+        return block.progress[self.key].errors
 
-    sums, n_sums = blocks.mapValues(measure), blocks.getNumPartitions()
-    while n_sums > _FAN_IN:
-        n_sums = -(-n_sums // _FAN_IN)
-        sums = sums.groupBy(lambda numbered: numbered[0] // _FAN_IN, n_sums).mapValues(in_order)
-    return in_order(sums.collect())
+    def derivatives(self, block: Block) -> tuple[np.ndarray, np.ndarray | float]:
+        """Each row's pull and curvature at its present score."""
+        predictions = self.loss.predict(block.progress[self.key].scores)
+        return self.loss.derivatives(block.labels, predictions)
 
 
 @dataclass(frozen=True)
 class Stage:
     """Trees whose shapes grow together, a level per pass.
 
-    Tree ``t`` may split on the features where ``offered[t]`` is true, and learns from a share
-    ``row_sample`` of the rows that follows from ``seed``. ``features[level]`` and ``cuts[level]``
-    say by tree and node that the bins up to the cut go left.
+    Tree ``t`` may split on the features where ``offered[t]`` is true. It learns from the share
+    ``row_sample`` of the rows whose lots, times the odd number ``draws[t]``, are lowest.
+    ``features[level]`` and ``cuts[level]`` say by tree and node that the bins up to the cut go
+    left. Only one child of each node in the last of these levels is tallied, that on the side
+    ``smaller``; the other's sums are the rest of its parent's.
     """
 
-    loss: Loss
-    seed: tuple[int, ...]
+    objective: Objective
     row_sample: float
+    draws: np.ndarray
     n_cuts: np.ndarray
     offered: np.ndarray
     features: tuple[np.ndarray, ...] = ()
     cuts: tuple[np.ndarray, ...] = ()
+    smaller: np.ndarray | None = None
 
     @property
     def n_trees(self) -> int:
@@ -104,73 +89,115 @@ class Stage:
         """The places in each tree's lowest level, whether or not a row can reach them."""
         return 2 ** len(self.cuts)
 
-    def deepened(self, features: np.ndarray, cuts: np.ndarray) -> Stage:
-        """The stage with one more level."""
-        return replace(self, features=(*self.features, features), cuts=(*self.cuts, cuts))
+    def deepened(self, features: np.ndarray, cuts: np.ndarray, smaller: np.ndarray) -> Stage:
+        """The stage with one more level. ``smaller`` is true where the right child is."""
+        levels = {"features": (*self.features, features), "cuts": (*self.cuts, cuts)}
+        return replace(self, smaller=smaller, **levels)
 
     def candidates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The tree, feature and cut of every possible split, as :meth:`split_sums` lists them."""
-        feature, tree = np.nonzero(self.offered.T)
-        sizes = self.n_cuts[feature]
+        by_tree = [np.concatenate(self._features_of(tree)) for tree in range(self.n_trees)]
+        feature = np.concatenate(by_tree)
+        tree, sizes = np.repeat(range(self.n_trees), list(map(len, by_tree))), self.n_cuts[feature]
         cut = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
         return np.repeat(tree, sizes), np.repeat(feature, sizes), cut
 
     def split_sums(self, block: Block) -> np.ndarray:
-        """Rows, pull and curvature by leaf: for each tree, then for each candidate's right side."""
-        leaves = np.where(self._sampled(block), self._leaves(block), self.n_leaves)
-        pull, curvature = self.loss.derivatives(block.labels, self.loss.predict(block.scores))
-        # One more place takes the rows that a tree does not learn from.
-        n_places = self.n_leaves + 1
-
-        def tally(cells: np.ndarray, weights: tuple, n_bins: int) -> np.ndarray:
-            sums = np.array([np.bincount(cells, each, n_bins * n_places) for each in weights])
-            return sums.reshape(3, n_bins, n_places)
-
-        columns = [tally(own, (None, pull, curvature), 1) for own in leaves]
-        for feature in np.flatnonzero(self.offered.any(axis=0)):
-            bins, n_bins = block.bins[feature], self.n_cuts[feature] + 1
-            # Rows in the lowest bin go right of no cut. For a dummy, that is nearly all of them.
-            rows = np.flatnonzero(bins > 0) if n_bins == 2 else slice(None)
-            cells, weights = bins[rows] * np.intp(n_places), (None, pull[rows], curvature[rows])
-            for tree in np.flatnonzero(self.offered[:, feature]):
-                by_bin = tally(cells + leaves[tree, rows], weights, n_bins)
-                columns.append(by_bin[:, :0:-1].cumsum(axis=1)[:, ::-1])
-        return np.concatenate(columns, axis=1).swapaxes(1, 2)[:, :-1]
+        """Rows, pull and curvature by tallied node: for each tree, then right of each candidate."""
+        derivatives, learning = self.objective.derivatives(block), self.objective.learning(block)
+        n_nodes, wholes, rights = max(1, self.n_leaves // 2), [], []
+        for tree in range(self.n_trees):
+            leaves, chosen = self._leaves(block, tree), learning & self._sampled(block, tree)
+            nodes = (leaves // 2).astype(np.intp)
+            if self.cuts:
+                chosen &= (leaves & 1) == self.smaller[tree].take(nodes)
+            rows, (graded, binary) = np.flatnonzero(chosen), self._features_of(tree)
+            wholes.append(_tally(nodes[None, rows], n_nodes, derivatives, rows))
+
+            cells = block.bins[graded].take(rows, axis=1) + nodes[rows] * MAX_BINS
+            by_bin = _tally(cells, n_nodes * MAX_BINS, derivatives, rows)
+            from_top = by_bin.reshape(3, -1, n_nodes, MAX_BINS).swapaxes(2, 3)[:, :, :0:-1]
+            is_cut = np.arange(MAX_BINS - 1) < self.n_cuts[graded, None]
+            rights.append(from_top.cumsum(axis=2)[:, :, ::-1][:, is_cut])
+
+            # Most features of two bins are dummies, so few rows are visited for all of them.
+            is_set = block.bins[binary].view(bool) & chosen
+            feature, rows = np.divmod(np.flatnonzero(is_set), len(chosen))
+            cells = feature * n_nodes + nodes[None, rows]
+            by_feature = _tally(cells, len(binary) * n_nodes, derivatives, rows)
+            rights.append(by_feature.reshape(3, -1, n_nodes))
+        return np.concatenate(wholes + rights, axis=1).swapaxes(1, 2).copy()
+
+    def with_siblings(self, parents: np.ndarray, tallied: np.ndarray) -> np.ndarray:
+        """The :meth:`split_sums` of all lowest nodes, from their parents' and the tallied ones'."""
+        owners = np.append(range(self.n_trees), self.candidates()[0])
+        right = np.where(self.smaller[owners].T, tallied, parents - tallied)
+        return np.stack([parents - right, right], axis=2).reshape(3, self.n_leaves, -1)
 
     def leaf_sums(self, block: Block) -> np.ndarray:
-        """By tree and leaf: rows, pull, curvature, and the curvature shared with earlier leaves."""
-        leaves, n = self._leaves(block), self.n_leaves
-        pull, curvature = self.loss.derivatives(block.labels, self.loss.predict(block.scores))
-        sums = np.zeros((self.n_trees, n, 3 + self.n_trees * n))
-        for tree, (own, counts) in enumerate(zip(leaves, self._sampled(block), strict=True)):
-            weights = (counts, counts * pull, counts * curvature)
-            columns = [np.bincount(own, each, n) for each in weights]
-            for earlier in leaves[:tree]:
-                columns.append(np.bincount(own * n + earlier, weights[2], n * n).reshape(n, n))
-            sums[tree, :, : 3 + tree * n] = np.column_stack(columns)
-        return sums
-
-    def squared_errors(self, steps: np.ndarray, block: Block) -> np.ndarray:
-        """The validation rows' squared errors after each tree, whose leaves add ``steps``."""
-        added = np.take_along_axis(steps, self._leaves(block)[:, block.validates], axis=1)
-        predictions = self.loss.predict(block.scores[block.validates] + added.cumsum(axis=0))
-        return np.sum((predictions - block.labels[block.validates]) ** 2, axis=1)
-
-    def advanced(self, steps: np.ndarray, block: Block) -> Block:
-        """The block with its scores after all the trees, whose leaves add ``steps``."""
-        return block.shifted(np.take_along_axis(steps, self._leaves(block), axis=1).sum(axis=0))
-
-    def _leaves(self, block: Block) -> np.ndarray:
-        """By tree and row, the place reached in the lowest level."""
-        n_rows, trees = len(block.labels), np.arange(self.n_trees)[:, None]
-        # Nodes are counted through all trees, so that a level's arrays can be read flat.
-        nodes = np.repeat(trees, n_rows, axis=1)
+        """By leaf, for tree after tree: rows, pull, curvature, and that in each earlier leaf."""
+        (pull, curvature), n = self.objective.derivatives(block), self.n_leaves
+        learning, earlier, sums = self.objective.learning(block), [], []
+        for tree in range(self.n_trees):
+            leaves = self._leaves(block, tree).astype(np.intp)
+            # One more place takes the rows that the tree does not learn from.
+            own = np.where(learning & self._sampled(block, tree), leaves, n)
+            sums.append(_tally(own[None], n + 1, (pull, curvature), slice(None))[:, 0])
+            for other in earlier:
+                sums.append(_weigh(other + own, n * (n + 1), curvature).reshape(n, n + 1))
+            earlier.append(leaves * (n + 1))
+        return np.concatenate(sums)[:, :n]
+
+    def advanced(self, steps: np.ndarray, block: Block) -> Progress:
+        """The fit's progress after all the trees, whose leaves add ``steps``."""
+        scores = block.progress[self.objective.key].scores.copy()
+        rows, errors = np.flatnonzero(self.objective.validating(block)), []
+        labels = block.labels[rows]
+        for tree, added in enumerate(steps):
+            scores += added.take(self._leaves(block, tree))
+            predictions = self.objective.loss.predict(scores[rows])
+            misses = np.abs(predictions - labels)
+            n_right = np.count_nonzero((predictions > DECISION_THRESHOLD) == (labels > 0))
+            errors.append([np.sum(misses**2), misses.sum(), n_right])
+        return Progress(scores, np.array(errors))
+
+    def _features_of(self, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """The features that the tree may split on: those of many bins, and those of two."""
+        features = np.flatnonzero(self.offered[tree])
+        return features[self.n_cuts[features] > 1], features[self.n_cuts[features] == 1]
+
+    def _leaves(self, block: Block, tree: int) -> np.ndarray:
+        """By row, the place reached in the tree's lowest level.
+
+        Comparing whole columns of bytes once per node is quicker than a lookup per row and level.
+        """
+        places = np.zeros(len(block.labels), np.min_scalar_type(self.n_leaves))
         for features, cuts in zip(self.features, self.cuts, strict=True):
-            bins = block.bins.take((features * n_rows).take(nodes) + np.arange(n_rows))
-            nodes = 2 * nodes + (bins > cuts.take(nodes))
-        return nodes - trees * self.n_leaves
-
-    def _sampled(self, block: Block) -> np.ndarray:
-        """By tree and row, whether the tree learns from the row."""
-        draws = np.random.default_rng(self.seed).random((self.n_trees, len(block.labels)))
-        return (draws < self.row_sample) & ~block.validates
+            goes_right = np.zeros(len(places), bool)
+            for node, cut in enumerate(cuts[tree].tolist()):
+                if cut != NO_CUT:
+                    goes_right |= (places == node) & (block.bins[features[tree, node]] > cut)
+            places += places + goes_right
+        return places
+
+    def _sampled(self, block: Block, tree: int) -> np.ndarray:
+        return block.lots * self.draws[tree] <= int(self.row_sample * (2**32 - 1))
+
+
+def _tally(
+    cells: np.ndarray, n_cells: int, derivatives: tuple, rows: np.ndarray | slice
+) -> np.ndarray:
+    """Rows, pull and curvature by line of ``cells``, each of which puts all ``rows`` in a cell."""
+    pull, curvature = (each[rows] if np.ndim(each) else each for each in derivatives)
+    sums = np.empty((3, len(cells), n_cells))
+    for own, (n_rows, pulls, curvatures) in zip(cells, sums.swapaxes(0, 1), strict=True):
+        n_rows[:], pulls[:] = np.bincount(own, None, n_cells), np.bincount(own, pull, n_cells)
+        is_constant = np.ndim(curvature) == 0
+        curvatures[:] = curvature * n_rows if is_constant else np.bincount(own, curvature, n_cells)
+    return sums
+
+
+def _weigh(cells: np.ndarray, n_cells: int, weights: np.ndarray | float) -> np.ndarray:
+    if np.ndim(weights):
+        return np.bincount(cells, weights, n_cells)
+    return weights * np.bincount(cells, None, n_cells)

@@ -1,10 +1,10 @@
-"""The losses that boosting can minimise."""
+"""The losses that boosting can minimise. A caller may bring further ones."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -15,46 +15,52 @@ ship_with_tasks(__name__)
 # Keeps a classifier's scores finite where one class is absent or perfectly separated.
 _TINY = 1e-6
 
+# Each link as the score that stands for a prediction, and the predictions that scores stand for.
+LINKS = {
+    "identity": (float, np.asarray),
+    "log": (math.log, np.exp),
+    "logit": (
+        lambda share: math.log((share + _TINY) / (1 - share + _TINY)),
+        lambda scores: 0.5 + 0.5 * np.tanh(scores / 2),
+    ),
+}
+
+Derivatives = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | float]]
+
 
 @dataclass(frozen=True)
 class Loss:
-    """Trees add up to a score. ``link`` turns a prediction into one, and ``predict`` turns it back.
+    """Trees add up to a score, which the ``link`` ties to the prediction.
 
     ``derivatives`` of labels and predictions are the *pull*, minus the first derivative of the loss
-    by the score, and the *curvature*, its second derivative. Rows whose ``label`` is not
-    ``admissible`` are left out of a fit.
+    by the score, and the *curvature*, its second derivative, which may be one number for all rows.
+    Only ``labels_above`` the limit are learned from. A saved model keeps just the ``name`` and the
+    link, so it scores without the caller's code.
     """
 
-    link: Callable[[float], float]
-    predict: Callable[[np.ndarray], np.ndarray]
-    predict_sql: str
-    derivatives: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-    admissible: str = "label IS NOT NULL"
+    name: str
+    derivatives: Derivatives | None = field(default=None, compare=False, repr=False)
+    link: str = "identity"
+    labels_above: float = field(default=-math.inf, compare=False)
 
-    def prediction_sql(self, score: str) -> str:
-        """SQL for the prediction that the SQL ``score`` stands for."""
-        return self.predict_sql.format(score=score)
+    def __post_init__(self) -> None:
+        if self.link not in LINKS:
+            raise ValueError(f"Unknown link {self.link!r}; choose from {', '.join(LINKS)}")
 
+    def score(self, prediction: float) -> float:
+        """The score that stands for a prediction."""
+        return LINKS[self.link][0](prediction)
 
-LOSSES = {
-    "squared": Loss(
-        link=float,
-        predict=np.asarray,
-        predict_sql="{score}",
-        derivatives=lambda label, mean: (label - mean, np.ones(len(label))),
-    ),
-    # Gamma deviance suits positive, skewed labels whose spread grows with their mean.
-    "gamma": Loss(
-        link=math.log,
-        predict=np.exp,
-        predict_sql="exp({score})",
-        derivatives=lambda label, mean: (label / mean - 1, label / mean),
-        admissible="label > 0",
-    ),
-    "logistic": Loss(
-        link=lambda share: math.log((share + _TINY) / (1 - share + _TINY)),
-        predict=lambda score: 0.5 + 0.5 * np.tanh(score / 2),
-        predict_sql="1 / (1 + exp(-({score})))",
-        derivatives=lambda label, chance: (label - chance, (chance * (1 - chance)).clip(_TINY)),
-    ),
-}
+    def predict(self, scores: np.ndarray) -> np.ndarray:
+        """The predictions that the scores stand for."""
+        return LINKS[self.link][1](scores)
+
+
+SQUARED = Loss("squared", lambda label, mean: (label - mean, 1.0))
+# Gamma deviance suits positive, skewed labels whose spread grows with their mean.
+GAMMA = Loss("gamma", lambda label, mean: (label / mean - 1, label / mean), "log", labels_above=0.0)
+LOGISTIC = Loss(
+    "logistic", lambda label, chance: (label - chance, (chance * (1 - chance)).clip(_TINY)), "logit"
+)
+
+LOSSES = {loss.name: loss for loss in (SQUARED, GAMMA, LOGISTIC)}

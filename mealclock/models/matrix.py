@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.functions.splits import TEST_SHARE, holdout_split, is_train
-from mealclock.models.bins import Bins
+from mealclock.models.bins import RANK_ERROR, Bins
+from mealclock.models.quantiles import summarise_features
 from mealclock.operators.encoding import column_name
 from mealclock.operators.scaling import Scaler
 from mealclock.runtime import materialize
@@ -18,10 +19,15 @@ from mealclock.schema import MissingColumnsError
 
 # Rows are cut into partitions of at least so many, until there are that many partitions; and
 # into more only to keep each within the given number of rows and of feature values.
-_MIN_PARTITION_ROWS, _USUAL_PARTITIONS = 25_000, 8
+_MIN_PARTITION_ROWS, _USUAL_PARTITIONS = 12_500, 8
 _MAX_PARTITION_ROWS, _MAX_PARTITION_VALUES = 200_000, 32_000_000
-# With this share of a full partition per core, a fit spends its time on rows and not on waiting.
-_BUSY_TASK_SHARE = 0.5
+
+
+class NoExamplesError(ValueError):
+    """There is nothing to learn from."""
+
+    def __init__(self) -> None:
+        super().__init__("There are no examples to fit a model to")
 
 
 @dataclass(frozen=True)
@@ -98,29 +104,22 @@ class Matrix:
 
 @dataclass(frozen=True)
 class Examples:
-    """``rows`` of ``order_id``, ``label`` and ``features``, and a stored copy with their ``bins``.
-
-    ``parallel_fits`` is how many fits it takes to keep the cluster busy. Every fit caches its
-    own copy of the bins, so on large inputs, where one is enough, they run one after another.
-    """
+    """``rows`` of ``order_id``, ``label`` and ``features``, and a stored copy in ``bins``."""
 
     rows: DataFrame
     binned: DataFrame
     bins: Bins
-    parallel_fits: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, label: str = "duration") -> Examples:
         """Prepare rows that have a unique ``order_id``, the array ``features`` and ``label``."""
         rows = rows.select("order_id", F.col(label).cast("double").alias("label"), "features")
-        n_rows, n_features = shape_of(rows)
-        if n_rows == 0:
-            raise ValueError("There are no examples to fit a model to")
-        bins = Bins.fit(rows, n_rows, n_features)
+        summaries = summarise_features(rows, RANK_ERROR)
+        if not summaries:
+            raise NoExamplesError
+        bins, n_rows = Bins.at_quantiles(summaries), int(summaries[0].counts.sum())
         binned = rows.withColumn("bins", bins.of_features()).drop("features")
-        capacity = rows.sparkSession.sparkContext.defaultParallelism * _MAX_PARTITION_ROWS
-        parallel_fits = max(1, int(capacity * _BUSY_TASK_SHARE / n_rows))
-        return cls(rows, laid_out(binned, n_rows, n_features), bins, parallel_fits)
+        return cls(rows, laid_out(binned, n_rows, len(summaries)), bins)
 
     def where(self, condition: Column) -> Examples:
         """The examples that meet a condition on ``order_id``."""

@@ -1,4 +1,4 @@
-"""Shallow decision trees as plain data that compiles to a SQL expression.
+"""Shallow decision trees as plain data, and as arrays that score many rows at once.
 
 Nodes are numbered as in a heap: the root is 1, and node ``n`` sends a row to ``2n`` if its
 feature is at most the threshold, else to ``2n + 1``.
@@ -6,11 +6,17 @@ feature is at most the threshold, else to ``2n + 1``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
+
 from mealclock.functions.numbers import double_sql
+from mealclock.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ROOT = 1
 
@@ -31,13 +37,15 @@ class Tree:
     splits: dict[int, Split]
     leaves: dict[int, float]
 
-    def value_sql(self) -> str:
-        """SQL for the value of the leaf that the array ``features`` leads to."""
-        return self._sql(ROOT, lambda leaf: double_sql(self.leaves[leaf]))
-
-    def leaf_sql(self) -> str:
-        """SQL for the number of the leaf that the array ``features`` leads to."""
-        return self._sql(ROOT, str)
+    def leaf_sql(self, node: int = ROOT) -> str:
+        """SQL for the number of the leaf that the array ``features`` leads to from ``node``."""
+        if node in self.leaves:
+            return str(node)
+        split = self.splits[node]
+        return (
+            f"CASE WHEN features[{split.feature}] <= {double_sql(split.threshold)} "
+            f"THEN {self.leaf_sql(2 * node)} ELSE {self.leaf_sql(2 * node + 1)} END"
+        )
 
     def value_at(self, node: int) -> float:
         """The value of the leaf at or above ``node``."""
@@ -52,14 +60,38 @@ class Tree:
         """The tree that :meth:`to_json` stands for."""
         return cls({node: Split(*split) for node, split in saved["splits"]}, dict(saved["leaves"]))
 
-    def _sql(self, node: int, leaf_sql: Callable[[int], str]) -> str:
-        if node in self.leaves:
-            return leaf_sql(node)
-        split = self.splits[node]
-        return (
-            f"CASE WHEN features[{split.feature}] <= {double_sql(split.threshold)} "
-            f"THEN {self._sql(2 * node, leaf_sql)} ELSE {self._sql(2 * node + 1, leaf_sql)} END"
-        )
+
+class Forest(NamedTuple):
+    """Trees filled up to one depth: the tests of their nodes, and the values of the lowest ones.
+
+    Hundreds of trees as one SQL expression take longer to plan than these arrays take to score.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    lowest_values: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Sequence[Tree]) -> Forest:
+        """Below an early leaf, every way leads to that leaf's value."""
+        width = 2 ** max((max(tree.leaves).bit_length() - 1 for tree in trees), default=0)
+        features, thresholds, values = np.zeros((3, len(trees), width))
+        for index, tree in enumerate(trees):
+            values[index] = [tree.value_at(node) for node in range(width, 2 * width)]
+            for node, split in tree.splits.items():
+                features[index, node], thresholds[index, node] = split.feature, split.threshold
+        return cls(features.astype(np.intp), thresholds, values)
+
+    def values(self, rows: pa.ListArray) -> Iterator[np.ndarray]:
+        """For tree after tree, the value of the leaf that each row of features leads to."""
+        cells, width = rows.flatten().to_numpy(), self.features.shape[1]
+        starts = rows.offsets.to_numpy()[:-1].astype(np.intp) - rows.offsets[0].as_py()
+        for features, thresholds, values in zip(*self, strict=True):
+            nodes = np.full(len(rows), ROOT)
+            for _ in range(width.bit_length() - 1):
+                goes_left = cells.take(starts + features.take(nodes)) <= thresholds.take(nodes)
+                nodes = 2 * nodes + ~goes_left
+            yield values.take(nodes - width)
 
 
 def path_to_root(node: int) -> list[int]:

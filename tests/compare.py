@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -33,6 +34,22 @@ def running(
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yield a function that tells how many Spark jobs the block has started so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def n_jobs() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield n_jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def physical_plan(table: DataFrame) -> str:
     """The plan as ``explain("formatted")`` prints it."""
     with redirect_stdout(StringIO()) as printed:

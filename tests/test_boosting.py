@@ -10,14 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mealclock.functions.splits import is_validation
-from mealclock.models import explain, histograms
+from mealclock.functions.splits import fold, is_validation
+from mealclock.models import explain, histograms, passes
 from mealclock.models import matrix as matrices
 from mealclock.models.boosting import BoostedTrees, Booster
 from mealclock.models.losses import LOSSES
 from mealclock.models.matrix import Examples
-from mealclock.models.search import SEARCH_BOOSTER, Search, leaderboard_table
+from mealclock.models.search import SEARCH_BOOSTER, TREE_PATIENCE, Search, leaderboard_table
 from mealclock.plans.ensemble import FIXED_BOOSTER
+from tests.compare import counting_jobs
 from tests.made_up import matrix_of
 
 DICE = np.random.default_rng(0)
@@ -102,11 +103,16 @@ def test_split_sums_are_those_of_the_rows_right_of_each_cut():
     dice, n_cuts = np.random.default_rng(3), np.array([1, 5, 1, 31])
     bins = dice.integers(n_cuts[:, None] + 1, size=(4, len(Y))).astype(np.uint8)
     bins[2] = 0
-    block = histograms.Block(bins, Y, dice.random(len(Y)) < 0.2, np.zeros(len(Y)))
+    progress, everything = {"fit": passes.Progress(np.zeros(len(Y)), None)}, np.ones((1, 800), bool)
+    lots, validates = np.arange(len(Y), dtype=np.uint32), dice.random(len(Y)) < 0.2
+    block = passes.Block(bins, Y, lots, validates, everything, progress)
     offered = np.array([[True, True, True, False], [True, False, False, True]])
     roots, root_cuts = np.array([[1], [3]]), np.array([[2], [9]])
-    stage = histograms.Stage(LOSSES["gamma"], (0,), 1.0, n_cuts, offered).deepened(roots, root_cuts)
-    sums = stage.split_sums(block)[..., stage.n_trees :]
+    objective = histograms.Objective("fit", LOSSES["gamma"], validated=True)
+    unsplit = histograms.Stage(objective, 1.0, np.uint32([1, 3]), n_cuts, offered)
+    stage = unsplit.deepened(roots, root_cuts, smaller=np.array([[True], [False]]))
+    sums = stage.with_siblings(unsplit.split_sums(block), stage.split_sums(block))
+    sums = sums[..., stage.n_trees :]
     for number, (tree, feature, cut) in enumerate(zip(*stage.candidates(), strict=True)):
         for leaf in (0, 1):
             in_leaf = (bins[roots[tree, 0]] > root_cuts[tree, 0]) == leaf
@@ -116,10 +122,10 @@ def test_split_sums_are_those_of_the_rows_right_of_each_cut():
 
 def test_sums_over_many_blocks_give_the_model_of_one(matrix, examples, monkeypatch):
     monkeypatch.setattr(matrices, "_MAX_PARTITION_ROWS", 170)
-    monkeypatch.setattr(histograms, "_FAN_IN", 3)
-    booster, in_blocks = replace(QUICK, row_sample=1.0), Examples.of(matrix.rows)
+    monkeypatch.setattr(passes, "_FAN_IN", 3)
+    in_blocks = Examples.of(matrix.rows)
     assert in_blocks.binned.rdd.getNumPartitions() == 5
-    models = (booster.fit(in_blocks), booster.fit(examples))
+    models = (QUICK.fit(in_blocks), QUICK.fit(examples))
     np.testing.assert_allclose(*(predictions(matrix, model) for model in models))
 
 
@@ -223,6 +229,31 @@ def test_a_search_tunes_every_family_and_ends_when_trials_stop_gaining(examples,
     assert len(trials) == max(last_gain + 1, len(FAMILIES)) + search.patience
 
 
+def test_trials_that_share_their_passes_end_as_they_would_alone(spark, examples):
+    families = {"deep": replace(QUICK, max_depth=4), "long": replace(QUICK, n_trees=12)}
+    search = Search(families | {"gamma": replace(QUICK, loss="gamma")}, min_gain=0.9)
+    with counting_jobs(spark) as n_jobs:
+        trials = search.run_trials(examples)
+        n_shared = n_jobs()
+        for trial in trials:
+            _, settings = search.candidate(trial.number)
+            assert trial.model == settings.fit(examples, is_validation(), TREE_PATIENCE)
+        assert len(trials) == 6 and n_shared < (n_jobs() - n_shared) / 2.5
+
+
+def test_the_searches_of_all_folds_share_one_cache_and_end_as_they_would_alone(
+    examples, monkeypatch
+):
+    search, subsets = Search(FAMILIES, time_budget=0), [fold(3) != number for number in range(3)]
+    alone = [search.fit(examples.where(subset)) for subset in subsets]
+    pack, caches = passes._numbered_blocks, []
+    monkeypatch.setattr(passes, "_numbered_blocks", lambda rows: caches.append(rows) or pack(rows))
+    for ours, theirs in zip(search.fit_each(examples, subsets), alone, strict=True):
+        assert ours.model == theirs.model
+        assert [t.model for t in ours.leaderboard] == [t.model for t in theirs.leaderboard]
+    assert len(caches) == 1
+
+
 @pytest.mark.parametrize("metric", ["rmse", "mae", "accuracy", "roc_auc"])
 def test_trials_are_ranked_by_the_chosen_metric(spark, metric):
     labelled = matrix_of(spark, X, (Y > 500).astype(float))
