@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import materialize, rows_per_task, ship_with_tasks
+from mealclock.runtime import materialize, measured, rows_per_task, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -27,11 +27,11 @@ def connected_components(edges: DataFrame, *, python_workers: bool = True) -> Da
     Without ``python_workers``, no task finishes the graph; it is contracted until no edge is left.
     """
     limit = _EDGES_PER_ROW * rows_per_task(edges.sparkSession) if python_workers else 0
-    edges = materialize(edges.select("a", "b"))
+    edges, (n_edges,) = measured(edges.select("a", "b"), "count(*)")
     steps: list[Lookup] = []
-    while edges.count() > limit:
+    while n_edges > limit:
         steps.append(Lookup(_leaders(edges, len(steps)), ["node"]))
-        edges = _contract(edges, steps[-1])
+        edges, (n_edges,) = measured(_contract(edges, steps[-1]), "count(*)")
 
     labels = edges.toDF("node", "component")
     if python_workers:
@@ -64,7 +64,7 @@ def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
 
     half = materialize(with_leader(edges, "a", "b").distinct())
     whole = with_leader(half, "b", "a").where("a != b")
-    return materialize(whole.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    return whole.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
 def _named_by_smallest(labels: DataFrame) -> DataFrame:

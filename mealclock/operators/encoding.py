@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.operators.lookup import with_every_key
+from mealclock.runtime import measured
 
 SEPARATOR = "__"
 
 # Every value becomes a column, and neither Spark nor the models cope with many more.
 MAX_DUMMIES = 10_000
+_SKETCH_ROOM = 4
 
 Value = int | str
 
@@ -36,13 +38,36 @@ class Vocabulary:
         """Collect the values of integer and text ``columns`` in one scan."""
         found = _cells(rows, columns).distinct().limit(max_dummies + 1).collect()
         if len(found) > max_dummies:
-            raise ValueError(f"{', '.join(columns)} would need over {max_dummies} dummy columns")
+            raise _too_many_dummies(columns, max_dummies)
         kinds = dict(rows.dtypes)
         values: dict[str, list[Value]] = {column: [] for column in columns}
         for column, text in found:
             values[column].append(text if kinds[column] == "string" else int(text))
         return cls({column: sorted(seen) for column, seen in values.items()})
 
+    @classmethod
+    def fit_while_storing(
+        cls,
+        rows: DataFrame,
+        sources: Mapping[str, Column],
+        store: Callable[[DataFrame], DataFrame],
+        max_dummies: int = MAX_DUMMIES,
+    ) -> tuple[DataFrame, Vocabulary]:
+        """What ``store`` makes of the rows, and the vocabulary of ``sources`` seen on their way.
+
+        Values are gathered by frequent-items sketches, whose size is bounded. A sketch is exact
+        until it is full, and a rough distinct count rules that out with room to spare.
+        """
+        room = F.lit(_SKETCH_ROOM * max_dummies)
+        items = (F.call_function("approx_top_k", each, room, room) for each in sources.values())
+        rough_count = sum(map(F.approx_count_distinct, sources.values()))
+        stored, (n_values, *found) = measured(
+            rows, rough_count, *(F.array_compact(each["item"]) for each in items), store=store
+        )
+        if max(sum(map(len, found)), n_values / 2) > max_dummies:
+            raise _too_many_dummies(sources, max_dummies)
+        return stored, cls(dict(zip(sources, map(sorted, found), strict=True)))
+
     @property
     def dummy_names(self) -> list[str]:
         """``<column>__<value>`` for every dummy, with text exactly as in the data."""
@@ -122,6 +147,10 @@ def feature_name(column: str) -> str:
     return unquote(column)
 
 
+def _too_many_dummies(columns: Iterable[str], limit: int) -> ValueError:
+    return ValueError(f"{', '.join(columns)} would need over {limit} dummy columns")
+
+
 def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``(source_column, value)`` row for each cell that has a value."""
     texts = rows.selectExpr(*(f"string({column}) AS {column}" for column in columns))

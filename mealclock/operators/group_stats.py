@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -71,15 +72,19 @@ class GroupedValues:
         value: str,
         subkeys: Sequence[str] = (),
         counts: DataFrame | None = None,
+        n_rows: float = math.inf,
     ) -> GroupedValues:
         """Group ``value`` by ``keys``, which may not be NULL; ``subkeys`` allow finer summaries.
 
         ``counts`` saves counting: a table of keys whose ``count`` adds up to at least their rows.
+        Where ``n_rows``, the number of all rows, is known to fit a task, so does every group.
         """
+        columns = [*keys, *subkeys, F.col(value).alias("value")]
+        if n_rows <= rows_per_task(rows.sparkSession):
+            return cls(tuple(keys), rows.select(columns).repartition(*keys), None)
         counts = rows.withColumn("count", F.lit(1)) if counts is None else counts
         sizes = counts.groupBy(*keys).agg(F.sum("count").alias("count")).dropna()
         oversized = Lookup(sizes.where(F.col("count") > rows_per_task(rows.sparkSession)), keys)
-        columns = [*keys, *subkeys, F.col(value).alias("value")]
         large = None
         if oversized.n_rows:
             large = materialize(oversized.attach(rows, "left_semi").groupBy(columns).count())

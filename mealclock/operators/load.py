@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.functions.orders import calendar_columns
@@ -14,7 +16,6 @@ from mealclock.functions.supply import (
     supply_columns,
 )
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import concurrently, materialize
 from mealclock.schema import HOUR, LOAD_COLUMNS, ONSHIFT, WEEKDAY
 
 HOURLY_KEYS = ("market_id", HOUR)
@@ -39,22 +40,21 @@ def hourly_load(orders: DataFrame) -> DataFrame:
 
     Orders without a market count towards their hour, but have no row of their own.
     """
-    return _hourly_means(_load_sums(orders, HOUR))
+    return _named(_load_means(orders, HOUR), HOUR, HOURLY_MEANS)
 
 
 def weekday_load(orders: DataFrame) -> DataFrame:
     """Mean load per market and weekday, beside that of the weekday over all markets."""
-    return _weekday_means(_load_sums(orders, WEEKDAY))
+    return _named(_load_means(orders, WEEKDAY), WEEKDAY, WEEKDAY_MEANS)
 
 
 def hourly_and_weekday_load(orders: DataFrame) -> list[Lookup]:
     """The means of :func:`hourly_load` and of :func:`weekday_load` from one scan, ready to join."""
-    sums = materialize(_load_sums(orders, HOUR, WEEKDAY))
-    return concurrently(
-        orders.sparkSession,
-        lambda: Lookup(_hourly_means(sums).drop("n_orders"), HOURLY_KEYS),
-        lambda: Lookup(_weekday_means(sums).drop("n_orders"), WEEKDAY_KEYS),
-    )
+    both = Lookup(_load_means(orders, HOUR, WEEKDAY), ["market_id", HOUR, WEEKDAY])
+    return [
+        both.part(_named(both.table, period, names).drop("n_orders"), ["market_id", period])
+        for period, names in ((HOUR, HOURLY_MEANS), (WEEKDAY, WEEKDAY_MEANS))
+    ]
 
 
 def with_relative_load(
@@ -69,42 +69,38 @@ def with_relative_load(
     )
 
 
-def _load_sums(orders: DataFrame, *periods: str) -> DataFrame:
-    """Per market and period: the orders, and the sum and count of each load column."""
-    return (
+def _load_means(orders: DataFrame, *periods: str) -> DataFrame:
+    """Per market and value of one of the periods: the orders, their ``local`` and ``overall`` load.
+
+    The markets' sums and counts add up to the period's. Only hours count orders without a market.
+    """
+    cells = (
         orders.where("created_at IS NOT NULL")
         .withColumns(calendar_columns())
-        .groupBy("market_id", *periods)
+        .groupingSets([["market_id", period] for period in periods], "market_id", *periods)
         .agg(
             F.count("*").alias("n_orders"),
             *(F.sum(load).alias(f"sum_{load}") for load in LOAD_COLUMNS),
             *(F.count(load).alias(f"n_{load}") for load in LOAD_COLUMNS),
         )
     )
-
-
-def _hourly_means(sums: DataFrame) -> DataFrame:
-    return _load_means(sums, HOUR, *HOURLY_GRAINS)
-
-
-def _weekday_means(sums: DataFrame) -> DataFrame:
-    return _load_means(sums.where("market_id IS NOT NULL"), WEEKDAY, *WEEKDAY_GRAINS)
-
-
-def _load_means(sums: DataFrame, period: str, local: str, overall: str) -> DataFrame:
-    """Both grains at once: the markets' sums and counts add up to the period's."""
-    figures = sums.drop("market_id", HOUR, WEEKDAY).columns
-    cells = sums.groupBy("market_id", period).agg(*(F.sum(name).alias(name) for name in figures))
-    all_markets = Window.partitionBy(period)
-    local_means = [
-        F.try_divide(f"sum_{load}", f"n_{load}").alias(f"{local}_mean_{load}")
-        for load in LOAD_COLUMNS
-    ]
-    overall_means = [
-        F.try_divide(
-            F.sum(f"sum_{load}").over(all_markets), F.sum(f"n_{load}").over(all_markets)
-        ).alias(f"{overall}_mean_{load}")
-        for load in LOAD_COLUMNS
-    ]
-    means = cells.select("market_id", period, "n_orders", *local_means, *overall_means)
-    return means.where("market_id IS NOT NULL")
+    if WEEKDAY in periods:
+        cells = cells.where(f"market_id IS NOT NULL OR {WEEKDAY} IS NULL")
+    over = f"OVER (PARTITION BY {', '.join(periods)})"
+    return cells.selectExpr(
+        "market_id",
+        *periods,
+        "n_orders",
+        *(f"try_divide(sum_{load}, n_{load}) AS local_{load}" for load in LOAD_COLUMNS),
+        *(
+            f"try_divide(sum(sum_{load}) {over}, sum(n_{load}) {over}) AS overall_{load}"
+            for load in LOAD_COLUMNS
+        ),
+    ).where("market_id IS NOT NULL")
+
+
+def _named(means: DataFrame, period: str, names: Sequence[str]) -> DataFrame:
+    """One period's rows of :func:`_load_means`, with the local and then the overall means named."""
+    columns = (f"{grain}_{load}" for grain in ("local", "overall") for load in LOAD_COLUMNS)
+    renamed = (f"{column} AS {name}" for column, name in zip(columns, names, strict=True))
+    return means.where(F.isnotnull(period)).selectExpr("market_id", period, "n_orders", *renamed)

@@ -7,6 +7,7 @@ so they all go through :class:`Lookup`.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
@@ -15,7 +16,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from mealclock.runtime import broadcast_bytes, materialize, rows_per_task, small_table, unused_name
+from mealclock.runtime import (
+    broadcast_bytes,
+    materialize,
+    measured,
+    rows_per_task,
+    small_table,
+    unused_name,
+)
 
 # A key outside the hottest 10,000 holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -29,16 +37,23 @@ _WORD_BYTES = 8
 class Lookup:
     """A stored table with one row, or a few, per key, and a measured size.
 
-    ``stored=True`` says that ``table`` is already cheap to scan and need not be materialised.
+    The size is measured while the table is written. ``stored=True`` says that ``table`` is already
+    cheap to scan, and need only be measured.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, stored: bool = False) -> None:
-        self.table = table if stored else materialize(table)
-        self.keys = list(keys)
-        row_bytes = _size_sql(self.table.schema, "")
-        self.n_rows, self.n_bytes = self.table.selectExpr(
-            "count(*)", f"coalesce(sum({row_bytes}), 0)"
-        ).first()
+        figures = ("count(*)", f"coalesce(sum({_size_sql(table.schema, '')}), 0)")
+        if stored:
+            size = table.selectExpr(*figures).first()
+        else:
+            table, size = measured(table, *figures)
+        self.table, self.keys, (self.n_rows, self.n_bytes) = table, list(keys), size
+
+    def part(self, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+        """A lookup of some of the table's rows and columns, which counts as large as the whole."""
+        narrowed = copy.copy(self)
+        narrowed.table, narrowed.keys = rows, list(keys)
+        return narrowed
 
     @property
     def is_small(self) -> bool:

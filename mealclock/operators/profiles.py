@@ -18,7 +18,7 @@ from mealclock.operators.group_stats import (
 )
 from mealclock.operators.lookup import Lookup
 from mealclock.operators.stores import counted_store_categories, fit_categories
-from mealclock.runtime import concurrently, materialize, store_columns
+from mealclock.runtime import concurrently, materialize, measured, rows_per_task
 from mealclock.schema import CATEGORY, CLEAN_CATEGORY, WEEKDAY
 
 STORE_KEYS = ("store_id",)
@@ -72,7 +72,7 @@ def store_weekday_profiles(orders: DataFrame) -> DataFrame:
 
 def combined_profiles(orders: DataFrame) -> DataFrame:
     """Both store profiles side by side per store and weekday, so orders need only one join."""
-    return _combined_profiles(prep_times(orders))
+    return _combined_profiles(GroupedValues.of(prep_times(orders), STORE_KEYS, "prep", [WEEKDAY]))
 
 
 def category_profiles(orders: DataFrame) -> DataFrame:
@@ -95,21 +95,27 @@ class StoreFacts:
 
     times: DataFrame
     counts: DataFrame
+    n_orders: int
 
     @classmethod
     def of(cls, orders: DataFrame) -> StoreFacts:
-        """Store the few columns that matter, and count them."""
+        """Store the few columns that matter, and also their counts if any store can be hot."""
         derived = orders.withColumns({"prep": prep_per_item(), **calendar_columns()})
-        facts = store_columns(derived.select(*_TIMES, CATEGORY), "store-facts")
-        counts = materialize(facts.groupBy(*STORE_WEEKDAY_KEYS, CATEGORY).count())
-        return cls(facts.where(_HAS_USABLE_PREP).select(*_TIMES), counts)
+        facts, (n_orders,) = measured(derived.select(*_TIMES, CATEGORY), "count(*)")
+        counts = facts.groupBy(*STORE_WEEKDAY_KEYS, CATEGORY).count()
+        if n_orders > rows_per_task(orders.sparkSession):
+            counts = materialize(counts)
+        return cls(facts.where(_HAS_USABLE_PREP).select(*_TIMES), counts, n_orders)
 
     def profiles(self, with_category_profile: bool = False) -> DataFrame:
         """:func:`combined_profiles` with each store's category and, if wanted, its profile."""
         stores = counted_store_categories(self.counts)
         if with_category_profile:
             stores = _with_category_profile(self.times, Lookup(stores, STORE_KEYS), "left")
-        return _combined_profiles(self.times, self.counts).join(stores, "store_id", "left")
+        grouped = GroupedValues.of(
+            self.times, STORE_KEYS, "prep", [WEEKDAY], self.counts, self.n_orders
+        )
+        return _combined_profiles(grouped).join(stores, "store_id", "left")
 
 
 def approximate_category_profiles(orders: DataFrame) -> DataFrame:
@@ -141,10 +147,9 @@ def total_prep_columns() -> dict[str, Column]:
     }
 
 
-def _combined_profiles(times: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    grouped = GroupedValues.of(times, STORE_KEYS, "prep", [WEEKDAY], counts)
+def _combined_profiles(grouped: GroupedValues) -> DataFrame:
     overall, daily = concurrently(
-        times.sparkSession,
+        grouped.small.sparkSession,
         lambda: _named(grouped.trimmed().describe(), STORE_PROFILE),
         lambda: _named(grouped.describe(WEEKDAY), WEEKDAY_PROFILE),
     )

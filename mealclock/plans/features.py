@@ -214,9 +214,12 @@ def build_features(
     """
     teaches = holdout_split(test_share) == "train" if leak_free else F.lit(True)
     statistics = HistoryStatistics.fit(orders.where(teaches), category_profiles)
-    rows = store_columns(statistics.labelled_rows(orders), "features")
-    state = FeatureState(statistics, Vocabulary.fit(rows.where(teaches), DUMMY_SOURCES))
-    return FeatureTable(rows.where(all_present(statistics.numeric_features)), state, test_share)
+    rows, vocabulary = Vocabulary.fit_while_storing(
+        statistics.labelled_rows(orders),
+        {name: F.when(teaches, F.col(name)) for name in DUMMY_SOURCES},
+        lambda seen: store_columns(seen.dropna(subset=statistics.numeric_features), "features"),
+    )
+    return FeatureTable(rows, FeatureState(statistics, vocabulary), test_share)
 
 
 def training_durations(orders: DataFrame) -> DataFrame:

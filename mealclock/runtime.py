@@ -15,7 +15,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,6 +70,27 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def measured(
+    table: DataFrame,
+    *figures: Column | str,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> tuple[DataFrame, tuple]:
+    """The table once it is stored, and ``figures`` of its rows: aggregates, or SQL for them.
+
+    The tasks that write the rows also measure them, so this takes no job and no scan of its own.
+    """
+    aggregates = {
+        f"figure_{n}": (F.expr(figure) if isinstance(figure, str) else figure).alias(f"figure_{n}")
+        for n, figure in enumerate(figures)
+    }
+    if store is materialize and (cached := _SHORT_LIVED.get()) is not None:
+        cached.append(table := table.toDF(*table.columns).persist())
+        return table, tuple(table.agg(*aggregates.values()).first())
+    observation = Observation()
+    stored = store(table.observe(observation, *aggregates.values()))
+    return stored, tuple(map(observation.get.get, aggregates))
+
+
 @contextmanager
 def short_lived_results() -> Iterator[None]:
     """Let go, at the end of the block, of all that is materialised in it.

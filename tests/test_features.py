@@ -16,7 +16,7 @@ from mealclock.functions.splits import holdout_split
 from mealclock.operators.encoding import Vocabulary, column_name, feature_name
 from mealclock.operators.scaling import Scaler
 from mealclock.plans.features import NUMERIC_FEATURES, FeatureState, build_features, row_losses
-from mealclock.runtime import small_table
+from mealclock.runtime import materialize, small_table
 from mealclock.schema import CLEAN_CATEGORY, LABEL, MissingColumnsError
 from mealclock.sources.feature_files import FeatureFiles, write_feature_files
 from mealclock.sources.tables import read_deliveries, read_new_orders
@@ -66,6 +66,22 @@ def test_too_many_values_are_an_error_rather_than_cut_off(spark):
         Vocabulary.fit(spark.range(6), ["id"], max_dummies=5)
 
 
+@pytest.mark.parametrize("n_values", [0, 100, 101, 150, 5000])
+def test_values_seen_while_storing_are_all_there_or_an_error(spark, n_values):
+    rows = spark.range(0, 3 * n_values + 1, 1, 4)
+    sources = {"kind": F.expr(f"if(id < {3 * n_values}, string(id DIV 3), NULL)")}
+
+    def store_few(seen):
+        return materialize(seen.where("id < 2"))
+
+    if n_values > 100:
+        with pytest.raises(ValueError, match="over 100"):
+            Vocabulary.fit_while_storing(rows, sources, store_few, max_dummies=100)
+    else:
+        _, vocabulary = Vocabulary.fit_while_storing(rows, sources, store_few, max_dummies=100)
+        assert vocabulary.values == {"kind": sorted(map(str, range(n_values)))}
+
+
 def test_scaling_uses_the_population_deviation_and_only_centres_constants(spark):
     rows = small_table(spark, [(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)], "a double, b double")
     scaler = Scaler.fit(rows, F.array("a", "b"), ["a", "b"])

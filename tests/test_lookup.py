@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealclock.operators.lookup import Lookup, visit_in_shifts
-from tests.compare import physical_plan
+from mealclock.runtime import short_lived_results
+from tests.compare import counting_jobs, physical_plan
 
 
 def skewed_rows(session):
@@ -45,6 +46,19 @@ def test_size_counts_long_values(spark, payload):
     assert not Lookup(spark.range(40).selectExpr("id", f"{payload} AS payload"), ["id"]).is_small
 
 
+@pytest.mark.parametrize("n_rows", [0, 50])
+def test_a_table_is_measured_by_the_job_that_writes_it(cramped, n_rows):
+    table = cramped.range(99).where(f"id < {n_rows}").selectExpr("id", "repeat('é', id) AS text")
+    with counting_jobs(cramped) as n_jobs:
+        written = Lookup(table, ["id"])
+        assert n_jobs() == 1
+        with short_lived_results():
+            cached = Lookup(table, ["id"])
+        assert n_jobs() == 2
+    for lookup in (written, cached, Lookup(table, ["id"], stored=True)):
+        assert (lookup.n_rows, lookup.n_bytes) == (n_rows, sum(40 + 2 * n for n in range(n_rows)))
+
+
 def test_visitors_come_in_bounded_shifts_and_meet_all_hosts(spark):
     def meet(visitors, hosts):
         return pa.table({"n_visitors": [visitors.num_rows], "n_hosts": [hosts.num_rows]})

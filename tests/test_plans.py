@@ -10,7 +10,7 @@ from mealclock.operators.lookup import Lookup
 from mealclock.plans.features import build_features
 from mealclock.queries import evaluation, features, ingest, load, orders, profiles
 from mealclock.sources.tables import read_deliveries
-from tests.compare import physical_plan
+from tests.compare import counting_jobs, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -54,6 +54,18 @@ def test_features_are_computed_once_before_incomplete_orders_are_dropped(spark,
     assert "CASE" not in completeness and "cast" not in completeness
 
 
+def test_the_feature_job_spends_no_spark_job_on_sizes_or_dummy_lists(spark, made_up_dir):
+    # Adaptive execution would count every shuffle as a job.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = read_deliveries(session, made_up_dir)
+    with counting_jobs(session) as n_jobs:
+        build_features(history)
+        # Four scans of the history, the store profiles, and three broadcasts.
+        assert n_jobs() == 8
+
+
 def test_the_feature_job_scans_the_history_four_times(cramped, made_up_dir, monkeypatch):
     # As on a large history: tables by store are shuffled, and those by market are broadcast.
     monkeypatch.setattr(Lookup, "is_small", property(lambda lookup: "store_id" not in lookup.keys))
