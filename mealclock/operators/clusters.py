@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.functions.splits import SEED
 from mealclock.models.matrix import laid_out, shape_of
-from mealclock.operators.centre_index import TIE_TOLERANCE, CentreIndex
 from mealclock.operators.dbscan import NOISE
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import broadcast_bytes, materialize
+from mealclock.operators.nearest_centre import GROUP_SIZE, CentreGroups
+from mealclock.runtime import materialize
 
 N_SEGMENTS = 5
 
@@ -25,8 +21,6 @@ N_SEGMENTS = 5
 _SETTLED_WITHIN = 0.02
 _MAX_ITERATIONS = 300
 
-_NEAREST = "struct<distance: double, cluster_id: bigint, cluster_mean: double>"
-
 
 def with_segments(rows: DataFrame, n_segments: int = N_SEGMENTS, seed: int = SEED) -> DataFrame:
     """Add ``segment``, from 0: the row's k-means cluster over the array ``features``."""
@@ -78,49 +72,28 @@ def cluster_centroids(clustered: DataFrame) -> DataFrame:
     )
 
 
+def dense_centroids(clustered: DataFrame) -> Lookup:
+    """The centroid and mean duration of every cluster but the noise."""
+    return Lookup(cluster_centroids(clustered.where(F.col("cluster_id") != NOISE)), ["cluster_id"])
+
+
 def with_cluster_means(clustered: DataFrame) -> DataFrame:
     """Add ``cluster_mean``: the mean duration of the row's cluster, all noise being one."""
     means = clustered.groupBy("cluster_id").agg(F.avg("duration").alias("cluster_mean"))
     return Lookup(means, ["cluster_id"]).attach(clustered)
 
 
-def with_nearest_cluster(rows: DataFrame, centroids: Lookup) -> DataFrame:
-    """Add ``cluster_id``, ``distance`` and ``cluster_mean`` of the centroid nearest ``features``.
+def with_nearest_cluster(
+    rows: DataFrame, centroids: Lookup, point: str = "features", group_size: int = GROUP_SIZE
+) -> DataFrame:
+    """Add ``cluster_id``, ``distance`` and ``cluster_mean`` of the centroid nearest ``point``.
 
-    Ties go to the lowest id; all three are NULL without centroids or features. The rows are never
-    shuffled or multiplied. Centroids too many for one broadcast are visited page by page.
+    Ties go to the lowest id; all three are NULL without centroids or without a point.
     """
-    n_pages = math.ceil(centroids.n_bytes / max(broadcast_bytes(rows.sparkSession), 1))
-    n_pages = min(n_pages, centroids.n_rows)
-    closer = F.expr(
-        f"if(abs(_nearest.distance - _rival.distance) <= {TIE_TOLERANCE} * _rival.distance, "
-        "if(_nearest.cluster_id < _rival.cluster_id, _nearest, _rival), least(_nearest, _rival))"
-    )
-    rows = rows.withColumn("_nearest", F.lit(None).cast(_NEAREST))
-    for page in range(n_pages):
-        on_page = centroids.table.where(F.pmod(F.hash("cluster_id"), F.lit(n_pages)) == page)
-        so_far = materialize(rows) if page else rows
-        rows = so_far.withColumn("_rival", _nearest_among(on_page)).withColumn("_nearest", closer)
-    return rows.select("*", "_nearest.*").drop("_nearest", "_rival")
-
-
-def _nearest_among(page: DataFrame) -> Column:
-    table = page.select("cluster_id", "mean_duration", "centroid").toArrow().sort_by("cluster_id")
-    if table.num_rows == 0:
-        return F.lit(None).cast(_NEAREST)
-    ids, means, centres = table.combine_chunks().to_batches()[0].columns
-    index = CentreIndex.of(centres.flatten().to_numpy().reshape(table.num_rows, -1))
-    # Plain arrays, because a broadcast cannot bring a class's code along as a task does.
-    shared = page.sparkSession.sparkContext.broadcast((ids, means, vars(index)))
-
-    @F.arrow_udf(_NEAREST)
-    def nearest(features: pa.Array) -> pa.Array:
-        ids, means, arrays = shared.value
-        index, present = CentreIndex(**arrays), np.asarray(features.is_valid())
-        points = features.flatten().to_numpy().reshape(-1, index.centres.shape[1])
-        best, distances = index.nearest(points)
-        fields = {"distance": distances, "cluster_id": ids.take(best)}
-        found = pa.record_batch(fields | {"cluster_mean": means.take(best)}).to_struct_array()
-        return found.take(pa.array(present.cumsum() - 1, mask=~present))
-
-    return nearest("features")
+    located = CentreGroups.of(centroids, "centroid", group_size).attach(rows, point)
+    found = {
+        "distance": F.col("_distance"),
+        "cluster_id": F.col("_centre.cluster_id"),
+        "cluster_mean": F.col("_centre.mean_duration"),
+    }
+    return located.withColumns(found).drop("_centre", "_distance")

@@ -23,6 +23,8 @@ CONTACTS = "site long, other long, weight long"
 # What a different category adds to a squared distance: two dummies differ by 1.
 MISMATCH = 2.0
 
+N_PIVOTS = 64
+
 # Distances are computed in slabs that stay in the processor's cache.
 _SLAB_CELLS = 1 << 17
 
@@ -74,6 +76,34 @@ class Neighbourhood:
             contacts.append((sites[start + rows], others[found], weight))
         return _contact_table(contacts)
 
+    def cells(self, sites: pa.Table) -> pa.Table:
+        """Cover the sites by a few cells, each a ball around a pivot that is cut down to a box.
+
+        Each pivot is the site farthest from all earlier ones (Gonzalez, 1985). So the outliers,
+        which stretch a tile's own box over mostly empty space, get cells of their own.
+        """
+        names = (*self.axes, *self.codes)
+        places = np.array([column.to_numpy() for column in sites.sort_by("site").select(names)])
+        x = places[: len(self.axes)]
+        nearest, owners, pivots = np.full(x.shape[1], np.inf), np.zeros(x.shape[1], int), []
+        pivot = np.square(x - x.mean(axis=1, keepdims=True)).sum(axis=0).argmin()
+        while len(pivots) < N_PIVOTS and nearest[pivot] > 0:
+            squared = np.square(x - x[:, pivot, None]).sum(axis=0)
+            owners[squared < nearest], nearest = len(pivots), np.minimum(nearest, squared)
+            pivots.append(pivot)
+            pivot = nearest.argmax()
+        order = owners.argsort()
+        starts = owners[order].searchsorted(range(len(pivots)))
+        lows, highs = (f.reduceat(places[:, order], starts, 1) for f in (np.minimum, np.maximum))
+        radii = np.sqrt(np.maximum.reduceat(nearest[order], starts))
+        return pa.table([radii, *x[:, pivots], *lows, *highs], self.cell_columns)
+
+    @property
+    def cell_columns(self) -> list[str]:
+        """The names of what :meth:`cells` gives, all of them doubles."""
+        sides = (f"{side}_{n}" for side in ("low", "high") for n in (*self.axes, *self.codes))
+        return ["radius", *(f"pivot_{axis}" for axis in self.axes), *sides]
+
     def _slabs(self, left: pa.Table, right: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         """The matrix of which ``left`` sites are near which ``right`` ones, some rows at a time."""
         x, y = (np.array([side[axis].to_numpy() for axis in self.axes]) for side in (left, right))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from mealclock.runtime import materialize
 _MAX_CUTS = 4
 # The expected size of an overview, as a share of the tile size.
 _OVERVIEW_SHARE = 0.25
+# Far more than rounding can add to a distance, as a share of it.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,8 @@ def send_to_nearby_tiles(
     Visitors descend the tree of tiles, entering only children whose bounding box is near
     enough. Each level is an equi-join with at most 16 matches per row. With ``at_most``, a
     visitor goes on to only that many children of each level: those with the nearest boxes.
+    Without, it must also have one of the tile's pivots in reach, as in many dimensions the boxes
+    alone rule out little.
     """
     lows, highs = ([f"{side}_{axis}" for axis in space.axes] for side in ("low", "high"))
     boxes = materialize(
@@ -79,8 +84,7 @@ def send_to_nearby_tiles(
         )
     )
     hull = [*(F.min(low).alias(low) for low in lows), *(F.max(high).alias(high) for high in highs)]
-    gaps = (f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in space.axes)
-    squared_gap = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
+    squared_gap = _squared_gap(space)
     nearest_first = Window.partitionBy("site", "tile", "tier").orderBy(squared_gap, "child")
 
     columns = visitors.columns
@@ -95,7 +99,8 @@ def send_to_nearby_tiles(
             ranked = entered.withColumn("rank", F.row_number().over(nearest_first))
             entered = ranked.where(F.col("rank") <= at_most)
         visitors = entered.select(*columns, F.col("child").alias("region"))
-    return visitors.drop("tile").withColumnRenamed("region", "tile")
+    visitors = visitors.drop("tile").withColumnRenamed("region", "tile")
+    return _near_a_pivot(visitors, hosts, space) if at_most is None else visitors
 
 
 def ancestor(level: int) -> Column:
@@ -103,6 +108,34 @@ def ancestor(level: int) -> Column:
     return F.substring_index("tile", "/", level + 1)
 
 
+def _squared_gap(space: Neighbourhood) -> Column:
+    """The squared distance of a site from the box beside it."""
+    gaps = (f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)" for axis in space.axes)
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
+
+
+def _near_a_pivot(visitors: DataFrame, hosts: DataFrame, space: Neighbourhood) -> DataFrame:
+    """The visitors that may have a neighbour in one of the cells that cover their hosts.
+
+    By the triangle inequality, no host is nearer than its pivot less the cell's radius.
+    """
+
+    def cover(key: tuple[pa.Scalar, ...], sites: pa.Table) -> pa.Table:
+        cells = space.cells(sites)
+        tile, tier = (pa.repeat(value, cells.num_rows) for value in key)
+        return cells.append_column("tile", tile).append_column("tier", tier)
+
+    schema = "".join(f"{name} double, " for name in space.cell_columns) + "tile string, tier int"
+    cells = Lookup(hosts.groupBy("tile", "tier").applyInArrow(cover, schema), ["tile", "tier"])
+    to_pivot = F.expr(" + ".join(f"pow({axis} - pivot_{axis}, 2)" for axis in space.axes))
+    to_ball = F.greatest(F.sqrt(to_pivot) * (1 - _ROUNDING) - F.col("radius"), F.lit(0.0))
+    at_least = F.greatest(to_ball * to_ball, _squared_gap(space))
+    differs = (F.expr(f"int({c} < low_{c} OR {c} > high_{c})") for c in space.codes)
+    reach = F.least("reach", space.reach - MISMATCH * sum(differs, F.lit(0)))
+    reaching = cells.attach(visitors, spread_by="site").where(at_least <= reach)
+    return reaching.select(visitors.columns).distinct()
+
+
 def _in_blocks(sites: DataFrame, space: Neighbourhood) -> DataFrame:
     """Put each site into one block for every choice of categories that neighbours may share.
 

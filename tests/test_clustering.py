@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mealclock.operators import centre_index
+from mealclock.operators import centre_index, nearest_centre, tiling
 from mealclock.operators.clusters import cluster_summary, with_nearest_cluster
 from mealclock.operators.components import connected_components
 from mealclock.operators.dbscan import Dbscan, PointSet
@@ -97,8 +97,8 @@ def test_many_clusters_over_many_tiles_without_any_broadcast(cramped):
 
 def test_tiles_are_bounded_even_where_no_cut_separates_the_points(spark):
     points = point_set(spark, np.zeros((200, 2)), np.arange(200)[:, None])
-    tiling = cut_into_tiles(points.sites, Neighbourhood(points.axes, points.codes, 2.5, 5), 30)
-    sizes = [size for _, size in tiling.pieces.groupBy("tile").count().collect()]
+    tiled = cut_into_tiles(points.sites, Neighbourhood(points.axes, points.codes, 2.5, 5), 30)
+    sizes = [size for _, size in tiled.pieces.groupBy("tile").count().collect()]
     assert max(sizes) <= 30 and sum(sizes) == 200
 
 
@@ -139,6 +139,22 @@ def test_two_large_interleaved_clusters_stay_apart(spark):
     assert labels(spark, spirals, no_codes(spirals), Dbscan(1.2, 5, tile_size=60)) == expected
 
 
+def test_pivots_spare_most_visits_in_ten_dimensions_and_change_no_label(spark, monkeypatch):
+    dice, bounded, n_visits = np.random.default_rng(8), tiling._near_a_pivot, []
+    coordinates, codes = 0.5 * dice.standard_t(4, (2500, 10)), dice.integers(2, size=(2500, 1))
+
+    def counting(visitors, *arguments):
+        staying = bounded(visitors, *arguments)
+        n_visits.extend([visitors.count(), staying.count()])
+        return staying
+
+    monkeypatch.setattr(tiling, "_near_a_pivot", counting)
+    expected = brute_force(coordinates, codes, 1.7, 5)
+    assert labels(spark, coordinates, codes, Dbscan(1.7, 5, tile_size=400)) == expected
+    by_boxes, by_pivots = n_visits
+    assert 0 < by_pivots < 0.3 * by_boxes
+
+
 def test_no_points(spark):
     nothing = np.empty((0, 2))
     clustered = Dbscan().cluster(point_set(spark, nothing, no_codes(nothing)))
@@ -174,6 +190,32 @@ def test_rounding_does_not_decide_a_tie(request, session_name):
     assert dict(located.groupBy("cluster_id").count().collect()) == {4: 2000, None: 1}
 
 
+def test_centroids_in_bounded_groups_give_the_nearest_in_few_visits(cramped, monkeypatch):
+    centres, points = np.split(np.round(blobs(9, 1300, 3, 12, 25)), [400])
+    points[::3] = points[0]
+    ids = np.random.default_rng(9).permutation(400)
+    table = small_table(cramped, zip(ids, 10.0 * ids, centres.tolist(), strict=True), CENTROIDS)
+    rows = [*enumerate(points.tolist()), (900, None)]
+    visit, n_visitors = nearest_centre._visit, []
+
+    def counting(visitors, hosts, step, shift_size):
+        assert hosts.groupBy("_group").count().agg(F.max("count")).first()[0] <= 24
+        if step is nearest_centre._to_nearest_member:
+            n_visitors.append(visitors.count())
+        return visit(visitors, hosts, step, shift_size)
+
+    monkeypatch.setattr(nearest_centre, "_visit", counting)
+    orders = small_table(cramped, rows, "order_id long, features array<double>")
+    located = with_nearest_cluster(orders, Lookup(table, ["cluster_id"]), group_size=24)
+    found = located.orderBy("order_id").select("distance", "cluster_id", "cluster_mean").collect()
+
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
+    assert np.mean(np.sum(distances == distances.min(axis=1)[:, None], axis=1) > 1) > 0.2
+    assert found == [*(min(zip(own, ids, 10 * ids)) for own in distances), (None, None, None)]
+    at_home, abroad = n_visitors
+    assert at_home == len(points) and 0 < abroad < 3 * len(points)
+
+
 def test_far_centres_are_skipped_and_the_nearest_is_still_found(monkeypatch):
     centres, points = np.split(blobs(7, 5000, 6, 40, 30), [2000])
     compare, n_compared = centre_index._squared_distances, []
