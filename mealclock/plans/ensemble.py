@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +21,27 @@ from mealclock.models.explain import split_statistics, tree_table
 from mealclock.models.matrix import Matrix
 from mealclock.operators import clusters
 from mealclock.operators.baseline import fit_baseline
-from mealclock.operators.dbscan import NOISE, Dbscan
+from mealclock.operators.clusters import dense_centroids
+from mealclock.operators.dbscan import Dbscan
 from mealclock.operators.lookup import Lookup
-from mealclock.plans.ensemble_matrix import OrderEncoder, build_ensemble_matrix
-from mealclock.plans.estimates import estimates_of
-from mealclock.runtime import as_records, concurrently, materialize
+from mealclock.plans.ensemble_matrix import (
+    IS_TRAIN,
+    OrderEncoder,
+    build_ensemble_matrix,
+    encoding_stages,
+)
+from mealclock.runtime import as_records, concurrently, materialize, spread
 from mealclock.sources.stored_table import write_table
-from mealclock.sources.versions import Bundle, write_report
-
-MAX_DISTANCE = 4.0
+from mealclock.sources.versions import write_report
+from mealclock.stages.base import publish_pipeline, read_pipeline
+from mealclock.stages.prediction import (
+    MAX_DISTANCE,
+    BoostedTreesModel,
+    BoostedTreesRegressor,
+    ClusterRouter,
+    DensityClusters,
+    DensityClustersModel,
+)
 
 FIXED_BOOSTER = Booster(
     n_trees=100,
@@ -42,6 +55,8 @@ FIXED_BOOSTER = Booster(
 EARLY_STOPPING_BOOSTER = Booster(n_trees=100, max_depth=5, max_leaves=31, learning_rate=0.1)
 PATIENCE = 10
 
+_FALLBACK = "model_prediction"
+
 
 @dataclass(frozen=True)
 class EnsembleSettings:
@@ -75,100 +90,122 @@ def cluster_orders(matrix: Matrix, encoder: OrderEncoder, dbscan: Dbscan = Dbsca
     return dbscan.cluster(encoder.points(matrix.train))
 
 
-def dense_centroids(clustered: DataFrame) -> Lookup:
-    """The centroid and mean duration of every cluster but the noise."""
-    members = clustered.where(F.col("cluster_id") != NOISE)
-    return Lookup(clusters.cluster_centroids(members), ["cluster_id"])
+def booster_pipeline(settings: EnsembleSettings = EnsembleSettings()) -> Pipeline:
+    """The chain from raw orders to the fallback model's ``model_prediction``."""
+    booster, patience = FIXED_BOOSTER, None
+    if settings.early_stopping:
+        booster, patience = EARLY_STOPPING_BOOSTER, PATIENCE
+    trees = BoostedTreesRegressor.of(
+        booster, patience=patience, predictionCol=_FALLBACK, fitWhere=IS_TRAIN
+    )
+    return Pipeline(stages=[*encoding_stages(settings.test_share), trees])
+
+
+def ensemble_pipeline(settings: EnsembleSettings = EnsembleSettings()) -> Pipeline:
+    """The whole chain from raw orders to each one's ``route`` and ``prediction``."""
+    dense = DensityClusters(
+        radius=settings.radius, minPoints=settings.min_points, fitWhere=IS_TRAIN
+    )
+    router = ClusterRouter(maxDistance=settings.max_distance, fallbackCol=_FALLBACK)
+    return Pipeline(stages=[*booster_pipeline(settings).getStages(), dense, router])
 
 
 @dataclass(frozen=True)
 class OrderBooster:
-    """The fallback model with its encoder: the part of the ensemble that can score on its own."""
+    """The fitted :func:`booster_pipeline`: the part of the ensemble that can score on its own."""
 
-    encoder: OrderEncoder
-    model: BoostedTrees
+    pipeline: PipelineModel
 
     @classmethod
     def fit(cls, history: DataFrame) -> OrderBooster:
         """Fit the booster with a fixed number of trees to the history's training orders."""
-        matrix, encoder = build_ensemble_matrix(history)
-        return cls(encoder, fit_booster(matrix))
+        return cls(booster_pipeline().fit(spread(history)))
+
+    @classmethod
+    def of(cls, encoder: OrderEncoder, model: BoostedTrees) -> OrderBooster:
+        """The chain of parts that are fitted already."""
+        return cls(PipelineModel([*encoder, BoostedTreesModel.of(model, predictionCol=_FALLBACK)]))
+
+    @property
+    def model(self) -> BoostedTrees:
+        """The fitted trees."""
+        return self.pipeline.stages[-1].trees
 
     def estimate(self, new_orders: DataFrame) -> DataFrame:
         """Per row: whether the order has all values (``scored``), and then its estimate."""
-        return estimates_of(self.encoder.encode_new_orders(new_orders), self.model)
+        return self.pipeline.transform(new_orders).selectExpr(
+            "order_id", f"{_FALLBACK} IS NOT NULL AS scored", f"{_FALLBACK} AS prediction"
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish all the stages."""
+        publish_pipeline(spark, self.pipeline, path)
 
-    def to_bundle(self) -> Bundle:
-        """Encoder and model in a form that can be saved."""
-        return self.encoder.to_bundle().with_values(model=self.model.to_json())
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> OrderBooster:
+        """The booster that was last saved in ``path``, alone or as part of a whole ensemble."""
+        return cls.within(read_pipeline(spark, path)[0])
 
     @classmethod
-    def from_bundle(cls, bundle: Bundle) -> OrderBooster:
-        """The booster in a bundle of its own, or in that of a whole ensemble."""
-        return cls(OrderEncoder.from_bundle(bundle), BoostedTrees.from_json(bundle.values["model"]))
+    def within(cls, chain: PipelineModel) -> OrderBooster:
+        """A fitted chain's stages up to its boosted trees."""
+        n_stages = [type(stage) for stage in chain.stages].index(BoostedTreesModel) + 1
+        return cls(PipelineModel(chain.stages[:n_stages]))
 
 
 @dataclass(frozen=True)
 class ClusterEnsemble:
-    """Cluster means for orders within the switching distance of a centroid, else the booster."""
+    """The fitted :func:`ensemble_pipeline`, and the settings that it was made with."""
 
-    booster: OrderBooster
-    centroids: Lookup
-    settings: EnsembleSettings = EnsembleSettings()
+    pipeline: PipelineModel
+    settings: EnsembleSettings
 
     @classmethod
     def fit(
         cls, history: DataFrame, settings: EnsembleSettings = EnsembleSettings()
     ) -> ClusterEnsemble:
         """Fit to the history's training orders, without the reports of :func:`train_ensemble`."""
-        matrix, encoder = build_ensemble_matrix(history, settings.test_share)
-        model, centroids = concurrently(
-            history.sparkSession,
-            lambda: fit_booster(matrix, settings.early_stopping),
-            lambda: dense_centroids(cluster_orders(matrix, encoder, settings.dbscan)),
-        )
-        return cls(OrderBooster(encoder, model), centroids, settings)
+        return cls(ensemble_pipeline(settings).fit(spread(history)), settings)
+
+    @classmethod
+    def of(
+        cls,
+        booster: OrderBooster,
+        centroids: Lookup,
+        settings: EnsembleSettings = EnsembleSettings(),
+    ) -> ClusterEnsemble:
+        """The chain of parts that are fitted already."""
+        router = ensemble_pipeline(settings).getStages()[-1]
+        stages = [*booster.pipeline.stages, DensityClustersModel.of(centroids), router]
+        return cls(PipelineModel(stages), settings)
+
+    @property
+    def booster(self) -> OrderBooster:
+        """The fallback model."""
+        return OrderBooster.within(self.pipeline)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Add the nearest cluster, ``route``, ``model_prediction`` and the final ``prediction``."""
-        by_cluster = F.col("distance") < self.settings.max_distance
-        return (
-            clusters.with_nearest_cluster(encoded, self.centroids)
-            .withColumns(
-                {
-                    "route": F.when(by_cluster, "cluster").otherwise("model"),
-                    "model_prediction": self.booster.model.prediction(),
-                }
-            )
-            .withColumn(
-                "prediction",
-                F.when(by_cluster, F.col("cluster_mean")).otherwise(F.col("model_prediction")),
-            )
-        )
+        """Apply the stages after the encoder to orders that have their ``features`` already."""
+        return PipelineModel(self.pipeline.stages[len(OrderEncoder._fields) :]).transform(encoded)
 
     def route(self, new_orders: DataFrame) -> DataFrame:
         """One row per new order. Those that lack a value have the route ``unscored`` and NULLs."""
-        encoded = self.booster.encoder.encode_new_orders(new_orders.dropDuplicates(["order_id"]))
-        encoded = encoded.withColumn("features", F.when(F.col("scored"), F.col("features")))
-        results = ("cluster_id", "distance", "cluster_mean", "prediction")
-        return self.predict(encoded).selectExpr(
-            "order_id",
-            "if(scored, route, 'unscored') AS route",
-            *(f"if(scored, {name}, NULL) AS {name}" for name in results),
+        routed = self.pipeline.transform(new_orders.dropDuplicates(["order_id"]))
+        return routed.select(
+            "order_id", "route", "cluster_id", "distance", "cluster_mean", "prediction"
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish store categories, scaling, dummy lists, centroids, model and settings."""
-        bundle = self.booster.to_bundle().with_values(settings=asdict(self.settings))
-        bundle.with_tables(centroids=self.centroids.table).save(spark, path)
+        publish_pipeline(spark, self.pipeline, path, settings=asdict(self.settings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClusterEnsemble:
         """The ensemble that was last saved in ``path``."""
-        bundle = Bundle.load(spark, path)
-        centroids = Lookup(bundle.table("centroids"), ["cluster_id"], stored=True)
-        settings = EnsembleSettings(**bundle.values["settings"])
-        return cls(OrderBooster.from_bundle(bundle), centroids, settings)
+        pipeline, values = read_pipeline(spark, path)
+        if "settings" not in values:
+            raise ValueError(f"Expected a saved ensemble; the model in {path} is of another kind")
+        return cls(pipeline, EnsembleSettings(**values["settings"]))
 
 
 def train_ensemble(
@@ -193,7 +230,7 @@ def train_ensemble(
     model, (centroids, summary), segments = concurrently(
         spark, lambda: fit_booster(matrix, settings.early_stopping), find_clusters, count_segments
     )
-    ensemble = ClusterEnsemble(OrderBooster(encoder, model), centroids, settings)
+    ensemble = ClusterEnsemble.of(OrderBooster.of(encoder, model), centroids, settings)
     test = matrix.test.select("order_id", "duration", "features")
     predictions = materialize(ensemble.predict(test).drop("features"))
 

@@ -3,107 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from mealclock.functions.numbers import all_present
-from mealclock.functions.splits import TEST_SHARE, holdout_split, is_train
+from mealclock.functions.splits import TEST_SHARE
 from mealclock.models.matrix import Matrix
-from mealclock.operators.cleaning import complete_orders, repair_categories
 from mealclock.operators.dbscan import PointSet
-from mealclock.operators.encoding import Vocabulary
-from mealclock.operators.lookup import Lookup
-from mealclock.operators.scaling import Scaler
-from mealclock.operators.stores import fit_categories
 from mealclock.runtime import concurrently, materialize, spread
-from mealclock.schema import CATEGORY, NEW_ORDERS, NUMERICS, ORDERS, require_columns
-from mealclock.sources.versions import Bundle
-
-DUMMY_SOURCES = ("market_id", CATEGORY, "order_protocol")
-
-
-@dataclass(frozen=True)
-class OrderEncoder:
-    """The store categories, scaling and dummy lists that turn an order into a point."""
-
-    categories: Lookup
-    scaler: Scaler
-    vocabulary: Vocabulary
-
-    @property
-    def feature_names(self) -> tuple[str, ...]:
-        """The numerics, then the dummies."""
-        return (*NUMERICS, *self.vocabulary.dummy_names)
-
-    def encode(self, complete: DataFrame) -> DataFrame:
-        """Scale the numerics of complete, repaired orders and add the array ``features``."""
-        features = F.concat(_numerics(), self.vocabulary.indicators("double"))
-        return self.scaler.scale_columns(complete).withColumn("features", features)
-
-    def encode_new_orders(self, new_orders: DataFrame) -> DataFrame:
-        """Each order's ``order_id``, whether it can be ``scored``, and its ``features``.
-
-        An order that lacks a value keeps its row, with placeholders, so that callers can treat
-        all rows alike and mask the result. An unknown market or protocol sets no dummy.
-        """
-        require_columns(new_orders, NEW_ORDERS.names, "The table of new orders")
-        is_complete = all_present([*NUMERICS, *DUMMY_SOURCES])
-        repaired = repair_categories(new_orders, self.categories)
-        filled = repaired.withColumn("scored", is_complete).fillna(0, list(NUMERICS))
-        return self.encode(filled).select("order_id", "scored", "features")
+from mealclock.schema import NUMERICS, ORDERS, require_columns
+from mealclock.stages.preparation import (
+    CATEGORIES,
+    DummyAssembler,
+    DummyAssemblerModel,
+    GroupMode,
+    GroupModeModel,
+    OrderScreen,
+    PopulationScaler,
+    PopulationScalerModel,
+)
+
+IS_TRAIN = "split = 'train'"
+IS_USABLE = "split IS NOT NULL"
+
+
+class OrderEncoder(NamedTuple):
+    """The fitted :func:`encoding_stages`, which turn a raw order into a point."""
+
+    categories: GroupModeModel
+    screen: OrderScreen
+    scaling: PopulationScalerModel
+    dummies: DummyAssemblerModel
 
     def points(self, encoded: DataFrame, extra_coordinates: Sequence[str] = ()) -> PointSet:
         """Encoded orders as points for density clustering."""
-        codes = [self.vocabulary.position(column) for column in DUMMY_SOURCES]
+        codes = [self.dummies.vocabulary.position(column) for column in CATEGORIES]
         return PointSet(encoded, [*NUMERICS, *extra_coordinates], codes)
 
-    def to_bundle(self) -> Bundle:
-        """The encoder in a form that can be saved."""
-        return Bundle(
-            {"scaler": asdict(self.scaler), "vocabulary": self.vocabulary.values},
-            {"store_categories": self.categories.table},
-        )
 
-    @classmethod
-    def from_bundle(cls, bundle: Bundle) -> OrderEncoder:
-        """The encoder that :meth:`to_bundle` stands for."""
-        return cls(
-            Lookup(bundle.table("store_categories"), ["store_id"], stored=True),
-            Scaler(**bundle.values["scaler"]),
-            Vocabulary(bundle.values["vocabulary"]),
-        )
+def encoding_stages(
+    test_share: float = TEST_SHARE,
+) -> tuple[GroupMode, OrderScreen, PopulationScaler, DummyAssembler]:
+    """From raw orders to features. Scaling is learned from training orders, dummies from all."""
+    return (
+        GroupMode(),
+        OrderScreen(testShare=test_share),
+        PopulationScaler(fitWhere=IS_TRAIN),
+        DummyAssembler(fitWhere=IS_USABLE),
+    )
 
 
 def build_ensemble_matrix(
     orders: DataFrame, test_share: float = TEST_SHARE
 ) -> tuple[Matrix, OrderEncoder]:
-    """The complete orders as a matrix, and the encoder that made it.
+    """The complete orders as a stored matrix, and the encoder that made it.
 
-    Scaling is learned from the training orders, dummy lists from both splits. Beside the
-    ``features``, each row keeps its store, its scaled numerics and its three categories.
+    Beside the ``features``, each row keeps its store, its scaled numerics and its three categories.
     """
     require_columns(orders, ORDERS.names, "The order history")
-    categories = fit_categories(orders)
+    modes, screen, *learners = encoding_stages(test_share)
+    categories = modes.fit(orders)
+    usable = screen.transform(categories.transform(spread(orders))).where(IS_USABLE)
     complete = materialize(
-        complete_orders(spread(orders), categories).select(
-            "order_id",
-            "store_id",
-            holdout_split(test_share).alias("split"),
-            "duration",
-            *NUMERICS,
-            *DUMMY_SOURCES,
-        )
+        usable.select("order_id", "store_id", "split", "duration", *NUMERICS, *CATEGORIES)
     )
-    scaler, vocabulary = concurrently(
-        orders.sparkSession,
-        lambda: Scaler.fit(complete.where(is_train()), _numerics(), NUMERICS),
-        lambda: Vocabulary.fit(complete, DUMMY_SOURCES),
-    )
-    encoder = OrderEncoder(categories, scaler, vocabulary)
-    return Matrix(encoder.encode(complete), encoder.feature_names), encoder
-
-
-def _numerics() -> Column:
-    return F.expr(f"array({', '.join(f'double({name})' for name in NUMERICS)})")
+    fits = (partial(learner.fit, complete) for learner in learners)
+    scaling, dummies = concurrently(orders.sparkSession, *fits)
+    matrix = Matrix(dummies.transform(scaling.transform(complete)), dummies.feature_names)
+    return matrix, OrderEncoder(categories, screen, scaling, dummies)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from mealclock.operators.dbscan import APPROXIMATE_DBSCAN, Dbscan
 from mealclock.operators.encoding import dummy_name
 from mealclock.operators.lookup import Lookup
 from mealclock.plans import ensemble
+from mealclock.plans.backtest import backtest_weekly
 from mealclock.plans.comparison import compare_models
 from mealclock.plans.ensemble_matrix import build_ensemble_matrix
 from mealclock.plans.ensemble_tuning import DISTANCES, RADII, tune_ensemble
@@ -18,6 +20,7 @@ from mealclock.runtime import materialize, scratch_folder
 from mealclock.schema import CATEGORY, NUMERICS
 from mealclock.sources.stored_table import write_table
 from mealclock.sources.tables import read_deliveries, read_new_orders
+from mealclock.stages.base import publish_pipeline
 
 _ENSEMBLE_COLUMNS = (
     "order_id",
@@ -34,7 +37,7 @@ _ENSEMBLE_COLUMNS = (
 def ensemble_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete orders with scaled numerics and the dummies they set. The encoder is saved."""
     matrix, encoder = build_ensemble_matrix(read_deliveries(spark, data_dir))
-    encoder.to_bundle().save(spark, scratch_folder(spark, "encoder"))
+    publish_pipeline(spark, PipelineModel(list(encoder)), scratch_folder(spark, "encoder"))
     return matrix.rows.select(
         "order_id",
         "split",
@@ -163,6 +166,11 @@ def compare_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(read_deliveries(spark, data_dir))
 
 
+def backtest_weekly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order estimated by an ensemble that was fitted, saved and reloaded before its week."""
+    return backtest_weekly(read_deliveries(spark, data_dir), scratch_folder(spark, "backtest"))
+
+
 def _baseline_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.baseline_options(*build_ensemble_matrix(read_deliveries(spark, data_dir)))
 

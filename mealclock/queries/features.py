@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from mealclock.runtime import scratch_folder
 from mealclock.sources.feature_files import FeatureFiles, write_feature_files
 from mealclock.sources.tables import read_deliveries, read_new_orders
 from mealclock.sources.versions import write_report
+from mealclock.stages.base import publish_pipeline, read_pipeline
+from mealclock.stages.preparation import GroupMode, SparseOneHot
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,16 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.state.vocabulary.usage(table.rows)
 
 
+def sparse_order_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's market, category, protocol and store as a sparse vector, by a saved encoder."""
+    orders, folder = read_deliveries(spark, data_dir), scratch_folder(spark, "sparse-encoder")
+    chain = Pipeline(stages=[GroupMode(), SparseOneHot(namesCol="active_dummies")])
+    publish_pipeline(spark, chain.fit(orders), folder)
+    encoded, vector = read_pipeline(spark, folder)[0].transform(orders), F.unwrap_udt("features")
+    layout = (vector["size"].alias("vector_size"), vector["indices"].alias("positions"))
+    return encoded.select("order_id", *layout, "active_dummies")
+
+
 def duration_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the duration of each order in the feature table lies from their mean."""
     durations = training_durations(read_deliveries(spark, data_dir))

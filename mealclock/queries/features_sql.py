@@ -207,3 +207,34 @@ STANDARD_SCALE_FEATURES = f"""
     )
     SELECT * FROM scaled JOIN squares USING (order_id)
 """
+
+SPARSE_ORDER_VECTORS = f"""
+    WITH
+    repaired AS (FROM deliveries LEFT JOIN {modal_categories("deliveries")} USING (store_id)),
+    cells(order_id, family, number, name) AS (
+        SELECT order_id, 1, market_id, 'market_id__' || market_id FROM repaired
+        UNION ALL
+        SELECT order_id, 2, 0, 'store_primary_category__' || clean_store_primary_category
+        FROM repaired
+        UNION ALL
+        SELECT order_id, 3, order_protocol, 'order_protocol__' || order_protocol FROM repaired
+        UNION ALL
+        SELECT order_id, 4, store_id, 'store_id__' || store_id FROM repaired
+    ),
+    placed AS (
+        SELECT *, (dense_rank() OVER (ORDER BY family, number, name) - 1)::INT AS place
+        FROM cells
+        WHERE name IS NOT NULL
+    ),
+    listed AS (
+        SELECT order_id, list(place ORDER BY place) AS places, list(name ORDER BY place) AS names
+        FROM placed
+        GROUP BY order_id
+    )
+    SELECT
+        order_id,
+        (SELECT count(DISTINCT place) FROM placed)::INT AS vector_size,
+        coalesce(places, []) AS positions,
+        coalesce(names, []) AS active_dummies
+    FROM deliveries LEFT JOIN listed USING (order_id)
+"""

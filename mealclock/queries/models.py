@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealclock.functions.aggregates import DECISION_THRESHOLD
 from mealclock.models import explain
 from mealclock.models.deep_tree import DeepTree
+from mealclock.models.learners import EstimatorGrid
 from mealclock.models.linear import LinearModel
+from mealclock.models.losses import Loss
 from mealclock.models.matrix import Matrix
-from mealclock.models.search import REGRESSION_FAMILIES
+from mealclock.models.search import REGRESSION_FAMILIES, SEARCH_BOOSTER, Search
 from mealclock.operators.evaluation import regression_errors
 from mealclock.plans import model_selection, top_stores
 from mealclock.plans.ensemble import OrderBooster, fit_booster
@@ -35,6 +40,11 @@ EXPERIMENTS = (
     Experiment("lateness", task="classification", metric="roc_auc"),
 )
 
+# The penalties that the linear family tries, and what the cautious one charges for promising an
+# order too early, against as much too late.
+LINEAR_PENALTIES = (0.001, 0.1, 0.01)
+UNDERESTIMATE_WEIGHT = 3.0
+
 _PREDICTIONS = ("order_id", "split", "duration", "prediction")
 
 
@@ -73,7 +83,7 @@ def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of boosting with a patience of ten. The model is saved at its best."""
     matrix, encoder = build_ensemble_matrix(read_deliveries(spark, data_dir))
     model = fit_booster(matrix, early_stopping=True)
-    OrderBooster(encoder, model).to_bundle().save(spark, scratch_folder(spark, "booster"))
+    OrderBooster.of(encoder, model).save(spark, scratch_folder(spark, "booster"))
     return explain.learning_curve(model, matrix.test)
 
 
@@ -116,6 +126,25 @@ def auto_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_custom_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order by the built-in boosters, a gamma GLM and a cautious loss, and by the winner."""
+
+    def cautious_derivatives(label: np.ndarray, estimate: np.ndarray) -> tuple[np.ndarray, ...]:
+        weight = np.where(label > estimate, UNDERESTIMATE_WEIGHT, 1.0)
+        return weight * (label - estimate), weight
+
+    glm = GeneralizedLinearRegression(family="gamma", link="log", tol=1e-4)
+    penalties = ParamGridBuilder().addGrid(glm.regParam, LINEAR_PENALTIES).build()
+    search = Search(validation_fold=0).adding(
+        linear=EstimatorGrid(glm, penalties),
+        cautious=replace(SEARCH_BOOSTER, loss=Loss("cautious", cautious_derivatives)),
+    )
+    table = build_features(read_deliveries(spark, data_dir))
+    positive = Matrix(table.matrix().rows.where("duration > 0"), table.feature_names)
+    folder = scratch_folder(spark, "learners")
+    return model_selection.compare_learners(positive, folder, search, table.state)
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features ranked by the winning model. Both splits are written with the top 97 only."""
     matrix = _feature_matrix(spark, data_dir)

@@ -62,7 +62,7 @@ def stream_relative_abundances(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the boosted model, then give every arriving order an estimate from the saved copy."""
     folder = scratch_folder(spark, "stream")
-    OrderBooster.fit(read_deliveries(spark, data_dir)).to_bundle().save(spark, f"{folder}/model")
+    OrderBooster.fit(read_deliveries(spark, data_dir)).save(spark, f"{folder}/model")
     orders = _new_orders(spark, data_dir)
     new_orders.estimate_arrivals(orders, f"{folder}/model", folder).awaitTermination()
     return read_published(spark, f"{folder}/estimates")

@@ -14,7 +14,6 @@ from mealclock.operators.lookup import Lookup
 from mealclock.plans.ensemble import OrderBooster
 from mealclock.schema import LOAD_COLUMNS
 from mealclock.sources.stored_table import StoredTable
-from mealclock.sources.versions import Bundle
 from mealclock.streaming.sinks import each_order_once, start_stateful_stream
 
 ABUNDANCES = ", ".join(["order_id long", *(f"{name} double" for name in ABUNDANCE_COLUMNS)])
@@ -55,7 +54,7 @@ def estimate_arrivals(
     orders: DataFrame, model_dir: str, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each order's estimate by the booster saved in ``model_dir`` to ``estimates``."""
-    booster = OrderBooster.from_bundle(Bundle.load(orders.sparkSession, model_dir))
+    booster = OrderBooster.load(orders.sparkSession, model_dir)
     table = StoredTable(orders.sparkSession, f"{output_dir}/estimates", ESTIMATES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

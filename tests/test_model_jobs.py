@@ -96,8 +96,8 @@ def test_an_empty_history_gives_empty_results_or_a_clear_error(spark, tmp_path):
 def test_without_clusters_every_order_goes_to_the_model(spark):
     matrix, encoder = build_ensemble_matrix(frame(spark, typical_orders(range(12), seed=0)))
     centroids = ensemble.dense_centroids(ensemble.cluster_orders(matrix, encoder))
-    booster = ensemble.OrderBooster(encoder, BRIEF_BOOSTER.fit(matrix.examples()))
-    rows = ensemble.ClusterEnsemble(booster, centroids).predict(matrix.rows).collect()
+    booster = ensemble.OrderBooster.of(encoder, BRIEF_BOOSTER.fit(matrix.examples()))
+    rows = ensemble.ClusterEnsemble.of(booster, centroids).predict(matrix.rows).collect()
     assert len(rows) == 12
     for row in rows:
         assert (row.route, row.cluster_id, row.distance) == ("model", None, None)

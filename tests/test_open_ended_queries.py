@@ -423,3 +423,37 @@ def test_new_orders_are_routed_like_old_ones(result, matrix, sql):
     np.testing.assert_allclose(routed["distance"], distances.min(axis=1))
     assert routed["cluster_id"].tolist() == centroids.index[distances.argmin(axis=1)].tolist()
     assert (routed["prediction"] == routed["cluster_mean"]).equals(routed["distance"] < 4)
+
+
+@result_of(models.search_custom_learners)
+def test_custom_learners_are_ranked_on_the_first_fold(result, feature_table, sql):
+    folds = sql(orders_sql.KFOLD_ASSIGN)["fold"].reindex(feature_table.index)
+    parts = folds.map({0: "validation", **dict.fromkeys(range(1, 5), "fit")}).fillna("test")
+    assert result["part"].equals(parts)
+    fit, test, validation = (rows for _, rows in result.groupby("part"))
+    families = ["cautious", "gamma", "linear", "squared", "squared_limited"]
+    errors = [rmse(validation["duration"], validation[f"{name}_prediction"]) for name in families]
+    assert set(result["learner"]) == {families[np.argmin(errors)]}
+    assert np.isfinite(result.filter(like="prediction")).all(axis=None)
+    assert (fit["duration"] / fit["linear_prediction"]).mean() == pytest.approx(1, abs=0.01)
+    assert fit["cautious_prediction"].mean() > fit["duration"].mean()
+    naive = (test["duration"] - result.query("part != 'test'")["duration"].mean()).abs().median()
+    assert test.filter(like="prediction").sub(test["duration"], axis=0).abs().median().max() < naive
+
+
+@result_of(clustering.backtest_weekly_retraining)
+def test_the_second_week_is_estimated_from_the_first(result, matrix, sql):
+    history, monday = sql(f"FROM {HISTORY}"), pd.Timestamp("2024-03-11")
+    week = history[history["created_at"] >= monday]
+    assert set(result["week_start"]) == {monday.date()}
+    assert result["duration"].equals(week["duration"])
+    needed = week[[*NUMERICS, "market_id", "order_protocol", "store_id"]]
+    assert (result["route"] == "unscored").equals(needed.isna().any(axis=1))
+    scored = result.query("route != 'unscored' and duration < 86400")
+    is_near = result["distance"] < 4
+    assert (result["route"] == "cluster").equals(is_near)
+    chosen = result["cluster_mean"].where(is_near, result["model_prediction"])
+    assert result["prediction"].equals(chosen)
+    assert set(scored["cluster_id"]).isdisjoint(week.index)
+    naive = (scored["duration"] - matrix["duration"].drop(week.index, errors="ignore").mean()).abs()
+    assert (scored["duration"] - scored["model_prediction"]).abs().mean() < 0.92 * naive.mean()
