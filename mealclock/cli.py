@@ -17,17 +17,18 @@ from pyspark.sql.types import StructType
 from mealclock import schema
 from mealclock.functions.splits import TEST_SHARE
 from mealclock.models.search import METRICS, TIME_BUDGET_SECONDS, Search
+from mealclock.operators.evaluation import regression_errors
 from mealclock.plans import ensemble, ensemble_tuning, estimates, model_selection
+from mealclock.plans.backtest import backtest_weekly
 from mealclock.plans.comparison import compare_models
 from mealclock.plans.ensemble import EnsembleSettings
 from mealclock.plans.experiments import Experiment, run_experiments
 from mealclock.plans.features import FeatureState, build_features
 from mealclock.plans.history import OrderHistory
-from mealclock.plans.ingest import export_files_to_features, ingest_export
+from mealclock.plans.ingest import export_files_to_features, ingest_export_folder
 from mealclock.plans.top_stores import fit_top_store_models
 from mealclock.queries.catalog import all_queries
 from mealclock.session import build_session
-from mealclock.sources.export import read_export_files
 from mealclock.sources.feature_files import FeatureFiles, write_feature_files
 from mealclock.sources.stored_table import read_published, write_table
 from mealclock.sources.streams import BATCH_BYTES, follow_folder
@@ -71,7 +72,7 @@ OPTION_HELP = {
 
 def ingest(spark: SparkSession, csv: str, output: str) -> None:
     """Load a CSV export into a typed order table, and quarantine its faulty lines."""
-    ingest_export(read_export_files(spark, csv), output)
+    ingest_export_folder(spark, csv, output)
 
 
 def export_features(spark: SparkSession, csv: str, output: str) -> None:
@@ -201,6 +202,23 @@ def compare(
     write_table(compare_models(_read(spark, orders), settings, search), output).read().show()
 
 
+def backtest(
+    spark: SparkSession,
+    orders: str,
+    output: str,
+    radius: float = EnsembleSettings.radius,
+    min_points: int = EnsembleSettings.min_points,
+    max_distance: float = EnsembleSettings.max_distance,
+    early_stopping: bool = False,
+) -> None:
+    """Fit and save the cluster ensemble anew for every week, and estimate that week's orders."""
+    settings = EnsembleSettings(
+        radius, min_points, max_distance, test_share=0, early_stopping=early_stopping
+    )
+    estimated = backtest_weekly(_read(spark, orders), output, ensemble.ensemble_pipeline(settings))
+    regression_errors(estimated, ["week_start"]).orderBy("week_start").show()
+
+
 def route(spark: SparkSession, model: str, new_orders: str, output: str) -> None:
     """Write delivery estimates for new orders with a model saved by 'train-ensemble'."""
     orders = _read(spark, new_orders, schema.NEW_ORDERS)
@@ -331,6 +349,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     train_ensemble,
     tune_ensemble,
     compare,
+    backtest,
     route,
     start_history,
     merge_feed,

@@ -12,6 +12,8 @@ from mealclock.runtime import concurrently, materialize, spread
 from mealclock.schema import ORDERS
 from mealclock.sources.export import (
     QUARANTINE,
+    TRACED_ORDERS,
+    TRACED_QUARANTINE,
     accepted_orders,
     fingerprint_files,
     parse_lines,
@@ -31,26 +33,35 @@ class IngestTables:
     quarantine: StoredTable
 
     @classmethod
-    def at(cls, spark: SparkSession, output_dir: str) -> IngestTables:
-        """The tables ``orders`` and ``quarantine`` in ``output_dir``."""
+    def at(cls, spark: SparkSession, output_dir: str, traced: bool = False) -> IngestTables:
+        """``orders`` and ``quarantine`` in ``output_dir``, ``traced`` to lines or not."""
+        orders, quarantine = (TRACED_ORDERS, TRACED_QUARANTINE) if traced else (ORDERS, QUARANTINE)
         return cls(
-            StoredTable(spark, f"{output_dir}/orders", ORDERS),
-            StoredTable(spark, f"{output_dir}/quarantine", QUARANTINE),
+            StoredTable(spark, f"{output_dir}/orders", orders),
+            StoredTable(spark, f"{output_dir}/quarantine", quarantine),
         )
 
 
 def ingest_export(lines: DataFrame, output_dir: str) -> IngestTables:
     """Load export lines into ``output_dir``, in place of whatever an earlier load put there."""
-    tables = IngestTables.at(lines.sparkSession, output_dir)
+    tables = IngestTables.at(lines.sparkSession, output_dir, "line_number" in lines.columns)
     parsed = materialize(parse_lines(spread(lines, "line_id")))
     concurrently(
         lines.sparkSession,
-        lambda: tables.orders.replace(accepted_orders(parsed)),
+        lambda: tables.orders.replace(accepted_orders(parsed, tables.orders.schema)),
         lambda: tables.quarantine.replace(rejected_lines(parsed).hint("rebalance")),
     )
     return tables
 
 
+def ingest_export_folder(spark: SparkSession, input_dir: str, output_dir: str) -> IngestTables:
+    """Load a folder of CSV files. Orders and rejected lines keep their file and line number.
+
+    An order's id is the number of its line through all files, so the same files give the same ids.
+    """
+    return ingest_export(read_export_files(spark, input_dir), output_dir)
+
+
 def export_to_features(
     lines: DataFrame, output_dir: str, as_of: datetime | None = None
 ) -> FeatureFiles:
@@ -74,7 +85,7 @@ def export_files_to_features(
         return {"files": files, "orders_version": tables.orders.version()}
 
     if not receipts.latest_version() or receipts.manifest() != receipt():
-        ingest_export(read_export_files(spark, input_dir), output_dir)
+        ingest_export_folder(spark, input_dir, output_dir)
         receipts.publish(receipt())
     return _write_features(tables, output_dir, as_of)
 

@@ -7,9 +7,9 @@ lines are read as text and checked against the declared schema with built-in fun
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, LongType, StructType, TimestampNTZType
 
 from mealclock.operators.lookup import Lookup
 from mealclock.runtime import computed_once, materialize
@@ -17,6 +17,9 @@ from mealclock.schema import ORDER_FIELDS, ORDERS
 from mealclock.sources.tables import conform
 
 QUARANTINE = "line_id bigint, file_name string, reason string, bad_column string, line_text string"
+# The same tables for lines that come from files, and so have a number within their file.
+TRACED_ORDERS = StructType(list(ORDERS)).add("file_name", "string").add("line_number", "long")
+TRACED_QUARANTINE = f"{QUARANTINE}, line_number bigint"
 
 # The ways in which an export writes a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
@@ -35,29 +38,45 @@ _VALUE_FORMATS = {
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the CSV files at ``path`` as ``line_id``, ``file_name`` and ``line_text``.
+    """The lines of the CSV files at ``path`` with ``line_id``, ``file_name`` and ``line_text``.
 
-    Lines are numbered from 1 through the files in the order of their paths, however Spark
-    splits them. Only one row per file split is sorted; the lines themselves are not shuffled.
+    The id counts from 1 through the files in the order of their paths, and ``line_number`` from 1
+    within each, however Spark splits them. Only one row per file split is sorted; the lines
+    themselves are not shuffled.
     """
     split = ["file_path", "file_block_start"]
     lines = materialize(
         spark.read.text(path).selectExpr(
-            *(f"_metadata.{name}" for name in (*split, "file_name")),
+            *(f"_metadata.{name}" for name in split),
             "monotonically_increasing_id() AS position",
             "value AS line_text",
         )
     )
-    earlier_lines = F.sum("n_lines").over(Window.orderBy(*split)) - F.col("n_lines")
+    # Spark gives paths as URIs, in which a plus sign stands for itself.
+    file_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+
+    def shift(earlier: WindowSpec) -> Column:
+        return F.sum("n_lines").over(earlier) - F.col("n_lines") + 1 - F.col("first")
+
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.min("position").alias("first"))
-        .select(*split, (earlier_lines + 1 - F.col("first")).alias("shift"))
+        .select(
+            *split,
+            F.substring_index(file_path, "/", -1).alias("file_name"),
+            shift(Window.orderBy(file_path, "file_block_start")).alias("overall"),
+            shift(Window.partitionBy("file_path").orderBy("file_block_start")).alias("in_file"),
+        )
     )
     return (
         Lookup(shifts, split)
         .attach(lines, spread_by="position")
-        .selectExpr("position + shift AS line_id", "file_name", "line_text")
+        .selectExpr(
+            "position + overall AS line_id",
+            "file_name",
+            "line_text",
+            "position + in_file AS line_number",
+        )
     )
 
 
@@ -102,16 +121,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_orders(parsed: DataFrame) -> DataFrame:
-    """The accepted lines of :func:`parse_lines` as orders, with the line number as their id."""
+def accepted_orders(parsed: DataFrame, declared: StructType = ORDERS) -> DataFrame:
+    """The accepted lines of :func:`parse_lines` as orders, with the line's id as theirs."""
     accepted = parsed.where("status = 'accepted'")
-    return conform(accepted.withColumnRenamed("line_id", "order_id"), ORDERS)
+    return conform(accepted.withColumnRenamed("line_id", "order_id"), declared)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The rejected lines of :func:`parse_lines`, with where they came from and what is wrong."""
     rejected = parsed.where("status = 'rejected'")
-    return rejected.select("line_id", "file_name", "reason", "bad_column", "line_text")
+    numbers = {"line_number"} & set(parsed.columns)
+    return rejected.select("line_id", "file_name", "reason", "bad_column", "line_text", *numbers)
 
 
 def _split_fields(line: Column) -> Column:

@@ -59,8 +59,9 @@ def test_a_stopped_feature_run_publishes_nothing_and_can_be_restarted(
     assert VersionedFolder(spark, f"{tmp_path}/out/orders").latest_version() == 1
     written = FeatureFiles.read(spark, f"{tmp_path}/out/features").with_active_dummies()
     assert_same_rows(written.toArrow(), run_sql(made_up_dir, ingest_sql.EXPORT_TO_FEATURE_FILES))
-    quarantine = read_published(spark, f"{tmp_path}/out/quarantine").drop("line_text")
-    assert_same_rows(quarantine.toArrow(), run_sql(made_up_dir, ingest_sql.VALIDATE_ORDER_EXPORT))
+    quarantine = read_published(spark, f"{tmp_path}/out/quarantine")
+    rejected = quarantine.drop("line_text", "line_number").toArrow()
+    assert_same_rows(rejected, run_sql(made_up_dir, ingest_sql.VALIDATE_ORDER_EXPORT))
 
 
 def test_changed_files_are_loaded_again(spark, run, tmp_path):

@@ -97,7 +97,7 @@ def test_lines_are_numbered_through_files_however_they_are_split(spark, tmp_path
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    in_order = [(name, text) for name, texts in files.items() for text in texts]
+    in_order = [(name, text, n) for name in files for n, text in enumerate(files[name], start=1)]
     assert sorted(read_export_files(session, str(tmp_path)).collect()) == [
         (number, *line) for number, line in enumerate(in_order, start=1)
     ]
