@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-# A cache is emptied when its pieces and their ids outgrow this.
-MAX_CACHE_BYTES = 48 * 1024 * 1024
+from mealclock.llm.texts import Texts, bounds_of, chain
+
+# A slot takes 48 bytes, so a cache takes 48 MB however much text passes through it.
+N_SLOTS = 2**20
+# Tasks tokenise this much text at a time. As pieces, it takes over thirty times the memory.
+TOKENISED_BYTES = 1024 * 1024
+
+# In 32-bit words, a slot holds a piece's key, the number of its ids, and these. A piece that
+# needs more room is rare, and is not remembered.
+_KEY_WORDS, _MAX_IDS = 4, 7
 
 
 def id_lists(ids: np.ndarray | list[int], bounds: np.ndarray) -> pa.LargeListArray:
@@ -17,25 +27,51 @@ def id_lists(ids: np.ndarray | list[int], bounds: np.ndarray) -> pa.LargeListArr
 
 
 class PieceCache:
-    """Remembers the :func:`id_lists` that ``tokenise`` gave. Pieces are compared byte for byte."""
+    """Remembers the :func:`id_lists` that ``tokenise`` gave. Pieces are compared byte for byte.
+
+    A piece's hash names the one slot in which it may stay, until another piece takes that.
+    """
 
     def __init__(self, tokenise: Callable[[pa.Array], pa.LargeListArray]) -> None:
         self._tokenise = tokenise
-        self._forget()
 
     def encode(self, pieces: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and ``bounds`` among pieces as bounds among the ids."""
-        if self._pieces.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
-            self._forget()
-        n_known = len(self._pieces)
-        # Values are numbered in order of appearance, so known pieces keep their numbers.
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = numbered.dictionary
-        if len(self._pieces) > n_known:
-            self._ids = pa.concat_arrays([self._ids, self._tokenise(self._pieces[n_known:])])
-        found = self._ids.take(numbered.indices[n_known:])
+        numbered = pieces.dictionary_encode()
+        found = self._ids_of(numbered.dictionary).take(numbered.indices)
         return found.values.to_numpy(), found.offsets.to_numpy()[bounds]
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """Made at first use, so that they do not travel with a task."""
+        return np.zeros((N_SLOTS, _KEY_WORDS + 1 + _MAX_IDS), np.uint32)
+
+    def _ids_of(self, pieces: pa.Array) -> pa.LargeListArray:
+        keys, is_short = _keys(Texts.of(pieces))
+        places = (chain(*keys.view(np.uint64).T) % N_SLOTS).astype(np.intp)
+        slots = self._slots.take(places, axis=0)
+        is_new = ~is_short | np.any(slots[:, :_KEY_WORDS] != keys, axis=1)
+        n_ids, new = np.where(is_new, 0, slots[:, _KEY_WORDS]), np.flatnonzero(is_new)
+        in_use = np.arange(_MAX_IDS, dtype=np.uint32) < n_ids[:, None]
+        remembered = id_lists(slots[:, -_MAX_IDS:][in_use], bounds_of(n_ids))
+        if not len(new):
+            return remembered
+
+        fresh = self._tokenise(pieces.take(new))
+        offsets, ids = fresh.offsets.to_numpy(), np.pad(fresh.values, (0, _MAX_IDS))
+        entries = [keys[new], np.diff(offsets), sliding_window_view(ids, _MAX_IDS)[offsets[:-1]]]
+        fits = is_short[new] & (np.diff(offsets) <= _MAX_IDS)
+        self._slots[places[new[fits]]] = np.column_stack(entries)[fits]
+        sources = np.arange(len(pieces))
+        sources[new] = len(pieces) + np.arange(len(new))
+        return pa.concat_arrays([remembered, fresh]).take(sources)
+
+
+def _keys(pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's bytes, closed by a 1 and filled up with zeros, and whether it fits in so."""
+    size = 4 * _KEY_WORDS
+    lengths = np.diff(pieces.offsets).clip(max=size).astype(np.uint8)[:, None]
+    windows = sliding_window_view(np.frombuffer(pieces.data + bytes(size), np.uint8), size)
+    place = np.arange(size, dtype=np.uint8)
+    keys = windows[pieces.offsets[:-1]] * (place < lengths) + (place == lengths)
+    return keys.view(np.uint32), lengths.ravel() < size

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mealclock.llm.documents import SLICE_BYTES, arrow_schema, file_system, slices
-from mealclock.llm.piece_cache import PieceCache, id_lists
+from mealclock.llm.piece_cache import TOKENISED_BYTES, PieceCache, id_lists
 from mealclock.llm.texts import Texts, binary_array, bounds_of, distinct
 from mealclock.llm.token_shard import Layout, ShardReader, ShardWriter
 
@@ -109,8 +109,7 @@ def write_token_files(
     schema = arrow_schema(_SHARDS)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Long slices, because each costs a pass over the words that are already known.
-        parts = slices(batches, 3 * SLICE_BYTES)
+        parts = slices(batches, TOKENISED_BYTES)
         if (first := next(parts, None)) is None:
             return
         shard, encode = TaskContext.get().partitionId(), encoder.start()

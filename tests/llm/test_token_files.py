@@ -74,10 +74,12 @@ def test_any_stretch_is_read_through_the_chunk_index():
         ShardReader(pa.BufferReader(data[:-3]))
 
 
-def test_a_full_cache_starts_afresh(encoder, monkeypatch):
-    monkeypatch.setattr(piece_cache, "MAX_CACHE_BYTES", 3000)
+@pytest.mark.parametrize("n_slots", [1, 16, 4096])
+def test_pieces_that_share_a_slot_or_outgrow_it_keep_their_ids(encoder, monkeypatch, n_slots):
+    monkeypatch.setattr(piece_cache, "N_SLOTS", n_slots)
     encode = encoder.start()
-    for text in (prose(n, 80) for n in range(6)):
+    alike = [*("a" * n for n in range(14, 19)), "a", "a\x00", "a\x01", "1234567", "12345678"]
+    for text in [*(prose(n, 80) for n in range(6)), *alike, *alike, "a", "a", ""]:
         assert encode(Texts.of([text]))[0].tobytes() == expected(encoder, [(0, text)])[0][3]
 
 
