@@ -91,7 +91,7 @@ def write_features(
     history = _read(spark, orders)
     table = build_features(history, leak_free=leak_free, category_profiles=category_profiles)
     table.state.to_bundle().save(spark, f"{output}/state")
-    write_feature_files(table.wide(), output)
+    write_feature_files(table.wide_text(), output)
 
 
 def top_stores(spark: SparkSession, orders: str, output: str) -> None:

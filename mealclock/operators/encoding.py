@@ -75,11 +75,13 @@ class Vocabulary:
 
     def position(self, column: str) -> Column:
         """Where the row's value stands among the column's values, from 1; 0 if it has no dummy."""
-        return F.expr(f"int(coalesce(array_position({self._known_sql(column)}, {column}), 0))")
+        known = f"array({self._known_sql(column)})"
+        return F.expr(f"int(coalesce(array_position({known}, {column}), 0))")
 
     def active_dummies(self) -> Column:
         """The names of the dummies that are 1 in the row."""
-        names = (F.when(self.position(column) > 0, dummy_name(column)) for column in self.values)
+        known = (f"{column} IN ({self._known_sql(column) or 'NULL'})" for column in self.values)
+        names = map(F.when, map(F.expr, known), map(dummy_name, self.values))
         return F.array_compact(F.array(*names))
 
     def indicators(self, element_type: str) -> Column:
@@ -104,6 +106,19 @@ class Vocabulary:
         )
         return rows.selectExpr(*kept, *dummies)
 
+    def encode_as_text(self, rows: DataFrame) -> DataFrame:
+        """:meth:`encode` with each source's dummies as one column, names and values between commas.
+
+        Like :meth:`indicators`, these are windows onto a constant strip.
+        """
+        columns = [f"`{name}`" for name in rows.columns if name not in self.values]
+        for column, values in self.values.items():
+            if n := len(values):
+                strip, start = F.lit("0," * n + "1" + ",0" * n), 2 * (n - self.position(column)) + 3
+                names = (column_name(f"{column}{SEPARATOR}{value}") for value in values)
+                columns.append(F.substring(strip, start, 2 * n - 1).alias(",".join(names)))
+        return rows.select(columns)
+
     def usage(self, rows: DataFrame) -> DataFrame:
         """Every dummy with its source column, rank, and the number of ``rows`` that set it."""
         names = rows.select(F.explode(self.active_dummies()).alias("dummy_name"))
@@ -120,7 +135,7 @@ class Vocabulary:
                 yield f"{column}{SEPARATOR}{value}", column, value, rank
 
     def _known_sql(self, column: str) -> str:
-        return f"array({', '.join(map(_literal_sql, self.values[column]))})"
+        return ", ".join(map(_literal_sql, self.values[column]))
 
 
 def dummy_name(column: str) -> Column:

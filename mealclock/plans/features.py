@@ -188,6 +188,10 @@ class FeatureTable:
         """The table with one 0/1 column per dummy."""
         return self.state.vocabulary.encode(self.rows)
 
+    def wide_text(self) -> DataFrame:
+        """:meth:`wide` in the form that is quickest to write as feature files."""
+        return self.state.vocabulary.encode_as_text(self.rows)
+
     def with_active_dummies(self) -> DataFrame:
         """The table with a list of the names of the dummies that are 1."""
         active = self.state.vocabulary.active_dummies()

@@ -92,5 +92,5 @@ def export_files_to_features(
 
 def _write_features(tables: IngestTables, output_dir: str, as_of: datetime | None) -> FeatureFiles:
     orders, path = tables.orders.read(), f"{output_dir}/features"
-    write_feature_files(build_features(orders).wide(), path, as_of)
+    write_feature_files(build_features(orders).wide_text(), path, as_of)
     return FeatureFiles.read(orders.sparkSession, path)

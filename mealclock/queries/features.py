@@ -31,7 +31,7 @@ from mealclock.stages.preparation import GroupMode, SparseOneHot
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide training table as CSV, and return it with its dummies as a list of names."""
     table = build_features(read_deliveries(spark, data_dir))
-    write_feature_files(table.wide(), scratch_folder(spark, "features"))
+    write_feature_files(table.wide_text(), scratch_folder(spark, "features"))
     return table.with_active_dummies()
 
 
@@ -56,7 +56,7 @@ def new_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature files, read them back, and describe every column by role and range."""
     path = scratch_folder(spark, "features")
-    write_feature_files(build_features(read_deliveries(spark, data_dir)).wide(), path)
+    write_feature_files(build_features(read_deliveries(spark, data_dir)).wide_text(), path)
     return FeatureFiles.read(spark, path).describe()
 
 

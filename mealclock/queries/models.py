@@ -155,7 +155,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best models on components, all features and the top 97, against the store baseline."""
     orders, folder = read_deliveries(spark, data_dir), scratch_folder(spark, "model-selection")
     table = build_features(orders)
-    write_feature_files(table.wide(), f"{folder}/features")
+    write_feature_files(table.wide_text(), f"{folder}/features")
     matrix = FeatureFiles.read(spark, f"{folder}/features").matrix()
     models = f"{folder}/models"
     return model_selection.compare_feature_sets(matrix, orders, models, state=table.state)

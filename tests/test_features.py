@@ -105,6 +105,17 @@ def test_files_have_distinct_names_one_stamp_and_exact_values(spark, table, tmp_
     assert sorted(reloaded.rows.collect()) == sorted(written.rows.collect())
 
 
+def test_dummies_as_text_give_the_files_that_a_column_each_would(spark, table, tmp_path):
+    write_feature_files(table.wide_text(), f"{tmp_path}/text", datetime(2024, 5, 1))
+    stamped = table.wide().withColumn("latest_update", F.lit("2024-05-01 00:00:00"))
+    stamped.write.csv(f"{tmp_path}/plain", header=True)
+    ours, plain = (
+        {line for file in (tmp_path / name).rglob("*.csv") for line in file.open()}
+        for name in ("text", "plain")
+    )
+    assert len(ours) > 1 and ours == plain
+
+
 def test_a_rerun_replaces_the_files(spark, table, tmp_path):
     write_feature_files(table.wide(), str(tmp_path))
     write_feature_files(table.wide().limit(3), str(tmp_path))
