@@ -3,6 +3,10 @@
 Trust flows from trusted hosts along their links (Gyöngyi, Garcia-Molina and Pedersen, VLDB 2004).
 Distrust flows from blocked hosts against the links, to those who point at them (Krishnan and Raj,
 AIRWeb 2006). Both are personalised PageRank over the graph of hosts, and run in one loop.
+
+A blocked host's distrust is shared by all who point at it, so a large link farm would water it
+down. The same loop therefore finds what each host would receive if all hosts were blocked. The
+share of this that it does receive is independent of the farm's size.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from mealclock.operators.lookup import Lookup
 from mealclock.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
+_BASELINE = "baseline"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""<(?i:a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?)//([^/?#"'\s<>]+)"""
@@ -50,15 +55,21 @@ class Rule:
 class UrlFilter:
     """Hand-written ``rules``, and the settings of the link analysis that judges all other URLs.
 
-    Each seed host starts with one unit of trust or distrust. At each of up to ``steps`` steps, a
-    host keeps ``1 - damping`` of what reached it and shares the rest equally among its neighbours.
-    A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    Each seed host starts with one unit of trust or distrust. At each step, a host keeps
+    ``1 - damping`` of what reached it and shares the rest equally among its neighbours, until less
+    than ``tolerance`` of every unit is still under way. A host is blocked if its distrust exceeds
+    its trust, and either reaches ``min_distrust`` or is ``min_share`` of all its links can bring.
     """
 
     rules: Sequence[Rule] = ()
     damping: float = 0.85
-    steps: int = 20
+    tolerance: float = 1e-4
     min_distrust: float = 0.01
+    min_share: float = 0.5
+
+    def __post_init__(self) -> None:
+        if not (0 < self.damping < 1 and 0 < self.tolerance < 1):
+            raise ValueError("damping and tolerance must lie between 0 and 1")
 
     def judge(self, pages: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
         """Judge the ``url`` of every page; the links come from its ``html``.
@@ -78,8 +89,8 @@ class UrlFilter:
         if seeds is not None:
             all_seeds = all_seeds.union(seeds.select(_lower(F.col("host")), "verdict"))
         ranks = Lookup(self.propagate(host_links(pages), all_seeds), ["host"])
-        distrusted = (F.col("distrust") >= self.min_distrust) & (F.col("distrust") > F.col("trust"))
-        by_links = F.when(distrusted, BLOCK).otherwise(ALLOW)
+        suspect = (F.col("distrust") >= self.min_distrust) | (F.col("share") >= self.min_share)
+        by_links = F.when(suspect & (F.col("distrust") > F.col("trust")), BLOCK).otherwise(ALLOW)
         return (
             ranks.attach(ruled, "left", spread_by="page_id")
             .fillna(0.0, ["trust", "distrust"])
@@ -88,17 +99,21 @@ class UrlFilter:
         )
 
     def propagate(self, links: DataFrame, seeds: DataFrame) -> DataFrame:
-        """The ``trust`` and ``distrust`` of each ``host`` that ``links`` connect with a seed."""
+        """The ``trust`` and ``distrust`` of each ``host`` that is a seed or has ``links``.
+
+        ``share`` is the distrust that a host receives, over what it would if all were blocked.
+        """
         arcs = materialize(
             links.selectExpr(
-                f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source) "
-                "AS (verdict, host, neighbour)"
+                f"stack(3, '{ALLOW}', source, target, '{BLOCK}', target, source, "
+                f"'{_BASELINE}', target, source) AS (verdict, host, neighbour)"
             )
         )
         keys = ["verdict", "host"]
         degrees = materialize(arcs.groupBy(keys).agg(F.count("*").alias("degree")))
-        waves = [materialize(seeds.select(keys).dropna().distinct().withColumn("mass", F.lit(1.0)))]
-        for _ in range(self.steps):
+        sources = seeds.select(keys).union(degrees.where(F.col("verdict") == _BASELINE)[keys])
+        waves = [materialize(sources.dropna().distinct().withColumn("mass", F.lit(1.0)))]
+        while self.damping ** len(waves) >= self.tolerance:
             share = (self.damping * F.col("mass") / F.col("degree")).alias("share")
             senders = Lookup(waves[-1].join(degrees, keys).select(*keys, share), keys)
             if senders.n_rows == 0:
@@ -107,13 +122,18 @@ class UrlFilter:
             receivers = sent.groupBy("verdict", F.col("neighbour").alias("host"))
             waves.append(materialize(receivers.agg(F.sum("share").alias("mass"))))
 
-        def kept(verdict: str) -> Column:
-            mass = F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0))
-            # Rounded, so that the order of summing cannot tip a balance of trust and distrust.
-            return F.round((1 - self.damping) * mass, 12)
-
-        arrived = reduce(DataFrame.union, waves).groupBy("host")
-        return arrived.agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"))
+        def arrived(verdict: str, from_step: int) -> Column:
+            return F.expr(f"sum(if(verdict = '{verdict}' AND step >= {from_step}, mass, 0))")
+
+        ranks = {
+            "trust": (1 - self.damping) * arrived(ALLOW, 0),
+            "distrust": (1 - self.damping) * arrived(BLOCK, 0),
+            "share": F.try_divide(arrived(BLOCK, 1), arrived(_BASELINE, 1)),
+        }
+        steps = (wave.withColumn("step", F.lit(step)) for step, wave in enumerate(waves))
+        # Rounded, so that the order of summing cannot tip a balance of trust and distrust.
+        rounded = (F.round(rank, 12).alias(name) for name, rank in ranks.items())
+        return reduce(DataFrame.union, steps).groupBy("host").agg(*rounded)
 
     def _ruling(self, host: Column, path: Column) -> Column:
         """The name and verdict of the longest rule that fits, or NULL."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -80,30 +81,56 @@ def test_ranks_are_personalised_pagerank_in_both_directions(request, session):
     spark, dice, n_hosts = request.getfixturevalue(session), random.Random(0), 400
     hub = {(0, other) for other in range(1, n_hosts)}
     links = hub | {tuple(dice.sample(range(n_hosts), 2)) for _ in range(700)}
-    seeds, settings = [(0, ALLOW), (1, ALLOW), (2, BLOCK), (2, BLOCK)], UrlFilter(steps=3)
+    seeds = [(0, ALLOW), (1, ALLOW), (2, BLOCK), (2, BLOCK)]
+    settings = UrlFilter(damping=0.1, tolerance=2e-6)
     adjacency = np.zeros((n_hosts, n_hosts))
     adjacency[tuple(zip(*links))] = 1
 
-    def rank(matrix: np.ndarray, verdict: str) -> np.ndarray:
+    def arrived(matrix: np.ndarray, start: np.ndarray) -> np.ndarray:
         step = settings.damping * matrix / matrix.sum(axis=1, keepdims=True).clip(min=1)
-        start = np.array([(host, verdict) in seeds for host in range(n_hosts)])
-        walks = sum(np.linalg.matrix_power(step, n) for n in range(settings.steps + 1))
-        return (1 - settings.damping) * start @ walks
+        converged = np.linalg.solve(np.eye(n_hosts) - step.T, start)
+        walked = start @ sum(np.linalg.matrix_power(step, n) for n in range(6))
+        assert (converged - walked).sum() < settings.tolerance * start.sum()
+        return walked
 
-    found = np.zeros((2, n_hosts))
+    found = np.zeros((3, n_hosts))
     for host, *ranks in settings.propagate(
         small_table(spark, links, "source long, target long"),
         small_table(spark, seeds, "host long, verdict string"),
     ).collect():
-        found[:, host] = ranks
-    expected = [rank(adjacency, ALLOW), rank(adjacency.T, BLOCK)]
-    np.testing.assert_allclose(found, expected, atol=1e-11)
-
-
-def test_every_sample_page_is_judged(spark, sample_dir):
-    urls = {row["page_id"]: row["url"] for row in sample(sample_dir, "pages")}
-    judged = queries.url_filter(spark, sample_dir).collect()
-    assert sorted(row.page_id for row in judged) == sorted(urls)
-    assert all(f"://{row.host}{row.path}".lower() in urls[row.page_id].lower() for row in judged)
-    ruled = {(row.rule, row.verdict) for row in judged if row.rule}
-    assert ruled == {(rule.name, rule.verdict) for rule in queries.URL_RULES}
+        found[:, host] = [rank or 0 for rank in ranks]
+    trusted, blocked = 1.0 * (np.arange(n_hosts) < 2), 1.0 * (np.arange(n_hosts) == 2)
+    trust, distrust = arrived(adjacency, trusted), arrived(adjacency.T, blocked)
+    share = (distrust - blocked) / (arrived(adjacency.T, np.ones(n_hosts)) - 1).clip(min=1e-30)
+    np.testing.assert_allclose(found, [0.9 * trust, 0.9 * distrust, share], atol=1e-11)
+
+
+def test_a_link_farm_is_blocked_however_large_and_a_directory_is_not(spark):
+    farm = [(n, f"x://farm{n}.test/", linking("spam.test")) for n in range(1000)]
+    directory = (-1, "x://directory.test/", linking("spam.test", "a.test", "b.test"))
+    long_page = (1000, "x://long.test/", "<a <p>filler</p> " * 200_000 + linking("spam.test"))
+    seeds = small_table(spark, [("spam.test", BLOCK)], "host string, verdict string")
+    judged = UrlFilter().judge(pages(spark, [*farm, directory, long_page]), seeds)
+    assert records(judged.where(f"verdict = '{ALLOW}'"), "page_id") == [(-1,)]
+
+
+def test_sample_pages_are_judged_as_by_plain_string_matching(spark, sample_dir):
+    expected = []
+    for page in sample(sample_dir, "pages"):
+        _, host, path, *_ = urlsplit(page["url"])
+        domains = {host.lower().split(".", n)[-1] for n in range(host.count(".") + 1)}
+        fitting = [r for r in queries.URL_RULES if r.host in domains and path.startswith(r.path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        expected.append((page["page_id"], host.lower(), path, rule))
+
+    def verdict(host: str, rule: Rule | None) -> str:
+        # These pages have no links between hosts, so only a host's own pages count against it.
+        blocked = [bool(r and r.verdict == BLOCK) for _, other, _, r in expected if other == host]
+        return rule.verdict if rule else BLOCK if np.mean(blocked) > 0.5 else ALLOW
+
+    judged = queries.url_filter(spark, sample_dir).drop("trust", "distrust")
+    assert {rule for *_, rule in expected} == {None, *queries.URL_RULES}
+    assert records(judged) == ordered(
+        (page_id, host, path, rule and rule.name, verdict(host, rule))
+        for page_id, host, path, rule in expected
+    )
