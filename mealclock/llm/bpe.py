@@ -12,17 +12,17 @@ import base64
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
-from mealclock.llm.documents import ID_ONLY, annotate
+from mealclock.llm.documents import ID_ONLY, SLICE_BYTES, annotate
 from mealclock.llm.piece_cache import PieceCache, id_lists
+from mealclock.llm.split_pattern import SplitPattern, split_pattern
 from mealclock.llm.texts import Texts, binary_array, bounds_of
 
 # The split pattern of the common 50,000-token byte-level vocabularies.
@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NONE = 2**31 - 1
 # With no more unfinished pieces than this, a step on arrays costs more than one on each piece.
 _FEW_PIECES = 12
+# A text that is longer than a slice is encoded this many pieces at a time.
+_PIECES_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -79,15 +81,14 @@ class BytePairEncoding:
         Ids are packed as little-endian unsigned 32-bit integers. With ``decode``, the same scan
         also turns them back into the bytes ``decoded``. There are no special tokens. A NULL or
         empty text has no ids, repeated rows are each encoded, an empty table stays empty, and
-        results replace kept columns of their names.
+        results replace kept columns of their names. A very long text needs about ten times its
+        size in memory, and a single very long piece over a hundred times.
         """
-        cache = PieceCache(self.encode_pieces)
+        cache, pattern = PieceCache(self.encode_pieces), split_pattern(self.pattern)
 
         def encoded(texts: Texts) -> list:
-            split = regex.compile(self.pattern).findall
-            by_text = [split(text) for text in texts.decoded()]
-            pieces = pa.array(list(chain.from_iterable(by_text)), pa.large_binary())
-            ids, bounds = cache.encode(pieces, bounds_of([len(part) for part in by_text]))
+            is_long = len(texts.data) > SLICE_BYTES
+            ids, bounds = (_ids_of_one if is_long else _ids_of_many)(texts, pattern, cache)
             columns = [np.diff(bounds), binary_array(ids.astype("<u4", copy=False), 4 * bounds)]
             return [*columns, self._bytes_of(ids, bounds)] if decode else columns
 
@@ -200,3 +201,19 @@ class BytePairEncoding:
             raise IndexError("An id is not in the vocabulary")
         spelt = Texts.of(tokens)
         return binary_array(spelt.data, spelt.offsets[bounds])
+
+
+def _ids_of_many(texts: Texts, pattern: SplitPattern, cache: PieceCache) -> tuple[np.ndarray, ...]:
+    """The ids of all texts in a row, and the bounds of each text's."""
+    by_text = [pattern.for_text(text).findall(text) for text in texts.decoded()]
+    pieces = pa.array(list(chain.from_iterable(by_text)), pa.large_binary())
+    return cache.encode(pieces, bounds_of([len(part) for part in by_text]))
+
+
+def _ids_of_one(texts: Texts, pattern: SplitPattern, cache: PieceCache) -> tuple[np.ndarray, ...]:
+    """The same for a single text, of whose pieces only some are in memory at a time."""
+    (text,), parts = texts.decoded(), [np.zeros(0, np.uint32)]
+    matches = pattern.for_text(text).finditer(text)
+    while pieces := [match[0] for match in islice(matches, _PIECES_AT_ONCE)]:
+        parts.append(cache.encode(pa.array(pieces, pa.large_binary()), bounds_of([]))[0])
+    return np.concatenate(parts), bounds_of([sum(map(len, parts))])
