@@ -9,6 +9,7 @@ at most a file that nothing refers to.
 from __future__ import annotations
 
 import math
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ SHARD_BYTES = 128 * 1024 * 1024
 _SHARDS = "shard int, file string, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 _WORDS_PER_CALL = 1024
+# A word that texts hardly ever hold, and whose id so marks the end of another.
+_MARKER = "\x01"
 _IDS_PER_BATCH = 2**21
 
 
@@ -59,16 +62,14 @@ class TextEncoder:
 
     def start(self) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to all their ids in a row, and the bounds of each text's."""
+        # A task has one core, and further threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = self._tokenizer()
 
         def tokenise_words(words: pa.Array) -> pa.LargeListArray:
-            parts = []
-            for first in range(0, len(words), _WORDS_PER_CALL):
-                some = Texts.of(words[first : first + _WORDS_PER_CALL]).decoded()
-                encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-                parts.append(id_lists(encoding.ids, bounds))
-            return pa.concat_arrays(parts)
+            firsts = range(0, len(words), _WORDS_PER_CALL)
+            parts = (Texts.of(words[first : first + _WORDS_PER_CALL]) for first in firsts)
+            return pa.concat_arrays([_ids_of_words(tokenizer, some) for some in parts])
 
         cache = PieceCache(tokenise_words)
 
@@ -100,7 +101,7 @@ def write_token_files(
 ) -> None:
     """Write every whole text's ids into the new folder ``path``, by ascending ``doc_id``.
 
-    A shard holds about ``shard_bytes`` of text. ``path`` must be one that both Spark and PyArrow
+    A shard holds up to ``shard_bytes`` of text. ``path`` must be one that both Spark and PyArrow
     can open on every executor. A NULL or empty text is just the end id. Rows without an id come
     last, rows that share one are ordered by their text, and repeated rows are each written. An
     empty table gives no shard. Other columns of ``docs`` are not read.
@@ -127,7 +128,9 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     n_bytes = rows.selectExpr("sum(coalesce(octet_length(text), 0) + 16)").first()[0] or 1
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_bytes / shard_bytes), min(cores, n_bytes // SLICE_BYTES))
+    n_needed = math.ceil(n_bytes / shard_bytes)
+    # Whole waves of tasks leave no core idle at the end.
+    n_shards = max(n_needed, min(math.ceil(n_needed / cores) * cores, n_bytes // SLICE_BYTES))
     # The start of the text lets a much-repeated id span shards, and keeps range bounds short.
     ranges = (F.asc_nulls_last("doc_id"), F.substring("text", 1, 64))
     ordered = rows.repartitionByRange(n_shards, *ranges).sortWithinPartitions(ranges[0], "text")
@@ -156,6 +159,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return located.mapInArrow(read_shards, _DOCUMENTS)
 
 
+def _ids_of_words(tokenizer: Tokenizer, words: Texts) -> pa.LargeListArray:
+    """Each word's ids. As one text with markers, words take a third less time than as a list."""
+    marked = f" {_MARKER} ".encode().join([*words, b""]).decode(errors="replace")
+    marker, whole = tokenizer.encode_batch_fast([_MARKER, marked], add_special_tokens=False)
+    ids = np.array(whole.ids, np.uint32)
+    ends = np.flatnonzero(np.isin(ids, marker.ids))
+    if len(marker.ids) == 1 and len(ends) == len(words):
+        return id_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+    listed = tokenizer.encode(words.decoded(), is_pretokenized=True, add_special_tokens=False)
+    return id_lists(listed.ids, np.searchsorted(listed.word_ids, np.arange(len(words) + 1)))
+
+
 def _documents(shard: ShardReader, start: int) -> Iterator[list]:
     """The columns of a shard's documents, in batches of bounded size."""
     marks = np.append(np.arange(0, shard.bounds[-1], _IDS_PER_BATCH), shard.bounds[-1])

@@ -78,7 +78,7 @@ def test_any_stretch_is_read_through_the_chunk_index():
 def test_pieces_that_share_a_slot_or_outgrow_it_keep_their_ids(encoder, monkeypatch, n_slots):
     monkeypatch.setattr(piece_cache, "N_SLOTS", n_slots)
     encode = encoder.start()
-    alike = [*("a" * n for n in range(14, 19)), "a", "a\x00", "a\x01", "1234567", "12345678"]
+    alike = [*("a" * n for n in range(14, 19)), "a", "a\x00", "a\x01 \x01", "1234567", "12345678"]
     for text in [*(prose(n, 80) for n in range(6)), *alike, *alike, "a", "a", ""]:
         assert encode(Texts.of([text]))[0].tobytes() == expected(encoder, [(0, text)])[0][3]
 
