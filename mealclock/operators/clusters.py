@@ -13,7 +13,6 @@ from mealclock.models.matrix import laid_out, shape_of
 from mealclock.operators.dbscan import NOISE
 from mealclock.operators.lookup import Lookup
 from mealclock.operators.nearest_centre import GROUP_SIZE, CentreGroups
-from mealclock.runtime import materialize
 
 N_SEGMENTS = 5
 

@@ -110,10 +110,6 @@ class Bundle:
         """This bundle with more values."""
         return Bundle({**self.values, **values}, self.tables)
 
-    def with_tables(self, **tables: DataFrame) -> Bundle:
-        """This bundle with more tables."""
-        return Bundle(self.values, {**self.tables, **tables})
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the bundle as the next version of the folder ``path``."""
         folder = VersionedFolder(spark, path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mealclock.functions.splits import holdout_split
 from mealclock.queries import clustering, clustering_sql, features_sql, models
+from mealclock.queries.shared_sql import HISTORY
 from tests.compare import assert_same_rows, rmse, run_sql, running
 
 # Each query's highest test MAE, as a share of that of always predicting the mean.
@@ -32,7 +33,12 @@ def each_of(queries):
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
-    searches = (clustering.compare_all_models, models.auto_classification)
+    searches = (
+        clustering.backtest_weekly_retraining,
+        models.search_custom_learners,
+        clustering.compare_all_models,
+        models.auto_classification,
+    )
     queries = dict.fromkeys([*searches, *MAE_BOUNDS, models.boosted_early_stopping, *REPEATABLE])
     with running(spark, sample_dir, queries) as started:
         yield started
@@ -58,6 +64,29 @@ def test_the_classifier_ranks_late_test_orders_higher(results):
     assert np.mean(late.to_numpy()[:, None] > timely.to_numpy()) >= 0.7
 
 
+def test_a_linear_learner_is_unbiased_and_a_cautious_loss_errs_late(results):
+    rows = results[models.search_custom_learners].result().to_pandas()
+    fit, test, validation = (part for _, part in rows.groupby("part"))
+    assert (fit["duration"] / fit["linear_prediction"]).mean() == pytest.approx(1, abs=0.05)
+    assert fit["cautious_prediction"].mean() > fit["duration"].mean()
+    naive = (test["duration"] - pd.concat([fit, validation])["duration"].mean()).abs().median()
+    errors = test.filter(like="prediction").sub(test["duration"], axis=0).abs()
+    assert np.isfinite(errors).all(axis=None)
+    assert errors.drop(columns="cautious_prediction").median().max() < naive
+
+
+def test_weekly_models_beat_the_mean_of_their_history(results, sample_dir):
+    rows = results[clustering.backtest_weekly_retraining].result().to_pandas()
+    usable = f"FROM {HISTORY} SEMI JOIN ({clustering_sql.ENSEMBLE_MATRIX}) USING (order_id)"
+    history = run_sql(sample_dir, usable).to_pandas()
+    known_on = history[["created_at", "actual_delivery_time"]].max(axis=1).dt.date
+    means = {week: history["duration"][known_on < week].mean() for week in set(rows["week_start"])}
+    scored = rows.query("route != 'unscored' and duration < 86400")
+    naive = (scored["duration"] - scored["week_start"].map(means)).abs().mean()
+    assert len(means) == 7
+    assert (scored["duration"] - scored["model_prediction"]).abs().mean() <= 0.92 * naive
+
+
 def test_all_models_are_judged_on_the_same_orders(results, sample_dir):
     result = results[clustering.compare_all_models].result().to_pandas()
     routed = run_sql(sample_dir, clustering_sql.ENSEMBLE_WITH_BASELINE).to_pandas()
