@@ -160,7 +160,7 @@ def _there_and_back(messages: DataFrame) -> DataFrame:
 
 
 def _summary(edits: Iterable[Any]) -> tuple:
-    """The figures of :meth:`ConversationRepairer.report`, from one conversation's edits in order."""
+    """The figures of :meth:`ConversationRepairer.report`, from a conversation's ordered edits."""
     counts, audit, digest = Counter(), StringIO(), hashlib.sha256()
     last = None
     for edit in edits:

@@ -150,7 +150,8 @@ class LanguageIdentifier:
         The score is the cosine, or 0 if that is negative. The whole text counts, however long.
         Ties go to the first language. A text that is NULL or has no letter is ``und`` with score
         0, and so is every text if no language was learned. Repeated rows are each judged, an
-        empty table stays empty, and the two results replace kept columns of their names.
+        empty table stays empty, and the two results replace kept columns of their names. A text is
+        never split, and a very long one needs about fifty times its size in memory.
         """
         fields = "lang_pred string, score double"
         return annotate(docs, self._nearest, fields, keep, max_rows=_TEXTS_AT_ONCE)

@@ -95,7 +95,7 @@ class SpillingStack:
 
 
 class RoleEditor:
-    """Edits one conversation after another: :meth:`look_back` at all messages, then :meth:`edit`."""
+    """Edits conversations in turn: :meth:`look_back` at all messages, then :meth:`edit`."""
 
     def __init__(self, costs: EditCosts, backpointers: SpillingStack) -> None:
         self._costs, self._backpointers = costs, backpointers
@@ -131,7 +131,7 @@ class RoleEditor:
     def _best_step(
         self, after: tuple[int, ...], initial: str, fault: str | None
     ) -> tuple[tuple[int, ...], int]:
-        """By state, the cost of finishing from before a message, and two bits for the first edit."""
+        """By state, the cost of finishing from before a message, and the first edit in two bits."""
         best = [(math.inf, INSERT)] * len(_STATES)
         # An insertion leads to another state before the same message, so costs settle in rounds.
         for state in [*_STATES] * len(_STATES):

@@ -175,8 +175,9 @@ class Ftrl:
 def train(examples: DataFrame, label: str = "toxic", learner: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn from ``text`` and a ``label``, toxic if above 0, on all rows where it is not NULL.
 
-    Copies of a text with the same label count once. Shards and their order follow from the texts
-    alone, so the model does not depend on the cluster. Without examples, all texts score one half.
+    Copies of a text with the same label count once, and a text with both labels once for each.
+    Shards and their order follow from the texts alone, so the model does not depend on the cluster.
+    Without examples, all texts score one half.
     """
     is_toxic = (F.col(label).cast("double") > 0).cast("int")
     labelled = store_columns(

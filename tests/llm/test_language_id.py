@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -92,6 +93,32 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
         fit(spark, EXAMPLES)
 
 
+def test_the_query_equals_cosines_with_plainly_built_prototypes(spark, tmp_path):
+    encoder, rows = ProfileEncoder(), [(n, *example) for n, example in enumerate(EXAMPLES * 2)]
+    table = small_table(spark, rows, "doc_id long, text string, lang string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    letters = "\0" + "".join(ALPHABETS.values())
+    signs = dict(zip(letters, 1 - 2.0 * encoder.letter_bits(np.array(list(map(ord, letters))))))
+
+    def profile(text: str) -> np.ndarray:
+        padded = f" {text} ".replace(" ", "\0")
+        return sum(
+            count.bit_length() * np.roll(signs[a], 2) * np.roll(signs[b], 1) * signs[c]
+            for (a, b, c), count in Counter(zip(padded, padded[1:], padded[2:])).items()
+            if b != "\0"
+        )
+
+    profiles = np.array([profile(text) for _, text, _ in rows])
+    held_out = np.array([zlib.crc32(str(n).encode()) % 4 == 2 for n, _, _ in rows])
+    teaches = np.array([[lang == name for *_, lang in rows] for name in ALPHABETS]) & ~held_out
+    bundles = profiles, teaches @ profiles
+    texts, prototypes = (each / np.linalg.norm(each, axis=1)[:, None] for each in bundles)
+    assert sorted(queries.language_id(spark, str(tmp_path)).collect()) == [
+        (n, held_out[n], list(ALPHABETS)[cosines.argmax()], pytest.approx(cosines.max()))
+        for n, cosines in enumerate(texts @ prototypes.T)
+    ]
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):
     truth = {row["doc_id"]: row["lang"] for row in sample(sample_dir, "documents")}
     predicted = records(queries.language_id(spark, sample_dir))

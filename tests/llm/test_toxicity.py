@@ -107,6 +107,11 @@ def test_empty_and_one_sided_tables(spark, model):
     assert train(examples(spark, [("zork", 2)])).score(docs).first().score > 0.5
 
 
+def test_a_text_with_both_labels_teaches_no_weight(spark):
+    rows = [(f"zork {n}", label) for n in range(9) for label in (0, 1, 1)]
+    assert len(train(examples(spark, rows)).weights) == 0
+
+
 def test_held_out_documents_are_judged_without_their_labels(spark, sample_dir, tmp_path):
     truth = {row["doc_id"]: row["toxic"] for row in sample(sample_dir, "labels")}
     scored = records(queries.toxicity(spark, sample_dir))
