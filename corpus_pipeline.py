@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that resemble none of the languages that the column ``lang`` gives examples of.
 
     Texts that are NULL or have no letter go. A row without ``lang`` is judged like any other, and
-    repeated rows share their fate. If no row has a language, all texts with a letter stay.
+    repeated rows share their fate. If no row has a language, all texts with a letter stay. A very
+    long text is judged whole.
     """
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.languages:
@@ -39,6 +40,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Of texts that differ in white space at most, keep the one with the smallest id.
 
     NULL counts as the empty text, and a NULL id comes last. Of tied or repeated rows, one stays.
+    Very long texts are compared to their last byte.
     """
     return drop_copies(docs)
 
@@ -46,7 +48,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by sharing 80% of their five-word shingles, keep that with the smallest id.
 
-    Texts without words stay, and a NULL id comes last. Of tied or repeated rows, one stays.
+    Texts without words stay, and a NULL id comes last. Of tied or repeated rows, one stays. All
+    the shingles of a very long text count.
     """
     return drop_near_copies(docs, MinHash(shingle_words=5, similarity=0.8))
 
@@ -54,7 +57,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text, and cut it out of the others.
 
-    NULL and empty texts stay, and repeated rows share their fate. ``n_chars`` follows a cut.
+    NULL and empty texts stay, and repeated rows share their fate. ``n_chars`` follows a cut. A very
+    long text is searched to its end.
     """
     return Decontaminator().remove(docs, read(spark, sf_dir, "benchmark"))
 
@@ -62,7 +66,8 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, and whether these decode to the text again.
 
-    A NULL or empty text has no ids, and repeated rows are each encoded.
+    A NULL or empty text has no ids, a very long one is encoded whole, and repeated rows are each
+    encoded.
     """
     encoding = BytePairEncoding.load(vocabulary_file(BYTE_VOCABULARY))
     encoded = encoding.encode(docs, ["doc_id", "text"], decode=True)
