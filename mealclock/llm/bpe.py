@@ -20,8 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mealclock.llm.documents import ID_ONLY, SLICE_BYTES, annotate
-from mealclock.llm.piece_cache import PieceCache, id_lists
+from mealclock.llm.documents import ID_ONLY, annotate
+from mealclock.llm.piece_cache import TOKENISED_BYTES, PieceCache, id_lists
 from mealclock.llm.split_pattern import SplitPattern, split_pattern
 from mealclock.llm.texts import Texts, binary_array, bounds_of
 
@@ -87,13 +87,13 @@ class BytePairEncoding:
         cache, pattern = PieceCache(self.encode_pieces), split_pattern(self.pattern)
 
         def encoded(texts: Texts) -> list:
-            is_long = len(texts.data) > SLICE_BYTES
+            is_long = len(texts.data) > TOKENISED_BYTES
             ids, bounds = (_ids_of_one if is_long else _ids_of_many)(texts, pattern, cache)
             columns = [np.diff(bounds), binary_array(ids.astype("<u4", copy=False), 4 * bounds)]
             return [*columns, self._bytes_of(ids, bounds)] if decode else columns
 
         fields = "n_tokens long, token_ids binary" + ", decoded binary" * decode
-        return annotate(docs, encoded, fields, keep)
+        return annotate(docs, encoded, fields, keep, max_bytes=TOKENISED_BYTES)
 
     def decode(self, encoded: DataFrame, keep: Sequence[str] = ID_ONLY) -> DataFrame:
         """Per row: the columns ``keep``, and the bytes ``decoded`` from its ``token_ids``.
