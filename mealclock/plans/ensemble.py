@@ -232,7 +232,11 @@ def train_ensemble(
     )
     ensemble = ClusterEnsemble.of(OrderBooster.of(encoder, model), centroids, settings)
     test = matrix.test.select("order_id", "duration", "features")
-    predictions = materialize(ensemble.predict(test).drop("features"))
+    predictions, _ = concurrently(
+        spark,
+        lambda: materialize(ensemble.predict(test).drop("features")),
+        lambda: ensemble.save(spark, f"{output_dir}/model"),
+    )
 
     def report() -> None:
         errors = predictions.agg(
@@ -252,12 +256,7 @@ def train_ensemble(
             first_tree=as_records(tree_table(model.trees[0], matrix.train, matrix.feature_names)),
         )
 
-    concurrently(
-        spark,
-        lambda: ensemble.save(spark, f"{output_dir}/model"),
-        lambda: write_table(predictions, f"{output_dir}/predictions"),
-        report,
-    )
+    concurrently(spark, lambda: write_table(predictions, f"{output_dir}/predictions"), report)
     return ensemble, predictions
 
 
