@@ -1,10 +1,12 @@
 """Toxicity scores by FTRL-proximal logistic regression (McMahan and others, KDD 2013).
 
-The online algorithm runs on shards of bounded size, in two passes over all labelled texts:
+Training takes two passes over all labelled texts:
 
-1. On shards of whole texts, where the L1 penalty picks about a thousand features out of millions.
-2. On far larger shards that hold only the features which any shard picked. Their weights are
-   averaged (Mann and others, NIPS 2009).
+1. Every feature is counted under either label, over the whole corpus. The *candidates* are those
+   whose gradient at the base rate outweighs the L1 penalty (Tibshirani and others, JRSS B 2012).
+2. The online algorithm runs on shards of bounded size that hold only the candidates. Their weights
+   are averaged (Mann and others, NIPS 2009), each shard counting as often as it saw the feature,
+   so that the shards without a rare feature do not dilute it.
 
 A feature's value is high where it is far commoner under one label than under the other (Wang and
 Manning, ACL 2012), so a rare insult is learned before the frequent words that stand beside it.
@@ -14,22 +16,22 @@ The model is small enough to travel with the tasks, so scoring is one scan witho
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealclock.llm.documents import ID_ONLY, annotate, slices
+from mealclock.llm.documents import ID_ONLY, annotate
+from mealclock.llm.feature_counts import summarise_counts
 from mealclock.llm.texts import WHITESPACE_AND_PUNCTUATION, Texts, chain, distinct, owners_of
 from mealclock.runtime import store_columns
 
-# Features are 32-bit hashes; the intercept is the coordinate after the last of them.
-_INTERCEPT = 2**32
 _FILTER_BITS = 22
-_WEIGHTS = "feature long, weight double"
+_CANDIDATES = "feature long, value double, n_texts long, entry_penalty double"
 
 # The positions of a text's features, and its label.
 Example = tuple[np.ndarray, int]
@@ -61,17 +63,11 @@ class HashedFeatures:
         found = wanted[position] == feature
         return np.split(position[found], text[found].searchsorted(np.arange(1, len(texts))))
 
-    def frequent(self, parts: Sequence[Texts], min_texts: int) -> np.ndarray:
-        """The sorted hashes of the features that at least ``min_texts`` of the texts have."""
-
-        def once_per_text(texts: Texts) -> np.ndarray:
-            cells = [text << 32 | feature for text, feature in self.occurrences(texts)]
-            return distinct(np.concatenate(cells)).astype(np.uint32)
-
-        seen = np.concatenate([once_per_text(texts) for texts in parts])
-        seen.sort()
-        later = seen[min_texts - 1 :]
-        return distinct(later[later == seen[: len(later)]]).astype(np.int64)
+    def once_per_text(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the 32-bit hash of every feature, without repeats within a text."""
+        cells = [text << 32 | feature for text, feature in self.occurrences(texts)]
+        cells = distinct(np.concatenate(cells))
+        return cells >> 32, cells.astype(np.uint32)
 
     def occurrences(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of feature, the text and the hash of every occurrence."""
@@ -125,9 +121,10 @@ class Ftrl:
     keeps pace with the random walk of a frequent feature that says nothing (Xiao, JMLR 2010).
     A feature's value is judged as if ``smoothing`` more texts, with the usual labels, had it.
 
-    A shard holds about ``shard_bytes`` of text in the first pass, where features of fewer than
-    ``min_texts`` of them are passed over, and ``shard_rows`` examples in the second. The model has
-    at most ``max_weights`` weights, of 16 bytes each.
+    Features of fewer than ``min_texts`` texts in the whole corpus get no weight. If more than
+    ``max_weights`` are candidates, ``l1`` is raised until they fit, with a warning; a weight takes
+    16 bytes. A task counts ``shard_bytes`` of text at a time, which does not change the model, and
+    learns from about ``shard_rows`` examples.
     """
 
     features: HashedFeatures = HashedFeatures()
@@ -143,15 +140,20 @@ class Ftrl:
     shard_rows: int = 30_000
     max_weights: int = 200_000
 
-    def feature_values(self, examples: Sequence[Example], n_features: int) -> np.ndarray:
-        """The squared log ratio of each feature's share of the toxic and of the other texts."""
-        counts, n_texts = np.zeros((2, n_features)), np.zeros((2, 1))
-        for active, label in examples:
-            counts[label, active] += 1
-            n_texts[label] += 1
-        harmless, toxic = counts / n_texts.clip(min=1) + self.smoothing / len(examples)
+    def feature_values(self, counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+        """The squared log ratio of each feature's share of the toxic and of the other texts.
+
+        Of the ``n_texts[label]`` texts with a label, ``counts[label, i]`` have feature ``i``.
+        """
+        harmless, toxic = counts / n_texts.clip(min=1)[:, None] + self.smoothing / n_texts.sum()
         return np.log(toxic / harmless) ** 2
 
+    def entry_penalties(self, counts: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+        """The ``l1`` below which each feature gains a weight, if all texts score the base rate."""
+        errors = (n_texts[1] / n_texts.sum() - np.arange(2))[:, None]
+        z, n = (errors * counts).sum(axis=0), (errors**2 * counts).sum(axis=0)
+        return self.feature_values(counts, n_texts) * (np.abs(z) - self.l1_growth * np.sqrt(n))
+
     def learn(self, examples: Sequence[Example], values: np.ndarray) -> np.ndarray:
         """What each feature adds to a margin, its value times its weight; the intercept is last."""
         n_features, values = len(values), np.append(values, 1.0)
@@ -187,71 +189,76 @@ def train(examples: DataFrame, label: str = "toxic", learner: Ftrl = Ftrl()) ->
         .withColumn("place", F.xxhash64("text", "label")),
         "toxicity-examples",
     )
-    n_rows, n_bytes = labelled.selectExpr("count(*)", "sum(octet_length(text) + 1)").first()
-    if n_rows == 0:
+    n_texts = np.array(labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+    if not n_texts.any():
         return ToxicityModel(learner.features, np.zeros(0, np.int64), np.zeros(0), 0.0)
-    picked = _pick_features(labelled, learner, math.ceil(n_bytes / learner.shard_bytes))
-    return _fit_weights(labelled, learner, picked, math.ceil(n_rows / learner.shard_rows))
-
-
-def _pick_features(labelled: DataFrame, learner: Ftrl, n_shards: int) -> np.ndarray:
-    """The sorted features that got a weight in any shard."""
-
-    def on_texts(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("place")
-        parts = [Texts.of(rows["text"]) for rows in slices(shard.to_batches(), 2**20)]
-        frequent = learner.features.frequent(parts, learner.min_texts)
-        actives = [active for texts in parts for active in learner.features.among(texts, frequent)]
-        return _learn_shard(learner, actives, shard["label"], frequent)
-
-    heaviest = (
-        _shards(labelled, n_shards)
-        .applyInArrow(on_texts, _WEIGHTS)
-        .where(F.col("feature") != _INTERCEPT)
-        .groupBy("feature")
-        .agg(F.max(F.abs("weight")).alias("weight"))
-        .orderBy(F.desc("weight"), "feature")
-        .limit(learner.max_weights)
+    candidates, learner = _fitting(_candidates(labelled, learner, n_texts), learner)
+    n_shards = math.ceil(n_texts.sum() / learner.shard_rows)
+    return _fit_weights(labelled, learner, candidates.sort_by("feature"), n_shards)
+
+
+def _candidates(labelled: DataFrame, learner: Ftrl, n_texts: np.ndarray) -> DataFrame:
+    """The features that the L1 penalty lets in, judged by their counts in all texts."""
+
+    def screen(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        frequent = counts.sum(axis=0) >= learner.min_texts
+        hashes, counts = hashes[frequent], counts[:, frequent]
+        penalties = learner.entry_penalties(counts, n_texts)
+        columns = hashes, learner.feature_values(counts, n_texts), counts.sum(axis=0), penalties
+        return [column[penalties > learner.l1] for column in columns]
+
+    features_of = learner.features.once_per_text
+    return summarise_counts(labelled, features_of, screen, _CANDIDATES, learner.shard_bytes)
+
+
+def _fitting(candidates: DataFrame, learner: Ftrl) -> tuple[pa.Table, Ftrl]:
+    """The candidates and the learner under the least L1 penalty that keeps to ``max_weights``."""
+    strongest = candidates.orderBy(F.desc("entry_penalty")).limit(learner.max_weights + 1).toArrow()
+    if strongest.num_rows <= learner.max_weights:
+        return strongest, learner
+    penalties = strongest["entry_penalty"].to_numpy()
+    l1 = float(penalties.min())
+    warnings.warn(
+        f"Raised l1 from {learner.l1:g} to {l1:g} to fit max_weights={learner.max_weights}",
+        stacklevel=3,
     )
-    return np.sort(heaviest.toArrow()["feature"].to_numpy())
+    return strongest.filter(penalties > l1), replace(learner, l1=l1)
 
 
 def _fit_weights(
-    labelled: DataFrame, learner: Ftrl, picked: np.ndarray, n_shards: int
+    labelled: DataFrame, learner: Ftrl, candidates: pa.Table, n_shards: int
 ) -> ToxicityModel:
+    hashes, values = candidates["feature"].to_numpy(), candidates["value"].to_numpy()
+    n_texts = candidates["n_texts"].to_numpy()
+
     def positions(texts: Texts) -> list[list[np.ndarray]]:
-        return [learner.features.among(texts, picked)]
+        return [learner.features.among(texts, hashes)]
 
-    def on_picked(shard: pa.Table) -> pa.Table:
+    def share_of_weights(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("place")
-        return _learn_shard(learner, shard["active"].to_numpy(), shard["label"], picked)
+        actives = shard["active"].to_numpy()
+        weights = learner.learn(list(zip(actives, shard["label"].to_pylist(), strict=True)), values)
+        n_seen = np.bincount(np.concatenate(actives), minlength=len(hashes))
+        weights *= np.append(n_seen / n_texts, 1 / n_shards)
+        return pa.table({"position": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     learned = (
-        _shards(annotate(labelled, positions, "active array<int>", ["place", "label"]), n_shards)
-        .applyInArrow(on_picked, _WEIGHTS)
-        .groupBy("feature")
-        .agg(F.round(F.sum("weight") / n_shards, 9).alias("weight"))
+        annotate(labelled, positions, "active array<int>", ["place", "label"])
+        .withColumn("shard", F.pmod("place", F.lit(n_shards)).cast("int"))
+        # Partitioning by hash would give some tasks several shards.
+        .repartitionById(n_shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(share_of_weights, "position long, weight double")
+        .groupBy("position")
+        .agg(F.round(F.sum("weight"), 9).alias("weight"))
         .toArrow()
-        .sort_by("feature")
+        .sort_by("position")
     )
-    hashes, weights = learned["feature"].to_numpy(), learned["weight"].to_numpy()
-    n = hashes.searchsorted(_INTERCEPT)
-    return ToxicityModel(learner.features, hashes[:n], weights[:n], float(weights[n:].sum()))
-
-
-def _shards(rows: DataFrame, n_shards: int) -> GroupedData:
-    """The rows by shard, one to a task. Partitioning by hash would give some tasks several."""
-    dealt = rows.withColumn("shard", F.pmod("place", F.lit(n_shards)).cast("int"))
-    return dealt.repartitionById(n_shards, "shard").groupBy("shard")
-
-
-def _learn_shard(
-    learner: Ftrl, actives: Sequence[np.ndarray], labels: pa.ChunkedArray, features: np.ndarray
-) -> pa.Table:
-    examples = list(zip(actives, labels.to_pylist(), strict=True))
-    weights = learner.learn(examples, learner.feature_values(examples, len(features)))
-    table = pa.table({"feature": np.append(features, _INTERCEPT), "weight": weights})
-    return table.filter(weights != 0)
+    position, weights = learned["position"].to_numpy(), learned["weight"].to_numpy()
+    # The intercept is the coordinate after the last candidate.
+    n = position.searchsorted(len(hashes))
+    intercept = float(weights[n:].sum())
+    return ToxicityModel(learner.features, hashes[position[:n]], weights[:n], intercept)
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import random
-from dataclasses import replace
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mealclock.llm import queries
+from mealclock.llm import feature_counts, queries
 from mealclock.llm.texts import Texts
 from mealclock.llm.toxicity import Ftrl, HashedFeatures, train
 from mealclock.runtime import small_table
@@ -59,8 +60,9 @@ def test_learning_follows_the_per_coordinate_update(values):
 
 
 def test_a_feature_is_valued_by_how_well_it_tells_the_labels_apart():
-    rows = [([0, 1, 2], 1)] * 3 + [([0, 1], 1)] * 7 + [([0], 0)] * 90
-    everywhere, often_toxic, seldom_toxic, unseen = Ftrl(smoothing=10).feature_values(rows, 4)
+    counts, n_texts = np.array([[90, 0, 0, 0], [10, 10, 3, 0]]), np.array([90, 10])
+    values = Ftrl(smoothing=10).feature_values(counts, n_texts)
+    everywhere, often_toxic, seldom_toxic, unseen = values
     assert everywhere == unseen == 0
     assert (often_toxic, seldom_toxic) == pytest.approx((math.log(11) ** 2, math.log(4) ** 2))
 
@@ -68,8 +70,70 @@ def test_a_feature_is_valued_by_how_well_it_tells_the_labels_apart():
 def test_features_stay_within_one_text_and_count_once():
     features = HashedFeatures(stems=())
     # Words, neighbours, and pairs with one and with two words between them.
-    assert len(features.frequent([Texts.of(["a b c d", "e"])], 1)) == 5 + 3 + 2 + 1
-    assert len(features.frequent([Texts.of(["a a a", "A, b"])], 2)) == 1
+    text, _ = features.once_per_text(Texts.of(["a b c d", "e"]))
+    assert np.bincount(text).tolist() == [4 + 3 + 2 + 1, 1]
+    _, hashes = features.once_per_text(Texts.of(["a a a", "A, b"]))
+    assert sorted(Counter(hashes.tolist()).values()) == [1, 1, 1, 1, 2]
+
+
+def features_of(text: str | None) -> list[int]:
+    return HashedFeatures().once_per_text(Texts.of([text or ""]))[1].tolist()
+
+
+@pytest.mark.parametrize("batch_bytes", [2_000, 10**7])
+def test_features_are_counted_exactly_in_batches_of_any_size(spark, monkeypatch, batch_bytes):
+    monkeypatch.setattr(feature_counts, "_TALLIES_AT_ONCE", 10)
+    rows = [*EXAMPLES, ("", 0), (None, 1)]
+    expected = Counter((hashed, label) for text, label in rows for hashed in features_of(text))
+    counted = feature_counts.summarise_counts(
+        small_table(spark, rows, "text string, label int").repartition(3),
+        HashedFeatures().once_per_text,
+        lambda hashes, counts: [hashes, *counts],
+        "feature long, harmless long, toxic long",
+        batch_bytes,
+    )
+    assert set(records(counted)) == {(n, expected[n, 0], expected[n, 1]) for n, _ in expected}
+
+
+def test_training_equals_counting_screening_and_averaging_by_hand(spark, model):
+    rows = small_table(spark, [*EXAMPLES, ("", 0)], "text string, label int")
+    placed = sorted(records(rows.select(F.xxhash64("text", "label"), "text", "label")))
+    n_texts, shards = Counter(label for *_, label in placed), ([], [])
+    counts = Counter((hashed, label) for _, text, label in placed for hashed in features_of(text))
+    rate, prior, values = n_texts[1] / len(placed), SHARDED.smoothing / len(placed), {}
+    for hashed in sorted({hashed for hashed, _ in counts}):
+        harmless, toxic = counts[hashed, 0], counts[hashed, 1]
+        value = math.log((toxic / n_texts[1] + prior) / (harmless / n_texts[0] + prior)) ** 2
+        gradients = [rate * value] * harmless + [(rate - 1) * value] * toxic
+        penalty = SHARDED.l1 + SHARDED.l1_growth * math.hypot(*gradients)
+        if len(gradients) >= SHARDED.min_texts and abs(sum(gradients)) > penalty:
+            values[hashed] = value
+    hashes, weights, intercept = list(values), Counter(), 0.0
+    for place, text, label in placed:
+        shards[place % 2].append((np.flatnonzero(np.isin(hashes, features_of(text))), label))
+    for shard in shards:
+        learned = SHARDED.learn(shard, np.array(list(values.values())))
+        intercept += learned[-1] / 2
+        for n in np.concatenate([active for active, _ in shard]):
+            weights[hashes[n]] += learned[n] / (counts[hashes[n], 0] + counts[hashes[n], 1])
+    expected = {hashed: weight for hashed, weight in weights.items() if weight}
+    assert dict(zip(model.hashes.tolist(), model.weights)) == pytest.approx(expected, abs=1e-8)
+    assert model.intercept == pytest.approx(intercept, abs=1e-8)
+
+
+@pytest.mark.parametrize("n_shards", [1, 32])
+def test_rare_insults_are_learned_however_many_shards_there_are(spark, n_shards):
+    # Sixty made-up insults, each in twelve texts.
+    insults = [f"q{n:02}x" for n in range(60)]
+    rows = [(f"{prose(n, 12)} {insult}", 1) for n, insult in enumerate(insults * 12)]
+    rows += [(prose(n, 13), 0) for n in range(1000, 7480)]
+    n_bytes = sum(len(text) for text, _ in rows)
+    learner = Ftrl(shard_bytes=n_bytes // n_shards, shard_rows=len(rows) // n_shards)
+    model = train(examples(spark, rows), learner=learner)
+    unseen = [prose(n, 12) for n in range(9000, 9060)]
+    assert (model.probabilities(Texts.of(unseen)) < 0.5).all()
+    insulting = [f"{insult} {text}" for insult, text in zip(insults, unseen)]
+    assert (model.probabilities(Texts.of(insulting)) >= 0.5).all()
 
 
 def test_a_skip_gram_is_learned_across_shards_and_little_else(spark, model):
@@ -86,9 +150,17 @@ def test_the_model_depends_on_neither_partitions_nor_repeats(spark, model):
     np.testing.assert_allclose(again.weights, model.weights, atol=1e-8)
 
 
-def test_the_model_keeps_to_its_size(spark):
-    dense = replace(SHARDED, l1=0.0, l1_growth=0.0, max_weights=7)
-    assert len(train(examples(spark, EXAMPLES), learner=dense).weights) == 7
+def test_the_penalty_is_raised_openly_until_the_model_keeps_to_its_size(spark):
+    # Made-up insults, each more frequent than the one before.
+    insults = [f"q{n:02}x" for n in range(10)]
+    rows = [(f"{word} {word}{n}", 1) for rank, word in enumerate(insults) for n in range(9 + rank)]
+    rows += [(f"fine{n}", 0) for n in range(900)]
+    learner = Ftrl(features=HashedFeatures(stems=()), max_weights=7)
+    with pytest.warns(UserWarning, match="Raised l1"):
+        model = train(examples(spark, rows), learner=learner)
+    assert len(model.weights) == 7
+    known = model.features.among(Texts.of(insults), model.hashes)
+    assert list(map(len, known)) == [0] * 3 + [1] * 7
 
 
 def test_odd_rows_are_all_scored(spark, model):
@@ -125,3 +197,10 @@ def test_held_out_documents_are_judged_without_their_labels(spark, sample_dir, t
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     queries.read(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     assert records(queries.toxicity(spark, str(tmp_path))) == scored
+
+
+def test_a_larger_sample_teaches_most_insults(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    judged = queries.toxicity(spark, larger).join(queries.read(spark, larger, "labels"), "doc_id")
+    flagged = dict(records(judged.where("held_out").groupBy("toxic").avg("predicted")))
+    assert flagged[1] >= 0.85 and flagged[0] <= 0.005
