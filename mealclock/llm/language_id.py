@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ _NO_LETTER = 0
 _N_CODE_POINTS = 0x110001
 _TEXTS_AT_ONCE = 512
 _NGRAMS_AT_ONCE = 1024
+_CHARACTERS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -83,24 +85,18 @@ class ProfileEncoder:
         """The distinct n-grams around letters; then (n-gram, text, count), sorted by n-gram."""
         margin = " " * self.n
         padded = [margin + text.lower() + margin for text in texts.decoded()]
-        characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-        letter_of = np.full(characters.max() + 1, _NO_LETTER, np.uint32)
-        alphabet = [code for code in np.flatnonzero(np.bincount(characters)) if chr(code).isalpha()]
-        letter_of[alphabet] = alphabet
-        letters = letter_of.take(characters)
-
-        starts = np.flatnonzero(letters != _NO_LETTER) - self.n // 2
-        keys = np.zeros(len(starts), np.uint64)
-        for place in range(self.n):
-            keys = keys * _N_CODE_POINTS + letters[place:].take(starts)
-        encoded = pa.array(keys).dictionary_encode()
-        ngram = encoded.indices.to_numpy().astype(np.int64)
-        example = np.zeros(len(encoded.dictionary), np.int64)
-        example[ngram] = starts
-
-        text = owners_of(starts.searchsorted(bounds_of([len(text) for text in padded])))
-        cells, counts = np.unique(ngram * len(texts) + text, return_counts=True)
-        return letters[example[:, None] + np.arange(self.n)], *divmod(cells, len(texts)), counts
+        joined, bounds = "".join(padded), bounds_of([len(text) for text in padded])
+        ngrams, cells, counts = np.zeros((0, self.n), np.uint32), *np.zeros((2, 0), np.int64)
+        for first in range(0, len(joined) - self.n, _CHARACTERS_AT_ONCE):
+            letters = _letters(joined[first : first + _CHARACTERS_AT_ONCE + self.n - 1])
+            windows = sliding_window_view(letters, self.n)
+            starts = np.flatnonzero(windows[:, self.n // 2] != _NO_LETTER)
+            ngrams, ngram = _numbered(ngrams, windows, starts)
+            text = owners_of(starts.searchsorted(bounds - first))
+            seen, times = np.unique(ngram * len(texts) + text, return_counts=True)
+            cells, cell = np.unique(np.append(cells, seen), return_inverse=True)
+            counts = np.bincount(cell, np.append(counts, times))
+        return ngrams, *divmod(cells, len(texts)), counts
 
 
 @dataclass(frozen=True)
@@ -150,8 +146,8 @@ class LanguageIdentifier:
         The score is the cosine, or 0 if that is negative. The whole text counts, however long.
         Ties go to the first language. A text that is NULL or has no letter is ``und`` with score
         0, and so is every text if no language was learned. Repeated rows are each judged, an
-        empty table stays empty, and the two results replace kept columns of their names. A text is
-        never split, and a very long one needs about fifty times its size in memory.
+        empty table stays empty, and the two results replace kept columns of their names. A very
+        long text is counted piece by piece, in the memory of a few copies of its characters.
         """
         fields = "lang_pred string, score double"
         return annotate(docs, self._nearest, fields, keep, max_rows=_TEXTS_AT_ONCE)
@@ -185,6 +181,29 @@ class LanguageIdentifier:
         return [np.where(has_letter, nearest, UNDETERMINED), cosines.max(axis=1).clip(0, 1)]
 
 
+def _letters(text: str) -> np.ndarray:
+    """The code point of each character that is a letter, and ``_NO_LETTER`` for the others."""
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    letter_of = np.full(characters.max() + 1, _NO_LETTER, np.uint32)
+    alphabet = [code for code in np.flatnonzero(np.bincount(characters)) if chr(code).isalpha()]
+    letter_of[alphabet] = alphabet
+    return letter_of.take(characters)
+
+
+def _numbered(
+    known: np.ndarray, windows: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``known`` n-grams followed by the new ones among ``windows[starts]``, and their rows."""
+    keys = np.zeros(len(known) + len(starts), np.uint64)
+    for place in range(known.shape[1]):
+        keys = keys * _N_CODE_POINTS + np.append(known[:, place], windows[:, place].take(starts))
+    encoded = pa.array(keys).dictionary_encode()
+    row = encoded.indices.to_numpy()[len(known) :].astype(np.int64)
+    example = np.zeros(len(encoded.dictionary), np.int64)
+    example[row] = starts
+    return np.concatenate([known, windows[example[len(known) :]]]), row
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Whole-number vectors scaled to length 1. Zero vectors stay as they are."""
     vectors = vectors.astype(np.float64)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -130,3 +131,23 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     relabelled = docs.withColumn("lang", F.when(hidden, "xx").otherwise(F.col("lang")))
     relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert records(queries.language_id(spark, str(tmp_path))) == predicted
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 5])
+def test_profiles_do_not_depend_on_where_texts_are_cut_into_pieces(monkeypatch, n):
+    encoder = ProfileEncoder(dimensions=128, n=n)
+    texts = Texts.of(["", "ΟΔΟΣ, İstanbul 🙂 straße", "1234567890" * 3, "a", "to be or not " * 20])
+    whole = encoder.bundle(texts, np.arange(len(texts)))
+    monkeypatch.setattr(language_id, "_CHARACTERS_AT_ONCE", 7)
+    np.testing.assert_array_equal(encoder.bundle(texts, np.arange(len(texts))), whole)
+
+
+def test_a_very_long_text_takes_a_few_times_its_size_in_memory():
+    texts = Texts.of(["to be or not" * 2_000_000])
+    tracemalloc.start()
+    try:
+        assert ProfileEncoder().bundle(texts, np.arange(1)).any()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 150e6
