@@ -4,6 +4,7 @@ Similar lines are found by a segment join (Li, Deng, Wang and Feng, VLDB 2011).
 by one segment more than the edits allowed, so one of them survives in any line that is similar,
 and near its old place. Every line probes the index with its substrings from these places, and
 the lines that meet, unless a sketch rules them out, are compared by banded edit distance.
+Lines of one template, which would all meet, are first cut again where they differ.
 
 The search shuffles hashes of lines and segments, and the text of only those lines that share a
 segment. Lines are told apart by 64 bits, so among a trillion, one in twenty million is mistaken.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mealclock.llm.documents import row_key, row_rank
 from mealclock.llm.edit_distance import bounded_edit_distance
+from mealclock.llm.line_crowds import split_crowds
 from mealclock.operators.components import connected_components
 from mealclock.operators.lookup import Lookup
 from mealclock.runtime import materialize, store_columns
@@ -33,8 +35,8 @@ class LineDeduplicator:
     """Links equal lines, and lines of ``min_length`` or more characters within ``max_edits``.
 
     The other settings do not change the result. Lines that share a segment with over
-    ``crowd_lines`` others must pass a second filter, and those that still meet are compared in
-    tiles of about ``tile_lines`` by ``tile_lines``.
+    ``crowd_lines`` others are cut anew or else must pass a second filter, and those that still
+    meet are compared in tiles of about ``tile_lines`` by ``tile_lines``.
     """
 
     max_edits: int = 3
@@ -132,6 +134,7 @@ class LineDeduplicator:
         wanted = Lookup(candidates.select("line_id").distinct(), ["line_id"])
         found = wanted.attach(_lines(keyed), "left_semi", spread_by="row_key")
         texts = materialize(found.select("line_id", "line").dropDuplicates(["line_id"]))
+        candidates = split_crowds(candidates, texts, self.max_edits, self.crowd_lines)
         return materialize(self._verified(self._refined(candidates, texts)))
 
     def _shared_postings(self, lines: DataFrame) -> DataFrame:

@@ -72,6 +72,40 @@ def test_the_segment_join_loses_no_link(spark, max_edits):
     assert set(map(frozenset, found)) == set(map(frozenset, expected))
 
 
+def tracking_lines(n_lines: int, digits: str = "0123456789") -> list[str]:
+    """Made-up notices that differ only in a number."""
+    dice = random.Random(n_lines)
+    numbers = ("".join(dice.choices(digits, k=12)) for _ in range(n_lines))
+    return [f"Your parcel with the tracking number {number} is on its way" for number in numbers]
+
+
+def test_lines_of_a_template_lose_no_link_when_they_are_cut_anew(spark):
+    dice, settings = random.Random(3), LineDeduplicator(crowd_lines=40)
+    notices = tracking_lines(900, "012é🙂")
+    lines = {*notices, *(corrupted(dice, line, dice.randint(1, 4)) for line in notices[:300])}
+    found = settings.similar_lines(documents(spark, enumerate(lines))).collect()
+    links = small_table(spark, all_links(spark, lines, settings), "a string, b string")
+    expected = links.select(F.xxhash64("a"), F.xxhash64("b")).collect()
+    assert len(found) == len(expected) > 200
+    assert set(map(frozenset, found)) == set(map(frozenset, expected))
+
+
+@pytest.mark.parametrize("n_lines", [8_000, 32_000])
+def test_a_line_of_a_template_meets_few_others(spark, monkeypatch, n_lines):
+    def pairs_that_meet(_, lines):
+        def lists(keys: str):
+            postings = lines.select(F.explode(keys).alias("key"))
+            return postings.groupBy("key").agg(F.count("*").alias(keys))
+
+        both = lists("index_keys").join(lists("probe_keys"), "key")
+        return both.selectExpr("sum(index_keys * probe_keys)")
+
+    monkeypatch.setattr(LineDeduplicator, "_verified", pairs_that_meet)
+    docs = documents(spark, enumerate(tracking_lines(n_lines)))
+    (n_pairs,) = LineDeduplicator().similar_lines(docs).first()
+    assert n_pairs <= n_lines * LineDeduplicator.crowd_lines
+
+
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_only_the_first_line_of_each_class_stays(request, session, monkeypatch):
     spark, dice = request.getfixturevalue(session), random.Random(2)
