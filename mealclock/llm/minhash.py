@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
@@ -83,29 +84,47 @@ class MinHash:
         """Enough links ``(a, b)`` between the ``set_id`` of members to connect all similar ones.
 
         Members have a ``text``, ``signature``, ``prefix`` and the ``component`` that they are known
-        to be in. Each merges the posting lists of its prefix, skipping members that it is already
-        connected with. The long lists are not merged but probed, through the signature, for the
-        candidates that remain (Li, Lu and Lu, ICDE 2008).
+        to be in.
         """
         set_ids, component = members["set_id"].to_numpy(), members["component"].to_numpy().copy()
+        sets = _Overlaps(self.shingle_sets(Texts.of(members["text"])))
+        threshold, links = Fraction(str(self.similarity)), []
+        for member, others in self._matches(members, component):
+            others = others[sets.reach(threshold, member, others)]
+            if others.size:
+                joined, first = np.unique(component[others], return_index=True)
+                links += [(set_ids[member], set_ids[other]) for other in others[first]]
+                component[np.isin(component, joined)] = component[member]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+    def suspects(self, members: pa.Table) -> pa.Table:
+        """The members whose text :meth:`link` may need: they match one of another component."""
+        has_match = np.zeros(members.num_rows, bool)
+        for member, others in self._matches(members, members["component"].to_numpy()):
+            has_match[member] = has_match[others] = True
+        return members.filter(has_match)
+
+    def _matches(
+        self, members: pa.Table, component: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each member that has ``min_matches`` with earlier ones of other components, and those.
+
+        A member merges the posting lists of its prefix, skipping members that it is connected with
+        by then. The long lists are not merged but probed, through the signature, for the
+        candidates that remain (Li, Lu and Lu, ICDE 2008).
+        """
         signatures = members["signature"].combine_chunks().flatten().to_numpy()
         signatures = signatures.reshape(-1, self.n_coordinates)
         lists_of, n_lists = _shared_values(members["prefix"].to_numpy())
-        posted = np.zeros((n_lists, len(set_ids)), bool)
-        sets = _Overlaps(self.shingle_sets(Texts.of(members["text"])))
+        posted = np.zeros((n_lists, members.num_rows), bool)
         min_matches, prefix_matches = self.min_matches, self.prefix_matches
-        threshold, links = Fraction(str(self.similarity)), []
         for member, lists in enumerate(lists_of):
             others = np.flatnonzero(component[:member] != component[member])
             others = others[posted[lists][:, others].sum(axis=0) >= prefix_matches]
             others = others[(signatures[others] == signatures[member]).sum(axis=1) >= min_matches]
-            others = others[sets.reach(threshold, member, others)]
             if others.size:
-                joined, first = np.unique(component[others], return_index=True)
-                links += [(set_ids[member], set_ids[other]) for other in others[first]]
-                component[np.isin(component, joined)] = component[member]
+                yield member, others
             posted[lists, member] = True
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
 class _Overlaps:

@@ -7,7 +7,8 @@
 3. Sets that mostly share lists are dealt into *tiles* of bounded size. Each tile meets the first
    tile of its neighbourhood in a task, which connects a group of any size in linear time.
 4. Lists whose sets are now all connected are skipped. Tiles that still collide in enough of the
-   other lists meet as well, so that no link is lost.
+   other lists meet as well, so that no link is lost. They compare signatures first, and only the
+   sets that match bring their texts.
 
 Pairs of documents are never listed; a task returns only a spanning forest of its links.
 """
@@ -24,12 +25,14 @@ from mealclock.llm.documents import annotate, first_row, keep_rows, row_key
 from mealclock.llm.minhash import MinHash
 from mealclock.llm.texts import Texts, bounds_of
 from mealclock.operators.components import connected_components
-from mealclock.operators.lookup import MAX_HOT_KEYS, SAMPLED_ROWS_PER_TASK, Lookup
+from mealclock.operators.lookup import SAMPLED_ROWS_PER_TASK, Lookup
 from mealclock.runtime import materialize, rows_per_task, store_columns
 
 TILE_SETS = 256
 # A set with more shingles than this takes up the room of several in a tile.
 _SHINGLES_PER_PLACE = 2048
+# One task copies a tile for about this many of its meetings.
+_MEETINGS_PER_LANE = 8
 
 
 def find_near_copies(
@@ -125,7 +128,7 @@ def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_sets:
     distant = materialize(colliding.join(nearby, ["a", "b"], "left_anti"))
     if distant.isEmpty():
         return known
-    return components_of(links.union(_meet(with_component(members), distant, minhash)))
+    return components_of(links.union(_meet_suspects(with_component(members), distant, minhash)))
 
 
 def _prefixes(sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -162,25 +165,23 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
         return rows.select("set_id", F.explode("signature").alias("key"))
 
     every = max(1, rows_per_task(sets.sparkSession) // SAMPLED_ROWS_PER_TASK)
-    long_lists = materialize(
+    long_lists = Lookup(
         postings(sets.where(F.xxhash64("set_id") % every == 0))
         .groupBy("key")
         .agg(*(figure.alias(name) for name, figure in summary.items()))
         .where(F.col("length") >= SAMPLED_ROWS_PER_TASK)
-        .withColumn("length", F.col("length") * every)
-        .orderBy(F.desc("length"))
-        .limit(MAX_HOT_KEYS)
+        .withColumn("length", F.col("length") * every),
+        ["key"],
     )
     whole_list = Window.partitionBy("key")
     short = (
-        postings(sets)
-        .join(F.broadcast(long_lists), "key", "left_anti")
+        long_lists.attach(postings(sets), "left_anti", spread_by="set_id")
         .withColumns({name: figure.over(whole_list) for name, figure in summary.items()})
         .where("length > 1")
     )
-    if long_lists.isEmpty():
+    if not long_lists.n_rows:
         return short
-    return short.unionByName(postings(sets).join(F.broadcast(long_lists), "key"))
+    return short.unionByName(long_lists.attach(postings(sets), spread_by="set_id"))
 
 
 def _tiles(candidates: DataFrame, tile_sets: int) -> DataFrame:
@@ -230,6 +231,41 @@ def _colliding_tiles(placed: DataFrame, min_collisions: int) -> DataFrame:
 
 def _meet(members: DataFrame, meetings: DataFrame, minhash: MinHash) -> DataFrame:
     """The links found when the members of tiles ``a`` and ``b`` come together in one task."""
-    visits = meetings.withColumn("tile", F.explode(F.array_distinct(F.array("a", "b"))))
-    together = members.join(visits, "tile").groupBy("a", "b")
+    return _links(_gathered(members, meetings), minhash)
+
+
+def _meet_suspects(members: DataFrame, meetings: DataFrame, minhash: MinHash) -> DataFrame:
+    """Like :func:`_meet`, but a text goes only to the meetings at which its signature matches."""
+
+    def screen(sets: pa.Table) -> pa.Table:
+        return minhash.suspects(sets).select(["a", "b", "set_id"])
+
+    signatures = _gathered(members.drop("text"), meetings).groupBy("a", "b")
+    suspects = Lookup(signatures.applyInArrow(screen, "a long, b long, set_id long"), ["set_id"])
+    return _links(suspects.attach(members, spread_by=None), minhash)
+
+
+def _gathered(members: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each member once for every meeting ``(a, b)`` of its tile.
+
+    A first tile meets all others of its neighbourhood. The meetings of so busy a tile are dealt
+    into *lanes*, each with a copy of the tile, so that no one task makes all the copies.
+    """
+    visits = meetings.selectExpr(
+        "a", "b", "xxhash64(a, b) AS meeting", "explode(array_distinct(array(a, b))) AS tile"
+    )
+    lanes = visits.groupBy("tile").agg(F.ceil(F.count("*") / _MEETINGS_PER_LANE).alias("n_lanes"))
+    busy = Lookup(lanes.where("n_lanes > 1"), ["tile"])
+    dealt = busy.attach(visits, "left", spread_by="meeting").selectExpr(
+        "a", "b", "tile", "pmod(meeting, coalesce(n_lanes, 1)) AS lane"
+    )
+    copied = busy.attach(members, "left", spread_by=None).selectExpr(
+        *members.columns, "explode(sequence(0, coalesce(n_lanes, 1) - 1)) AS lane"
+    )
+    return copied.join(dealt, ["tile", "lane"])
+
+
+def _links(attending: DataFrame, minhash: MinHash) -> DataFrame:
+    """The links among the members that attend each meeting ``(a, b)``."""
+    together = attending.groupBy("a", "b")
     return materialize(together.applyInArrow(lambda sets: minhash.link(sets), "a long, b long"))

@@ -122,6 +122,17 @@ def test_a_large_group_takes_one_meeting_per_tile(request, session, monkeypatch)
     assert sum(meetings.count() for _, meetings, *_ in calls) <= 600 / 20
 
 
+def test_texts_that_are_alike_but_unlinked_seldom_travel_twice(spark, monkeypatch):
+    gatherings = spy_on(monkeypatch, near_dedup, "_gathered")
+    comparisons = spy_on(monkeypatch, near_dedup, "_links")
+    dice, template = random.Random(0), prose(1, 300, "abcdefghijklmnopqrstuvwxyz")
+    rows = [(n, reworded(dice, template, 22)) for n in range(400)]
+    found = find_near_copies(documents(spark, rows), TRIGRAMS, tile_sets=20)
+    assert found.where("kept").count() == len(rows)
+    assert gatherings[1][-1].count() > 10 * len(rows) and "text" not in gatherings[1][-1].columns
+    assert comparisons[1][0].count() < len(rows) / 4
+
+
 @pytest.mark.parametrize("drop", [drop_copies, drop_near_copies])
 def test_one_row_of_each_group_stays_despite_ties_and_missing_ids(spark, drop):
     rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "a b"), (None, "a b"), (1, "other")]
