@@ -10,16 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import materialize, small_table
+from mealclock.runtime import materialize, rows_per_task, small_table
 from mealclock.sources.versions import VersionedFolder
 
 MAX_PATCHES = 16
+MAX_KEY_RANGES = 32
 
 # In a patch, false for a row that only says that its key is deleted.
 _IS_LIVE = "_is_live"
@@ -103,10 +105,7 @@ class StoredTable:
         base = replace(base, keys=keys.keys)
         if not base.paths:
             return Edit(self, base, keys, self._scan(()))
-        # Bounds on the key let Parquet skip the row groups that cannot match.
-        key = keys.keys[0]
-        low, high = keys.table.agg(F.min(key), F.max(key)).first()
-        stored = self._layers(base.paths, base.patches).where(F.col(key).between(low, high))
+        stored = self._layers(base.paths, base.patches).where(_key_ranges(keys))
         matched = keys.attach(stored, "left_semi", spread_by=None)
         current = _topmost(matched, base.keys) if base.patches else matched
         before = materialize(current.where(_IS_LIVE).select(self.schema.names))
@@ -141,12 +140,12 @@ class StoredTable:
         return unchanged.union(changes.where(_IS_LIVE).select(self.schema.names))
 
     def _compacted(self, snapshot: _Snapshot) -> _Snapshot:
-        whole = self._write(self._rows(snapshot).hint("rebalance"))
+        whole = self._write(self._rows(snapshot).hint("rebalance"), snapshot.keys)
         return replace(snapshot, paths=[whole], patches=())
 
     def _patched(self, base: _Snapshot, patch: DataFrame) -> _Snapshot:
         """``base`` with one more patch. If that is one too many, the newest ones are merged."""
-        patches = [*base.patches, self._write(patch, is_patch=True)]
+        patches = [*base.patches, self._write(patch, base.keys, is_patch=True)]
         if len(patches) > MAX_PATCHES:
             sizes = [self._scan([part]).count() for part in patches]
             if self._scan(base.paths).count() <= sum(sizes):
@@ -154,13 +153,16 @@ class StoredTable:
             outweighed = (n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :]))
             first = next(outweighed, len(patches) - 2)
             merged = _topmost(self._layers((), patches[first:]), base.keys)
-            patches[first:] = [self._write(merged, is_patch=True)]
+            patches[first:] = [self._write(merged, base.keys, is_patch=True)]
         return replace(base, patches=patches)
 
-    def _write(self, rows: DataFrame, is_patch: bool = False) -> str:
+    def _write(self, rows: DataFrame, keys: Sequence[str] = (), is_patch: bool = False) -> str:
+        """Write a part. Each file is sorted by ``keys``, so that its pages span narrow ranges."""
         schema = self._schema(is_patch)
         part = self._folder.new_part("patch" if is_patch else "data")
-        rows.select(schema.names).to(schema).write.parquet(self._folder.locate(part))
+        rows = rows.select(schema.names).to(schema)
+        ordered = rows.sortWithinPartitions(*keys) if keys else rows
+        ordered.write.parquet(self._folder.locate(part))
         return part
 
     def _publish(self, changed: _Snapshot, batch_id: int | None) -> None:
@@ -198,7 +200,8 @@ class Edit:
         if self.base.includes(batch_id):
             return
         if not self.base.paths:
-            self.table._publish(replace(self.base, paths=[self.table._write(after)]), batch_id)
+            first = self.table._write(after, self.base.keys)
+            self.table._publish(replace(self.base, paths=[first]), batch_id)
             return
         patch = after.withColumn(_IS_LIVE, F.lit(True))
         if deletes:
@@ -211,6 +214,23 @@ def _snapshot_of(manifest: dict, version: int = 0) -> _Snapshot:
     return _Snapshot(version, **{name: part for name, part in manifest.items() if name != "schema"})
 
 
+def _key_ranges(keys: Lookup) -> Column:
+    """A few ranges that hold all values of the first key. Parquet skips the pages outside them.
+
+    Whole numbers with wide gaps get several, so that one correction to an old order does not
+    make a batch of new orders read everything in between.
+    """
+    key = F.col(keys.keys[0])
+    ends = F.min(key), F.max(key)
+    ranges = keys.table.agg(*ends).collect()
+    low, high = ranges[0]
+    if isinstance(low, int) and high - low - keys.n_rows > rows_per_task(keys.table.sparkSession):
+        width = (high - low) // (MAX_KEY_RANGES - 1) + 1
+        stretches = keys.table.groupBy(F.floor(key / width).alias("_stretch"))
+        ranges = stretches.agg(*ends).drop("_stretch").collect()
+    return reduce(or_, (key.between(*bounds) for bounds in ranges))
+
+
 def _topmost(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row from the latest layer that has one. There, a live row beats a deletion."""
     latest = F.max_by(F.struct(*layers.columns), F.struct("_layer", _IS_LIVE))
