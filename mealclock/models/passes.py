@@ -3,6 +3,9 @@
 A fit comes back to the same rows a hundred times and more, for a small matrix of sums each time.
 So the rows are cached as arrays in an RDD, where a pass needs neither planning nor decoding, and
 one pass serves all the fits that are under way. Each of them adds only its scores to the cache.
+
+Fits do not wait for each other: shallow trees start their next stage while deep ones still grow.
+So the passes number those of the longest fit alone.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ ship_with_tasks(__name__)
 _FAN_IN = 16
 # No further fit joins a pass that already brings back this many sums from each block.
 _MAX_SUMS = 2_000_000
+# Passes redo so many updates of a fit's scores, which is cheaper than caching all blocks anew.
+_MAX_PENDING = 1
 
 
 class Progress(NamedTuple):
@@ -65,11 +70,17 @@ class Block:
         bins[is_binary], bins[~is_binary] = np.unpackbits(bits, 1, bins.shape[1]), others
         vars(self).update(state, bins=bins)
 
-    def advanced(self, updates: Mapping[str, Callable[[Block], Progress]]) -> Block:
-        """The block with the new progress of these fits, and without that of any other."""
-        return replace(self, progress={key: update(self) for key, update in updates.items()})
+    def advanced(self, pending: Mapping[str, Sequence[Update]]) -> Block:
+        """The block after each of these fits' updates, and without the progress of other fits."""
+        progress = {key: own for key, own in self.progress.items() if key in pending}
+        block = replace(self, progress=progress)
+        for key, updates in pending.items():
+            for update in updates:
+                progress[key] = update(block)
+        return block
 
 
+Update = Callable[[Block], Progress]
 Measure = Callable[[Block], np.ndarray]
 # Work that yields what it wants measured in the next pass, and is sent the sum over all blocks.
 Steps = Generator[Measure, np.ndarray, None]
@@ -81,7 +92,7 @@ class Fit(Protocol):
     key: str
     n_sums: int
     is_finished: bool
-    update: Callable[[Block], Progress]
+    update: Update
 
     def prepare(self) -> Steps:
         """Find the first ``update``."""
@@ -104,31 +115,27 @@ class SharedBlocks:
 
         A fit's result does not depend on the others that it shares passes with.
         """
-        waiting, running = iter(fits), []
+        waiting = iter(fits)
+        running: dict[AnyFit, dict[Steps, Measure]] = {}
+        pending: dict[str, tuple[Update, ...]] = {}
         while True:
-            n_started = len(running)
             while len(running) < at_once and sum(fit.n_sums for fit in running) < _MAX_SUMS:
                 if (fit := next(waiting, None)) is None:
                     break
-                running.append(fit)
+                running[fit], pending[fit.key] = _first_measures([fit.prepare()]), ()
             if not running:
                 return
-            self._side_by_side(fit.prepare() for fit in running[n_started:])
-            advance = partial(Block.advanced, updates={fit.key: fit.update for fit in running})
-            self._blocks = self._keep(self._blocks.mapValues(advance))
-            self._side_by_side(steps for fit in running for steps in fit.next_stage())
-            yield from (fit for fit in running if fit.is_finished)
-            running = [fit for fit in running if not fit.is_finished]
-
-    def _side_by_side(self, all_steps: Iterable[Steps]) -> None:
-        wanted = {steps: next(steps) for steps in all_steps}
-        while wanted:
-            found = totals(self._blocks, list(wanted.values()))
-            for steps, sums in zip(list(wanted), found, strict=True):
-                try:
-                    wanted[steps] = steps.send(sums)
-                except StopIteration:
-                    del wanted[steps]
+            blocks = self._blocks.mapValues(partial(Block.advanced, pending=pending.copy()))
+            if max(map(len, pending.values())) > _MAX_PENDING:
+                self._blocks, pending = self._keep(blocks), dict.fromkeys(pending, ())
+            _make_pass(blocks, running.values())
+            for fit in [fit for fit, wanted in running.items() if not wanted]:
+                if fit.is_finished:
+                    del running[fit], pending[fit.key]
+                    yield fit
+                else:
+                    pending[fit.key] += (fit.update,)
+                    running[fit] = _first_measures(fit.next_stage())
 
 
 @contextmanager
@@ -165,6 +172,21 @@ def totals(blocks: RDD[tuple[int, Block]], measures: Sequence[Measure]) -> list[
     return in_order(parts)
 
 
+def _first_measures(all_steps: Iterable[Steps]) -> dict[Steps, Measure]:
+    return {steps: next(steps) for steps in all_steps}
+
+
+def _make_pass(blocks: RDD[tuple[int, Block]], by_fit: Iterable[dict[Steps, Measure]]) -> None:
+    """Take all wanted measures. Each gives way to the next of its steps, if these go on."""
+    askers = [(wanted, steps) for wanted in by_fit for steps in wanted]
+    found = totals(blocks, [wanted[steps] for wanted, steps in askers])
+    for (wanted, steps), sums in zip(askers, found, strict=True):
+        try:
+            wanted[steps] = steps.send(sums)
+        except StopIteration:
+            del wanted[steps]
+
+
 def _numbered_blocks(rows: DataFrame) -> RDD[tuple[int, Block]]:
     """Each partition of rows with ``label``, ``lot``, ``marks`` and ``bins`` as one block."""
 

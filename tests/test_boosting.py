@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mealclock.functions.splits import fold, is_validation
 from mealclock.models import explain, histograms, passes
 from mealclock.models import matrix as matrices
-from mealclock.models.boosting import BoostedTrees, Booster
+from mealclock.models.boosting import BoostedTrees, Booster, BoosterFit
 from mealclock.models.losses import LOSSES
 from mealclock.models.matrix import Examples
 from mealclock.models.search import SEARCH_BOOSTER, TREE_PATIENCE, Search, leaderboard_table
@@ -241,6 +241,20 @@ def test_trials_that_share_their_passes_end_as_they_would_alone(spark, examples)
         assert len(trials) == 6 and n_shared < (n_jobs() - n_shared) / 2.5
 
 
+def test_shallow_trees_do_not_wait_for_deep_ones(examples, monkeypatch):
+    deep, long = replace(QUICK, max_depth=6, n_trees=10), replace(QUICK, max_depth=1, n_trees=40)
+    totals, made = passes.totals, []
+    monkeypatch.setattr(passes, "totals", lambda *asked: made.append(asked[0]) or totals(*asked))
+    fits = [BoosterFit(settings, examples.bins) for settings in (deep, long)]
+    with passes.shared_blocks(examples.binned, F.lit(False), [F.lit(True)]) as blocks:
+        assert list(blocks.run(fits, at_once=2)) == fits
+    # One pass for the mean label, and two for each stage of five stumps.
+    assert len(made) == 1 + 2 * 8
+
+    monkeypatch.setattr(passes, "_MAX_PENDING", 0)
+    assert [fit.model() for fit in fits] == [deep.fit(examples), long.fit(examples)]
+
+
 def test_the_searches_of_all_folds_share_one_cache_and_end_as_they_would_alone(
     examples, monkeypatch
 ):
