@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from mealclock.operators.bloom import BloomFilter
 from mealclock.runtime import (
     broadcast_bytes,
     materialize,
@@ -93,6 +94,25 @@ class Lookup:
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), n_tasks - 1)))
         return dealt.join(copied, [*self.keys, salt], how).drop(salt)
 
+    def attach_to_few(
+        self, rows: DataFrame, how: str = "inner", *, spread_by: str | None = "order_id"
+    ) -> DataFrame:
+        """:meth:`attach` for wide rows, such as texts, of which most have no match.
+
+        Where the table is too large to broadcast, a Bloom filter of its keys is sent instead, and
+        only the rows that pass it are shuffled. A left or anti join then scans ``rows`` twice, so
+        they must be the same each time. With too many keys even for that, all rows are shuffled.
+        """
+        is_comparable = rows.select(self.keys).dtypes == self.table.select(self.keys).dtypes
+        may_filter = is_comparable and not self.is_small
+        if not (bloom := may_filter and BloomFilter.of(self.table, self.keys, self.n_rows)):
+            return self.attach(rows, how, spread_by=spread_by)
+        candidates, unmatched = bloom.split(rows)
+        joined = self.attach(candidates, how, spread_by=spread_by)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+
 
 def with_every_key(summary: DataFrame, entries: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """One row for each of a fixed list of ``entries``, with its figures from ``summary``.

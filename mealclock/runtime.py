@@ -22,8 +22,11 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.mealclock.broadcastBytes"
+FILTER_BYTES = "spark.mealclock.filterBytes"
 ROWS_PER_TASK = "spark.mealclock.rowsPerTask"
 
+# The thread's property that names the folder of the step under way, if there is one.
+_STEP_FOLDER = "mealclock.stepFolder"
 _SHORT_LIVED: ContextVar[list[DataFrame] | None] = ContextVar("short_lived", default=None)
 
 
@@ -32,6 +35,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def filter_bytes(spark: SparkSession) -> int:
+    """The size up to which a Bloom filter may be built and sent to every executor."""
+    return int(spark.conf.get(FILTER_BYTES, str(32 * 1024 * 1024)))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows of one group beyond which the group is shared between tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
@@ -52,7 +60,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_STEP_FOLDER) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -111,13 +120,48 @@ def short_lived_results() -> Iterator[None]:
 def store_columns(table: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`materialize`, but as compressed Parquet, of which a scan reads only its columns.
 
-    Meant for wide tables and texts. The files stay in the shared folder when the job ends.
+    Meant for wide tables and texts. The files stay in the shared folder, unless a step of
+    :func:`run_in_steps` wrote them.
     """
     path = scratch_folder(table.sparkSession, purpose)
     table.write.parquet(path, compression="zstd")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def run_in_steps(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply named steps in turn, each to the stored result of the one before.
+
+    A step works in a new folder that holds its input and all its scratch files. That folder is
+    deleted as soon as the step's result is stored, so at most two results exist at a time, and
+    only the last remains. The files of ``rows`` are never touched, nor those of a step that failed.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    for name, step in steps:
+        next_folder = scratch_folder(spark, "step")
+        with _working_in(spark, folder):
+            result = step(rows)
+        with _working_in(spark, next_folder):
+            rows = store_columns(result, name)
+        spent, folder = spark._jvm.org.apache.hadoop.fs.Path(folder), next_folder
+        spent.getFileSystem(spark._jsc.hadoopConfiguration()).delete(spent, True)
+    return rows
+
+
+@contextmanager
+def _working_in(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Put the scratch folders of this thread, and of its concurrent steps, into ``folder``."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STEP_FOLDER)
+    context.setLocalProperty(_STEP_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STEP_FOLDER, outer)
+
+
 @contextmanager
 def iterations(spark: SparkSession, checkpoint_every: int = 10) -> Iterator[Callable[[RDD], RDD]]:
     """Yield a function that keeps each state of a loop for the next one to build on.

@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from mealclock.runtime import CHECKPOINT_DIR, concurrently, iterations, shared_folder, spread
+from mealclock.runtime import (
+    CHECKPOINT_DIR,
+    concurrently,
+    iterations,
+    run_in_steps,
+    scratch_folder,
+    shared_folder,
+    spread,
+    store_columns,
+)
+
+
+def first_file(table):
+    return Path(urlparse(table.inputFiles()[0]).path)
 
 
 def stand_in_session(master, settings):
@@ -67,3 +82,23 @@ def test_only_a_scan_with_few_partitions_is_spread(spark):
     assert spread(wide, "id") is wide
     narrow = spread(spark.range(100, numPartitions=1), "id")
     assert narrow.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_steps_leave_only_their_input_and_the_last_result(spark):
+    given, files = store_columns(spark.range(5), "given"), []
+
+    def add_one(rows):
+        assert [file for file in files[1:] if file.exists()] == []
+        aside, _ = concurrently(spark, lambda: store_columns(rows, "aside"), lambda: None)
+        files.extend(map(first_file, (rows, aside)))
+        return aside.selectExpr("id + 1 AS id")
+
+    result = run_in_steps(given, [(name, add_one) for name in ("one", "two", "three")])
+    assert sorted(row.id for row in result.collect()) == [3, 4, 5, 6, 7]
+    assert [file.exists() for file in files] == [True] + [False] * 5
+
+
+def test_a_failed_step_does_not_claim_later_scratch_files(spark):
+    with pytest.raises(ZeroDivisionError):
+        run_in_steps(spark.range(1), [("failing", lambda rows: 1 / 0)])
+    assert scratch_folder(spark, "later").rpartition("/")[0] == shared_folder(spark)
