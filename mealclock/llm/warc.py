@@ -8,7 +8,8 @@ The files follow from the pages and the writer's settings alone, byte for byte:
    shuffled once, and never joined.
 3. Each task streams its shard into files that roll over by compressed size. A file is written
    under a temporary name, and renamed once it is whole.
-4. A manifest of all files and their digests is published last. Readers follow only that.
+4. A manifest of all files and their digests is published last. Readers follow only that. With it
+   comes an index of where each record lies, by which single pages are fetched without a scan.
 
 A task that is lost leaves at most a temporary file, and its retry writes the same bytes again.
 """
@@ -22,7 +23,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 
 from mealclock.llm.documents import SLICE_BYTES, arrow_schema, file_system, slices
 from mealclock.llm.warc_format import (
+    NO_URL,
     RESPONSE,
     REVISIT,
     Capture,
@@ -44,13 +46,19 @@ from mealclock.llm.warc_format import (
     sha256,
 )
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import materialize
+from mealclock.runtime import materialize, store_columns
 from mealclock.sources.versions import Bundle, VersionedFolder
 
 _FILES = (
     "file string, n_records long, n_bytes long, sha256 string, "
     "first_page_id long, last_page_id long"
 )
+_INDEX = (
+    "page_id long, url string, record_type string, payload_digest string, "
+    "file string, offset long, n_bytes long"
+)
+_WRITTEN = f"record struct<{_INDEX}>, finished struct<{_FILES}>"
+_PAGES = "page_id long, url string, payload binary"
 _RECORDS = (
     "page_id long, payload_bytes long, payload_digest string, record_type string, "
     "refers_to long, url string, file string, offset long"
@@ -62,6 +70,7 @@ _HEADER_BYTES = 512
 _USUAL_SHARDS = 32
 _KEYS_PER_SHARD = 32
 _READ_BYTES = 32 * 1024
+_ENTRIES_PER_BATCH = 4096
 
 
 @dataclass(frozen=True)
@@ -91,7 +100,7 @@ class WarcWriter:
         each get a record, and stream through one task. An empty table gives an archive without
         files. Other columns of ``pages`` are not read.
         """
-        spark, schema = pages.sparkSession, arrow_schema(_FILES)
+        spark, schema = pages.sparkSession, arrow_schema(_WRITTEN)
         part = VersionedFolder(spark, path).new_part("warc")
         file_bytes, date = self.file_bytes, f"{self.captured_at.astimezone(UTC):%FT%TZ}"
 
@@ -99,11 +108,14 @@ class WarcWriter:
             parts = slices(batches, source="payload")
             rows = chain.from_iterable(some.to_pylist() for some in parts)
             for shard, own in groupby(rows, itemgetter("shard")):
-                for file in _write_files(own, f"{path}/{part}", shard, file_bytes, date):
-                    yield pa.RecordBatch.from_pylist([file], schema)
-
-        files = self._range_sorted(pages).mapInArrow(write_shards, _FILES)
-        Bundle({"part": part}, {"files": files}).save(spark, path)
+                entries = _write_files(own, f"{path}/{part}", shard, file_bytes, date)
+                while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some, schema)
+
+        written = self._range_sorted(pages).mapInArrow(write_shards, _WRITTEN)
+        written = store_columns(written, "warc-entries")
+        index, files = (written.dropna(subset=kind).select(f"{kind}.*") for kind in schema.names)
+        Bundle({"part": part}, {"files": files, "index": index}).save(spark, path)
         return Bundle.load(spark, path).table("files")
 
     def _range_sorted(self, pages: DataFrame) -> DataFrame:
@@ -169,29 +181,51 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     folder, schema = f"{path}/{archive.values['part']}", arrow_schema(fields)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, n_bytes = [], 0
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for record in _read_file(folder, entry):
-                records.append(record)
-                n_bytes += _HEADER_BYTES + len(record["payload"] or b"")
-                if n_bytes >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, schema)
-                    records, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(records, schema)
+        entries = chain.from_iterable(batch.to_pylist() for batch in batches)
+        return _batched(chain.from_iterable(_read_file(folder, each) for each in entries), schema)
 
     files = archive.table("files")
     return files.repartition(max(1, files.count())).mapInArrow(read_files, fields)
 
 
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's ``page_id``, ``url``, ``record_type`` and ``payload_digest``, without a scan.
+
+    The record takes ``n_bytes`` from ``offset`` on in its ``file``. The index is stored in the
+    order of the ids, so a filter on these reads little of it.
+    """
+    return Bundle.load(spark, path).table("index")
+
+
+def fetch_pages(entries: DataFrame, path: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` for each of some rows of the index of ``path``.
+
+    Only the responses that hold their payloads are read, and no payload is shuffled. Entries are
+    dealt out by their own file, so the many revisits of one response are shared between tasks,
+    each of which reads it once. A repeated entry gives a repeated page, no entries give no pages,
+    and other columns are not read. Damage to a record that is read is an error.
+    """
+    archive, schema = Bundle.load(entries.sparkSession, path), arrow_schema(_PAGES)
+    folder = f"{path}/{archive.values['part']}"
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = chain.from_iterable(batch.to_pylist() for batch in batches)
+        return _batched(_with_payloads(folder, wanted), schema)
+
+    return (
+        _with_sources(entries, archive.table("index"))
+        .repartition(max(1, archive.table("files").count()), "file")
+        .sortWithinPartitions("source")
+        .mapInArrow(fetch, _PAGES)
+        .selectExpr("page_id", "url", "string(payload) AS html")
+    )
+
+
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The ``page_id``, ``url`` and ``html`` of an archive, with revisits filled in again."""
-    headers, records = read_records(spark, path, payloads=False), read_records(spark, path)
-    revisits = materialize(headers.where(F.col("record_type") == REVISIT))
-    responses = records.where(F.col("record_type") == RESPONSE)
-    wanted = Lookup(revisits.select("payload_digest").distinct(), ["payload_digest"])
-    originals = wanted.attach(responses, spread_by=None).select("payload_digest", "payload")
-    filled = Lookup(originals, ["payload_digest"]).attach(revisits, spread_by="offset")
-    return responses.unionByName(filled).selectExpr("page_id", "url", "string(payload) AS html")
+    """The ``page_id``, ``url`` and ``html`` of a whole archive, with revisits filled in again."""
+    responses = read_records(spark, path).where(F.col("record_type") == RESPONSE)
+    revisits = fetch_pages(read_index(spark, path).where(F.col("record_type") == REVISIT), path)
+    return responses.selectExpr("page_id", "url", "string(payload) AS html").union(revisits)
 
 
 class _OpenFile:
@@ -207,12 +241,16 @@ class _OpenFile:
         self._digest, self.n_bytes = hashlib.sha256(), 0
         self._write(info_member(name, date))
 
-    def add(self, page_id: int | None, member: bytes) -> None:
+    def add(self, page_id: int | None, member: bytes) -> dict[str, Any]:
+        """Append a record, and return where it lies."""
+        place = {"file": self._entry["file"], "offset": self.n_bytes, "n_bytes": len(member)}
         self._write(member)
         self._entry.setdefault("first_page_id", page_id)
         self._entry.update(last_page_id=page_id, n_records=self._entry["n_records"] + 1)
+        return place
 
     def commit(self) -> dict[str, Any]:
+        """Give the file its name, and return its entry for the manifest."""
         self._stream.close()
         self._files.move(self._temporary, self._final)
         return self._entry | {"n_bytes": self.n_bytes, "sha256": self._digest.hexdigest()}
@@ -234,21 +272,21 @@ def _sort_key() -> Column:
 def _write_files(
     rows: Iterable[dict], folder: str, shard: int, file_bytes: int, date: str
 ) -> Iterator[dict]:
-    """Write the records of a shard's rows, and yield each file's entry for the manifest."""
+    """Write a shard's rows, and yield the entry of each ``record`` and each ``finished`` file."""
     file, n_files = None, 0
-    for page_id, member in _members(rows, date):
+    for entry, member in _members(rows, date):
         if file and file.n_bytes + len(member) > file_bytes:
-            yield file.commit()
+            yield {"finished": file.commit()}
             file = None
         if not file:
             file = _OpenFile(folder, f"pages-{shard:07d}-{n_files:05d}.warc.gz", date)
             n_files += 1
-        file.add(page_id, member)
-    yield file.commit()
+        yield {"record": entry | file.add(entry["page_id"], member)}
+    yield {"finished": file.commit()}
 
 
-def _members(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, bytes]]:
-    """The id and compressed record of each page among sorted pages and notes."""
+def _members(rows: Iterable[dict], date: str) -> Iterator[tuple[dict, bytes]]:
+    """What the index says of each page among sorted pages and notes, and its compressed record."""
     for _, alike in groupby(rows, itemgetter("key")):
         originals, n_seen = {}, Counter()
         for row in alike:
@@ -259,7 +297,13 @@ def _members(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, byte
             capture = Capture(*page, n_seen[page])
             n_seen[page] += 1
             original = originals.get(capture.digest, capture)
-            yield capture.page_id, capture_member(capture, row["payload"], original, date)
+            entry = {
+                "page_id": capture.page_id,
+                "url": None if capture.target == NO_URL else capture.target,
+                "record_type": RESPONSE if capture == original else REVISIT,
+                "payload_digest": capture.digest,
+            }
+            yield entry, capture_member(capture, row["payload"], original, date)
 
 
 def _read_file(folder: str, entry: dict) -> Iterator[dict]:
@@ -277,3 +321,40 @@ def _read_file(folder: str, entry: dict) -> Iterator[dict]:
                 yield record._asdict() | {"file": entry["file"], "offset": offset}
     if digest.hexdigest() != entry["sha256"]:
         raise DamagedArchiveError(f"{entry['file']} does not match the manifest")
+
+
+def _with_sources(entries: DataFrame, index: DataFrame) -> DataFrame:
+    """Entries of the index with their ``source``: the place of the response with their payload."""
+    source = F.struct("file", "offset", "n_bytes").alias("source")
+    is_response, entries = F.col("record_type") == RESPONSE, entries.select(index.columns)
+    revisits = entries.where(~is_response)
+    wanted = Lookup(revisits.select("payload_digest").distinct(), ["payload_digest"])
+    originals = wanted.attach(index.where(is_response), spread_by="offset")
+    sources = Lookup(originals.select("payload_digest", source), ["payload_digest"])
+    located = sources.attach(revisits, spread_by="offset")
+    return entries.where(is_response).select("*", source).unionByName(located)
+
+
+def _with_payloads(folder: str, entries: Iterable[dict]) -> Iterator[dict]:
+    """Entries that are sorted by ``source``, each with the ``payload`` that lies there."""
+    files, folder = file_system(folder)
+    for name, in_file in groupby(entries, lambda entry: entry["source"]["file"]):
+        with files.open_input_file(f"{folder}/{name}") as file:
+            for (source, digest), alike in groupby(in_file, itemgetter("source", "payload_digest")):
+                members = gzip_members([file.read_at(source["n_bytes"], source["offset"])])
+                record = next((parse_member(member) for _, member in members), None)
+                if not record or (record.record_type, record.payload_digest) != (RESPONSE, digest):
+                    raise DamagedArchiveError(f"{name} does not match the index")
+                yield from (entry | {"payload": record.payload} for entry in alike)
+
+
+def _batched(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Records in batches that end once their payloads fill a slice."""
+    batch, n_bytes = [], 0
+    for record in records:
+        batch.append(record)
+        n_bytes += _HEADER_BYTES + len(record["payload"] or b"")
+        if n_bytes >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)

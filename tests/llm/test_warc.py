@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from mealclock.llm.warc import WarcWriter, read_pages, read_records
+from mealclock.llm.warc import WarcWriter, fetch_pages, read_index, read_pages, read_records
 from mealclock.llm.warc_format import DamagedArchiveError, gzip_members, parse_member
 from mealclock.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, ordered, prose, records, with_clashes
@@ -77,6 +77,30 @@ def test_pages_come_back_whole(cramped, archive):
     assert records(read_pages(cramped, archive[0])) == expected
 
 
+def test_the_index_says_what_the_files_hold(spark, archive):
+    index, scanned = read_index(spark, archive[0]), read_records(spark, archive[0], payloads=False)
+    common = [name for name in index.columns if name != "n_bytes"]
+    assert records(index, *common) == records(scanned, *common)
+
+
+def test_any_pages_can_be_fetched_by_the_index(spark, archive):
+    index = with_clashes(read_index(spark, archive[0])).withColumn("source", F.lit("mine"))
+    entries = index.union(index.where("page_id = 4"))
+    expected = ordered((page_id, url, html or "") for page_id, url, html in [*PAGES, PAGES[4]])
+    assert records(fetch_pages(entries, archive[0])) == expected
+
+
+def test_a_fetch_reads_only_the_responses_that_it_needs(spark, tmp_path):
+    WarcWriter().write(pages(spark, PAGES[:6]), str(tmp_path))
+    index, (file,) = read_index(spark, str(tmp_path)), files_in(tmp_path).values()
+    start, size = index.where("page_id = 1").select("offset", "n_bytes").first()
+    # All is wiped out on purpose, but for the response that page 4 revisits.
+    file.write_bytes(bytes(start) + file.read_bytes()[start : start + size])
+    assert records(fetch_pages(index.where("page_id = 4"), str(tmp_path))) == [PAGES[4]]
+    with pytest.raises(PythonException, match="does not match the index"):
+        fetch_pages(index.where("page_id = 2"), str(tmp_path)).collect()
+
+
 def test_the_files_follow_the_standard(archive):
     seen, ids = {}, []
     for name, file in files_in(archive[0]).items():
