@@ -5,7 +5,8 @@ Instead, each block of documents gets just the states and arcs that it can reach
 
 1. A block lists its distinct n-grams, with how often its training texts have them, and sends each
    to the owner of its hash. However frequent an n-gram is, a block mentions it once.
-2. Owners add up the counts and answer each block with the totals, in the order it asked.
+2. Owners add up the counts and answer each block with the totals, in the order it asked. In a
+   large corpus both ways lead through relays (:mod:`mealclock.llm.count_exchange`).
 3. The block builds its part of the automaton from them, and reads its texts from left to right.
 """
 
@@ -24,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealclock.llm.automata import ROOT, BackoffAutomaton, arc_codes
+from mealclock.llm.count_exchange import REQUESTS, CountExchange, totals_in
 from mealclock.llm.documents import annotate, arrow_schema, slices
-from mealclock.llm.planes import pack, unpack
-from mealclock.llm.texts import Texts, bounds_of, chain, distinct
+from mealclock.llm.texts import Texts, chain, distinct
 
 # The hash that stands for the end of a text. It is also the context of the next text's first word.
 _END = 0
@@ -37,8 +38,6 @@ _ROW_BYTES = 32
 # A task passes on the distinct words that it has met whenever it knows this many.
 _WORDS_PER_FLUSH = 4_000_000
 
-_REQUESTS = "n long, owner long, block long, ngrams binary, counts binary"
-_REPLIES = "n long, owner long, block long, counts binary"
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -65,17 +64,21 @@ class NGramModel:
     Single tokens are smoothed by adding one. After a longer context ``h``, a token has the chance
     ``(1 - reserve) * count(h, token) / (count(h) + prior)``, and the failure arc hands all that is
     left to the next shorter context (Zhai and Lafferty, SIGIR 2002). A block holds about
-    ``block_bytes`` of text, and a task needs some twenty times that in memory.
+    ``block_bytes`` of text, and a task needs some twenty times that in memory. It sends the n-grams
+    of each length to at most ``fan_out`` others. Neither setting changes a score.
     """
 
     order: int = 3
     prior: float = 10.0
     reserve: float = 0.5
     block_bytes: int = 8 * 1024 * 1024
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
         if self.order < 1 or self.prior <= 0 or not 0 <= self.reserve < 1:
             raise ValueError("order and prior must be positive, and reserve from 0 to below 1")
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
 
     def score(self, docs: DataFrame, trains: Column) -> DataFrame:
         """Learn from the rows where ``trains`` is true, and score every row's whole text.
@@ -96,41 +99,33 @@ class NGramModel:
         # Both uses below read this one shuffle.
         blocks = annotate(placed, _compress, "packed binary", ["block", "doc_id", "trains"])
         blocks = blocks.repartition(n_blocks, "block")
-        replies = (
-            blocks.groupBy("block")
-            .applyInArrow(lambda block: self._requests(block, n_blocks), _REQUESTS)
-            .groupBy("n", "owner")
-            .applyInArrow(_replies, _REPLIES)
+        exchange = CountExchange.among(n_blocks, self.fan_out)
+        requests = blocks.groupBy("block").applyInArrow(
+            lambda block: self._requests(block, exchange), REQUESTS
         )
         return (
             blocks.groupBy("block")
-            .cogroup(replies.groupBy("block"))
+            .cogroup(exchange.replies(requests).groupBy("sender"))
             .applyInArrow(
                 lambda block, answers: self._score_block(block, answers, totals),
                 f"{rows.drop('text').schema.toDDL()}, {_SCORES}",
             )
         )
 
-    def _requests(self, block: pa.Table, n_owners: int) -> pa.Table:
-        """One message per length and owner: the gaps between sorted hashes, and their counts."""
+    def _requests(self, block: pa.Table, exchange: CountExchange) -> pa.Table:
+        """The block's n-grams of each length, with their counts in its training texts."""
         tokens, bounds = _tokens(block)
         trains = np.repeat(block["trains"].to_numpy(), np.diff(bounds))
         sender, messages = block["block"][0].as_py(), []
         for n, (hashes, places, numbers) in enumerate(self._ngrams(tokens, bounds), start=1):
             counts = np.bincount(numbers[trains[places]], minlength=len(hashes))
-            owners, firsts = np.unique((hashes >> 32) * n_owners >> 32, return_index=True)
-            for owner, part in zip(owners.tolist(), map(slice, firsts, [*firsts[1:], None])):
-                gaps = np.diff(hashes[part], prepend=np.uint64(0))
-                address = {"n": n, "owner": owner, "block": sender}
-                messages.append(address | {"ngrams": pack(gaps), "counts": pack(counts[part])})
+            messages += exchange.requests(n, sender, hashes, counts)
         return pa.Table.from_pylist(messages)
 
     def _score_block(self, block: pa.Table, replies: pa.Table, totals: _Totals) -> pa.Table:
         tokens, bounds = _tokens(block)
-        replies = replies.sort_by("owner")
-        counts = [
-            _counts(replies.filter(pc.equal(replies["n"], n))) for n in range(1, self.order + 1)
-        ]
+        lengths = range(1, self.order + 1)
+        counts = [totals_in(replies.filter(pc.equal(replies["kind"], n))) for n in lengths]
         alone = (counts[0] + 1) / (totals.n_tokens + totals.n_types + 1)
         words, automaton = self._automaton(self._ngrams(tokens, bounds), counts, alone)
         gathered = automaton.traverse(words, self.order - 1, end=words[-1])
@@ -237,18 +232,3 @@ def _tokens(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     words = Texts.of(list(map(decompressor.decompress, block["packed"].to_pylist()))).words()
     tokens = np.insert(words.hashes(), words.bounds[1:], _END)
     return tokens, words.bounds + np.arange(len(words.bounds))
-
-
-def _replies(requests: pa.Table) -> pa.Table:
-    """Answer each of an owner's requests with the corpus-wide counts of its n-grams."""
-    asked = [unpack(gaps).cumsum() for gaps in requests["ngrams"].to_pylist()]
-    _, ngram = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(ngram, _counts(requests)).astype(np.uint64)[ngram]
-    answers = np.split(totals, bounds_of([len(hashes) for hashes in asked])[1:-1])
-    addressed = requests.select(["n", "owner", "block"])
-    return addressed.append_column("counts", pa.array(map(pack, answers), pa.binary()))
-
-
-def _counts(messages: pa.Table) -> np.ndarray:
-    """The counts of all messages in a row."""
-    return np.concatenate([np.zeros(0), *map(unpack, messages["counts"].to_pylist())])

@@ -6,10 +6,12 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mealclock.llm import queries
+from mealclock.llm.count_exchange import CountExchange
 from mealclock.llm.language_model import NGramModel
 from tests.compare import physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose, records, sample
@@ -55,16 +57,29 @@ def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
         assert ours[:5] == theirs[:5] and ours[5:] == pytest.approx(theirs[5:], rel=1e-9)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_follow_the_definition_over_many_blocks(spark, order):
+@pytest.mark.parametrize(
+    ("order", "fan_out"), [(1, 4096), (2, 4096), (3, 4096), (5, 4096), (3, 3), (3, 2)]
+)
+def test_scores_follow_the_definition_over_many_blocks(spark, order, fan_out):
     texts = [*ODD_TEXTS, *(prose(n % 25, n * 7, "ab") for n in range(40)), prose(1, 20_000, "abc")]
     rows = [*enumerate(texts), (None, "a b"), (13, texts[13]), (13, "b a b")]
-    model = NGramModel(order=order, block_bytes=20_000)
+    model = NGramModel(order=order, block_bytes=20_000, fan_out=fan_out)
     scored = model.score(documents(spark, rows), F.col("doc_id") % 3 > 0)
     marked = [(doc_id, bool(doc_id and doc_id % 3), text) for doc_id, text in rows]
     assert_close(records(scored), brute_force(marked, model))
 
 
+@pytest.mark.parametrize(("n_bytes", "n_hops"), [(10**9, 1), (10**11, 2), (10**12, 2), (10**14, 2)])
+def test_a_block_sends_a_bounded_number_of_messages(n_bytes, n_hops):
+    model = NGramModel()
+    n_blocks = math.ceil(n_bytes / model.block_bytes)
+    exchange = CountExchange.among(n_blocks, model.fan_out)
+    hashes = np.sort(np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64))
+    messages = [*exchange.requests(1, n_blocks - 1, hashes, np.ones(len(hashes), np.int64))]
+    assert exchange.n_hops == n_hops and n_blocks <= exchange.n_owners < 1.05 * n_blocks
+    assert len(messages) <= math.ceil(n_blocks ** (1 / n_hops)) <= model.fan_out
+
+
 def test_the_chances_of_all_texts_add_up_to_one(spark):
     # With one known word and one class of unknown ones, short texts hold nearly all the mass.
     training = [""] * 400 + ["a"] * 60 + ["a a"] * 5
