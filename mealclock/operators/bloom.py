@@ -27,7 +27,7 @@ _USUAL_KEYS_PER_BLOCK, _MAX_KEYS_PER_BLOCK = 32, 128
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The stored ``blocks``, at most ``n_blocks``, in which the values of ``keys`` have set bits."""
+    """At most ``n_blocks`` stored ``blocks``, in which the values of ``keys`` have set bits."""
 
     blocks: DataFrame
     n_blocks: int
