@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -13,6 +14,9 @@ import pyarrow as pa
 
 from mealclock.llm.texts import Texts, bounds_of, chain, distinct, owners_of
 
+# With more bits than this, a parity sketch shows over 90% of the differences of a near match.
+_BITS_PER_SHINGLE = 4
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -98,10 +102,18 @@ class MinHash:
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     def suspects(self, members: pa.Table) -> pa.Table:
-        """The members whose text :meth:`link` may need: they match one of another component."""
-        has_match = np.zeros(members.num_rows, bool)
+        """The members whose text :meth:`link` may need: they match one of another component.
+
+        In place of a text, members have ``n_shingles`` and the ``parities`` of a
+        :func:`parity_sketch`. These rule out the matches that fall just short of the similarity.
+        """
+        sizes, parities = members["n_shingles"].to_numpy(), _Parities(members["parities"])
+        threshold, has_match = Fraction(str(self.similarity)), np.zeros(members.num_rows, bool)
         for member, others in self._matches(members, members["component"].to_numpy()):
-            has_match[member] = has_match[others] = True
+            both_sizes = sizes[others] + sizes[member]
+            common_at_most = (both_sizes - parities.distances(member, others)) // 2
+            if (others := others[_is_similar(common_at_most, both_sizes, threshold)]).size:
+                has_match[member] = has_match[others] = True
         return members.filter(has_match)
 
     def _matches(
@@ -127,6 +139,38 @@ class MinHash:
             posted[lists, member] = True
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """A bitmap in which each shingle flips a bit (Sandes, Teodoro and Melo, Inf. Syst. 2020).
+
+    Common shingles cancel out, so two sets differ in at least as many shingles as their sketches
+    do in bits. The number of bits is a power of two, and grows with the set.
+    """
+    n_bits = max(64, 1 << (_BITS_PER_SHINGLE * len(shingles)).bit_length())
+    bits = np.zeros(n_bits, np.uint8)
+    np.bitwise_xor.at(bits, ((shingles >> 32) % n_bits).astype(np.intp), np.uint8(1))
+    return np.packbits(bits).tobytes()
+
+
+class _Parities:
+    """Parity sketches of any sizes. Folded onto itself, a long one becomes its shorter form."""
+
+    def __init__(self, sketches: pa.ChunkedArray) -> None:
+        self._sketches = [np.frombuffer(each, np.uint64) for each in sketches.to_pylist()]
+        self._widths = np.array([len(each) for each in self._sketches])
+        self._folded = cache(self._fold)
+
+    def distances(self, one: int, others: np.ndarray) -> np.ndarray:
+        """In how many shingles, at least, set ``one`` differs from each of ``others``."""
+        rows, bitmaps = self._folded(self._widths[others].min(initial=self._widths[one]))
+        flips = bitmaps[rows.searchsorted(others)] ^ bitmaps[rows.searchsorted(one)]
+        return np.bitwise_count(flips).sum(1, np.int64)
+
+    def _fold(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.flatnonzero(self._widths >= width)
+        layers = (self._sketches[row].reshape(-1, width) for row in rows)
+        return rows, np.array([np.bitwise_xor.reduce(each) for each in layers])
+
+
 class _Overlaps:
     """Some sets as bitmaps over the elements that at least two of them have."""
 
@@ -142,8 +186,12 @@ class _Overlaps:
     def reach(self, similarity: Fraction, one: int, others: np.ndarray) -> np.ndarray:
         """Whether set ``one`` is at least so similar to each of ``others``."""
         common = np.bitwise_count(self._bitmaps[others] & self._bitmaps[one]).sum(1, np.int64)
-        union = self._sizes[others] + self._sizes[one] - common
-        return common * similarity.denominator >= union * similarity.numerator
+        return _is_similar(common, self._sizes[others] + self._sizes[one], similarity)
+
+
+def _is_similar(common: np.ndarray, both_sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Whether pairs of sets reach a Jaccard similarity, without any rounding."""
+    return common * similarity.denominator >= (both_sizes - common) * similarity.numerator
 
 
 def _shared_values(sets: list[np.ndarray] | np.ndarray) -> tuple[list[np.ndarray], int]:

@@ -7,8 +7,8 @@
 3. Sets that mostly share lists are dealt into *tiles* of bounded size. Each tile meets the first
    tile of its neighbourhood in a task, which connects a group of any size in linear time.
 4. Lists whose sets are now all connected are skipped. Tiles that still collide in enough of the
-   other lists meet as well, so that no link is lost. They compare signatures first, and only the
-   sets that match bring their texts.
+   other lists meet as well, so that no link is lost. They compare signatures and parity sketches
+   first, and only the sets that may still be linked bring their texts.
 
 Pairs of documents are never listed; a task returns only a spanning forest of its links.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealclock.llm.documents import annotate, first_row, keep_rows, row_key
-from mealclock.llm.minhash import MinHash
+from mealclock.llm.minhash import MinHash, parity_sketch
 from mealclock.llm.texts import Texts, bounds_of
 from mealclock.operators.components import connected_components
 from mealclock.operators.lookup import SAMPLED_ROWS_PER_TASK, Lookup
@@ -109,7 +109,8 @@ def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_sets:
     candidates = materialize(ids.attach(sets, spread_by=None).join(prefixes, "set_id"))
     tiles = _tiles(candidates, tile_sets)
     wanted = Lookup(candidates.select("row_key", "set_id"), ["row_key"], stored=True)
-    their_texts = wanted.attach(texts, spread_by=None).drop("row_key").dropDuplicates(["set_id"])
+    fetched = wanted.attach_to_few(texts, spread_by=None)
+    their_texts = fetched.drop("row_key").dropDuplicates(["set_id"])
     members = store_columns(their_texts.join(tiles, "set_id"), "near-copy-candidates")
 
     def components_of(links: DataFrame) -> Lookup:
@@ -235,13 +236,19 @@ def _meet(members: DataFrame, meetings: DataFrame, minhash: MinHash) -> DataFram
 
 
 def _meet_suspects(members: DataFrame, meetings: DataFrame, minhash: MinHash) -> DataFrame:
-    """Like :func:`_meet`, but a text goes only to the meetings at which its signature matches."""
+    """Like :func:`_meet`, but a text goes only to the meetings at which it may have a link."""
+
+    def describe(texts: Texts) -> list:
+        sets = minhash.shingle_sets(texts)
+        return [[len(each) for each in sets], [parity_sketch(each) for each in sets]]
 
     def screen(sets: pa.Table) -> pa.Table:
         return minhash.suspects(sets).select(["a", "b", "set_id"])
 
-    signatures = _gathered(members.drop("text"), meetings).groupBy("a", "b")
-    suspects = Lookup(signatures.applyInArrow(screen, "a long, b long, set_id long"), ["set_id"])
+    carried = ["set_id", "signature", "prefix", "tile", "component"]
+    sketched = annotate(members, describe, "n_shingles long, parities binary", carried)
+    together = _gathered(sketched, meetings).groupBy("a", "b")
+    suspects = Lookup(together.applyInArrow(screen, "a long, b long, set_id long"), ["set_id"])
     return _links(suspects.attach(members, spread_by=None), minhash)
 
 

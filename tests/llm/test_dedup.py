@@ -9,11 +9,12 @@ from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mealclock.llm import exact_dedup, near_dedup
 from mealclock.llm.exact_dedup import drop_copies, find_copies
-from mealclock.llm.minhash import MinHash
+from mealclock.llm.minhash import MinHash, _Parities, parity_sketch
 from mealclock.llm.near_dedup import drop_near_copies, find_near_copies
 from mealclock.llm.texts import Texts
 from mealclock.runtime import store_columns
@@ -89,6 +90,17 @@ def test_coordinates_agree_like_independent_draws():
     assert matches.min() >= TRIGRAMS.min_matches
 
 
+@pytest.mark.parametrize("size", [1, 15, 250, 4000])
+def test_parity_sketches_never_overstate_a_difference(size):
+    hashes = np.random.default_rng(size).integers(2**64, size=3 * size, dtype=np.uint64)
+    sets = [hashes[:size], hashes[size // 20 : size + size // 8], hashes, hashes[:1]]
+    parities = _Parities(pa.chunked_array([[parity_sketch(each) for each in sets]]))
+    for one, other in combinations(range(len(sets)), 2):
+        n_different = len(np.setxor1d(sets[one], sets[other]))
+        (at_least,) = parities.distances(one, np.array([other]))
+        assert (0.8 * n_different if other == 1 else 0) <= at_least <= n_different
+
+
 @pytest.mark.parametrize(("session", "tile_sets"), [("spark", 256), ("spark", 2), ("cramped", 9)])
 def test_near_groups_are_the_components_of_all_links(request, session, tile_sets):
     dice, base, chain = random.Random(0), prose(1, 120), prose(2, 400).split()
@@ -133,6 +145,19 @@ def test_texts_that_are_alike_but_unlinked_seldom_travel_twice(spark, monkeypatc
     assert comparisons[1][0].count() < len(rows) / 4
 
 
+def test_pages_of_a_template_just_under_the_threshold_stay_at_home(spark, monkeypatch):
+    comparisons = spy_on(monkeypatch, near_dedup, "_links")
+    dice, template = random.Random(0), prose(1, 300, "abcdefghijklmnopqrstuvwxyz")
+    rows = [(n, reworded(dice, template, 8 if n % 50 else 4)) for n in range(400)]
+    sets = {doc_id: shingles(text, 3) for doc_id, text in rows}
+    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    links = [(a, b) for a, b, n in pairs if 100 * n >= 85 * (len(sets[a]) + len(sets[b]) - n)]
+    groups = classes(sets, links)
+    found = find_near_copies(documents(spark, rows), TRIGRAMS, tile_sets=20)
+    assert records(found, "doc_id", "component_id") == ordered((n, min(groups[n])) for n in sets)
+    assert links and comparisons[1][0].count() < len(rows) / 4
+
+
 @pytest.mark.parametrize("drop", [drop_copies, drop_near_copies])
 def test_one_row_of_each_group_stays_despite_ties_and_missing_ids(spark, drop):
     rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "a b"), (None, "a b"), (1, "other")]
