@@ -111,7 +111,7 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` (``row_key``, ``kept``) does not turn down.
 
     Of rows that repeat a kept id and text, one stays. Only the keys of such rows and of dropped
-    ones are joined, so that texts are not shuffled where those are few.
+    ones are joined, so the texts of all others stay where they are.
     """
     key = unused_name(docs, "row_key")
     exceptions = Lookup(
@@ -122,11 +122,11 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         [key],
     )
     keyed = docs.withColumn(key, row_key())
-    staying = exceptions.attach(keyed, "left_anti", spread_by=None)
+    staying = exceptions.attach_to_few(keyed, "left_anti", spread_by=None)
     repeated = Lookup(exceptions.table.where("kept"), [key], stored=True)
     if repeated.n_rows:
         row = F.struct(*map(named, keyed.columns))
-        copies = repeated.attach(keyed, "left_semi", spread_by=None)
+        copies = repeated.attach_to_few(keyed, "left_semi", spread_by=None)
         chosen = copies.groupBy(key).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
         staying = staying.unionByName(chosen.select("row.*"))
     return staying.select(*map(named, docs.columns))

@@ -132,7 +132,7 @@ class LineDeduplicator:
     def _links(self, keyed: DataFrame, lines: DataFrame) -> DataFrame:
         candidates = self._shared_postings(lines)
         wanted = Lookup(candidates.select("line_id").distinct(), ["line_id"])
-        found = wanted.attach(_lines(keyed), "left_semi", spread_by="row_key")
+        found = wanted.attach_to_few(_lines(keyed), "left_semi", spread_by="row_key")
         texts = materialize(found.select("line_id", "line").dropDuplicates(["line_id"]))
         candidates = split_crowds(candidates, texts, self.max_edits, self.crowd_lines)
         return materialize(self._verified(self._refined(candidates, texts)))

@@ -51,7 +51,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learned from the labels that are not ``held_out``."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").select("doc_id", "toxic").where(~_in_fold(0, of=5))
-    model = train_toxicity(Lookup(labels.distinct(), ["doc_id"]).attach(docs, spread_by=None))
+    labelled = Lookup(labels.distinct(), ["doc_id"]).attach_to_few(docs, spread_by=None)
+    model = train_toxicity(labelled)
     scored = model.score(docs.withColumn("held_out", _in_fold(0, of=5)), ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
