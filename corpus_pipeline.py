@@ -8,6 +8,7 @@ names, and an empty table passes through all of them.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from mealclock.llm.language_id import LanguageIdentifier
 from mealclock.llm.minhash import MinHash
 from mealclock.llm.near_dedup import drop_near_copies
 from mealclock.llm.queries import BYTE_VOCABULARY, read, vocabulary_file
-from mealclock.runtime import store_columns
+from mealclock.runtime import run_in_steps
 from mealclock.session import build_session
 
 
@@ -85,11 +86,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store_columns(stage(spark, docs, sf_dir), f"corpus-{name}")
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written to the shared folder as Parquet and reread. Once the next one is
+    written, it is deleted along with that stage's intermediate tables.
+    """
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_in_steps(read(spark, sf_dir, "documents"), steps)
 
 
 def main() -> None:
