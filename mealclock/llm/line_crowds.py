@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import materialize
+from mealclock.runtime import materialize_packed, store_columns
 
 # The pairs that meet in a posting list.
 _N_PAIRS = "double(count_if(indexed)) * (count(*) - 1) AS n_pairs"
@@ -33,14 +33,14 @@ def split_crowds(
     settled = []
     while (crowds := _crowds(postings, crowd_lines)).n_rows:
         settled.append(crowds.attach(postings, "left_anti", spread_by="line_id"))
-        members = materialize(
+        members = materialize_packed(
             crowds.attach(postings, spread_by="line_id")
             .groupBy("crowd", "line_id")
             .agg(F.bool_or("indexed").alias("indexed"))
             .join(texts, "line_id")
             .withColumn("length", F.length("line"))
         )
-        finer = materialize(_segment_postings(members, max_edits))
+        finer = materialize_packed(_segment_postings(members, max_edits))
         split = _worth_splitting(members, finer)
         unsplit = split.attach(members, "left_anti", spread_by="line_id")
         settled.append(unsplit.selectExpr("crowd AS key", "line_id", "indexed"))
@@ -49,10 +49,12 @@ def split_crowds(
         postings = split.attach(finer, "left_semi", spread_by="line_id").drop("crowd")
         lists = postings.groupBy("key").agg(F.expr(_N_PAIRS))
         shared = Lookup(lists.where("n_pairs > 0").select("key"), ["key"])
-        postings = materialize(shared.attach(postings, "left_semi", spread_by="line_id"))
+        postings = store_columns(shared.attach(postings, "left_semi", spread_by="line_id"), "crowd")
     else:
         settled.append(postings)
-    return materialize(reduce(DataFrame.unionByName, settled)) if len(settled) > 1 else postings
+    if len(settled) == 1:
+        return postings
+    return materialize_packed(reduce(DataFrame.unionByName, settled))
 
 
 def _crowds(postings: DataFrame, crowd_lines: int) -> Lookup:

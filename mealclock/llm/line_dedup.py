@@ -22,12 +22,14 @@ from mealclock.llm.edit_distance import bounded_edit_distance
 from mealclock.llm.line_crowds import split_crowds
 from mealclock.operators.components import connected_components
 from mealclock.operators.lookup import Lookup
-from mealclock.runtime import materialize, store_columns
+from mealclock.runtime import materialize_packed, sharing_broadcasts, store_columns
 
 # From one class of line lengths to the next, segments grow by so many characters.
 _SEGMENT_GROWTH = 4
 # The 64-bit words of a line's sketch.
 _SKETCH_WORDS = 2
+# About so many of the broadcast tables grow with the corpus, and may be held at the same time.
+_LIVE_BROADCASTS = 16
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,7 @@ class LineDeduplicator:
         if self.min_length < self._class_width:
             raise ValueError(f"{self.max_edits} edits need a min_length of {self._class_width}")
 
+    @sharing_broadcasts(_LIVE_BROADCASTS)
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Of each class of lines that links connect, keep only the first in the whole corpus.
 
@@ -93,6 +96,7 @@ class LineDeduplicator:
             )
         )
 
+    @sharing_broadcasts(_LIVE_BROADCASTS)
     def similar_lines(self, docs: DataFrame) -> DataFrame:
         """All links between different lines, as their ``xxhash64`` values ``a`` and ``b``."""
         keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
@@ -132,18 +136,24 @@ class LineDeduplicator:
     def _links(self, keyed: DataFrame, lines: DataFrame) -> DataFrame:
         candidates = self._shared_postings(lines)
         wanted = Lookup(candidates.select("line_id").distinct(), ["line_id"])
-        found = wanted.attach_to_few(_lines(keyed), "left_semi", spread_by="row_key")
-        texts = materialize(found.select("line_id", "line").dropDuplicates(["line_id"]))
+        found, _ = wanted.split(_lines(keyed))
+        distinct = found.select("line_id", "line").dropDuplicates(["line_id"])
+        texts = materialize_packed(wanted.attach(distinct, "left_semi", spread_by=None))
         candidates = split_crowds(candidates, texts, self.max_edits, self.crowd_lines)
-        return materialize(self._verified(self._refined(candidates, texts)))
+        return materialize_packed(self._verified(self._refined(candidates, texts)))
 
     def _shared_postings(self, lines: DataFrame) -> DataFrame:
         """Each ``line_id`` under each ``key`` that several lines probe and one has ``indexed``."""
         postings = lines.select("line_id", F.posexplode("probes").alias("probe", "key"))
         postings = postings.withColumn("indexed", F.col("probe") <= self.max_edits).drop("probe")
-        is_shared = F.expr("count(*) > 1 AND bool_or(indexed) AS is_shared")
-        shared = Lookup(postings.groupBy("key").agg(is_shared).where("is_shared"), ["key"])
-        return materialize(shared.attach(postings, "left_semi", spread_by="line_id"))
+        lists = postings.groupBy("key").agg(
+            F.count("*").alias("count"), F.bool_or("indexed").alias("is_indexed")
+        )
+        shared = Lookup(lists.where("count > 1 AND is_indexed").drop("is_indexed"), ["key"])
+        likely, _ = shared.split(postings)
+        return materialize_packed(
+            shared.attach(likely, "left_semi", spread_by="line_id", counts=shared.table)
+        )
 
     def _refined(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         """Each line with its sketch and its keys, among which finer ones replace crowded ones.
@@ -170,7 +180,7 @@ class LineDeduplicator:
         def keys(postings: str) -> str:
             return f"array_distinct(flatten(transform({postings}, p -> {finer})))"
 
-        return materialize(
+        return materialize_packed(
             texts.join(by_line, "line_id")
             .join(_sketches(texts), "line_id")
             .withColumn("readings", F.when(F.array_contains("postings.crowded", True), readings))
@@ -228,12 +238,14 @@ def _distinct_lines(occurrences: DataFrame) -> DataFrame:
     """Per ``line_id``: its ``probes``, its ``first`` place, and whether it ``is_repeated``."""
     counts = occurrences.groupBy("line_id").count()
     repeated = Lookup(counts.where("count > 1").drop("count"), ["line_id"])
-    once = repeated.attach(occurrences, "left_anti", spread_by="row_key")
-    often = repeated.attach(occurrences, "left_semi", spread_by="row_key").groupBy("line_id")
+    often, once = repeated.split(occurrences)
     place = row_rank("line_no")
-    firsts = materialize(often.agg(F.first("probes").alias("probes"), F.min(place).alias("first")))
-    single = once.select("line_id", "probes", place, F.lit(False))
-    return firsts.withColumn("is_repeated", F.lit(True)).union(single)
+    firsts = often.groupBy("line_id").agg(
+        F.first("probes").alias("probes"),
+        F.min(place).alias("first"),
+        F.expr("count(*) > 1 AS is_repeated"),
+    )
+    return materialize_packed(firsts).union(once.select("line_id", "probes", place, F.lit(False)))
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
@@ -260,7 +272,7 @@ def _classes(lines: DataFrame, links: DataFrame) -> DataFrame:
     linked = connected_components(links, python_workers=False).join(
         ends.groupBy("node").agg(F.count("*").alias("n_links")), "node"
     )
-    lines = materialize(
+    lines = materialize_packed(
         Lookup(linked.withColumnRenamed("node", "line_id"), ["line_id"])
         .attach(lines, "left", spread_by=None)
         .where("is_repeated OR n_links > 0")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from mealclock.llm import queries
 from mealclock.llm.edit_distance import bounded_edit_distance
 from mealclock.llm.line_dedup import LineDeduplicator
-from mealclock.runtime import small_table
+from mealclock.operators.lookup import Lookup
+from mealclock.runtime import BROADCAST_BYTES, small_table
 from tests.llm.corpus import ODD_TEXTS, classes, documents, ordered, prose, records, sample
 
 
@@ -139,3 +141,26 @@ def test_the_sample_keeps_no_line_twice(spark, sample_dir):
     assert len(result) == len(before) and set(left.values()) == {1}
     removals = [removal for row in result for removal in row.removed]
     assert removals and all(before[doc_id][line_no] in left for _, doc_id, line_no in removals)
+
+
+def test_size_estimates_stay_short_numbers_along_a_chain_of_similar_lines(spark, capsys):
+    chain = ["a" * n + "b" * (120 - n) for n in range(0, 120, 3)]
+    result = LineDeduplicator().deduplicate(documents(spark, enumerate(chain)))
+    result.explain("cost")
+    estimates = re.findall(r"sizeInBytes=[\d.]+(?:E\+(\d+))?", capsys.readouterr().out)
+    assert max(int(n_digits or 0) for n_digits in estimates) < 2000
+    assert result.where("n_removed = 0").count() == 1
+
+
+def test_each_broadcast_takes_a_small_share_of_the_limit(spark, monkeypatch):
+    session, attach, sizes = spark.newSession(), Lookup.attach, []
+    session.conf.set(BROADCAST_BYTES, "32000")
+
+    def recording(lookup, *arguments, **options):
+        sizes.append(lookup.n_bytes * lookup.is_small)
+        return attach(lookup, *arguments, **options)
+
+    monkeypatch.setattr(Lookup, "attach", recording)
+    docs = documents(session, ((n, f"line {n % 300}") for n in range(500)))
+    assert LineDeduplicator().deduplicate(docs).where("n_removed = 0").count() == 300
+    assert max(sizes) <= 2000
