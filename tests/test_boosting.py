@@ -307,3 +307,19 @@ def test_recorded_time_counts_against_the_budget(examples, tmp_path):
     assert exhausted.run_trials(examples, str(tmp_path)) == first
     with pytest.raises(ValueError, match="other data"):
         exhausted.run_trials(examples.where(F.col("order_id") > 5), str(tmp_path))
+
+
+@pytest.mark.parametrize("loss", ["squared", "gamma"])
+def test_exclusive_dummies_are_tallied_together_and_keep_their_own_sums(loss):
+    dice = np.random.default_rng(4)
+    families = [dice.integers(n, size=len(Y)) == np.arange(n)[:, None] for n in (300, 7)]
+    bins = np.vstack([*families, dice.random((2, len(Y))) < 0.5]).astype(np.uint8)
+    progress, everything = {"fit": passes.Progress(np.zeros(len(Y)), None)}, np.ones((1, 800), bool)
+    block = passes.Block(bins, Y, np.zeros(len(Y), np.uint32), ~everything[0], everything, progress)
+    assert len(block.bins.columns) == 5
+    assert np.array_equal([block.bins[feature] for feature in range(len(bins))], bins)
+
+    objective, offered = histograms.Objective("fit", LOSSES[loss]), np.ones((1, len(bins)), bool)
+    stage = histograms.Stage(objective, 1.0, np.uint32([1]), np.ones(len(bins), int), offered)
+    weights = np.broadcast_arrays(1.0, *objective.derivatives(block))
+    np.testing.assert_allclose(stage.split_sums(block)[:, 0, 1:], np.array(weights) @ bins.T)
