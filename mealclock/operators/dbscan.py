@@ -3,14 +3,17 @@
 The number of close pairs grows with the square of the data, but few of them decide anything:
 
 1. Equal points collapse into one weighted *site*, and sites are cut into bounded tiles.
-2. Each tile is searched on its own. That proves most sites to be cores and links most of those.
+2. Each tile is searched on its own. A site's first tile proves most sites to be cores, and gives
+   linked ones a common *root*. From then on only roots and the remaining sites are compared,
+   counted and linked.
 3. Only what is still open visits the few nearest tiles: sites not yet known to be cores, and cores
    that could join a larger group than their own. The denser the data, the smaller this share.
 4. Groups that were linked are now one and stop comparing. The little that is open even then
    visits every tile within its reach.
 
-Leaving out the last step gives an approximation in linear time. It may miss cores and links
-between distant tiles, but never invents one.
+Step 3 only serves to make step 4 cheap, and is skipped where that is so anyway. Leaving out the
+last step gives an approximation in linear time. It may miss cores and links between distant
+tiles, but never invents one.
 """
 
 from __future__ import annotations
@@ -21,12 +24,20 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mealclock.operators.components import connected_components
 from mealclock.operators.lookup import Lookup, visit_in_shifts
-from mealclock.operators.neighbours import CONTACTS, Neighbourhood
-from mealclock.operators.tiling import Tiling, ancestor, cut_into_tiles, send_to_nearby_tiles
-from mealclock.runtime import materialize
+from mealclock.operators.neighbours import CONTACTS, ROOTS, Neighbourhood
+from mealclock.operators.tiling import (
+    Tiling,
+    ancestor,
+    cut_into_tiles,
+    nearby_boxes,
+    send_to_nearby_tiles,
+    shared_codes,
+)
+from mealclock.runtime import materialize, store_columns
 
 NOISE = -1
 # In its first visits, a site goes to at most this many tiles for each tier.
@@ -36,6 +47,8 @@ NEAREST_TILES = 6
 _RADIUS_SLACK = 1e-11
 # The largest groups of a block are told apart; all smaller ones share the last tier.
 _LAST_TIER = 8
+# The number of visits, which only decides the way to the result, is judged by one site in so many.
+_SITES_PER_SAMPLE = 16
 
 
 class PointSet:
@@ -54,7 +67,7 @@ class PointSet:
         place = [*axes, *codes]
         located = rows.withColumns(axes | codes)
         name, weight = F.min("order_id").alias("site"), F.count("*").alias("weight")
-        self.sites = materialize(located.groupBy(place).agg(name, weight))
+        self.sites = store_columns(located.groupBy(place).agg(name, weight), "sites")
         shared = Lookup(self.sites.where("weight > 1").drop("weight"), place, stored=True)
         self.rows = shared.attach(located, "left").select(
             *rows.columns, F.coalesce("site", "order_id").alias("site")
@@ -78,38 +91,86 @@ class Dbscan:
         """
         reach = self.radius**2 * (1 + _RADIUS_SLACK)
         space = Neighbourhood(points.axes, points.codes, reach, self.min_points)
-        tiling = cut_into_tiles(points.sites, space, self.tile_size)
-        contacts = self._tally(_contacts_within_tiles(tiling, space))
+        rooted, tiling, contacts = self._search_tiles(points.sites, space)
         cores = _link_cores(contacts)
         visit_limits = (NEAREST_TILES, None) if self.exact else (NEAREST_TILES,)
         for at_most in visit_limits if tiling.depth else ():
-            settled = cores.table.select("site", "component", F.lit(self.min_points))
+            hosts = _in_tiers(_with_components(tiling.pieces, rooted, cores))
+            visitors, are_all = self._visitors(hosts, tiling, space, at_most)
             unsettled = contacts.where("NOT is_core").drop("is_core")
-            visits = self._contacts_across_tiles(tiling, space, cores, at_most)
+            settled = self._links(cores.table, "component")
+            visits = self._contacts_across_tiles(store_columns(visitors, "visits"), hosts, space)
             contacts = self._tally(unsettled.union(settled).union(visits))
             cores = _link_cores(contacts)
-        labelled = _labels(contacts, cores).attach(points.rows, "left").drop("site")
+            if are_all:
+                break
+        labelled = _labels(rooted, contacts, cores).attach(points.rows, "left").drop("site")
         return labelled.fillna({"cluster_id": NOISE, "role": "noise"})
 
+    def _search_tiles(
+        self, sites: DataFrame, space: Neighbourhood
+    ) -> tuple[DataFrame, Tiling, DataFrame]:
+        """The sites with their ``root``, the tiles of these, and the contacts within the tiles."""
+
+        def find_roots(tile: pa.Table) -> pa.Table:
+            return space.with_roots(tile)
+
+        def search(tile: pa.Table) -> pa.Table:
+            return space.within_tile(tile)
+
+        first = cut_into_tiles(sites, space, self.tile_size, slice(1))
+        members = first.whole.union(first.pieces)
+        schema = StructType([*members.schema, *StructType.fromDDL(ROOTS)])
+        searched = store_columns(members.groupBy("tile").applyInArrow(find_roots, schema), "roots")
+        rooted, placed = searched.select(*sites.columns, "root"), searched.drop("contacts")
+        is_whole = F.col("tile") == ancestor(0)
+        overviews = first.overviews.join(rooted.select("site", "root").hint("merge"), "site")
+        tiling = Tiling(placed.where(is_whole), placed.where(~is_whole), overviews, first.depth)
+        unsearched = overviews
+        if len(shared_codes(space)) > 1:
+            later = cut_into_tiles(rooted, space, self.tile_size, slice(1, None))
+            tiling = tiling.beside(later)
+            unsearched = later.whole.union(later.pieces).unionByName(tiling.overviews)
+        contacts = (
+            searched.select("site", F.inline("contacts"))
+            .union(self._links(rooted.where("site = root"), "root"))
+            .union(unsearched.groupBy("tile").applyInArrow(search, CONTACTS))
+        )
+        return rooted, tiling, self._tally(contacts)
+
+    def _links(self, cores: DataFrame, leader: str) -> DataFrame:
+        """The contacts that say of each site that it is a core, and linked to its ``leader``."""
+        return cores.select("site", leader, F.lit(self.min_points), F.col(leader).alias("delegate"))
+
     def _tally(self, contacts: DataFrame) -> DataFrame:
         """Count a neighbour once, in however many tiles it was met, and mark ``is_core``."""
         neighbours = F.sum("weight").over(Window.partitionBy("site"))
         return materialize(
-            contacts.repartition("site")
-            .groupBy("site", "other")
-            .agg(F.max("weight").alias("weight"))
+            contacts.groupBy("site", "other")
+            .agg(F.max("weight").alias("weight"), F.min("delegate").alias("delegate"))
             .withColumn("is_core", neighbours >= self.min_points)
         )
 
-    def _contacts_across_tiles(
-        self, tiling: Tiling, space: Neighbourhood, cores: Lookup, at_most: int | None
-    ) -> DataFrame:
-        """Let each site visit the tiers above its own; the last tier also visits itself."""
-        hosts = _in_tiers(cores.attach(tiling.pieces, "left", spread_by=None))
+    def _visitors(
+        self, hosts: DataFrame, tiling: Tiling, space: Neighbourhood, at_most: int | None
+    ) -> tuple[DataFrame, bool]:
+        """Sites in the tiles that they are to visit, and whether these are all within reach.
+
+        Each site visits the tiers above its own; the last tier also visits itself. The limit
+        ``at_most`` is lifted if all visits together move fewer rows than the hosts would again.
+        """
         wanted = F.expr(f"explode(sequence(0, if(tier = {_LAST_TIER}, tier, tier - 1)))")
         departing = hosts.where("tier > 0").withColumn("tier", wanted)
-        visitors = materialize(send_to_nearby_tiles(departing, hosts, space, tiling.depth, at_most))
+        if self.exact and at_most is not None:
+            everywhere = nearby_boxes(departing, hosts, space, tiling.depth, None)
+            sample = everywhere.where(F.xxhash64("site") % _SITES_PER_SAMPLE == 0)
+            if sample.count() * _SITES_PER_SAMPLE <= tiling.pieces.count():
+                return everywhere, True
+        return send_to_nearby_tiles(departing, hosts, space, tiling.depth, at_most), at_most is None
 
+    def _contacts_across_tiles(
+        self, visitors: DataFrame, hosts: DataFrame, space: Neighbourhood
+    ) -> DataFrame:
         def meet(guests: pa.Table, residents: pa.Table) -> pa.Table:
             return space.across_tiles(guests, residents)
 
@@ -128,21 +189,28 @@ class Dbscan:
 APPROXIMATE_DBSCAN = Dbscan(exact=False, tile_size=2048)
 
 
-def _contacts_within_tiles(tiling: Tiling, space: Neighbourhood) -> DataFrame:
-    def search(tile: pa.Table) -> pa.Table:
-        return space.within_tile(tile)
+def _link_cores(contacts: DataFrame) -> Lookup:
+    """Each core ``site`` of the contacts with its ``component``: the smallest core linked to it."""
+    # Each site that is no core lists itself among its few neighbours.
+    others = contacts.where("NOT is_core AND site = other").select("delegate")
+    links = Lookup(others, ["delegate"]).attach(
+        contacts.where("is_core"), "left_anti", spread_by="site"
+    )
+    components = connected_components(links.selectExpr("site AS a", "delegate AS b"))
+    return Lookup(components.withColumnRenamed("node", "site"), ["site"])
 
-    members = tiling.whole.union(tiling.pieces).union(tiling.overviews)
-    return members.groupBy("tile").applyInArrow(search, CONTACTS)
 
+def _of_roots(by_site: Lookup, rooted: DataFrame) -> Lookup:
+    """The rows of those sites that are a ``root``. They are few, and stand for most sites."""
+    roots = by_site.attach(rooted.where("site = root").select("site"), spread_by=None)
+    return Lookup(roots.withColumnRenamed("site", "root"), ["root"])
 
-def _link_cores(contacts: DataFrame) -> Lookup:
-    """Each core ``site`` with its ``component``: the smallest core it is linked to."""
-    # Sites that are no cores are the fewer, and each lists itself among its few neighbours.
-    others = Lookup(contacts.where("NOT is_core AND site = other").select("other"), ["other"])
-    links = others.attach(contacts.where("is_core"), "left_anti", spread_by="site")
-    components = connected_components(links.selectExpr("site AS a", "other AS b"))
-    return Lookup(components.withColumnRenamed("node", "site"), ["site"])
+
+def _with_components(members: DataFrame, rooted: DataFrame, cores: Lookup) -> DataFrame:
+    """Add the ``component`` of every known core. Most get that of their root."""
+    grouped = _of_roots(cores, rooted).attach(members.where("root IS NOT NULL"), spread_by="site")
+    single = cores.attach(members.where("root IS NULL"), "left", spread_by=None)
+    return grouped.unionByName(store_columns(single, "rootless"))
 
 
 def _in_tiers(members: DataFrame) -> DataFrame:
@@ -150,7 +218,7 @@ def _in_tiers(members: DataFrame) -> DataFrame:
 
     Sites not known to be cores are components of their own, in the last tier.
     """
-    members = materialize(members.withColumn("block", ancestor(0)))
+    members = members.withColumn("block", ancestor(0))
     by_size = Window.partitionBy("block").orderBy(F.desc("count"), "component")
     largest = (
         members.where("component IS NOT NULL")
@@ -168,11 +236,15 @@ def _in_tiers(members: DataFrame) -> DataFrame:
     ).drop("block", "rank")
 
 
-def _labels(contacts: DataFrame, cores: Lookup) -> Lookup:
+def _labels(rooted: DataFrame, contacts: DataFrame, cores: Lookup) -> Lookup:
     """``cluster_id`` and ``role`` of every site that is not noise."""
-    fringe = contacts.where("NOT is_core").selectExpr("site AS border", "other AS site")
+    fringe = contacts.where("NOT is_core").selectExpr("site AS border", "delegate AS site")
     borders = cores.attach(fringe, spread_by="border").groupBy("border").min("component")
-    labels = cores.table.withColumn("role", F.lit("core")).union(
-        borders.withColumn("role", F.lit("border"))
+    followers = _of_roots(cores, rooted).attach(rooted.where("site != root"), spread_by="site")
+    labels = (
+        cores.table.union(followers.select("site", "component"))
+        .withColumn("role", F.lit("core"))
+        .union(borders.withColumn("role", F.lit("border")))
+        .withColumnRenamed("component", "cluster_id")
     )
-    return Lookup(labels.withColumnRenamed("component", "cluster_id"), ["site"])
+    return Lookup(labels, ["site"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mealclock.operators.lookup import Lookup
 from mealclock.operators.neighbours import MISMATCH, Neighbourhood
-from mealclock.runtime import materialize
+from mealclock.runtime import materialize, store_columns
 
 # A tile is cut on at most this many axes at once, and so has at most 16 children.
 _MAX_CUTS = 4
@@ -39,16 +39,31 @@ class Tiling:
     overviews: DataFrame
     depth: int
 
+    def beside(self, other: Tiling) -> Tiling:
+        """The tiles of both, which must be of different blocks."""
+        return Tiling(
+            self.whole.unionByName(other.whole),
+            self.pieces.unionByName(other.pieces),
+            self.overviews.unionByName(other.overviews),
+            max(self.depth, other.depth),
+        )
+
+
+def cut_into_tiles(
+    sites: DataFrame, space: Neighbourhood, tile_size: int, choices: slice = slice(None)
+) -> Tiling:
+    """Cut blocks, one level per pass, until no tile has more than ``tile_size`` sites.
 
-def cut_into_tiles(sites: DataFrame, space: Neighbourhood, tile_size: int) -> Tiling:
-    """Cut blocks, one level per pass, until no tile has more than ``tile_size`` sites."""
-    members = _in_blocks(sites, space)
+    ``choices`` limits the blocks to some of the :func:`shared_codes`.
+    """
+    members = _in_blocks(sites, space, choices)
     columns, nothing = members.columns, members.limit(0)
     pending = members.withColumn("parent_size", F.lit(0))
     levels, overviews = [], []
     while (oversized := Lookup(_cuts(pending, space, tile_size), ["tile"])).n_rows:
         sized = oversized.attach(pending, "left", spread_by="site")
-        marked = materialize(sized.select(*columns, "size", _child(space).alias("child")))
+        sides = sized.select(*columns, "size", _child(space).alias("child"))
+        marked = store_columns(sides, "tiles")
         cut = marked.where("size IS NOT NULL")
         sampled = F.pmod(F.xxhash64("site", "tile"), "size") < tile_size * _OVERVIEW_SHARE
         levels.append(marked.where("size IS NULL").select(columns))
@@ -70,11 +85,21 @@ def send_to_nearby_tiles(
 ) -> DataFrame:
     """Copy each visitor to the other tiles where hosts of its ``tier`` may be within reach.
 
+    These are the :func:`nearby_boxes`. Without ``at_most``, a visitor must also have one of the
+    tile's pivots in reach, as in many dimensions the boxes alone rule out little.
+    """
+    visitors = nearby_boxes(visitors, hosts, space, depth, at_most)
+    return _near_a_pivot(visitors, hosts, space) if at_most is None else visitors
+
+
+def nearby_boxes(
+    visitors: DataFrame, hosts: DataFrame, space: Neighbourhood, depth: int, at_most: int | None
+) -> DataFrame:
+    """Copy each visitor to the other tiles where the box around its ``tier`` is within reach.
+
     Visitors descend the tree of tiles, entering only children whose bounding box is near
     enough. Each level is an equi-join with at most 16 matches per row. With ``at_most``, a
     visitor goes on to only that many children of each level: those with the nearest boxes.
-    Without, it must also have one of the tile's pivots in reach, as in many dimensions the boxes
-    alone rule out little.
     """
     lows, highs = ([f"{side}_{axis}" for axis in space.axes] for side in ("low", "high"))
     boxes = materialize(
@@ -99,8 +124,13 @@ def send_to_nearby_tiles(
             ranked = entered.withColumn("rank", F.row_number().over(nearest_first))
             entered = ranked.where(F.col("rank") <= at_most)
         visitors = entered.select(*columns, F.col("child").alias("region"))
-    visitors = visitors.drop("tile").withColumnRenamed("region", "tile")
-    return _near_a_pivot(visitors, hosts, space) if at_most is None else visitors
+    return visitors.drop("tile").withColumnRenamed("region", "tile")
+
+
+def shared_codes(space: Neighbourhood) -> list[tuple[str, ...]]:
+    """The choices of categories, in one of which at least any two neighbours agree."""
+    n_shared = max(0, len(space.codes) - int(space.reach // MISMATCH))
+    return list(combinations(space.codes, n_shared))
 
 
 def ancestor(level: int) -> Column:
@@ -136,21 +166,20 @@ def _near_a_pivot(visitors: DataFrame, hosts: DataFrame, space: Neighbourhood) -
     return reaching.select(visitors.columns).distinct()
 
 
-def _in_blocks(sites: DataFrame, space: Neighbourhood) -> DataFrame:
+def _in_blocks(sites: DataFrame, space: Neighbourhood, choices: slice) -> DataFrame:
     """Put each site into one block for every choice of categories that neighbours may share.
 
     Neighbours can differ in only so many categories, so they meet in at least one block. Those
     that differ in none meet in the first, which leaves the other blocks a shorter ``reach``.
     """
-    n_shared = max(0, len(space.codes) - int(space.reach // MISMATCH))
-    blocks = (
+    blocks = [
         F.struct(
             F.concat_ws(":", F.lit(index), *shared).alias("tile"),
             F.lit(space.reach - (MISMATCH if index else 0)).alias("reach"),
         )
-        for index, shared in enumerate(combinations(space.codes, n_shared))
-    )
-    return sites.select("*", F.inline(F.array(*blocks)))
+        for index, shared in enumerate(shared_codes(space))
+    ]
+    return sites.select("*", F.inline(F.array(*blocks[choices])))
 
 
 def _cuts(members: DataFrame, space: Neighbourhood, tile_size: int) -> DataFrame:

@@ -7,10 +7,11 @@ from itertools import pairwise
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mealclock.operators import centre_index, nearest_centre, tiling
+from mealclock.operators import centre_index, nearest_centre, neighbours, tiling
 from mealclock.operators.clusters import cluster_summary, with_nearest_cluster
 from mealclock.operators.components import connected_components
 from mealclock.operators.dbscan import Dbscan, PointSet
@@ -155,6 +156,37 @@ def test_pivots_spare_most_visits_in_ten_dimensions_and_change_no_label(spark, m
     assert 0 < by_pivots < 0.3 * by_boxes
 
 
+def test_a_dense_tile_compares_few_of_its_pairs(monkeypatch):
+    near, n_compared = neighbours._Pairs._near, []
+
+    def counting(*arguments):
+        n_compared.append((found := near(*arguments)).size)
+        return found
+
+    monkeypatch.setattr(neighbours._Pairs, "_near", counting)
+    sites = np.arange(4000)
+    x, y = np.random.default_rng(9).random((2, len(sites))) + 5 * (sites % 2)
+    ones = np.ones(len(sites), int)
+    tile = pa.table({"site": sites, "weight": ones, "x": x, "y": y, "reach": 0.25 * ones})
+    rooted = Neighbourhood(("x", "y"), (), 0.25, 5).with_roots(tile)
+    assert np.array_equal(rooted["root"], sites % 2)
+    assert sum(n_compared) < 0.1 * len(sites) ** 2
+
+
+def test_dense_points_leave_few_contacts_and_visit_other_tiles_once(spark, monkeypatch):
+    dice, tally, n_contacts = np.random.default_rng(10), Dbscan._tally, []
+    coordinates, codes = dice.standard_t(5, (3000, 3)), dice.integers(2, size=(3000, 2))
+
+    def counting(dbscan, contacts):
+        n_contacts.append((tallied := tally(dbscan, contacts)).count())
+        return tallied
+
+    monkeypatch.setattr(Dbscan, "_tally", counting)
+    expected = brute_force(coordinates, codes, 1.7, 5)
+    assert labels(spark, coordinates, codes, Dbscan(1.7, 5, tile_size=1000)) == expected
+    assert len(n_contacts) == 2 and max(n_contacts) < 0.3 * len(coordinates)
+
+
 def test_no_points(spark):
     nothing = np.empty((0, 2))
     clustered = Dbscan().cluster(point_set(spark, nothing, no_codes(nothing)))
