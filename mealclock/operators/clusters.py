@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ def with_segments(rows: DataFrame, n_segments: int = N_SEGMENTS, seed: int = SEE
     n_rows, n_features = shape_of(rows)
     if n_rows == 0:
         return rows.withColumn("segment", F.lit(0))
-    points = rows.withColumn("_point", array_to_vector("features"))
+    points = _with_compact_vectors(rows, n_features)
     k_means = KMeans(
         featuresCol="_point",
         predictionCol="segment",
@@ -96,3 +97,11 @@ def with_nearest_cluster(
         "cluster_mean": F.col("_centre.mean_duration"),
     }
     return located.withColumns(found).drop("_centre", "_distance")
+
+
+def _with_compact_vectors(rows: DataFrame, n_features: int) -> DataFrame:
+    """Add the ``features`` as the vector ``_point``, which is sparse where that takes less room."""
+    dense = rows.withColumn("_dense", array_to_vector("features"))
+    sized = VectorSizeHint(inputCol="_dense", size=n_features, handleInvalid="optimistic")
+    compact = VectorAssembler(inputCols=["_dense"], outputCol="_point")
+    return compact.transform(sized.transform(dense)).drop("_dense")
