@@ -31,7 +31,7 @@ from mealclock.stages.preparation import GroupMode, SparseOneHot
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide training table as CSV, and return it with its dummies as a list of names."""
     table = build_features(read_deliveries(spark, data_dir))
-    write_feature_files(table.wide_text(), scratch_folder(spark, "features"))
+    write_feature_files(table.wide_text(), scratch_folder(spark, "features"), compressed=True)
     return table.with_active_dummies()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from datetime import datetime
 from pathlib import Path
 
@@ -116,6 +117,18 @@ def test_dummies_as_text_give_the_files_that_a_column_each_would(spark, table, t
     assert len(ours) > 1 and ours == plain
 
 
+def test_compressed_files_hold_the_same_lines_in_under_half_the_room(spark, table, tmp_path):
+    for name, compressed in (("plain", False), ("packed", True)):
+        path = str(tmp_path / name)
+        write_feature_files(table.wide_text(), path, datetime(2024, 5, 1), compressed=compressed)
+    plain = b"".join(file.read_bytes() for file in (tmp_path / "plain").rglob("*.csv"))
+    packed = b"".join(file.read_bytes() for file in (tmp_path / "packed").rglob("*.csv.gz"))
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert len(packed) < len(plain) / 2
+    reloaded = FeatureFiles.read(spark, str(tmp_path / "packed")).matrix()
+    assert sorted(reloaded.rows.collect()) == sorted(table.matrix().rows.collect())
+
+
 def test_a_rerun_replaces_the_files(spark, table, tmp_path):
     write_feature_files(table.wide(), str(tmp_path))
     write_feature_files(table.wide().limit(3), str(tmp_path))
