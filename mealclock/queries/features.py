@@ -56,7 +56,8 @@ def new_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature files, read them back, and describe every column by role and range."""
     path = scratch_folder(spark, "features")
-    write_feature_files(build_features(read_deliveries(spark, data_dir)).wide_text(), path)
+    table = build_features(read_deliveries(spark, data_dir))
+    write_feature_files(table.wide_text(), path, compressed=True)
     return FeatureFiles.read(spark, path).describe()
 
 
