@@ -323,3 +323,30 @@ def test_exclusive_dummies_are_tallied_together_and_keep_their_own_sums(loss):
     stage = histograms.Stage(objective, 1.0, np.uint32([1]), np.ones(len(bins), int), offered)
     weights = np.broadcast_arrays(1.0, *objective.derivatives(block))
     np.testing.assert_allclose(stage.split_sums(block)[:, 0, 1:], np.array(weights) @ bins.T)
+
+
+@pytest.mark.parametrize("loss", ["squared", "gamma"])
+def test_columns_of_a_large_block_share_sweeps_and_keep_their_own_sums(loss, monkeypatch):
+    dice, n_rows, n_cuts = np.random.default_rng(6), 60_000, np.array([31] * 6 + [4] + [1] * 9)
+    graded = dice.integers(n_cuts[:7, None] + 1, size=(7, n_rows))
+    bins = np.vstack([graded, dice.integers(9, size=n_rows) == np.arange(9)[:, None]])
+    block = passes.Block(
+        bins.astype(np.uint8),
+        dice.gamma(5, 1, n_rows),
+        dice.integers(2**32, size=n_rows, dtype=np.uint32),
+        dice.random(n_rows) < 0.2,
+        np.ones((1, n_rows), bool),
+        {"fit": passes.Progress(np.zeros(n_rows), None)},
+    )
+    objective = histograms.Objective("fit", LOSSES[loss], validated=True)
+    roots = histograms.Stage(objective, 0.9, np.uint32([1, 3, 5]), n_cuts, np.ones((3, 16), bool))
+    stage = roots.deepened(np.array([[0], [1], [2]]), np.full((3, 1), 15), np.ones((3, 1), bool))
+    measures = (roots.split_sums, stage.split_sums, stage.leaf_sums)
+    tally, sweeps = histograms._Weights.tally, []
+    monkeypatch.setattr(histograms._Weights, "tally", lambda *own: sweeps.append(1) or tally(*own))
+
+    shared = [measure(block) for measure in measures]
+    assert len(sweeps) <= 33
+    monkeypatch.setattr(histograms, "_MIN_JOINT_ROWS", n_rows)
+    for measure, sums in zip(measures, shared, strict=True):
+        np.testing.assert_allclose(sums, measure(block))
