@@ -14,30 +14,37 @@ The number of close pairs grows with the square of the data, but few of them dec
 Step 3 only serves to make step 4 cheap, and is skipped where that is so anyway. Leaving out the
 last step gives an approximation in linear time. It may miss cores and links between distant
 tiles, but never invents one.
+
+Sites are shuffled and stored by the tile (see :mod:`mealclock.operators.parcels`). Only roots,
+sites without one, and visitors are rows of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mealclock.operators.components import connected_components
 from mealclock.operators.lookup import Lookup, visit_in_shifts
-from mealclock.operators.neighbours import CONTACTS, ROOTS, Neighbourhood
+from mealclock.operators.neighbours import CONTACTS, Neighbourhood, delegates_of
+from mealclock.operators.parcels import compressed, expanded, site_rows
 from mealclock.operators.tiling import (
     Tiling,
     ancestor,
     cut_into_tiles,
     nearby_boxes,
     send_to_nearby_tiles,
-    shared_codes,
+    tile_sites,
 )
-from mealclock.runtime import materialize, store_columns
+from mealclock.runtime import materialize, ship_with_tasks, store_columns
+
+ship_with_tasks(__name__)
 
 NOISE = -1
 # In its first visits, a site goes to at most this many tiles for each tier.
@@ -49,6 +56,14 @@ _RADIUS_SLACK = 1e-11
 _LAST_TIER = 8
 # The number of visits, which only decides the way to the result, is judged by one site in so many.
 _SITES_PER_SAMPLE = 16
+# A visitor travels as a row of its own, at about the cost of so many sites that travel by the tile.
+_HOSTS_PER_VISIT = 4
+
+_SEARCHED = (
+    "tile string, is_piece boolean, sites binary, "
+    "delegates array<struct<site: long, n_sites: long>>, "
+    "contacts array<struct<site: long, other: long, weight: long, delegate: long>>"
+)
 
 
 class PointSet:
@@ -69,7 +84,7 @@ class PointSet:
         name, weight = F.min("order_id").alias("site"), F.count("*").alias("weight")
         self.sites = store_columns(located.groupBy(place).agg(name, weight), "sites")
         shared = Lookup(self.sites.where("weight > 1").drop("weight"), place, stored=True)
-        self.rows = shared.attach(located, "left").select(
+        self.rows = shared.attach_to_few(located, "left").select(
             *rows.columns, F.coalesce("site", "order_id").alias("site")
         )
 
@@ -91,12 +106,15 @@ class Dbscan:
         """
         reach = self.radius**2 * (1 + _RADIUS_SLACK)
         space = Neighbourhood(points.axes, points.codes, reach, self.min_points)
-        rooted, tiling, contacts = self._search_tiles(points.sites, space)
+        tiling = cut_into_tiles(points.sites, space, self.tile_size)
+        first, later = _search_tiles(tiling, space)
+        tiles, depth = first.union(later), tiling.cuts.depth
+        contacts = self._tally(tiles.select(F.inline("contacts")))
         cores = _link_cores(contacts)
         visit_limits = (NEAREST_TILES, None) if self.exact else (NEAREST_TILES,)
-        for at_most in visit_limits if tiling.depth else ():
-            hosts = _in_tiers(_with_components(tiling.pieces, rooted, cores))
-            visitors, are_all = self._visitors(hosts, tiling, space, at_most)
+        for at_most in visit_limits if depth else ():
+            hosts = _in_tiers(tiles.where("is_piece"), cores, space)
+            visitors, are_all = self._visitors(hosts, depth, space, at_most)
             unsettled = contacts.where("NOT is_core").drop("is_core")
             settled = self._links(cores.table, "component")
             visits = self._contacts_across_tiles(store_columns(visitors, "visits"), hosts, space)
@@ -104,39 +122,7 @@ class Dbscan:
             cores = _link_cores(contacts)
             if are_all:
                 break
-        labelled = _labels(rooted, contacts, cores).attach(points.rows, "left").drop("site")
-        return labelled.fillna({"cluster_id": NOISE, "role": "noise"})
-
-    def _search_tiles(
-        self, sites: DataFrame, space: Neighbourhood
-    ) -> tuple[DataFrame, Tiling, DataFrame]:
-        """The sites with their ``root``, the tiles of these, and the contacts within the tiles."""
-
-        def find_roots(tile: pa.Table) -> pa.Table:
-            return space.with_roots(tile)
-
-        def search(tile: pa.Table) -> pa.Table:
-            return space.within_tile(tile)
-
-        first = cut_into_tiles(sites, space, self.tile_size, slice(1))
-        members = first.whole.union(first.pieces)
-        schema = StructType([*members.schema, *StructType.fromDDL(ROOTS)])
-        searched = store_columns(members.groupBy("tile").applyInArrow(find_roots, schema), "roots")
-        rooted, placed = searched.select(*sites.columns, "root"), searched.drop("contacts")
-        is_whole = F.col("tile") == ancestor(0)
-        overviews = first.overviews.join(rooted.select("site", "root").hint("merge"), "site")
-        tiling = Tiling(placed.where(is_whole), placed.where(~is_whole), overviews, first.depth)
-        unsearched = overviews
-        if len(shared_codes(space)) > 1:
-            later = cut_into_tiles(rooted, space, self.tile_size, slice(1, None))
-            tiling = tiling.beside(later)
-            unsearched = later.whole.union(later.pieces).unionByName(tiling.overviews)
-        contacts = (
-            searched.select("site", F.inline("contacts"))
-            .union(self._links(rooted.where("site = root"), "root"))
-            .union(unsearched.groupBy("tile").applyInArrow(search, CONTACTS))
-        )
-        return rooted, tiling, self._tally(contacts)
+        return _labelled(points, first, contacts, cores)
 
     def _links(self, cores: DataFrame, leader: str) -> DataFrame:
         """The contacts that say of each site that it is a core, and linked to its ``leader``."""
@@ -152,31 +138,39 @@ class Dbscan:
         )
 
     def _visitors(
-        self, hosts: DataFrame, tiling: Tiling, space: Neighbourhood, at_most: int | None
+        self, hosts: DataFrame, depth: int, space: Neighbourhood, at_most: int | None
     ) -> tuple[DataFrame, bool]:
         """Sites in the tiles that they are to visit, and whether these are all within reach.
 
         Each site visits the tiers above its own; the last tier also visits itself. The limit
-        ``at_most`` is lifted if all visits together move fewer rows than the hosts would again.
+        ``at_most`` is lifted, and no pivot is asked, if all visits together cost less than moving
+        the hosts again.
         """
+        columns = (
+            "tile string, tier int, reach double, site long, root long",
+            *(f"{axis} double" for axis in space.axes),
+            *(f"{code} long" for code in space.codes),
+        )
         wanted = F.expr(f"explode(sequence(0, if(tier = {_LAST_TIER}, tier, tier - 1)))")
-        departing = hosts.where("tier > 0").withColumn("tier", wanted)
-        if self.exact and at_most is not None:
-            everywhere = nearby_boxes(departing, hosts, space, tiling.depth, None)
+        lesser = hosts.where("tier > 0").select("tile", "tier", "sites")
+        departing = site_rows(lesser, ", ".join(columns)).withColumn("tier", wanted)
+        if self.exact:
+            everywhere = nearby_boxes(departing, hosts, space, depth, None)
             sample = everywhere.where(F.xxhash64("site") % _SITES_PER_SAMPLE == 0)
-            if sample.count() * _SITES_PER_SAMPLE <= tiling.pieces.count():
+            n_hosts = hosts.agg(F.sum("n_sites")).first()[0]
+            if sample.count() * _SITES_PER_SAMPLE * _HOSTS_PER_VISIT <= n_hosts:
                 return everywhere, True
-        return send_to_nearby_tiles(departing, hosts, space, tiling.depth, at_most), at_most is None
+        return send_to_nearby_tiles(departing, hosts, space, depth, at_most), at_most is None
 
     def _contacts_across_tiles(
         self, visitors: DataFrame, hosts: DataFrame, space: Neighbourhood
     ) -> DataFrame:
         def meet(guests: pa.Table, residents: pa.Table) -> pa.Table:
-            return space.across_tiles(guests, residents)
+            return space.across_tiles(guests, expanded(residents["sites"][0]))
 
         return visit_in_shifts(
             visitors,
-            hosts,
+            hosts.select("tile", "tier", "sites"),
             ["tile", "tier"],
             meet,
             CONTACTS,
@@ -189,6 +183,45 @@ class Dbscan:
 APPROXIMATE_DBSCAN = Dbscan(exact=False, tile_size=2048)
 
 
+def _search_tiles(tiling: Tiling, space: Neighbourhood) -> tuple[DataFrame, DataFrame]:
+    """Search the first tiles, which gives the sites their roots, and then all the others.
+
+    Each tile is a row with its ``contacts``. Those that are needed again also keep their compressed
+    ``sites``, and their ``delegates``: the roots and the sites without one.
+    """
+
+    def find_roots(parcels: pa.Table) -> pa.Table:
+        rooted = space.with_roots(tile_sites(parcels, space).drop_columns("root"))
+        return _searched(parcels, rooted.drop_columns("contacts"), space.contacts_of(rooted))
+
+    def search(parcels: pa.Table) -> pa.Table:
+        sites, is_piece = tile_sites(parcels, space), parcels["is_piece"][0].as_py()
+        return _searched(parcels, sites if is_piece else sites[:0], space.within_tile(sites))
+
+    arriving = tiling.to_first_tiles().groupBy("tile")
+    first = store_columns(arriving.applyInArrow(find_roots, _SEARCHED), "roots")
+    arriving = tiling.to_later_tiles(first).groupBy("tile")
+    return first, store_columns(arriving.applyInArrow(search, _SEARCHED), "tiles")
+
+
+def _searched(parcels: pa.Table, sites: pa.Table, contacts: pa.Table) -> pa.Table:
+    def as_list(table: pa.Table) -> pa.Array:
+        columns = [column.combine_chunks() for column in table.columns]
+        entries = pa.StructArray.from_arrays(columns, table.column_names)
+        return pa.ListArray.from_arrays([0, table.num_rows], entries)
+
+    delegates, counts = np.unique(delegates_of(sites), return_counts=True)
+    return pa.table(
+        {
+            "tile": parcels["tile"][:1],
+            "is_piece": parcels["is_piece"][:1],
+            "sites": pa.array([compressed(sites) if sites.num_rows else None], pa.binary()),
+            "delegates": as_list(pa.table({"site": delegates, "n_sites": counts})),
+            "contacts": as_list(contacts),
+        }
+    )
+
+
 def _link_cores(contacts: DataFrame) -> Lookup:
     """Each core ``site`` of the contacts with its ``component``: the smallest core linked to it."""
     # Each site that is no core lists itself among its few neighbours.
@@ -200,51 +233,73 @@ def _link_cores(contacts: DataFrame) -> Lookup:
     return Lookup(components.withColumnRenamed("node", "site"), ["site"])
 
 
-def _of_roots(by_site: Lookup, rooted: DataFrame) -> Lookup:
-    """The rows of those sites that are a ``root``. They are few, and stand for most sites."""
-    roots = by_site.attach(rooted.where("site = root").select("site"), spread_by=None)
-    return Lookup(roots.withColumnRenamed("site", "root"), ["root"])
-
-
-def _with_components(members: DataFrame, rooted: DataFrame, cores: Lookup) -> DataFrame:
-    """Add the ``component`` of every known core. Most get that of their root."""
-    grouped = _of_roots(cores, rooted).attach(members.where("root IS NOT NULL"), spread_by="site")
-    single = cores.attach(members.where("root IS NULL"), "left", spread_by=None)
-    return grouped.unionByName(store_columns(single, "rootless"))
+def _in_tiers(pieces: DataFrame, cores: Lookup, space: Neighbourhood) -> DataFrame:
+    """A row per ``tile`` and ``tier`` with its box, and its ``sites`` with their ``component``.
 
-
-def _in_tiers(members: DataFrame) -> DataFrame:
-    """Add ``tier``: the rank by size of the site's component in its block, from 0.
-
-    Sites not known to be cores are components of their own, in the last tier.
+    A site's tier is the rank by size of its component in its block, from 0. Sites not known to be
+    cores are components of their own, in the last tier.
     """
-    members = members.withColumn("block", ancestor(0))
-    by_size = Window.partitionBy("block").orderBy(F.desc("count"), "component")
+    delegates = pieces.select("tile", ancestor(0).alias("block"), F.inline("delegates"))
+    members = cores.attach(delegates, "left", spread_by=None)
+    by_size = Window.partitionBy("block").orderBy(F.desc("size"), "component")
     largest = (
         members.where("component IS NOT NULL")
         .groupBy("block", "component")
-        .count()
+        .agg(F.sum("n_sites").alias("size"))
         .select("block", "component", F.row_number().over(by_size).alias("rank"))
         .where(F.col("rank") <= _LAST_TIER)
     )
     ranked = Lookup(largest, ["block", "component"]).attach(members, "left", spread_by="site")
-    return ranked.withColumns(
-        {
-            "tier": F.coalesce(F.col("rank") - 1, F.lit(_LAST_TIER)),
-            "component": F.coalesce("component", "site"),
-        }
-    ).drop("block", "rank")
-
-
-def _labels(rooted: DataFrame, contacts: DataFrame, cores: Lookup) -> Lookup:
-    """``cluster_id`` and ``role`` of every site that is not noise."""
+    tier = F.coalesce(F.col("rank") - 1, F.lit(_LAST_TIER)).alias("tier")
+    standing = F.struct("site", F.coalesce("component", "site").alias("component"), tier)
+    standings = Lookup(ranked.groupBy("tile").agg(F.collect_list(standing).alias("own")), ["tile"])
+    sides = [f"{side}_{axis}" for side in ("low", "high") for axis in space.axes]
+
+    def divide(tile: pa.Scalar, packed: pa.Scalar, own: pa.Scalar) -> Iterator[tuple]:
+        sites = expanded(packed)
+        found = own.values.take(pc.index_in(delegates_of(sites), own.values.field("site")))
+        _, components, tiers = found.flatten()
+        sites = sites.append_column("component", components)
+        for number in tiers.unique():
+            alike = sites.filter(pc.equal(tiers, number))
+            points = np.array([alike[axis].to_numpy() for axis in space.axes])
+            box = (*np.fmin.reduce(points, axis=1), *np.fmax.reduce(points, axis=1))
+            yield tile, number, alike.num_rows, compressed(alike), *box
+
+    def divide_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (row for piece in zip(*batch.columns, strict=True) for row in divide(*piece))
+            if columns := [pa.array(column) for column in zip(*rows, strict=True)]:
+                yield pa.record_batch(columns, ["tile", "tier", "n_sites", "sites", *sides])
+
+    schema = "tile string, tier int, n_sites long, sites binary"
+    schema += "".join(f", {side} double" for side in sides)
+    informed = standings.attach(pieces, spread_by=None).select("tile", "sites", "own")
+    return store_columns(informed.mapInArrow(divide_all, schema), "hosts")
+
+
+def _labelled(points: PointSet, first: DataFrame, contacts: DataFrame, cores: Lookup) -> DataFrame:
+    """The points' rows with ``cluster_id`` and ``role`` in place of their ``site``.
+
+    Sites with the most frequent label need no entry in the table that is joined on.
+    """
     fringe = contacts.where("NOT is_core").selectExpr("site AS border", "delegate AS site")
     borders = cores.attach(fringe, spread_by="border").groupBy("border").min("component")
-    followers = _of_roots(cores, rooted).attach(rooted.where("site != root"), spread_by="site")
-    labels = (
-        cores.table.union(followers.select("site", "component"))
-        .withColumn("role", F.lit("core"))
-        .union(borders.withColumn("role", F.lit("border")))
-        .withColumnRenamed("component", "cluster_id")
+    roles = cores.table.withColumn("role", F.lit("core"))
+    roles = roles.union(borders.withColumn("role", F.lit("border")))
+    delegates = materialize(
+        first.select(F.inline("delegates"))
+        .join(roles.withColumnRenamed("component", "cluster_id"), "site", "left")
+        .fillna({"cluster_id": NOISE, "role": "noise"})
     )
-    return Lookup(labels, ["site"])
+    sizes = delegates.groupBy("cluster_id", "role").agg(F.sum("n_sites").alias("size"))
+    name, role, _ = sizes.orderBy(F.desc("size")).first() or (NOISE, "noise", 0)
+    rare = delegates.where((F.col("cluster_id") != name) | (F.col("role") != role))
+    by_delegate = Lookup(rare.selectExpr("site AS delegate", "cluster_id", "role"), ["delegate"])
+    sites = site_rows(first.select("sites"), "site long, root long")
+    represented = sites.selectExpr("site", "coalesce(root, site) AS delegate")
+    labels = Lookup(by_delegate.attach(represented, spread_by=None).drop("delegate"), ["site"])
+    copies = points.sites.where("weight > 1").selectExpr("site", "weight AS count")
+    labelled = labels.attach(points.rows, "left", counts=copies).drop("site")
+    usual = {"cluster_id": F.lit(name), "role": F.lit(role)}
+    return labelled.withColumns({column: F.coalesce(column, usual[column]) for column in usual})

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ from mealclock.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 CONTACTS = "site long, other long, weight long, delegate long"
-ROOTS = "root long, contacts array<struct<other: long, weight: long, delegate: long>>"
 
 # What a different category adds to a squared distance: two dummies differ by 1.
 MISMATCH = 2.0
@@ -32,6 +32,8 @@ _SLAB_CELLS = 1 << 17
 # A site is first compared with so many others, and then with twice as many each time.
 _FIRST_COMPARISONS = 64
 
+_add_counts = partial(np.add, dtype=np.uint16)
+
 
 @dataclass(frozen=True)
 class Neighbourhood:
@@ -59,11 +61,18 @@ class Neighbourhood:
         rooted = tile.append_column("root", pa.array(roots, mask=~is_core))
         return rooted.append_column("contacts", pa.ListArray.from_arrays(starts, contacts))
 
+    def contacts_of(self, rooted: pa.Table) -> pa.Table:
+        """The contacts that :meth:`with_roots` found, and one per root that says it is a core."""
+        lists, roots = rooted["contacts"].combine_chunks(), np.unique(rooted["root"].drop_null())
+        sites = rooted["site"].take(lists.value_parent_indices())
+        listed = tuple(column.to_numpy() for column in (sites, *lists.flatten().flatten()))
+        return _contact_table([listed, (roots, roots, np.full(len(roots), self.min_points), roots)])
+
     def within_tile(self, tile: pa.Table) -> pa.Table:
         """The contacts among the sites of one tile, of which known cores have a ``root``."""
         tile = tile.sort_by("site")
         sites, weights = tile["site"].to_numpy(), tile["weight"].to_numpy()
-        pairs, delegates = _Pairs(self, tile, tile), _delegates(tile)
+        pairs, delegates = _Pairs(self, tile, tile), delegates_of(tile)
         is_core, rows, others = pairs.sparse_neighbours(np.flatnonzero(tile["root"].is_null()))
         cores, firsts = np.unique(delegates[is_core], return_index=True)
         leaders = pairs.linked(delegates, is_core)[is_core][firsts]
@@ -78,7 +87,7 @@ class Neighbourhood:
         """The contacts of ``visitors`` among ``hosts``, whose known groups are in ``component``."""
         if not (visitors.num_rows and hosts.num_rows):
             return _contact_table([])
-        sites, is_core = _delegates(visitors), np.asarray(visitors["root"].is_valid())
+        sites, is_core = delegates_of(visitors), np.asarray(visitors["root"].is_valid())
         others, weights, components = (hosts[n].to_numpy() for n in ("site", "weight", "component"))
         _, firsts, groups = np.unique(components, return_index=True, return_inverse=True)
         pairs, n_hosts, contacts = _Pairs(self, visitors, hosts), hosts.num_rows, []
@@ -130,7 +139,13 @@ class _Pairs:
         self._rows = np.vstack([-2 * x, (x * x).sum(axis=0), np.ones(x.shape[1])]).T.copy()
         self._columns = np.vstack([y, np.ones(y.shape[1]), (y * y).sum(axis=0)])
         codes = [(left[code].to_numpy(), right[code].to_numpy()) for code in space.codes]
-        self._codes = [pair for pair in codes if np.ptp(np.concatenate(pair))]
+        spans = [int(max(map(np.max, pair))) - int(min(map(np.min, pair))) for pair in codes]
+        # Codes stay distinct in any type that holds their span, and narrow ones compare faster.
+        self._codes = [
+            [side.astype(np.min_scalar_type(span)) for side in pair]
+            for pair, span in zip(codes, spans, strict=True)
+            if span
+        ]
         self._space, self._reach = space, right["reach"][0].as_py()
 
     def slabs(self, rows: np.ndarray, columns: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -192,11 +207,12 @@ class _Pairs:
         for n_mismatches in range(1, len(self._codes) + 1):
             if (reach := self._space.reach - MISMATCH * n_mismatches) < self._reach:
                 differing = (ours[rows, None] != theirs[columns] for ours, theirs in self._codes)
-                near &= (sum(differing, np.uint16(0)) < n_mismatches) | (distances <= reach)
+                n_differing = reduce(_add_counts, (each.view(np.uint8) for each in differing))
+                near &= (n_differing < n_mismatches) | (distances <= reach)
         return near
 
 
-def _delegates(sites: pa.Table) -> np.ndarray:
+def delegates_of(sites: pa.Table) -> np.ndarray:
     """Each site's root, or else its own name."""
     return sites["root"].fill_null(sites["site"]).to_numpy()
 

@@ -235,6 +235,15 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """End the generated code that makes ``rows`` here, without moving any of them.
+
+    Spark puts a chain of wide joins into one method, and the JVM only interprets methods of over
+    8,000 bytes. No such method spans a coalesce, and this one keeps every partition.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
 def spread(rows: DataFrame, key: str = "order_id") -> DataFrame:
     """Give every core a share of a scan that has fewer partitions than there are cores.
 
