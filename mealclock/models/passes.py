@@ -12,6 +12,7 @@ from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Se
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import groupby
 from operator import itemgetter
 from typing import Any, NamedTuple, Protocol, TypeVar
 
@@ -27,10 +28,14 @@ from mealclock.runtime import iterations, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# No task, and not the session either, adds up the sums of more than this many others.
+# Sums are added up in runs of at most this many, and those totals again.
 _FAN_IN = 16
 # No further fit joins a pass that already brings back this many sums from each block.
 _MAX_SUMS = 2_000_000
+# A pass whose blocks give at most this many sums in all brings them back without a shuffle.
+_MAX_UNSHUFFLED = 6_000_000
+# A task takes several blocks, up to so many, as long as that leaves so many tasks for each core.
+_MAX_BLOCKS_PER_TASK, _TASKS_PER_CORE = 8, 2
 
 
 class Progress(NamedTuple):
@@ -90,6 +95,10 @@ class SharedBlocks:
     """Cached examples on which any number of fits can be run. See :func:`shared_blocks`."""
 
     def __init__(self, blocks: RDD[tuple[int, Block]], keep: Callable[[RDD], RDD]) -> None:
+        self._n_blocks, n_tasks = blocks.getNumPartitions(), blocks.context.defaultParallelism
+        n_tasks = max(_TASKS_PER_CORE * n_tasks, -(-self._n_blocks // _MAX_BLOCKS_PER_TASK))
+        if n_tasks < self._n_blocks:
+            blocks = blocks.coalesce(n_tasks)
         self._blocks, self._keep = keep(blocks), keep
 
     def run(self, fits: Iterable[AnyFit], at_once: int = 1) -> Iterator[AnyFit]:
@@ -106,17 +115,19 @@ class SharedBlocks:
                 running.append(fit)
             if not running:
                 return
-            self._side_by_side(fit.prepare() for fit in running[n_started:])
+            n_sums = sum(fit.n_sums for fit in running)
+            self._side_by_side((fit.prepare() for fit in running[n_started:]), n_sums)
             advance = partial(Block.advanced, updates={fit.key: fit.update for fit in running})
             self._blocks = self._keep(self._blocks.mapValues(advance))
-            self._side_by_side(steps for fit in running for steps in fit.next_stage())
+            self._side_by_side((steps for fit in running for steps in fit.next_stage()), n_sums)
             yield from (fit for fit in running if fit.is_finished)
             running = [fit for fit in running if not fit.is_finished]
 
-    def _side_by_side(self, all_steps: Iterable[Steps]) -> None:
+    def _side_by_side(self, all_steps: Iterable[Steps], n_sums: int) -> None:
+        n_fetched = max(_FAN_IN, _MAX_UNSHUFFLED // max(1, n_sums))
         wanted = {steps: next(steps) for steps in all_steps}
         while wanted:
-            found = totals(self._blocks, list(wanted.values()))
+            found = totals(self._blocks, list(wanted.values()), self._n_blocks, n_fetched)
             for steps, sums in zip(list(wanted), found, strict=True):
                 try:
                     wanted[steps] = steps.send(sums)
@@ -135,8 +146,16 @@ def shared_blocks(
         yield SharedBlocks(_numbered_blocks(rows), keep)
 
 
-def totals(blocks: RDD[tuple[int, Block]], measures: Sequence[Measure]) -> list[np.ndarray]:
-    """Each measure's sum over all blocks. It is taken in their order, so it always rounds alike."""
+def totals(
+    blocks: RDD[tuple[int, Block]], measures: Sequence[Measure], n_blocks: int, n_fetched: int
+) -> list[np.ndarray]:
+    """Each measure's sum over all blocks. It is taken in their order, so it always rounds alike.
+
+    Tasks add up runs of sums until at most ``n_fetched`` are left for the session.
+    """
+
+    def run_of(numbered: tuple[int, list[np.ndarray]]) -> int:
+        return numbered[0] // _FAN_IN
 
     def in_order(parts: Iterable[tuple[int, list[np.ndarray]]]) -> list[np.ndarray]:
         by_block = (sums for _, sums in sorted(parts, key=itemgetter(0)))
@@ -149,12 +168,15 @@ def totals(blocks: RDD[tuple[int, Block]], measures: Sequence[Measure]) -> list[
             gc.freeze()
         return [measure(block) for measure in measures]
 
-    sums, n_sums = blocks.mapValues(measured), blocks.getNumPartitions()
-    while n_sums > _FAN_IN:
-        n_sums = -(-n_sums // _FAN_IN)
-        sums = sums.groupBy(lambda numbered: numbered[0] // _FAN_IN, n_sums).mapValues(in_order)
-    if not (parts := sums.collect()):
+    sums, n_left = blocks.mapValues(measured), n_blocks
+    while n_left > n_fetched:
+        n_left = -(-n_left // _FAN_IN)
+        sums = sums.groupBy(run_of, n_left).mapValues(in_order)
+    if not (parts := sorted(sums.collect(), key=itemgetter(0))):
         raise NoExamplesError
+    while n_left > _FAN_IN:
+        n_left = -(-n_left // _FAN_IN)
+        parts = [(number, in_order(run)) for number, run in groupby(parts, run_of)]
     return in_order(parts)
 
 
@@ -165,7 +187,7 @@ def _numbered_blocks(rows: DataFrame) -> RDD[tuple[int, Block]]:
         for batch in batches:
             labels, lots, marks, bins = batch.columns
             packed = [np.asarray(column).tobytes() for column in (labels, lots, marks.flatten())]
-            columns = [[column] for column in (*packed, b"".join(bins.tolist()))]
+            columns = [[column] for column in (*packed, b"".join(np.asarray(bins)))]
             yield pa.record_batch(columns, batch.column_names)
 
     def join(number: int, parts: Iterable[Row]) -> Iterator[tuple[int, Block]]:
