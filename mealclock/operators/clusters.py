@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -65,10 +69,34 @@ def cluster_summary(clustered: DataFrame) -> DataFrame:
 
 def cluster_centroids(clustered: DataFrame) -> DataFrame:
     """Per cluster, noise included: ``n_orders``, ``mean_duration`` and the mean ``centroid``."""
-    return clustered.groupBy("cluster_id").agg(
-        F.count("*").alias("n_orders"),
-        F.avg("duration").alias("mean_duration"),
-        vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("centroid"),
+
+    # Spark sorts all the input of a vector aggregate once a task has met 128 groups. So the wide
+    # rows are first added up batch by batch.
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, durations, features in (batch.columns for batch in batches):
+            groups = names.dictionary_encode(null_encoding="encode")
+            owners = groups.indices.to_numpy()
+            counts, order = np.bincount(owners), owners.argsort(kind="stable")
+            points = features.flatten().to_numpy().reshape(len(owners), -1)[order]
+            sums = [own.sum(axis=0, dtype=float) for own in np.split(points, counts.cumsum()[:-1])]
+            yield pa.record_batch(
+                {
+                    "cluster_id": groups.dictionary,
+                    "n": counts,
+                    "n_timed": np.bincount(owners, np.asarray(durations.is_valid())),
+                    "seconds": np.bincount(owners, durations.fill_null(0).to_numpy()),
+                    "mean": list(sums / counts[:, None]),
+                }
+            )
+
+    rows = clustered.select("cluster_id", F.col("duration").cast("double"), "features")
+    figures = "n long, n_timed double, seconds double, mean array<double>"
+    parts = rows.mapInArrow(add_up, f"cluster_id {rows.dtypes[0][1]}, {figures}")
+    centroid = Summarizer.mean(array_to_vector("mean"), F.col("n").cast("double"))
+    return parts.groupBy("cluster_id").agg(
+        F.sum("n").alias("n_orders"),
+        F.try_divide(F.sum("seconds"), F.sum("n_timed")).alias("mean_duration"),
+        vector_to_array(centroid).alias("centroid"),
     )
 
 
