@@ -41,7 +41,7 @@ def with_segments(rows: DataFrame, n_segments: int = N_SEGMENTS, seed: int = SEE
         seed=seed,
     )
     model = k_means.fit(laid_out(points.select("order_id", "_point"), n_rows, n_features))
-    return model.transform(points).drop("_point")
+    return model.transform(rows.withColumn("_point", array_to_vector("features"))).drop("_point")
 
 
 def segment_sizes(segmented: DataFrame) -> DataFrame:

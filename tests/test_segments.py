@@ -23,3 +23,11 @@ def test_dummies_that_are_zero_are_not_stored(spark, monkeypatch):
     found = {(row.order_id % 2, row.segment) for row in segmented.collect()}
     assert found in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
     assert len(stored) == 200 and all(isinstance(point, SparseVector) for point in stored)
+
+
+def test_segments_are_assigned_without_compacting_the_vectors_again(spark):
+    rows = [(n, [100.0 * (n % 2), 0.0, 0.0]) for n in range(20)]
+    table = small_table(spark, rows, "order_id long, features array<double>")
+    segmented = clusters.with_segments(table, n_segments=2)
+    assert "_dense" not in segmented._jdf.queryExecution().analyzed().toString()
+    assert len({(row.order_id % 2, row.segment) for row in segmented.collect()}) == 2
