@@ -102,3 +102,9 @@ def test_a_failed_step_does_not_claim_later_scratch_files(spark):
     with pytest.raises(ZeroDivisionError):
         run_in_steps(spark.range(1), [("failing", lambda rows: 1 / 0)])
     assert scratch_folder(spark, "later").rpartition("/")[0] == shared_folder(spark)
+
+
+def test_the_states_of_a_loop_are_not_serialised_twice_and_may_spill(spark):
+    with iterations(spark) as keep:
+        level = keep(spark.sparkContext.range(10)).getStorageLevel()
+    assert level.deserialized and level.useDisk
