@@ -9,6 +9,7 @@ rows give the same summary however they were partitioned. No value is lost, howe
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ MAX_CELLS = 4096
 _SUMMARIES = "number long, cells binary"
 # For every so many cores, one more task takes part in merging a feature's summaries.
 _CORES_PER_MERGER = 64
+# A task gathers about so many values before it sorts them.
+_VALUES_PER_LOAD = 4_000_000
 
 
 class Summary(NamedTuple):
@@ -96,11 +99,8 @@ def _summarise(rows: DataFrame, ranges: Sequence[tuple[int, float, float]]) -> l
     """From one scan: a summary per ``(feature, low, high)``, or without any, per whole feature."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Summary]]:
-        for batch in batches:
-            values = np.fmin(batch["features"].flatten().to_numpy(), np.inf)
-            whole = values.reshape(batch.num_rows, -1).T
-            parts = [whole[n][(low <= whole[n]) & (whole[n] <= high)] for n, low, high in ranges]
-            yield from enumerate(map(Summary.of, parts or whole))
+        tables = (own["features"].flatten().to_numpy().reshape(own.num_rows, -1) for own in batches)
+        return _within(tables, ranges) if ranges else _by_column(tables)
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Summary]]:
         for batch in batches:
@@ -110,6 +110,8 @@ def _summarise(rows: DataFrame, ranges: Sequence[tuple[int, float, float]]) -> l
     def merged_by(parts: DataFrame, *keys: Column | str) -> DataFrame:
         return parts.repartition(*keys).mapInArrow(lambda some: _merge(unpack(some)), _SUMMARIES)
 
+    if ranges:
+        rows = rows.select(F.array(*(F.col("features")[n] for n, _, _ in ranges)).alias("features"))
     parts = rows.select("features").mapInArrow(lambda some: _merge(scan(some)), _SUMMARIES)
     n_mergers = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / _CORES_PER_MERGER)
     if n_mergers > 1:
@@ -118,6 +120,44 @@ def _summarise(rows: DataFrame, ranges: Sequence[tuple[int, float, float]]) -> l
     return [summary for _, summary in unpack(merged.to_batches())]
 
 
+def _by_column(tables: Iterable[np.ndarray]) -> Iterator[tuple[int, Summary]]:
+    """Numbered summaries that together cover each column of the tables.
+
+    A column of zeros and ones, such as a dummy, is only counted. The others are sorted in large
+    loads, as a merge of two summaries costs as much as sorting thousands of values.
+    """
+    waiting, n_waiting, flags = defaultdict(list), 0, 0
+
+    def sort_waiting() -> Iterator[tuple[int, Summary]]:
+        while waiting:
+            number, parts = waiting.popitem()
+            yield number, Summary.of(np.fmin(np.concatenate(parts), np.inf))
+
+    for table in tables:
+        counts = np.array([(table == value).sum(axis=0, dtype=np.uint32) for value in (0, 1)], int)
+        is_flag = counts.sum(axis=0) == len(table)
+        flags += counts * is_flag
+        for number in np.flatnonzero(~is_flag).tolist():
+            waiting[number].append(table[:, number].copy())
+            n_waiting += len(table)
+        if n_waiting >= _VALUES_PER_LOAD:
+            yield from sort_waiting()
+            n_waiting = 0
+    yield from sort_waiting()
+    for value, number in np.argwhere(flags).tolist():
+        yield number, Summary(*np.array([[value], [value], [flags[value, number]]], np.float64))
+
+
+def _within(
+    tables: Iterable[np.ndarray], ranges: Sequence[tuple[int, float, float]]
+) -> Iterator[tuple[int, Summary]]:
+    """Numbered summaries of the values in each range. The tables have a column for each."""
+    for table in tables:
+        for number, (_, low, high) in enumerate(ranges):
+            values = np.fmin(table[:, number], np.inf)
+            yield number, Summary.of(values[(low <= values) & (values <= high)])
+
+
 def _merge(parts: Iterable[tuple[int, Summary]]) -> Iterator[pa.RecordBatch]:
     """One row per number, with all the summaries of that number merged."""
     merged: dict[int, Summary] = {}
