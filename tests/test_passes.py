@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from mealclock.models import matrix as matrices
 from mealclock.models import passes
-from mealclock.models.boosting import Booster
+from mealclock.models.boosting import Booster, fit_side_by_side
 from mealclock.models.matrix import Examples
 from tests.made_up import matrix_of
 
@@ -30,3 +33,23 @@ def test_small_sums_of_many_blocks_take_few_tasks_and_no_shuffle(spark, monkeypa
     n_tasks.clear()
     monkeypatch.setattr(passes, "_MAX_UNSHUFFLED", 0)
     assert booster.fit(examples) == unshuffled and n_tasks == {2}
+
+
+def test_many_fits_pass_over_the_blocks_in_lanes_and_get_the_same_models(spark, monkeypatch):
+    x = np.random.default_rng(1).normal(size=(800, 3))
+    monkeypatch.setattr(matrices, "_MAX_PARTITION_ROWS", 400)
+    examples = Examples.of(matrix_of(spark, x, 50 + x.sum(axis=1)).rows)
+    boosters = [(Booster(n_trees=2, max_depth=2, seed=seed), None) for seed in range(6)]
+    totals, meeting, sizes = passes.totals, threading.Barrier(2, timeout=120), []
+
+    def side_by_side(blocks, measures, *limits):
+        sizes.append(len(measures))
+        if len(measures) == 3:
+            meeting.wait()
+        return totals(blocks, measures, *limits)
+
+    monkeypatch.setattr(passes, "totals", side_by_side)
+    in_lanes = fit_side_by_side(examples, F.lit(False), boosters)
+    assert sizes == [6, 12, 3, 3, 3, 3]
+    monkeypatch.setattr(passes, "_FITS_PER_LANE", len(boosters))
+    assert fit_side_by_side(examples, F.lit(False), boosters) == in_lanes
