@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mealclock.functions.splits import SEED
 from mealclock.functions.vectors import with_compact_vectors
+from mealclock.models.coding import spelt_out
 from mealclock.models.matrix import laid_out, shape_of
 from mealclock.operators.dbscan import NOISE
 from mealclock.operators.lookup import Lookup
@@ -67,8 +68,11 @@ def cluster_summary(clustered: DataFrame) -> DataFrame:
     )
 
 
-def cluster_centroids(clustered: DataFrame) -> DataFrame:
-    """Per cluster, noise included: ``n_orders``, ``mean_duration`` and the mean ``centroid``."""
+def cluster_centroids(clustered: DataFrame, family_sizes: Sequence[int] = ()) -> DataFrame:
+    """Per cluster, noise included: ``n_orders``, ``mean_duration`` and the mean ``centroid``.
+
+    With ``family_sizes`` the rows are coded, and the centroid has a place for every dummy.
+    """
 
     # Spark sorts all the input of a vector aggregate once a task has met 128 groups. So the wide
     # rows are first added up batch by batch.
@@ -77,7 +81,7 @@ def cluster_centroids(clustered: DataFrame) -> DataFrame:
             groups = names.dictionary_encode(null_encoding="encode")
             owners = groups.indices.to_numpy()
             counts, order = np.bincount(owners), owners.argsort(kind="stable")
-            points = features.flatten().to_numpy().reshape(len(owners), -1)[order]
+            points = spelt_out(features.take(order), family_sizes)
             sums = [own.sum(axis=0, dtype=float) for own in np.split(points, counts.cumsum()[:-1])]
             yield pa.record_batch(
                 {
@@ -100,9 +104,10 @@ def cluster_centroids(clustered: DataFrame) -> DataFrame:
     )
 
 
-def dense_centroids(clustered: DataFrame) -> Lookup:
+def dense_centroids(clustered: DataFrame, family_sizes: Sequence[int] = ()) -> Lookup:
     """The centroid and mean duration of every cluster but the noise."""
-    return Lookup(cluster_centroids(clustered.where(F.col("cluster_id") != NOISE)), ["cluster_id"])
+    members = clustered.where(F.col("cluster_id") != NOISE)
+    return Lookup(cluster_centroids(members, family_sizes), ["cluster_id"])
 
 
 def with_cluster_means(clustered: DataFrame) -> DataFrame:

@@ -230,7 +230,8 @@ def train_ensemble(
 
     def find_clusters() -> tuple[Lookup, dict]:
         clustered = cluster_orders(matrix, encoder, settings.dbscan)
-        return dense_centroids(clustered), as_records(clusters.cluster_summary(clustered))[0]
+        centroids = dense_centroids(*encoder.dummies.coded(clustered))
+        return centroids, as_records(clusters.cluster_summary(clustered))[0]
 
     def count_segments() -> list[dict]:
         segmented = clusters.with_segments(matrix.train, settings.n_segments)
@@ -277,7 +278,7 @@ def baseline_options(matrix: Matrix, encoder: OrderEncoder, dbscan: Dbscan = Dbs
     durations = matrix.train.select("order_id", "store_id", "duration")
     centroids, baseline, overall = concurrently(
         durations.sparkSession,
-        lambda: dense_centroids(cluster_orders(matrix, encoder, dbscan)),
+        lambda: dense_centroids(*encoder.dummies.coded(cluster_orders(matrix, encoder, dbscan))),
         lambda: fit_baseline(durations),
         lambda: durations.agg(F.avg("duration")).first()[0],
     )

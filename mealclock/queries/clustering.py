@@ -89,9 +89,10 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training order with its cluster's mean duration and its distance from the centroid."""
-    clustered = _clustered(spark, data_dir)
-    centroids = Lookup(clusters.cluster_centroids(clustered), ["cluster_id"])
-    return centroids.attach(clustered).select(
+    matrix, encoder = build_ensemble_matrix(read_deliveries(spark, data_dir))
+    clustered = ensemble.cluster_orders(matrix, encoder)
+    centroids = clusters.cluster_centroids(*encoder.dummies.coded(clustered))
+    return Lookup(centroids, ["cluster_id"]).attach(clustered).select(
         "order_id",
         "duration",
         "cluster_id",

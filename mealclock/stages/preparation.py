@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mealclock.functions.numbers import all_present
 from mealclock.functions.orders import ONE_DAY_SECONDS, duration
 from mealclock.functions.splits import TEST_SHARE, holdout_split
+from mealclock.models.coding import CodedRows
 from mealclock.operators.encoding import Vocabulary
 from mealclock.operators.lookup import Lookup
 from mealclock.operators.scaling import Scaler
@@ -121,6 +122,10 @@ class DummyAssemblerModel(_AssemblerSettings, FittedStage):
         """The numeric columns, then the dummies."""
         return (*self["numericCols"], *self.vocabulary.dummy_names)
 
+    def coded(self, rows: DataFrame) -> CodedRows:
+        """Rows that lack no value, with their ``features`` in the short form."""
+        return self.vocabulary.coded(rows, self["numericCols"], "double")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         numbers = F.array(*self["numericCols"]).cast("array<double>")
         features = F.concat(numbers, self.vocabulary.indicators("double"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pyarrow as pa
+import pytest
 
 from mealclock.models import matrix as matrices
 from mealclock.models.coding import spelt_out
+from mealclock.operators.clusters import cluster_centroids
+from mealclock.plans.ensemble_matrix import build_ensemble_matrix
 from mealclock.plans.features import DUMMY_SOURCES, NUMERIC_FEATURES, build_features
 from mealclock.plans.model_selection import with_lateness
 from mealclock.sources.tables import read_deliveries
+from tests.compare import physical_plan
 
 
 def assert_binned_alike(matrix, label, n_values, monkeypatch):
@@ -37,3 +41,13 @@ def test_the_feature_table_is_binned_from_its_short_form(spark, made_up_dir, mon
     assert_binned_alike(matrix, "is_late", len(NUMERIC_FEATURES + DUMMY_SOURCES), monkeypatch)
     assert replace(matrix, rows=matrix.test).coded is None
     assert matrix.select(matrix.feature_names[:3]).coded is None
+
+
+def test_centroids_of_coded_rows_have_every_dummy(spark, made_up_dir):
+    matrix, encoder = build_ensemble_matrix(read_deliveries(spark, made_up_dir))
+    clustered = matrix.rows.selectExpr("*", "order_id % 7 AS cluster_id")
+    found = cluster_centroids(*encoder.dummies.coded(clustered))
+    expected = cluster_centroids(clustered)
+    assert "slice(" in physical_plan(expected) and "slice(" not in physical_plan(found)
+    for ours, theirs in zip(sorted(found.collect()), sorted(expected.collect()), strict=True):
+        assert [*ours[:3], *ours.centroid] == pytest.approx([*theirs[:3], *theirs.centroid])
