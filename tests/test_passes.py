@@ -53,3 +53,37 @@ def test_many_fits_pass_over_the_blocks_in_lanes_and_get_the_same_models(spark,
     assert sizes == [6, 12, 3, 3, 3, 3]
     monkeypatch.setattr(passes, "_FITS_PER_LANE", len(boosters))
     assert fit_side_by_side(examples, F.lit(False), boosters) == in_lanes
+
+
+def test_tasks_add_up_their_own_blocks_and_the_total_rounds_alike(spark, monkeypatch):
+    values = np.random.default_rng(2).lognormal(0, 9, (125, 30))
+    blocks, collect, n_fetched = list(enumerate(values)), RDD.collect, []
+
+    def counting(sums):
+        n_fetched.append(len(found := collect(sums)))
+        return found
+
+    def total(numbered, n_tasks, at_most):
+        shared = spark.sparkContext.parallelize(numbered, n_tasks)
+        return passes.totals(shared, [np.copy], len(blocks), at_most)[0].tolist()
+
+    monkeypatch.setattr(RDD, "collect", counting)
+    whole = total(blocks, 1, 200)
+    assert n_fetched == [16]
+    assert whole == total(blocks, 3, 200) == total(blocks[::2] + blocks[1::2], 2, 16)
+    np.testing.assert_allclose(whole, values.sum(axis=0))
+    assert total(blocks[3:], 1, 200) == total(blocks[3:], 3, 16)
+    np.testing.assert_allclose(total(blocks[3:], 2, 16), values[3:].sum(axis=0))
+
+
+def test_a_task_with_a_full_share_of_blocks_gives_one_sum(spark, monkeypatch):
+    blocks = spark.sparkContext.parallelize([(n, np.ones(1)) for n in range(35)], 35)
+    collect, found = RDD.collect, []
+    monkeypatch.setattr(passes, "_FAN_IN", 5)
+    monkeypatch.setattr(RDD, "collect", lambda sums: found.extend(collect(sums)) or found)
+
+    def count():
+        assert (yield np.copy) == 35
+
+    passes.SharedBlocks(spark, blocks, lambda state: state)._side_by_side([count()], 1)
+    assert [run for run, _ in found] == [(first, 8) for first in range(0, 35, 8)]
