@@ -27,7 +27,14 @@ from mealclock.operators import load, profiles
 from mealclock.operators.cleaning import plausible_orders
 from mealclock.operators.encoding import Vocabulary
 from mealclock.operators.lookup import Lookup, with_every_key
-from mealclock.runtime import computed_once, concurrently, materialize, spread, store_columns
+from mealclock.runtime import (
+    compiled_apart,
+    computed_once,
+    concurrently,
+    materialize,
+    spread,
+    store_columns,
+)
 from mealclock.schema import (
     CLEAN_CATEGORY,
     HOUR,
@@ -103,12 +110,13 @@ class HistoryStatistics:
         """Add every feature. Orders that the statistics do not cover only survive a left join.
 
         The store table is the only one that grows with the data. It is joined first, so that
-        where it takes a shuffle, the orders pass through it while they are still narrow.
+        where it takes a shuffle, the orders pass through it while they are still narrow. The joins
+        are compiled apart, as together they make a method too long for the JVM to compile.
         """
         dated, counts = orders.withColumns(calendar_columns()), self.store_counts
         profiled = self.store_profiles.attach(dated, how, counts=None if are_new else counts)
-        loaded = load.with_relative_load(profiled, self.hourly_load, self.fill, how)
-        return self.weekday_load.attach(loaded, how).withColumns(
+        loaded = load.with_relative_load(compiled_apart(profiled), self.hourly_load, self.fill, how)
+        return self.weekday_load.attach(compiled_apart(loaded), how).withColumns(
             {NON_PREP: non_prep_estimate(), **profiles.total_prep_columns()}
         )
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from mealclock.operators.lookup import Lookup
-from mealclock.plans.features import build_features
+from mealclock.plans.features import HistoryStatistics, build_features
 from mealclock.queries import evaluation, features, ingest, load, orders, profiles
 from mealclock.sources.tables import read_deliveries
 from tests.compare import counting_jobs, physical_plan
@@ -79,3 +79,12 @@ def test_the_feature_job_scans_the_history_four_times(cramped, made_up_dir, monk
     table = build_features(history.mapInArrow(counting, history.schema))
     assert table.rows.count() > 0 and n_read.value == 4 * history.count()
     assert "Scan parquet" in physical_plan(table.rows)
+
+
+def test_the_code_that_computes_features_is_short_enough_for_the_jvm_to_compile(spark, made_up_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    history = read_deliveries(session, made_up_dir)
+    rows = HistoryStatistics.fit(history).labelled_rows(history)
+    stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) <= 8000
