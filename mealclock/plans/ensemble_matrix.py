@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from mealclock.functions.splits import TEST_SHARE
 from mealclock.models.matrix import Matrix
 from mealclock.operators.dbscan import PointSet
-from mealclock.runtime import concurrently, spread, store_columns
+from mealclock.runtime import computed_once, concurrently, spread, store_columns
 from mealclock.schema import NUMERICS, ORDERS, require_columns
 from mealclock.stages.preparation import (
     CATEGORIES,
@@ -64,10 +64,11 @@ def build_ensemble_matrix(
     require_columns(orders, ORDERS.names, "The order history")
     modes, screen, *learners = encoding_stages(test_share)
     categories = modes.fit(orders)
-    usable = screen.transform(categories.transform(spread(orders))).where(IS_USABLE)
-    needed = usable.select("order_id", "store_id", "split", "duration", *NUMERICS, *CATEGORIES)
-    complete = store_columns(needed, "orders")
+    screened = screen.transform(categories.transform(spread(orders)))
+    needed = screened.select("order_id", "store_id", "split", "duration", *NUMERICS, *CATEGORIES)
+    complete = store_columns(computed_once(needed).where(IS_USABLE), "orders")
     fits = (partial(learner.fit, complete) for learner in learners)
     scaling, dummies = concurrently(orders.sparkSession, *fits)
     matrix = Matrix(dummies.transform(scaling.transform(complete)), dummies.feature_names)
-    return matrix, OrderEncoder(categories, screen, scaling, dummies)
+    encoder = OrderEncoder(categories, screen, scaling, dummies)
+    return matrix.coded_as(dummies.coded(matrix.rows)), encoder

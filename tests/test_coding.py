@@ -51,3 +51,8 @@ def test_centroids_of_coded_rows_have_every_dummy(spark, made_up_dir):
     assert "slice(" in physical_plan(expected) and "slice(" not in physical_plan(found)
     for ours, theirs in zip(sorted(found.collect()), sorted(expected.collect()), strict=True):
         assert [*ours[:3], *ours.centroid] == pytest.approx([*theirs[:3], *theirs.centroid])
+
+
+def test_the_ensemble_matrix_is_binned_from_its_short_form(spark, made_up_dir, monkeypatch):
+    matrix, _ = build_ensemble_matrix(read_deliveries(spark, made_up_dir))
+    assert_binned_alike(matrix, "duration", 10 + 3, monkeypatch)
