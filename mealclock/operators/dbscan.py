@@ -300,6 +300,6 @@ def _labelled(points: PointSet, first: DataFrame, contacts: DataFrame, cores: Lo
     represented = sites.selectExpr("site", "coalesce(root, site) AS delegate")
     labels = Lookup(by_delegate.attach(represented, spread_by=None).drop("delegate"), ["site"])
     copies = points.sites.where("weight > 1").selectExpr("site", "weight AS count")
-    labelled = labels.attach(points.rows, "left", counts=copies).drop("site")
+    labelled = labels.hashed().attach(points.rows, "left", counts=copies).drop("site")
     usual = {"cluster_id": F.lit(name), "role": F.lit(role)}
     return labelled.withColumns({column: F.coalesce(column, usual[column]) for column in usual})

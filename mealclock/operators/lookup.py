@@ -50,6 +50,7 @@ class Lookup:
         else:
             table, size = measured(table, *figures)
         self.table, self.keys, (self.n_rows, self.n_bytes) = table, list(keys), size
+        self._is_hashed = False
 
     def part(self, rows: DataFrame, keys: Sequence[str]) -> Lookup:
         """A lookup of some of the table's rows and columns, which counts as large as the whole."""
@@ -57,6 +58,20 @@ class Lookup:
         narrowed.table, narrowed.keys = rows, list(keys)
         return narrowed
 
+    def hashed(self) -> Lookup:
+        """The lookup for rows that cost more to sort than the table does to hash.
+
+        A hash table cannot spill, so this holds only while a shuffle partition's share of the table
+        is no larger than a broadcast may be.
+        """
+        spark = self.table.sparkSession
+        room = broadcast_bytes(spark) * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if self.is_small or self.n_bytes > room:
+            return self
+        hashed = copy.copy(self)
+        hashed._is_hashed = True
+        return hashed
+
     @property
     def is_small(self) -> bool:
         """Whether the table is small enough to send to every executor."""
@@ -80,7 +95,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(packed(self.table, self.n_rows)), self.keys, how)
         if spread_by is None:
-            return rows.join(self.table, self.keys, how)
+            return rows.join(self._hinted(self.table), self.keys, how)
 
         key_hash, n_salts, salt = (unused_name(rows, n) for n in ("_key_hash", "_n_salts", "_salt"))
         hot_keys = F.broadcast(_hot_keys(rows, self.keys, counts).toDF(key_hash, n_salts))
@@ -93,7 +108,7 @@ class Lookup:
 
         dealt = salted(rows, F.pmod(F.hash(spread_by), n_tasks))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), n_tasks - 1)))
-        return dealt.join(copied, [*self.keys, salt], how).drop(salt)
+        return dealt.join(self._hinted(copied), [*self.keys, salt], how).drop(salt)
 
     def attach_to_few(
         self, rows: DataFrame, how: str = "inner", *, spread_by: str | None = "order_id"
@@ -119,6 +134,9 @@ class Lookup:
         bloom = self._filter_for(rows)
         return bloom.split(rows) if bloom else (rows, rows.limit(0))
 
+    def _hinted(self, side: DataFrame) -> DataFrame:
+        return side.hint("shuffle_hash") if self._is_hashed else side
+
     def _filter_for(self, rows: DataFrame) -> BloomFilter | None:
         is_comparable = rows.select(self.keys).dtypes == self.table.select(self.keys).dtypes
         return BloomFilter.of(self.table, self.keys, self.n_rows) if is_comparable else None
