@@ -31,6 +31,10 @@ N_PIVOTS = 64
 _SLAB_CELLS = 1 << 17
 # A site is first compared with so many others, and then with twice as many each time.
 _FIRST_COMPARISONS = 64
+# A slab gathers its columns anew, which pays only for so many rows.
+_MIN_SLAB_ROWS = 32
+# Far more than rounding can add to a distance, as a share of it.
+_ROUNDING = 1e-9
 
 _add_counts = partial(np.add, dtype=np.uint16)
 
@@ -91,8 +95,9 @@ class Neighbourhood:
         others, weights, components = (hosts[n].to_numpy() for n in ("site", "weight", "component"))
         _, firsts, groups = np.unique(components, return_index=True, return_inverse=True)
         pairs, n_hosts, contacts = _Pairs(self, visitors, hosts), hosts.num_rows, []
-        for guests, near in pairs.slabs(np.arange(len(sites)), slice(None)):
-            rows, found = np.divmod(np.flatnonzero(near), n_hosts)
+        for guests, compared, near in pairs.slabs(np.arange(len(sites)), slice(None)):
+            rows, columns = np.divmod(np.flatnonzero(near), len(compared))
+            found = compared[columns]
             dense = is_core[guests] | (np.bincount(rows, minlength=len(near)) >= self.min_points)
             listed = np.where(dense[rows], firsts[groups[found]], found)
             rows, found = np.divmod(np.unique(rows * n_hosts + listed), n_hosts)
@@ -137,7 +142,9 @@ class _Pairs:
         x, y = (np.array([side[axis].to_numpy() for axis in space.axes]) for side in (left, right))
         # With the squared lengths appended, one matrix product gives the squared distances.
         self._rows = np.vstack([-2 * x, (x * x).sum(axis=0), np.ones(x.shape[1])]).T.copy()
-        self._columns = np.vstack([y, np.ones(y.shape[1]), (y * y).sum(axis=0)])
+        self._columns = np.vstack([y, np.ones(y.shape[1]), (y * y).sum(axis=0)]).T.copy()
+        self._points, middle = y, y.mean(axis=1, keepdims=True)
+        self._row_radii, self._column_radii = (np.linalg.norm(z - middle, axis=0) for z in (x, y))
         codes = [(left[code].to_numpy(), right[code].to_numpy()) for code in space.codes]
         spans = [int(max(map(np.max, pair))) - int(min(map(np.min, pair))) for pair in codes]
         # Codes stay distinct in any type that holds their span, and narrow ones compare faster.
@@ -148,11 +155,23 @@ class _Pairs:
         ]
         self._space, self._reach = space, right["reach"][0].as_py()
 
-    def slabs(self, rows: np.ndarray, columns: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some of the ``rows`` at a time, with the matrix of the ``columns`` that they are near."""
-        height = max(1, _SLAB_CELLS // len(self._columns[0, columns]))
+    def slabs(self, rows: np.ndarray, among: slice) -> Iterator[tuple[np.ndarray, ...]]:
+        """Some ``rows`` at a time, the columns that they may be near, and which ones they are near.
+
+        By the triangle inequality, neighbours lie about equally far from the middle of the tile.
+        So outliers, which search the longest, are not compared with the crowd in that middle.
+        """
+        radius, columns = np.sqrt(self._reach), np.arange(len(self._columns))[among]
+        columns = columns[self._column_radii[among].argsort()]
+        radii, height = self._column_radii[columns], _SLAB_CELLS // len(columns)
+        rows, height = rows[self._row_radii[rows].argsort()], max(_MIN_SLAB_ROWS, height)
         for start in range(0, len(rows), height):
-            yield (some := rows[start : start + height]), self._near(some, columns)
+            some = rows[start : start + height]
+            inner, outer = self._row_radii[some[0]], self._row_radii[some[-1]]
+            first = radii.searchsorted(inner * (1 - _ROUNDING) - radius, "left")
+            last = radii.searchsorted((outer + radius) * (1 + _ROUNDING), "right")
+            if first < last:
+                yield some, columns[first:last], self._near(some, columns[first:last])
 
     def sparse_neighbours(self, doubtful: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Within a tile: which sites are cores, and in order the others with each neighbour.
@@ -163,11 +182,11 @@ class _Pairs:
         start, found = 0, [np.empty((2, 0), np.intp)]
         while len(doubtful) and start < len(is_core):
             end = 2 * start + _FIRST_COMPARISONS
-            for rows, near in self.slabs(doubtful, slice(start, end)):
+            for rows, compared, near in self.slabs(doubtful, slice(start, end)):
                 counts[rows] += np.bitwise_count(np.packbits(near, axis=1)).sum(1, np.intp)
                 is_open = counts[rows] < self._space.min_points
                 row, column = np.divmod(np.flatnonzero(near[is_open]), near.shape[1])
-                found.append((rows[is_open][row], start + column))
+                found.append((rows[is_open][row], compared[column]))
             doubtful, start = doubtful[counts[doubtful] < self._space.min_points], end
         is_core[doubtful] = False
         pairs = np.concatenate(found, axis=1)
@@ -197,12 +216,12 @@ class _Pairs:
         """Those ``others`` that the box around many ``inner`` sites does not rule out."""
         if len(inner) < _FIRST_COMPARISONS:
             return others
-        box, x = (self._columns[:-2].take(sites, axis=1) for sites in (inner, others))
+        box, x = (self._points.take(sites, axis=1) for sites in (inner, others))
         gaps = x - x.clip(box.min(axis=1, keepdims=True), box.max(axis=1, keepdims=True))
         return others[np.square(gaps).sum(axis=0) <= self._reach]
 
-    def _near(self, rows: np.ndarray, columns: np.ndarray | slice) -> np.ndarray:
-        distances = self._rows.take(rows, axis=0) @ self._columns[:, columns]
+    def _near(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        distances = self._rows.take(rows, axis=0) @ self._columns.take(columns, axis=0).T
         near = distances <= self._reach
         for n_mismatches in range(1, len(self._codes) + 1):
             if (reach := self._space.reach - MISMATCH * n_mismatches) < self._reach:
