@@ -209,6 +209,9 @@ def nearby_boxes(
     nearest_first = Window.partitionBy("site", "tile", "tier").orderBy(squared_gap, "child")
 
     columns = visitors.columns
+    if at_most is not None:
+        # Shuffled before they are copied, all copies of a visitor stay together through the levels.
+        visitors = visitors.repartition("site", "tile", "tier")
     visitors = visitors.withColumn("region", ancestor(0))
     for level in range(depth):
         children = hosts.groupBy(
@@ -219,7 +222,10 @@ def nearby_boxes(
         if at_most is not None:
             ranked = entered.withColumn("rank", F.row_number().over(nearest_first))
             entered = ranked.where(F.col("rank") <= at_most)
-        visitors = compiled_apart(entered.select(*columns, F.col("child").alias("region")))
+        visitors = entered.select(*columns, F.col("child").alias("region"))
+        # A window ends the generated code by itself, and a coalesce would make the next shuffle.
+        if at_most is None:
+            visitors = compiled_apart(visitors)
     return visitors.drop("tile").withColumnRenamed("region", "tile")
 
 

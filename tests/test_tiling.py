@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +11,7 @@ from mealclock.operators import parcels
 from mealclock.operators.dbscan import Dbscan
 from mealclock.operators.neighbours import Neighbourhood
 from mealclock.operators.tiling import cut_into_tiles
+from tests.compare import physical_plan
 from tests.test_clustering import blobs, brute_force, labels, no_codes, point_set
 
 
@@ -37,3 +40,17 @@ def test_negative_and_far_apart_codes_stay_distinct(spark):
     codes = np.column_stack([dice.choice(own, 600) for own in ([-3, 10], [-1, 255, 65_535])])
     expected = brute_force(coordinates, codes, 1.7, 5)
     assert labels(spark, coordinates, codes, Dbscan(1.7, 5, tile_size=100)) == expected
+
+
+def test_visitors_reach_their_nearest_tiles_in_one_shuffle_at_any_depth(spark, monkeypatch):
+    coordinates, send, plans = blobs(2, 1200, 2, 6, 20), Dbscan._visitors, {}
+
+    def recording(dbscan, hosts, depth, *others):
+        visitors, are_all = send(dbscan, hosts, depth, *others)
+        plans[depth] = physical_plan(visitors)
+        return visitors, are_all
+
+    monkeypatch.setattr(Dbscan, "_visitors", recording)
+    labels(spark, coordinates, no_codes(coordinates), Dbscan(0.9, 5, False, 60))
+    ((depth, plan),) = plans.items()
+    assert depth > 2 and len(re.findall(r"\bExchange \(", plan)) == 1
