@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,7 +174,7 @@ class ClusterEnsemble:
         cls, history: DataFrame, settings: EnsembleSettings = EnsembleSettings()
     ) -> ClusterEnsemble:
         """Fit to the history's training orders, without the reports of :func:`train_ensemble`."""
-        return cls(ensemble_pipeline(settings).fit(spread(history)), settings)
+        return cls(_fit_chain(ensemble_pipeline(settings), history, settings.test_share), settings)
 
     @classmethod
     def of(
@@ -333,5 +333,18 @@ def near_cluster_mean(max_distance: float) -> Column:
     return F.when(F.col("distance") < max_distance, F.col("cluster_mean"))
 
 
+def _fit_chain(chain: Pipeline, history: DataFrame, test_share: float) -> PipelineModel:
+    """Fit a chain in which all that learns after the encoder reads only the encoded orders.
+
+    ``Pipeline.fit`` would screen the raw orders anew for every scan, and fit one stage at a time.
+    """
+    matrix, encoder = build_ensemble_matrix(history, test_share)
+    fits = (
+        partial(stage.fit, matrix.rows) if isinstance(stage, Estimator) else stage.copy
+        for stage in chain.getStages()[len(encoder) :]
+    )
+    return PipelineModel([*encoder, *concurrently(history.sparkSession, *fits)])
+
+
 def _chosen(max_distance: float) -> Column:
     return F.coalesce(near_cluster_mean(max_distance), "fallback")

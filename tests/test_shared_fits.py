@@ -8,8 +8,8 @@ import pytest
 
 from mealclock.plans import ensemble
 from mealclock.plans.ensemble_matrix import build_ensemble_matrix
-from mealclock.sources.tables import read_deliveries
-from tests.compare import counting_jobs
+from mealclock.sources.tables import read_deliveries, read_new_orders
+from tests.compare import assert_same_rows, counting_jobs
 
 
 @pytest.fixture(autouse=True)
@@ -18,6 +18,17 @@ def brief_boosters(monkeypatch):
         monkeypatch.setattr(ensemble, name, replace(getattr(ensemble, name), n_trees=5))
 
 
+def with_count_of_reads(history):
+    n_read = history.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return history.mapInArrow(counting, history.schema), n_read
+
+
 def test_both_boosters_share_their_passes_and_end_as_they_would_alone(spark, made_up_dir):
     matrix, _ = build_ensemble_matrix(read_deliveries(spark, made_up_dir))
     with counting_jobs(spark) as n_jobs:
@@ -25,3 +36,13 @@ def test_both_boosters_share_their_passes_and_end_as_they_would_alone(spark, mad
         n_shared = n_jobs()
         assert together == [ensemble.fit_booster(matrix, stops) for stops in (False, True)]
         assert n_shared < 0.6 * (n_jobs() - n_shared)
+
+
+def test_the_ensemble_reads_the_history_twice_and_routes_as_its_pipeline_does(spark, made_up_dir):
+    history, settings = read_deliveries(spark, made_up_dir), ensemble.EnsembleSettings()
+    counted, n_read = with_count_of_reads(history)
+    fitted = ensemble.ClusterEnsemble.fit(counted, settings)
+    assert n_read.value == 2 * history.count()
+    plain = ensemble.ClusterEnsemble(ensemble.ensemble_pipeline(settings).fit(history), settings)
+    new_orders = read_new_orders(spark, made_up_dir)
+    assert_same_rows(fitted.route(new_orders).toArrow(), plain.route(new_orders).toArrow())
