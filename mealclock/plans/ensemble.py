@@ -30,7 +30,7 @@ from mealclock.plans.ensemble_matrix import (
     build_ensemble_matrix,
     encoding_stages,
 )
-from mealclock.runtime import as_records, concurrently, materialize, spread
+from mealclock.runtime import as_records, concurrently, materialize
 from mealclock.sources.stored_table import write_table
 from mealclock.sources.versions import write_report
 from mealclock.stages.base import publish_pipeline, read_pipeline
@@ -128,7 +128,7 @@ class OrderBooster:
     @classmethod
     def fit(cls, history: DataFrame) -> OrderBooster:
         """Fit the booster with a fixed number of trees to the history's training orders."""
-        return cls(booster_pipeline().fit(spread(history)))
+        return cls(_fit_chain(booster_pipeline(), history, TEST_SHARE))
 
     @classmethod
     def of(cls, encoder: OrderEncoder, model: BoostedTrees) -> OrderBooster:

@@ -46,3 +46,12 @@ def test_the_ensemble_reads_the_history_twice_and_routes_as_its_pipeline_does(sp
     plain = ensemble.ClusterEnsemble(ensemble.ensemble_pipeline(settings).fit(history), settings)
     new_orders = read_new_orders(spark, made_up_dir)
     assert_same_rows(fitted.route(new_orders).toArrow(), plain.route(new_orders).toArrow())
+
+
+def test_the_booster_reads_the_history_twice_and_estimates_as_its_pipeline_does(spark, made_up_dir):
+    history, new_orders = read_deliveries(spark, made_up_dir), read_new_orders(spark, made_up_dir)
+    counted, n_read = with_count_of_reads(history)
+    fitted = ensemble.OrderBooster.fit(counted)
+    assert n_read.value == 2 * history.count()
+    plain = ensemble.OrderBooster(ensemble.booster_pipeline().fit(history))
+    assert_same_rows(fitted.estimate(new_orders).toArrow(), plain.estimate(new_orders).toArrow())
